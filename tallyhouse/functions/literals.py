@@ -1,23 +1,18 @@
-"""Small constant values and tables, built inside the JVM with no Python worker."""
+"""Small constant tables, built inside the JVM with no Python worker."""
 
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-
-def constant(value: object, data_type: DataType | str) -> Column:
-    """Nested lists and dictionaries as one literal of the given type."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
 ) -> DataFrame:
     """A table of a few constant rows. Columns that a row does not mention are null."""
-    listed = constant(list(rows), ArrayType(StructType.fromDDL(schema)))
+    listed = F.from_json(F.lit(json.dumps(list(rows))), ArrayType(StructType.fromDDL(schema)))
     table = spark.range(1, numPartitions=1).select(F.inline(listed))
     # The optimizer sees through limit(0), and removes joins and unions with the empty table.
     return table if rows else table.limit(0)

@@ -1,6 +1,6 @@
 """Distribution functions and the two-proportion test as Column expressions.
 
-Spark SQL has no error function or incomplete beta function of its own, but it ships with
+Spark SQL has no error, incomplete beta or incomplete gamma function of its own, but it ships with
 Apache Commons Math, which ``reflect`` calls inside the JVM at full precision.
 """
 
@@ -52,6 +52,12 @@ def student_t_p_value(t: Column, degrees_of_freedom: Column) -> Column:
     return _special_function("Beta", "regularizedBeta", x, degrees_of_freedom / 2, F.lit(0.5))
 
 
+def chi_squared_p_value(statistic: Column, degrees_of_freedom: Column) -> Column:
+    """The probability of a chi-squared value above ``statistic``; null without any freedom."""
+    tail = _special_function("Gamma", "regularizedGammaQ", degrees_of_freedom / 2, statistic / 2)
+    return F.when(degrees_of_freedom > 0, F.when(statistic > 0, tail).when(statistic <= 0, 1.0))
+
+
 def reported_p(p_value: Column) -> Column:
     """A p-value as regression tables show it: vanishingly small ones read 0."""
     return F.when(p_value < SMALLEST_REPORTED_P, 0.0).otherwise(p_value)

@@ -21,7 +21,7 @@ STOP_WORDS = frozenset(
 )
 
 # Java's \w is ASCII only, so the Unicode classes are spelled out.
-_WORD = r"[\p{L}\p{N}_]+"
+_IN_WORD = r"\p{L}\p{N}_"
 
 # Every lower-case Latin letter that decomposes into an ASCII letter and accents.
 _PLAIN_LETTERS = {
@@ -33,12 +33,18 @@ _PLAIN_LETTERS = {
 
 def words(text: Column) -> Column:
     """The lower-cased runs of letters, numbers and underscores, in order and unstemmed."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_IN_WORD}]+"), 0)
 
 
-def following_words(text: Column) -> Column:
-    """For each of ``words``, the next one if only white space lies between, else empty text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"{_WORD}(?=(?:\s+({_WORD}))?)"), 1)
+def words_and_breaks(text: Column) -> Column:
+    """``words``, with empty text wherever more than white space stands between two of them."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"([{_IN_WORD}]+)|[^\s{_IN_WORD}]+"), 1)
+
+
+def without_plural_s(word: Column) -> Column:
+    """A lower-case word without a single final s, if at least three letters remain."""
+    is_plural = word.endswith("s") & word.rlike(r"\p{L}{3}(?<!s)s\z")
+    return F.when(is_plural, F.left(word, F.length(word) - 1)).otherwise(word)
 
 
 def match_key(name: Column) -> Column:
@@ -47,6 +53,8 @@ def match_key(name: Column) -> Column:
 
 
 def fold_accents(text: Column) -> Column:
-    """Lower-case text with the accents of Latin letters removed, composed or combining."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+    """Remove the accents of Latin letters, composed or combining, from lower-case text."""
+    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    folded = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(folded)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import quoted, string_literal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import cells
-from tallyhouse.scratch import is_small
+from tallyhouse.sizing import is_small
 
 
 class ConstraintError(Exception):

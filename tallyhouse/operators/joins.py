@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted
-from tallyhouse.scratch import is_small, materialize
+from tallyhouse.scratch import materialize
+from tallyhouse.sizing import is_small
 
 # A key is hot if it holds more than one part in this many, so there are fewer hot keys than this.
 _PARTS = 1000

@@ -6,6 +6,7 @@ and only its sums leave the cluster. Unlike Spark ML's estimators, the fit says
 likelihood has no unique finite maximum instead of returning the last iterate.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
-from tallyhouse.functions.statistics import Alternative, reported_p
+from tallyhouse.functions.statistics import Alternative, chi_squared_p_value, reported_p
 from tallyhouse.scratch import materialize
 
 # If the classes can be separated, the steps never get smaller. Otherwise ten are usually plenty.
@@ -26,10 +27,11 @@ _SMALLEST_EIGENVALUE = 1e-11
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. Without a unique finite maximum it has only ``terms`` and ``n``."""
+    """A model of ``hits`` in ``n`` rows. Without a unique finite maximum it has no estimates."""
 
     terms: Mapping[str, Column]
     n: int
+    hits: int
     coefficients: tuple[float, ...] | None = None
     std_errors: tuple[float, ...] | None = None
     log_likelihood: float | None = None
@@ -55,6 +57,28 @@ class LogisticModel:
             }
         )
 
+    def goodness_of_fit(self, spark: SparkSession) -> DataFrame:
+        """One row that compares the model with a single constant chance.
+
+        It has McFadden's pseudo R squared, the likelihood-ratio test and Akaike's criterion.
+        """
+        outcomes = (self.hits, self.n - self.hits)
+        row = {
+            "n": self.n,
+            "terms": len(self.terms),
+            "log_likelihood": self.log_likelihood,
+            "null_log_likelihood": sum(k * math.log(k / self.n) for k in outcomes if k),
+        }
+        schema = "n bigint, terms int, log_likelihood double, null_log_likelihood double"
+        gain = F.expr("2 * (log_likelihood - null_log_likelihood)")
+        return literal_rows(spark, [row], schema).withColumns(
+            {
+                "pseudo_r_squared": F.expr("1 - try_divide(log_likelihood, null_log_likelihood)"),
+                "p_value": reported_p(chi_squared_p_value(gain, F.col("terms") - 1)),
+                "aic": F.expr("2 * (terms - log_likelihood)"),
+            }
+        )
+
 
 def probability(log_odds: Column) -> Column:
     """The chance that these log odds stand for."""
@@ -94,20 +118,21 @@ def fit_logistic(
         step = covariance @ point.gradient
         if np.all(np.abs(step) <= _STEP_TOLERANCE * (np.abs(beta) + 1 / typical_size)):
             std_errors = tuple(np.sqrt(np.diag(covariance)).tolist())
-            coefficients = tuple((beta + step).tolist())
-            return LogisticModel(terms, point.n, coefficients, std_errors, point.objective)
+            estimates = tuple((beta + step).tolist())
+            return LogisticModel(terms, point.n, point.hits, estimates, std_errors, point.objective)
         trial = _evaluate(cells, beta + damping * step, ridge)
         if trial.objective >= point.objective - _STEP_TOLERANCE * abs(point.objective):
             beta, point, damping = beta + damping * step, trial, 1.0
         else:
             damping /= 4
-    return LogisticModel(terms, point.n)
+    return LogisticModel(terms, point.n, point.hits)
 
 
 class _Point(NamedTuple):
     """The penalized log likelihood and its first two derivatives at some coefficients."""
 
     n: int
+    hits: int
     objective: float
     gradient: np.ndarray
     information: np.ndarray
@@ -123,16 +148,18 @@ def _evaluate(cells: DataFrame, beta: np.ndarray, ridge: float) -> _Point:
     )
     (totals,) = scored.selectExpr(
         "sum(trials)",
+        "sum(hits)",
         "sum(hits * least(eta, 0) - misses * greatest(eta, 0) - trials * log1p(exp(-abs(eta))))",
         *(f"sum((hits * q - misses * p) * x{i})" for i in range(size)),
         *(f"sum(trials * p * q * x{i} * x{j})" for i, j in zip(*upper, strict=True)),
     ).collect()
-    n, log_likelihood, *sums = (total or 0 for total in totals)
+    n, hits, log_likelihood, *sums = (total or 0 for total in totals)
 
     information = np.zeros((size, size))
     information[upper] = information.T[upper] = sums[size:]
     return _Point(
         n,
+        hits,
         float(log_likelihood - ridge * beta @ beta / 2),
         np.array(sums[:size]) - ridge * beta,
         information + ridge * np.eye(size),

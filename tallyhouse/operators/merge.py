@@ -19,17 +19,20 @@ def touched_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
-def winning_rows(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Order
+def newer_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """For each key of the batch, the first under ``order`` of its stored row and its batch rows.
+    """The latest batch row of each key, unless that version or a later one is stored.
 
-    The order, not the time of arrival, decides, so batches may come in any order. ``is_change``
-    is true where the winner is not the row that is stored already.
+    The version, not the time of arrival, decides, so batches may come in any order. Only keys and
+    versions are read from ``stored``, which may also hold rows that have been replaced since.
     """
-    current = touched_rows(stored, batch, key).selectExpr("*", "false AS is_change")
-    contenders = current.unionByName(batch.selectExpr("*", "true AS is_change"))
-    return keep_first(contenders, key, [*order, "is_change"])
+    stored_versions = stored.select(*key, F.struct(*version).alias("_version"))
+    rivals = touched_rows(stored_versions, batch, key).alias("stored")
+    same_key = [F.col(f"stored.{column}") == F.col(f"batch.{column}") for column in key]
+    is_not_newer = F.struct(*version) <= F.col("_version")
+    latest = keep_last(batch, key, version).alias("batch")
+    return latest.join(rivals, [*same_key, is_not_newer], "left_anti")
 
 
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Order) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import Order
-from tallyhouse.scratch import is_small, materialize
+from tallyhouse.scratch import materialize
+from tallyhouse.sizing import is_small
 
 _SLICE = "_slice"
 
@@ -71,17 +72,16 @@ def _amounts_in_other_slices(
     sums = [F.sum(amount).alias(name) for name, amount in {**running, **overall}.items()]
     group = Window.partitionBy(*by)
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        **{f"_carried_{name}": F.sum(name).over(earlier) for name in running},
+        **{f"_carried_{name}": F.sum(name).over(group) - F.col(name) for name in overall},
+    }
     return (
         sliced.groupBy(_SLICE, *by)
         .agg(*sums)
-        .select(
-            _SLICE,
-            *by,
-            F.count("*").over(group).alias("_slices"),
-            *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in running),
-            *((F.sum(name).over(group) - F.col(name)).alias(f"_carried_{name}") for name in overall),
-        )
+        .withColumns({**carried, "_slices": F.count("*").over(group)})
         .where("_slices > 1")
+        .select(_SLICE, *by, *carried)
     )
 
 

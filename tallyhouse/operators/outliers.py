@@ -1,23 +1,15 @@
-"""Tukey's outlier rule: box plots, lists of outliers, and trimming until none is left."""
-
-from collections.abc import Mapping, Sequence
+"""Tukey's outlier rule: box plots and lists of outliers, for groups of any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import constant
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.quantiles import mean, quartiles, ranked_values
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.quantiles import quartiles, ranked_values
 
 WHISKER = 1.5
 # Values this close to a fence count as inside it, so that rounding cannot make an outlier.
 TOLERANCE = 1e-9
 
-_ByGroup = Mapping[str, Mapping[str, float]]
-_SPAN_FIELDS = "start bigint, length bigint, passes int"
-_IN_SPAN = "first_rank >= start AND first_rank < start + length"
-
 
 def box_plot(df: DataFrame, by: str, column: str) -> DataFrame:
     """Quartiles, whisker ends and the number of outliers for each non-null group."""
@@ -47,62 +39,6 @@ def outlier_rows(df: DataFrame, by: str, column: str) -> DataFrame:
     )
 
 
-def trim_outliers(df: DataFrame, by: str, groups: Sequence[str], column: str) -> DataFrame:
-    """Remove each listed group's outliers again and again, and compare what is left with before.
-
-    The input is read and ranked once. What remains of a group is always one span of ranks, so a
-    pass rewrites nothing: it aggregates the distinct values to a few numbers for each of the
-    listed groups. ``passes`` counts those that removed something.
-    """
-    listed = df.where(F.col(by).isin(*groups)).dropna(subset=[column])
-    ranked = materialize(ranked_values(listed, [by], column))
-
-    sizes = _collect_by(ranked.where("first_rank = 0").select(by, "size"), by)
-    spans = {name: {"start": 0, "length": row["size"], "passes": 0} for name, row in sizes.items()}
-    shrinking = spans
-    while shrinking:
-        shrinking = _shrunk_spans(ranked, by, shrinking)
-        spans = {**spans, **shrinking}
-
-    return (
-        _attach(ranked, by, spans, _SPAN_FIELDS)
-        .groupBy(by, "passes")
-        .agg(
-            F.expr("max(size) AS n_before"),
-            F.expr("max(length) AS n_after"),
-            mean().alias("mean_before"),
-            F.expr(f"sum(value * n) FILTER (WHERE {_IN_SPAN}) / max(length) AS mean_after"),
-            F.expr(f"max(value) FILTER (WHERE {_IN_SPAN}) AS max_after"),
-        )
-    )
-
-
-def _shrunk_spans(ranked: DataFrame, by: str, spans: _ByGroup) -> _ByGroup:
-    """One pass: the new spans of those groups that still had outliers."""
-    remaining = _attach(ranked, by, spans, _SPAN_FIELDS).where(_IN_SPAN)
-    reranked = remaining.select(
-        by, "value", F.expr("first_rank - start AS first_rank"), F.expr("length AS size")
-    )
-    fences = _collect_by(_fences(reranked, by).select(by, "low_fence", "high_fence"), by)
-    shrunk = (
-        _attach(remaining, by, fences, "low_fence double, high_fence double")
-        .where(_side("value").isNull())
-        .groupBy(by, F.expr("length AS old_length"), F.expr("passes + 1 AS passes"))
-        .agg(F.expr("min(first_rank) AS start"), F.expr("sum(n) AS length"))
-        .where("length < old_length")
-    )
-    return _collect_by(shrunk, by)
-
-
-def _collect_by(one_row_per_group: DataFrame, by: str) -> _ByGroup:
-    return {row[by]: row.asDict() for row in one_row_per_group.collect()}
-
-
-def _attach(df: DataFrame, by: str, values: _ByGroup, fields: str) -> DataFrame:
-    of_group = F.try_element_at(constant(values, f"map<string, struct<{fields}>>"), F.col(by))
-    return df.withColumn("_fields", of_group).select("*", "_fields.*").drop("_fields")
-
-
 def _fences(ranked: DataFrame, by: str) -> DataFrame:
     reach = f"{WHISKER}D * (q3 - q1)"
     box = ranked.groupBy(by).agg(*quartiles())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted, string_literal
+from tallyhouse.scratch import reusable
 
 
 def stack(df: DataFrame, keep: Sequence[str], layouts: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -37,15 +38,7 @@ def with_dummies(df: DataFrame, column: str, name: str) -> DataFrame:
 
     The list of values goes to every task; it is no longer than the array in each output row.
     """
+    df = reusable(df)
     levels = df.agg(F.sort_array(F.collect_set(column))).scalar()
     dummies = F.transform(name, lambda level: level.eqNullSafe(F.col(column)).cast("int"))
     return df.withColumn(name, levels).withColumn(name, dummies)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of only a few splits among all cores, ahead of heavy work on each row.
-
-    A scan that already has a split for every core is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

@@ -28,7 +28,8 @@ def similar_pairs(
 
 def _keys(column: str) -> Column:
     name = quoted(column)
-    may_drop = f"length({name}) >= {MIN_LENGTH_FOR_SLIPS} AND substr({name}, i, 1) NOT BETWEEN '0' AND '9'"
+    is_letter = f"substr({name}, i, 1) NOT BETWEEN '0' AND '9'"
+    may_drop = f"length({name}) >= {MIN_LENGTH_FOR_SLIPS} AND {is_letter}"
     places = f"filter(sequence(0, length({name})), i -> i = 0 OR {may_drop})"
     shortened = f"left({name}, i - 1) || substr({name}, i + 1)"
     return F.expr(f"array_distinct(transform({places}, i -> xxhash64({shortened})))")

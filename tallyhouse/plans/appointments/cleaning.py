@@ -22,28 +22,18 @@ NO_SHOW_CODES = {"Yes": 1, "No": 0}
 
 def with_derived_columns(export: DataFrame) -> DataFrame:
     """Parse both times, and add booking hour, waiting time, its range, age group and handicap."""
-    times = {name: parse_zulu_time(F.col(name)) for name in ("scheduled_day", "appointment_day")}
-    waiting = {
-        "scheduled_hour": F.hour("scheduled_day"),
-        "days_between": days_between(F.col("scheduled_day"), F.col("appointment_day")),
-    }
-    groups = {
-        "days_between_group": labelled_bins(F.col("days_between"), WAIT_EDGES, WAIT_LABELS),
-        "generation": decade(F.col("age")),
-        "is_handicapped": F.col("handicap") > 0,
-    }
-    return export.withColumns(times).withColumns(waiting).withColumns(groups)
+    return _with_groups(_with_times(export))
 
 
 def clean_appointments(export: DataFrame) -> DataFrame:
     """One typed row for each appointment, with ``no_show`` as 1, 0 or null.
 
-    Exports overlap, so rows repeat; rows with the same id are exact copies.
+    Exports overlap, so rows repeat; rows with the same id are exact copies. They are typed before
+    the copies are dropped, because numbers are cheaper to shuffle than text.
     """
-    once = export.dropDuplicates(["appointment_id"])
-    ordered = once.select("appointment_id", *once.drop("appointment_id").columns)
-    outcome = recode(F.col("no_show"), NO_SHOW_CODES)
-    return with_derived_columns(ordered.withColumn("no_show", outcome))
+    ordered = export.select("appointment_id", *export.drop("appointment_id").columns)
+    typed = _with_times(ordered).withColumn("no_show", recode(F.col("no_show"), NO_SHOW_CODES))
+    return _with_groups(typed.dropDuplicates(["appointment_id"]))
 
 
 def export_quality(export: DataFrame) -> DataFrame:
@@ -59,3 +49,21 @@ def export_quality(export: DataFrame) -> DataFrame:
         "count_if(unmapped) AS unmapped_no_show",
         "count_if(unmapped IS NULL) AS missing_no_show",
     )
+
+
+def _with_times(export: DataFrame) -> DataFrame:
+    times = {name: parse_zulu_time(F.col(name)) for name in ("scheduled_day", "appointment_day")}
+    waiting = {
+        "scheduled_hour": F.hour("scheduled_day"),
+        "days_between": days_between(F.col("scheduled_day"), F.col("appointment_day")),
+    }
+    return export.withColumns(times).withColumns(waiting)
+
+
+def _with_groups(timed: DataFrame) -> DataFrame:
+    groups = {
+        "days_between_group": labelled_bins(F.col("days_between"), WAIT_EDGES, WAIT_LABELS),
+        "generation": decade(F.col("age")),
+        "is_handicapped": F.col("handicap") > 0,
+    }
+    return timed.withColumns(groups)

@@ -20,7 +20,8 @@ def _cells(table: str, columns: str, cast: str, keep: str = "1 AS one") -> str:
 _WITH = f"""
     WITH typed AS (
         SELECT * REPLACE (
-            {_time("scheduled_day")} AS scheduled_day, {_time("appointment_day")} AS appointment_day)
+            {_time("scheduled_day")} AS scheduled_day,
+            {_time("appointment_day")} AS appointment_day)
         FROM appointments),
     derived AS (
         SELECT *, hour(scheduled_day)::INT AS scheduled_hour,

@@ -31,10 +31,11 @@ def factor_effects(clean: DataFrame) -> DataFrame:
 
 
 def predict_no_shows(clean: DataFrame, score_from: date = SCORE_FROM) -> DataFrame:
-    """Learn from appointments before a day, and add a ``probability`` to those from that day on."""
+    """Learn from the appointments before a day, and give a ``probability`` to all the others."""
     is_scored = F.to_date("appointment_day") >= score_from
     model = fit_logistic(clean.where(~is_scored), "no_show", _predictors(), ridge=1.0)
-    return clean.where(is_scored).withColumn("probability", probability(model.log_odds()))
+    chance = probability(model.log_odds()).alias("probability")
+    return clean.where(is_scored).select("appointment_id", "days_between", "no_show", chance)
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from tallyhouse.operators import frequency, profile
 from tallyhouse.operators.constraints import require_unique
 from tallyhouse.plans.appointments import cleaning, models, rates
 from tallyhouse.reporting import report
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.files import read_table
 
 
@@ -45,8 +46,7 @@ def appointments_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noshow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-show rates by gender, age group, reminder, and health and welfare flags."""
-    report("export", appointments_export_quality(spark, data_dir))
-    return rates.by_factor(_clean(spark, data_dir))
+    return rates.no_show_report(_export(spark, data_dir))
 
 
 def noshow_by_waiting_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def noshow_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noshow_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a no-show for each held-out appointment."""
-    scored = models.predict_no_shows(_clean(spark, data_dir))
+    scored = materialize(models.predict_no_shows(_clean(spark, data_dir)))
     report("area under the ROC curve", models.prediction_quality(scored))
     return scored.selectExpr("appointment_id", "no_show AS label", "probability")
 

@@ -1,10 +1,12 @@
-"""No-show rates of clean appointments, one factor at a time."""
+"""No-show rates, one factor at a time."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frequency import rates_by_factor
+from tallyhouse.plans.appointments.cleaning import clean_appointments, export_quality
+from tallyhouse.reporting import report
 
 FACTORS = (
     "gender",
@@ -18,6 +20,12 @@ FACTORS = (
 )
 
 
+def no_show_report(export: DataFrame) -> DataFrame:
+    """Take the raw export to the rates by all factors, and log what cleaning had to cope with."""
+    report("export", export_quality(export))
+    return by_factor(clean_appointments(export))
+
+
 def by_factor(clean: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """The no-show rate at each level of each factor, among appointments with a known outcome."""
     names = {"n": "appointments", "hits": "no_shows", "rate": "no_show_rate"}

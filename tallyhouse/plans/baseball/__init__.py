@@ -1 +1 @@
-"""Baseball: normalizing a wide game log into a database, checking it, and reading history off it."""
+"""Baseball: normalizing a wide game log into a database, checking it, and telling its history."""

@@ -1,7 +1,9 @@
-"""Who took part in each game: the log's repeated column groups turned into rows, in one scan."""
+"""Who took part in each game: the log's repeated column groups turned into rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.reshape import stack
@@ -57,40 +59,51 @@ def team_appearances(reports: DataFrame) -> DataFrame:
 
 def role_appearances(reports: DataFrame) -> DataFrame:
     """The distinct appearances of umpires, managers, starting pitchers and award winners."""
-    return _distinct_in_block(reports, _role_layouts()).drop("block")
+    return _role_block(reports).drop("block")
 
 
 def player_appearances(reports: DataFrame) -> DataFrame:
     """A batting and a fielding row for each lineup slot. A player in two slots has both."""
-    return _distinct_in_block(reports, _player_layouts()).drop("block")
+    return _player_blocks(reports).drop("block")
 
 
 def person_appearances(reports: DataFrame) -> DataFrame:
     """Role and player appearances together, with the ``block`` that each is loaded in."""
-    return _distinct_in_block(reports, _role_layouts() + _player_layouts())
+    return _role_block(reports).union(_player_blocks(reports))
 
 
 def numbered_appearances(reports: DataFrame) -> DataFrame:
     """All person appearances with consecutive ids: the roles first, then slot after slot."""
     columns = ["game_id", "team_id", "person_id", "appearance_type_id"]
-    numbered = with_row_number(person_appearances(reports), [], ["block", *columns], "appearance_id")
-    return numbered.select("appearance_id", *columns)
+    rows = with_row_number(person_appearances(reports), [], ["block", *columns], "appearance_id")
+    return rows.select("appearance_id", *columns)
 
 
-def _distinct_in_block(reports: DataFrame, layouts: list[dict[str, str]]) -> DataFrame:
-    return stack(reports, ["game_id"], layouts).where("person_id IS NOT NULL").distinct()
+def _role_block(reports: DataFrame) -> DataFrame:
+    layouts = [_layout(0, team, who, f"'{role}'") for who, (role, team) in ROLE_COLUMNS.items()]
+    return _named_people(reports, layouts).distinct()
 
 
-def _role_layouts() -> list[dict[str, str]]:
-    return [_layout(0, team, column, f"'{role}'") for column, (role, team) in ROLE_COLUMNS.items()]
+def _player_blocks(reports: DataFrame) -> DataFrame:
+    """The distinct rows of each slot.
 
-
-def _player_layouts() -> list[dict[str, str]]:
-    return [
+    One report never repeats a row within a slot. So only the few games with several reports are
+    shuffled after they have grown to 36 rows each.
+    """
+    layouts = [
         _layout(block, f"{side}_name", f"{side}_player_{slot}_id", appearance_type)
         for block, (side, slot) in enumerate(_LINEUPS, start=1)
         for appearance_type in (f"'O{slot}'", f"'D' || {side}_player_{slot}_def_pos")
     ]
+    repeated = reports.groupBy("game_id").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
+    marked = lookup(reports, repeated, ["game_id"])
+    of_single_reports = _named_people(marked.where("repeated IS NOT TRUE"), layouts)
+    of_repeated_reports = _named_people(marked.where("repeated IS TRUE"), layouts)
+    return of_single_reports.union(of_repeated_reports.distinct())
+
+
+def _named_people(reports: DataFrame, layouts: list[dict[str, str]]) -> DataFrame:
+    return stack(reports, ["game_id"], layouts).where("person_id IS NOT NULL")
 
 
 def _layout(block: int, team: str, person: str, appearance_type: str) -> dict[str, str]:

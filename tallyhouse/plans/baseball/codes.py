@@ -50,7 +50,8 @@ def load_code_tables(store: TableStore, codes: DataFrame) -> None:
 
     def load(table: str) -> None:
         store.create(table, code_schema(table))
-        store.add(table, code_table(codes, table).join(store.read(table), f"{table}_id", "left_anti"))
+        absent = code_table(codes, table).join(store.read(table), f"{table}_id", "left_anti")
+        store.add(table, absent)
 
     with store.transaction():
         run_together(store.spark, [partial(load, table) for table in CODE_TABLES])

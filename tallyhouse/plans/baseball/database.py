@@ -1,7 +1,7 @@
 """Building the normalized database: eight tables whose keys are unique and references hold."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.constraints import ConstraintError, Reference, with_broken_references
-from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.baseball import appearances, games
 from tallyhouse.plans.baseball.codes import code_schema, code_table
 from tallyhouse.reporting import report
+from tallyhouse.sizing import spread
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import TableStore
 
@@ -26,43 +26,47 @@ _RAW_CODES = "raw.codes"
 
 @dataclass(frozen=True)
 class _Table:
-    """How a table is made from the raw ones. It refers to each parent by ``<parent>_id``."""
+    """How a table's ``candidates`` are made from a raw one, and which parents they must have.
+
+    A row refers to each parent by its column ``<parent>_id``.
+    """
 
     name: str
     schema: str
-    candidates: Callable[[TableStore], DataFrame]
+    source: str
+    candidates: Callable[[DataFrame], DataFrame]
     parents: tuple[str, ...] = ()
 
+    @property
+    def quarantine(self) -> str:
+        return f"quarantine.{self.name}"
 
-def _from_codes(name: str, *parents: str) -> _Table:
-    return _Table(
-        name, code_schema(name), lambda store: code_table(store.read(_RAW_CODES), name), parents
-    )
 
-
-def _from_log(name: str, schema: str, rows: Callable[[DataFrame], DataFrame], *parents: str) -> _Table:
-    return _Table(name, schema, lambda store: rows(games.keyed_reports(store.read(_RAW_LOG))), parents)
+def _from_codes(name: str, parents: tuple[str, ...] = ()) -> _Table:
+    return _Table(name, code_schema(name), _RAW_CODES, partial(code_table, table=name), parents)
 
 
 # Parents come before their children. The tables of one level are loaded side by side.
 _LEVELS = (
     [_from_codes(name) for name in ("person", "park", "league", "appearance_type")],
     [
-        _from_codes("team", "league"),
-        _from_log("game", games.GAME_SCHEMA, games.game_table, "park"),
+        _from_codes("team", parents=("league",)),
+        _Table("game", games.GAME_SCHEMA, _RAW_LOG, games.game_table, parents=("park",)),
     ],
     [
-        _from_log(
+        _Table(
             "team_appearance",
             appearances.TEAM_APPEARANCE_SCHEMA,
+            _RAW_LOG,
             appearances.team_appearances,
-            *("team", "game"),
+            parents=("team", "game"),
         ),
-        _from_log(
+        _Table(
             "person_appearance",
             appearances.PERSON_APPEARANCE_SCHEMA,
+            _RAW_LOG,
             appearances.numbered_appearances,
-            *("person", "team", "game", "appearance_type"),
+            parents=("person", "team", "game", "appearance_type"),
         ),
     ],
 )
@@ -77,9 +81,14 @@ def build_database(
     A row with a broken reference goes to ``quarantine.<table>`` with the reason, and so do its
     children. With ``strict`` it raises ``ConstraintError`` instead, and the store stays as it was.
     """
-    imports = [(_RAW_LOG, schemas.GAME_LOG, spread(game_log)), (_RAW_CODES, schemas.BASEBALL_CODES, codes)]
+    reports = games.keyed_reports(spread(game_log))
+    imports = [
+        partial(store.save, _RAW_LOG, f"{schemas.GAME_LOG}, game_id string", reports),
+        partial(store.save, _RAW_CODES, schemas.BASEBALL_CODES, codes),
+        partial(report, "game keys", games.key_coverage(game_log)),
+    ]
     with store.transaction():
-        run_together(store.spark, [partial(store.save, *raw) for raw in imports])
+        run_together(store.spark, imports)
         for level in _LEVELS:
             run_together(store.spark, [partial(_load, store, table, strict) for table in level])
         store.drop(_RAW_LOG)
@@ -91,50 +100,53 @@ def build_database(
 def games_with_people(store: TableStore) -> DataFrame:
     """One row that compares the games in the game table with those that have person appearances."""
     with_people = store.read("person_appearance").agg(F.count_distinct("game_id")).scalar()
-    return store.read("game").agg(F.count("*").alias("games")).withColumn("with_people", with_people)
+    return store.read("game").selectExpr("count(*) AS games").withColumn("with_people", with_people)
 
 
 def row_counts(store: TableStore) -> DataFrame:
     """How many rows of each table were ``loaded`` and how many ``quarantined``."""
-    counted = [(table.name, table.name, "1, 0") for table in _TABLES]
-    counted += [(_quarantine(table), table.name, "0, 1") for table in _TABLES if table.parents]
-    zeros = [{"table_name": table.name, "loaded": 0, "quarantined": 0} for table in _TABLES]
-    rows = reduce(
-        DataFrame.union,
-        (store.read(stored).selectExpr(f"'{name}'", *tally.split(",")) for stored, name, tally in counted),
-        literal_rows(store.spark, zeros, "table_name string, loaded int, quarantined int"),
+    names = [{"table_name": table.name} for table in _TABLES]
+    loaded = _stacked(store, {table.name: table.name for table in _TABLES}, "true AS is_loaded")
+    return (
+        literal_rows(store.spark, names, "table_name string")
+        .unionByName(loaded, allowMissingColumns=True)
+        .unionByName(_quarantined(store), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.count("is_loaded").alias("loaded"), F.count("reason").alias("quarantined"))
     )
-    totals = (F.sum(column).alias(column) for column in ("loaded", "quarantined"))
-    return rows.groupBy("table_name").agg(*totals)
 
 
 def quarantine_reasons(store: TableStore) -> DataFrame:
     """How many rows of each table were quarantined for each reason."""
-    reasons = (
-        store.read(_quarantine(table)).selectExpr(f"'{table.name}' AS table_name", "reason")
-        for table in _TABLES
-        if table.parents
+    by_reason = _quarantined(store).groupBy("table_name", "reason")
+    return by_reason.agg(F.count("*").alias("quarantined"))
+
+
+def _quarantined(store: TableStore) -> DataFrame:
+    quarantines = {table.name: table.quarantine for table in _TABLES if table.parents}
+    return _stacked(store, quarantines, "reason")
+
+
+def _stacked(store: TableStore, stored_as: Mapping[str, str], column: str) -> DataFrame:
+    """One column of several stored tables, each under its ``table_name``."""
+    tables = (
+        store.read(stored).selectExpr(f"'{name}' AS table_name", column)
+        for name, stored in stored_as.items()
     )
-    stacked = reduce(DataFrame.union, reasons)
-    return stacked.groupBy("table_name", "reason").agg(F.count("*").alias("quarantined"))
+    return reduce(DataFrame.union, tables)
 
 
 def _load(store: TableStore, table: _Table, strict: bool) -> None:
-    candidates = table.candidates(store)
+    candidates = table.candidates(store.read(table.source))
     if not table.parents:
         store.save(table.name, table.schema, candidates)
         return
 
-    quarantine = _quarantine(table)
     store.create(table.name, table.schema)
-    store.create(quarantine, f"{table.schema}, reason string")
+    store.create(table.quarantine, f"{table.schema}, reason string")
     references = [Reference(f"{parent}_id", store.read(parent)) for parent in table.parents]
     checked = with_broken_references(candidates, references)
-    target = F.when(F.isnull("reason"), table.name).otherwise(quarantine)
-    store.replace_split([table.name, quarantine], checked, target)
-    if strict and (broken := store.read(quarantine).first()):
+    target = F.when(F.isnull("reason"), table.name).otherwise(table.quarantine)
+    store.replace_split([table.name, table.quarantine], checked, target)
+    if strict and (broken := store.read(table.quarantine).first()):
         raise ConstraintError(f"{table.name} has a row with {broken.reason}: {broken.asDict()}")
-
-
-def _quarantine(table: _Table) -> str:
-    return f"quarantine.{table.name}"

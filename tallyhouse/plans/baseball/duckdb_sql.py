@@ -19,10 +19,11 @@ def _union_all(selects: Iterable[str]) -> str:
 
 
 def _side(side: str, other: str, home: int) -> str:
-    fields = ", ".join(f"{side}_{name} AS {name}" for name in ("score", "line_score", *TEAM_STATISTICS))
+    names = ("score", "line_score", *TEAM_STATISTICS)
+    fields = ", ".join(f"{side}_{name} AS {name}" for name in names)
     return f"""
-        SELECT {side}_name AS team_id, game_id, {home} AS home, {side}_league AS league_id, {fields},
-            {other}_score AS other_score, line_no, is_first, season, game_date
+        SELECT {side}_name AS team_id, game_id, {home} AS home, {side}_league AS league_id,
+            {fields}, {other}_score AS other_score, line_no, is_first, season, game_date
         FROM reports"""
 
 
@@ -93,7 +94,8 @@ _WITH_CANDIDATES = f"""{_WITH_PEOPLE},
         SELECT code, {_unknown("league", "SELECT code FROM leagues", "league_id")} AS reason
         FROM codes WHERE code_file = 'team'),
     checked_games AS (
-        SELECT game_id, {_unknown("park_id", _listed("park"))} AS reason FROM reports WHERE is_first),
+        SELECT game_id, {_unknown("park_id", _listed("park"))} AS reason
+        FROM reports WHERE is_first),
     candidates(table_name, reason) AS (
         SELECT 'team', reason FROM checked_teams
         UNION ALL SELECT 'game', reason FROM checked_games
@@ -131,7 +133,8 @@ HEAD_AND_TAIL = """
 """
 
 CODE_TABLES = f"""{_WITH}
-    SELECT code_file AS table_name, code, first_name, last_name FROM codes WHERE code_file = 'person'
+    SELECT code_file AS table_name, code, first_name, last_name
+    FROM codes WHERE code_file = 'person'
     UNION ALL BY NAME
     SELECT code_file AS table_name, code, name, aka AS nickname, city, state, notes
     FROM codes WHERE code_file = 'park'

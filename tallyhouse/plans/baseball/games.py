@@ -88,11 +88,12 @@ def innings(games: DataFrame) -> DataFrame:
     """One row for each side and inning of the valid line scores, checked against the score."""
     entries = F.regexp_extract_all("line_score", F.lit(_INNING), 0)
     runs = F.transform(entries, lambda entry: F.btrim(entry, F.lit("()")).try_cast("int"))
+    total = F.expr("aggregate(array_compact(line), 0L, (so_far, runs) -> so_far + runs)")
     return (
         sides(games, ["score", "line_score"])
         .where(_is_valid_line_score())
         .withColumn("line", runs)
-        .withColumn("adds_up", F.expr("aggregate(array_compact(line), 0L, (a, b) -> a + b) = score"))
+        .withColumn("adds_up", total == F.col("score"))
         .select("*", F.posexplode_outer("line").alias("place", "runs"))
         .selectExpr("game_id", "home", "place + 1 AS inning", "team_id", "runs", "adds_up")
     )

@@ -56,7 +56,8 @@ def all_time_records(games: DataFrame, places: int = 10) -> DataFrame:
         .withColumnsRenamed({"column_name": "statistic", "value": "total"})
         .where("total IS NOT NULL")
     )
-    best = top_k(candidates, ["scope", "statistic"], [F.desc("total"), *holder], places, "record_rank")
+    order = [F.desc("total"), *holder]
+    best = top_k(candidates, ["scope", "statistic"], order, places, "record_rank")
     return best.select("scope", "statistic", "record_rank", "team_id", "season", "game_id", "total")
 
 

@@ -12,6 +12,7 @@ from tallyhouse.plans.baseball import appearances
 from tallyhouse.plans.baseball.appearances import HAS_PEOPLE, PERSON_COLUMNS
 from tallyhouse.plans.baseball.codes import code_table
 from tallyhouse.plans.baseball.games import SEASON, with_game_id
+from tallyhouse.scratch import reusable
 
 # The parent of every referring column that does not hold persons.
 _PARENTS = {"park_id": "park", "h_name": "team", "v_name": "team", "league": "league"}
@@ -59,7 +60,10 @@ def game_coverage(reports: DataFrame) -> DataFrame:
     """For each season, how many games have a person in any of their reports and how many do not."""
     return (
         reports.groupBy("game_id")
-        .agg(F.expr("min_by(game_date, line_no) AS game_date"), F.expr(f"any({HAS_PEOPLE}) AS people"))
+        .agg(
+            F.expr("min_by(game_date, line_no) AS game_date"),
+            F.expr(f"any({HAS_PEOPLE}) AS people"),
+        )
         .groupBy(F.expr(SEASON))
         .agg(
             F.expr("count(*) AS games"),
@@ -77,7 +81,8 @@ def first_and_last_game(reports: DataFrame) -> DataFrame:
 
 def last_game_people(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """A spot check: everyone in the last game that has people, with the meaning of each role."""
-    people = appearances.person_appearances(at_greatest(reports.where(HAS_PEOPLE), "game_id"))
+    last_game = reusable(at_greatest(reports.where(HAS_PEOPLE), "game_id"))
+    people = appearances.person_appearances(last_game)
     types = code_table(codes, "appearance_type")
     return lookup(people, types, ["appearance_type_id"], "inner").select(
         "game_id", "team_id", "person_id", "appearance_type_id", "name", "category"

@@ -6,10 +6,10 @@ Jobs that store tables do so in a new place in the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profile
-from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.baseball import appearances, codes, database, games, history, integrity
 from tallyhouse.reporting import report
 from tallyhouse.scratch import scratch_path
+from tallyhouse.sizing import spread
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.store import TableStore
 
@@ -61,12 +61,12 @@ def baseball_role_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseball_player_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineups as batting and fielding rows."""
-    return appearances.player_appearances(spread(_reports(spark, data_dir)))
+    return appearances.player_appearances(_reports(spark, data_dir))
 
 
 def baseball_appearance_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table of all person appearances, with consecutive ids."""
-    rows = appearances.numbered_appearances(spread(_reports(spark, data_dir)))
+    rows = appearances.numbered_appearances(_reports(spark, data_dir))
     return _stored("person_appearance", appearances.PERSON_APPEARANCE_SCHEMA, rows)
 
 

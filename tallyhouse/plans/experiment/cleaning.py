@@ -1,13 +1,12 @@
 """From the raw visit log to one trustworthy observation for each user."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require, require_unique
 from tallyhouse.operators.frequency import with_percent
 from tallyhouse.operators.joins import join_groups, lookup
 from tallyhouse.operators.numbering import with_row_number
-from tallyhouse.operators.ranking import keep_first
 
 # Where group and page disagree, nobody knows which page the user really saw.
 _ALIGNED = """
@@ -23,7 +22,22 @@ def usable_visits(visits: DataFrame) -> DataFrame:
 
 def clean_visits(visits: DataFrame) -> DataFrame:
     """Each user's first usable visit, in the order of the file."""
-    return keep_first(usable_visits(visits), ["user_id"], ["line_no"])
+
+    # Carrying the two labels as flags lets Spark aggregate by hash instead of sorting the log.
+    def first_label(column: str, one: str, other: str) -> Column:
+        return F.expr(f"if(min_by({column} = '{one}', line_no), '{one}', '{other}') AS {column}")
+
+    return (
+        usable_visits(visits)
+        .groupBy("user_id")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr("min_by(visited_at, line_no) AS visited_at"),
+            first_label("test_group", "control", "treatment"),
+            first_label("landing_page", "old_page", "new_page"),
+            F.expr("min_by(converted, line_no) AS converted"),
+        )
+    )
 
 
 def verified(clean: DataFrame) -> DataFrame:
@@ -53,8 +67,20 @@ def repeat_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def log_overview(visits: DataFrame) -> DataFrame:
+    """One row on the raw log: its size, its conversion rate, and what cleaning will meet."""
+    has_null = " OR ".join(f"{column} IS NULL" for column in visits.columns)
+    return visits.selectExpr(
+        "count(*) AS visits",
+        "count(DISTINCT user_id) AS users",
+        "avg(converted) FILTER (WHERE converted IN (0, 1)) AS conversion_rate",
+        f"count_if(NOT ({_ALIGNED})) AS misaligned",
+        f"count_if({has_null}) AS incomplete",
+    )
+
+
 def assignment_audit(visits: DataFrame) -> DataFrame:
-    """How group and page line up in the raw log, and how many visits cleaning keeps of each pair."""
+    """How group and page line up in the raw log, and how many visits cleaning keeps of each."""
     pair = ["test_group", "landing_page"]
     raw = visits.groupBy(*pair).agg(
         F.count("*").alias("visits"),

@@ -58,7 +58,8 @@ def _saturated_logit(rows: str, cell: str, terms: Mapping[str, Mapping[str, int]
         SELECT term, coef, std_error, z, CASE WHEN p < 1e-9 THEN 0 ELSE p END AS p_value,
             exp(coef) AS odds_ratio, (SELECT count(*) FROM {rows}) AS n,
             CASE WHEN coef IS NOT NULL THEN (
-                SELECT sum(hits * ln(hits / (hits + misses)) + misses * ln(misses / (hits + misses)))
+                SELECT sum(
+                    hits * ln(hits / (hits + misses)) + misses * ln(misses / (hits + misses)))
                 FROM cells) END AS log_likelihood
         FROM tested
     """
@@ -108,6 +109,16 @@ COUNTRY_TESTS = f"""{_WITH},
     FROM tested
 """
 
+LOG_OVERVIEW = f"""
+    SELECT count(*) AS visits, count(DISTINCT user_id) AS users,
+        count(*) FILTER (converted = 1) / nullif(count(*) FILTER (converted IN (0, 1)), 0)
+            AS conversion_rate,
+        count(*) FILTER (NOT {_ALIGNED}) AS misaligned,
+        count(*) - count(test_group || landing_page || user_id || visited_at || converted)
+            AS incomplete
+    FROM ab_visits
+"""
+
 DAILY_TESTS = f"""{_WITH},
     days AS (
         SELECT DISTINCT visited_at::DATE AS visit_day, {_counts("OVER (ORDER BY visited_at::DATE)")}

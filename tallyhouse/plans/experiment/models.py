@@ -1,6 +1,7 @@
 """Logistic models of conversion on the page shown and the user's country."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import indicator
 from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.operators.reshape import with_dummies
+from tallyhouse.scratch import materialize
 
 # The countries that get a term of their own. All others together are the baseline.
 COUNTRIES = ("CA", "US")
@@ -32,16 +34,37 @@ def country_odds(pairs: DataFrame, countries: Sequence[str] = COUNTRIES) -> Data
 
 
 def page_by_country(pairs: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
-    """Conversion on page, country and their products, which show where the page works otherwise."""
-    page, country = _page_terms(), _indicators("country", countries)
-    products = {f"treatment_{name}": page["treatment"] * term for name, term in country.items()}
-    return _regression_table(pairs, {**page, **country, **products})
+    """Conversion on page, country and their products, which show where the page does otherwise."""
+    return _regression_table(pairs, _interaction_terms(countries))
+
+
+def compare_fits(pairs: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
+    """The goodness of fit of all three models, on the same observations."""
+    observations = materialize(pairs.select("test_group", "country", "converted"))
+    candidates = {
+        "page": _page_terms(),
+        "country": _indicators("country", countries),
+        "page_by_country": _interaction_terms(countries),
+    }
+    fits = (
+        fit_logistic(observations, "converted", terms)
+        .goodness_of_fit(pairs.sparkSession)
+        .select(F.lit(name).alias("model"), "*")
+        for name, terms in candidates.items()
+    )
+    return reduce(DataFrame.union, fits)
 
 
 def _page_terms() -> dict[str, Column]:
     return {"intercept": F.lit(1), **_indicators("test_group", ["treatment"])}
 
 
+def _interaction_terms(countries: Sequence[str]) -> dict[str, Column]:
+    page, country = _page_terms(), _indicators("country", countries)
+    products = {f"treatment_{name}": page["treatment"] * term for name, term in country.items()}
+    return {**page, **country, **products}
+
+
 def _indicators(column: str, levels: Sequence[str]) -> dict[str, Column]:
     return {level: indicator(F.col(column) == level) for level in levels}
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.experiment import cleaning, models, resampling, significance
+from tallyhouse.reporting import report
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.files import read_table
 
 
@@ -11,11 +13,14 @@ def ab_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.decision_report(_visits(spark, data_dir))
 
 
+def ab_log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's visits, users and conversion rate, and its misaligned and incomplete rows."""
+    return cleaning.log_overview(_visits(spark, data_dir))
+
+
 def ab_clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: one aligned visit for each user."""
-    return cleaning.verified(_clean(spark, data_dir)).select(
-        "user_id", "line_no", "visited_at", "test_group", "landing_page", "converted"
-    )
+    return cleaning.verified(_clean(spark, data_dir))
 
 
 def ab_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +49,10 @@ def ab_continuous_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_null_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The p-value from 10,000 draws under the null hypothesis."""
-    return resampling.null_summary(resampling.null_draws(_clean(spark, data_dir)))
+    """The p-value from 10,000 draws under the null hypothesis. Their histogram is logged."""
+    draws = materialize(resampling.null_draws(_clean(spark, data_dir)))
+    report("null draws", resampling.null_histogram(draws))
+    return resampling.null_summary(draws)
 
 
 def ab_null_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +85,11 @@ def ab_logit_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.page_by_country(_pairs(spark, data_dir)).drop("log_likelihood")
 
 
+def ab_logit_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of the three regressions explains the conversions of users with a country."""
+    return models.compare_fits(_pairs(spark, data_dir))
+
+
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ab_visits")
 

@@ -26,7 +26,7 @@ _Sampler = Callable[[np.random.Generator, int, int, int, int, int], tuple]
 
 
 def null_draws(clean: DataFrame, draws: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rate differences of experiments of this size in which both pages convert at the pooled rate."""
+    """Rate differences of experiments of this size in which both pages have the pooled rate."""
 
     def sample(rng, size, n_control, n_treatment, converted_control, converted_treatment):
         pooled = (converted_control + converted_treatment) / (n_control + n_treatment)
@@ -61,7 +61,9 @@ def null_histogram(draws: DataFrame, bins: int = 10) -> DataFrame:
     return histograms(draws, ["diff"], bins).drop("column_name")
 
 
-def bootstrap_interval(clean: DataFrame, resamples: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
+def bootstrap_interval(
+    clean: DataFrame, resamples: int = 500, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The standard error and 95% interval of the rate difference, by resampling users."""
 
     def sample(rng, size, n_control, n_treatment, converted_control, converted_treatment):

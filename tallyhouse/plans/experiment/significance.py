@@ -76,7 +76,7 @@ def by_country(pairs: DataFrame) -> DataFrame:
 
 
 def day_by_day(clean: DataFrame, level: float = 0.05) -> DataFrame:
-    """The test at the end of each day on all visits so far, and how long it has been significant."""
+    """The test on all visits up to each day's end, and how long it has been significant."""
     daily = (
         clean.where("visited_at IS NOT NULL")
         .groupBy(F.to_date("visited_at").alias("visit_day"))

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import contains_any
-from tallyhouse.operators import outliers
+from tallyhouse.operators import outliers, trimming
 from tallyhouse.plans.markets import interests, spending
 from tallyhouse.plans.markets.spending import MARKETS
-from tallyhouse.reporting import report
 from tallyhouse.sources.files import read_table
 
 
 def survey_best_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the four candidate markets by monthly spend and choose two."""
-    answers = _answers(spark, data_dir)
-    report("answers removed by each filter", spending.filter_funnel(answers))
-    return spending.best_markets(answers)
+    return spending.market_report(_answers(spark, data_dir))
 
 
 def survey_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def survey_spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_trimmed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four markets before and after all their outliers are removed."""
     spenders = spending.spenders(_answers(spark, data_dir))
-    trimmed = outliers.trim_outliers(spenders, "country", MARKETS, "spend")
+    trimmed = trimming.trim_outliers(spenders, "country", MARKETS, "spend")
     return trimmed.withColumnRenamed("passes", "rounds")
 
 

@@ -11,6 +11,7 @@ from tallyhouse.functions.values import is_finite
 from tallyhouse.operators import quantiles
 from tallyhouse.operators.profile import numeric_columns
 from tallyhouse.operators.reshape import stack
+from tallyhouse.reporting import report
 
 # The four countries with the most respondents, and the course's monthly price in dollars.
 MARKETS = ("United States of America", "India", "United Kingdom", "Canada")
@@ -43,8 +44,8 @@ def filter_funnel(answers: DataFrame, markets: Sequence[str] = MARKETS) -> DataF
     stages = ["all_answers", *filters]
     counts = answers.agg(*map(F.count_if, passed_so_far)).toDF(*stages)
     steps = (
-        {"step": str(step), "kept_if": f"'{after}'", "removed": f"{before} - {after}", "kept": after}
-        for step, (before, after) in enumerate(pairwise(stages), start=1)
+        {"step": str(step), "kept_if": f"'{kept}'", "removed": f"{before} - {kept}", "kept": kept}
+        for step, (before, kept) in enumerate(pairwise(stages), start=1)
     )
     return stack(counts, [], steps)
 
@@ -56,6 +57,14 @@ def country_means(answers: DataFrame) -> DataFrame:
     return rows.groupBy("country").agg(F.count("*").alias("n"), *means)
 
 
+def market_report(
+    answers: DataFrame, markets: Sequence[str] = MARKETS, price: float = PRICE
+) -> DataFrame:
+    """Take the raw answers to the ranking of markets, and log what each filter removed."""
+    report("filters", filter_funnel(answers, markets))
+    return best_markets(answers, markets, price)
+
+
 def best_markets(
     answers: DataFrame, markets: Sequence[str] = MARKETS, price: float = PRICE, choose: int = 2
 ) -> DataFrame:

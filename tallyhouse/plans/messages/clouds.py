@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import following_words, words
+from tallyhouse.functions.text import without_plural_s, words_and_breaks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshape import stack
@@ -27,16 +27,20 @@ def phrase_cloud(
     """A word cloud whose terms are words and two-word phrases, with plurals folded in.
 
     A plural counts for its singular if the conversation also has that. Two different words are a
-    phrase if they stand side by side far more often than chance explains (Dunning 1993,
-    "Accurate methods for the statistics of surprise and coincidence"). The uses of a phrase no
-    longer count for its words.
+    phrase if they stand side by side more than once, and far more often than chance explains
+    (Dunning 1993, "Accurate methods for the statistics of surprise and coincidence"). The uses of
+    a phrase no longer count for its words.
     """
-    neighbours = materialize(_fold_plurals(materialize(_neighbour_counts(messages))))
-    singles = reusable(neighbours.groupBy("handle_id", "word").agg(F.sum("n").alias("n")))
+    neighbours = materialize(_neighbour_counts(messages))
+    singles = reusable(
+        neighbours.groupBy("handle_id", "stem").agg(
+            F.expr("if(any(has_singular), stem, stem || 's') AS word"), F.expr("sum(n) AS n")
+        )
+    )
     layouts = [
-        {"term": "word || ' ' || next", "is_phrase": "true", "n": "n"},
+        {"term": "word || ' ' || next_word", "is_phrase": "true", "n": "n"},
         {"term": "word", "is_phrase": "false", "n": "-n"},
-        {"term": "next", "is_phrase": "false", "n": "-n"},
+        {"term": "next_word", "is_phrase": "false", "n": "-n"},
     ]
     counts = (
         stack(_phrases(neighbours, singles, threshold), ["handle_id"], layouts)
@@ -48,53 +52,45 @@ def phrase_cloud(
 
 
 def _neighbour_counts(messages: DataFrame) -> DataFrame:
-    """How often each word occurs with each ``next`` word, which is null if no kept word follows."""
-    body = F.col("body")
-    pairs = F.inline(F.arrays_zip(words(body), following_words(body))).alias("word", "next")
-    kept_next = F.when((F.col("next") != "") & ~is_stop_word("next"), F.col("next"))
-    return (
-        messages.select("handle_id", pairs)
-        .where(~is_stop_word("word"))
-        .groupBy("handle_id", "word", kept_next.alias("next"))
-        .agg(F.count("*").alias("n"))
-    )
+    """How often each ``stem`` is followed by each ``next_stem``, or by none that is kept."""
+    split = messages.select("handle_id", words_and_breaks(F.col("body")).alias("parts"))
+    pairs = "inline_outer(arrays_zip(parts, slice(parts, 2, size(parts)))) AS (word, next_word)"
 
+    def is_kept(column: str) -> Column:
+        return (F.col(column) != "") & ~is_stop_word(column)
 
-def _fold_plurals(neighbours: DataFrame) -> DataFrame:
-    singular = F.regexp_replace("word", r"(?<=\p{L}{2}[^s])s\z", "").alias("singular")
-    has_both_forms = F.min(F.length("word")) < F.max(F.length("word"))
-    singulars = reusable(
-        neighbours.groupBy("handle_id", singular).agg(has_both_forms.alias("both")).where("both")
+    stems = {
+        "stem": without_plural_s(F.col("word")),
+        "next_stem": F.when(is_kept("next_word"), without_plural_s(F.col("next_word"))),
+    }
+    return (
+        split.selectExpr("handle_id", pairs)
+        .where(is_kept("word"))
+        .withColumns(stems)
+        .groupBy("handle_id", *stems)
+        .agg(F.expr("count(*) AS n"), F.expr("any(word = stem) AS has_singular"))
     )
-    for column in ("word", "next"):
-        plurals = singulars.selectExpr("handle_id", f"singular || 's' AS {column}", "singular")
-        folded = lookup(neighbours, plurals, ["handle_id", column])
-        neighbours = folded.withColumn(column, F.coalesce("singular", column)).drop("singular")
-    return neighbours.groupBy("handle_id", "word", "next").agg(F.sum("n").alias("n"))
 
 
 def _phrases(neighbours: DataFrame, singles: DataFrame, threshold: float) -> DataFrame:
-    pairs = neighbours.where("word != next AND n > 1")
-    for column in ("word", "next"):
-        uses = singles.toDF("handle_id", column, f"n_{column}")
-        pairs = lookup(pairs, uses, ["handle_id", column], "inner")
-    totals = neighbours.groupBy("handle_id").agg(F.sum("n").alias("total"))
-    return (
-        lookup(pairs, totals, ["handle_id"], "inner")
-        .where("n / n_word > n_next / total")
-        .where(_likelihood_ratio() > threshold)
-    )
+    firsts = singles.toDF("handle_id", "stem", "word", "n_first")
+    seconds = singles.toDF("handle_id", "next_stem", "next_word", "n_second")
+    totals = singles.groupBy("handle_id").agg(F.sum("n").alias("total"))
+    pairs = lookup(neighbours.where("stem != next_stem AND n > 1"), totals, ["handle_id"], "inner")
+    pairs = lookup(pairs, firsts, ["handle_id", "stem"], "inner")
+    pairs = lookup(pairs, seconds, ["handle_id", "next_stem"], "inner")
+    return pairs.where("n / n_first > n_second / total").where(_likelihood_ratio() > threshold)
 
 
 def _likelihood_ratio() -> Column:
-    """G squared of the two-by-two table of this word or another, before this next one or another."""
+    """G squared of the two-by-two table: the first word or another, then the second or another."""
 
     def entropy_sum(*counts: str) -> str:
         return " + ".join(f"if({count} > 0, ({count}) * ln({count}), 0)" for count in counts)
 
-    table = entropy_sum("n", "n_word - n", "n_next - n", "total - n_word - n_next + n", "total")
-    margins = entropy_sum("n_word", "total - n_word", "n_next", "total - n_next")
-    return F.expr(f"2 * ({table} - ({margins}))")
+    table = entropy_sum("n", "n_first - n", "n_second - n", "total - n_first - n_second + n")
+    margins = entropy_sum("n_first", "total - n_first", "n_second", "total - n_second")
+    return F.expr(f"2 * ({table} + {entropy_sum('total')} - ({margins}))")
 
 
 def _heaviest(counts: DataFrame, term: str, size: int) -> DataFrame:

@@ -31,7 +31,19 @@ def _top_words(rows: str, by: str, order: str) -> str:
 
 _MESSAGE_WORDS = occurrences_sql("text_messages", "body")
 
-TOP_MESSAGE_WORDS = _top_words(f"{_MESSAGE_WORDS} WHERE handle_id NOT NULL", "handle_id", "message_id")
+SENT_ON = """(
+    DATE '2001-01-01' + (date_ns // 86400000000000 - (date_ns % 86400000000000 < 0)::INT)::INT)"""
+
+CONVERSATION_OVERVIEW = f"""
+    SELECT handle_id, count(*) AS messages, count(*) FILTER (is_from_me = 1) AS from_me,
+        count(*) FILTER (is_from_me = 0) AS from_other, count(nullif(body, '')) AS with_text,
+        min({SENT_ON}) AS first_day, max({SENT_ON}) AS last_day
+    FROM text_messages WHERE handle_id IS NOT NULL GROUP BY handle_id
+"""
+
+TOP_MESSAGE_WORDS = _top_words(
+    f"{_MESSAGE_WORDS} WHERE handle_id NOT NULL", "handle_id", "message_id"
+)
 
 TOP_DOCUMENT_WORDS = _top_words(occurrences_sql("documents", "text"), "lang", "doc_id")
 

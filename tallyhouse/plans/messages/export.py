@@ -7,14 +7,11 @@ The text comes last, so it needs no quoting and may itself hold tabs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import recode
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import with_row_number
-from tallyhouse.plans.messages.word_counts import conversations
+from tallyhouse.plans.messages.backup import conversations, sender
 from tallyhouse.sources.filesystem import Folder
 
-SENDERS = {1: "me", 0: "other"}
-
 
 def export_text(
     messages: DataFrame, path: str, handle_id: int | None = None, append: bool = False
@@ -36,7 +33,7 @@ def export_text(
         "handle_id",
         F.col("exported") + F.col("seq"),
         "message_id",
-        F.coalesce(recode(F.col("is_from_me"), SENDERS), F.lit("")),
+        F.coalesce(sender(), F.lit("")),
         F.coalesce(F.regexp_replace("body", r"[\r\n]", " "), F.lit("")),
     )
     numbered = with_row_number(new, ["handle_id"], ["message_id"], "seq")

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frequency import frequent_items
-from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.messages import clouds, export, word_counts
-from tallyhouse.plans.messages.word_counts import conversations
+from tallyhouse.plans.messages.backup import conversations, overview
 from tallyhouse.scratch import scratch_path
+from tallyhouse.sizing import spread
 from tallyhouse.sources.files import read_table
 
 
+def message_conversation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and time span of each conversation, to find the one to analyze."""
+    return overview(read_table(spark, data_dir, "text_messages"))
+
+
 def message_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's twenty most common words."""
     return word_counts.top_message_words(_messages(spark, data_dir))
@@ -28,7 +33,8 @@ def message_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.2% of all words, with estimated counts."""
-    return frequent_items(word_counts.occurrences(_messages(spark, data_dir), "body"), "word", 0.002)
+    words = word_counts.occurrences(_messages(spark, data_dir), "body")
+    return frequent_items(words, "word", support=0.002)
 
 
 def message_word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import is_one_of
 from tallyhouse.functions.text import STOP_WORDS, words
-from tallyhouse.functions.times import date_from_nanos, month_start
+from tallyhouse.functions.times import month_start
 from tallyhouse.operators.frequency import with_share
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import top_k
+from tallyhouse.plans.messages.backup import conversations, sent_on
 from tallyhouse.scratch import reusable
 
-# The day from which phone backups count their nanoseconds.
-BACKUP_EPOCH = "2001-01-01"
-
-
-def conversations(messages: DataFrame, handle_id: int | None = None) -> DataFrame:
-    """The messages of one conversation, or of all."""
-    handle = F.col("handle_id")
-    return messages.where(handle.isNotNull() if handle_id is None else handle == handle_id)
-
 
 def is_stop_word(column: str, extra_stop_words: Iterable[str] = ()) -> Column:
     """Whether a lower-cased word is too common to count."""
@@ -79,9 +71,7 @@ def vocabulary(messages: DataFrame) -> DataFrame:
     listed = messages.withColumn("all", words(F.col("body"))).selectExpr(
         "handle_id", "is_from_me", "array_distinct(all) AS once", "size(once) AS split", "all"
     )
-    entries = listed.select(
-        "handle_id", "is_from_me", "split", F.posexplode(F.concat("once", "all")).alias("at", "word")
-    )
+    entries = listed.selectExpr("*", "posexplode(concat(once, all)) AS (at, word)")
     tallies = {
         "n": "at >= split",
         "n_me": "at >= split AND is_from_me = 1",
@@ -101,7 +91,6 @@ def vocabulary(messages: DataFrame) -> DataFrame:
 
 def monthly_counts(messages: DataFrame) -> DataFrame:
     """How often each word was used in each month. Also works on a stream."""
-    sent_month = month_start(date_from_nanos(F.col("date_ns"), BACKUP_EPOCH))
-    dated = messages.where("date_ns IS NOT NULL").withColumn("sent_month", sent_month)
+    dated = messages.where("date_ns IS NOT NULL").withColumn("sent_month", month_start(sent_on()))
     by_month = occurrences(dated, "body", ["sent_month"]).groupBy("sent_month", "word")
     return by_month.agg(F.count("*").alias("n"))

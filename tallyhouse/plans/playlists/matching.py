@@ -13,12 +13,12 @@ RESULT_PAGE = 20
 
 
 def liked_songs(videos: DataFrame) -> DataFrame:
-    """Each account's songs: a title stays in the ``place`` of its first video, as its last has it."""
-    place = F.struct("fetch_no", "item_no")
+    """Each account's titles, with the ``place`` of the first video and the song of the last."""
+    place, song = F.struct("fetch_no", "item_no"), F.struct("track", "artist")
     return (
         videos.dropna(subset=["title", "track", "artist"])
         .groupBy("account_id", "title")
-        .agg(F.min(place).alias("place"), F.max_by(F.struct("track", "artist"), place).alias("last"))
+        .agg(F.min(place).alias("place"), F.max_by(song, place).alias("last"))
         .select("account_id", "title", "place", "last.*")
     )
 

@@ -1,8 +1,9 @@
 """Loose search of the catalog, for the songs that are not spelled as the catalog spells them.
 
-Names are compared without case, accents, spaces and punctuation. A track goes under two names,
-with and without a suffix such as "(Remix)" or "- Live". The track and the artist may each have
-one typing slip. Every distinct song is searched once, however many accounts like it.
+Every distinct song is searched once, however many accounts like it, and loosely only if it has
+no exact match. Names are then compared without case, accents, spaces and punctuation. A track
+goes under two names, with and without a suffix such as "(Remix)" or "- Live". The track and the
+artist may each have one typing slip.
 
 ``relevance`` is 1 for an exact match. A loose match starts a little lower and loses more for each
 suffix that it has to ignore and for the share of its letters that differ.
@@ -21,7 +22,7 @@ from tallyhouse.plans.playlists.matching import (
     most_popular_first,
     with_song_key,
 )
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, reusable
 
 LOOSE_MATCH_COST = 0.01
 SUFFIX_COST = 0.03
@@ -31,6 +32,8 @@ _TRACK_SUFFIX = rf"{_GUESTS}|\s-\s.*|(?<=.)[(\[].*"
 _ARTIST_EXTRAS = rf"\Athe\s|{_GUESTS}"
 
 _RECORDING = ("uri", "matched_track", "matched_artist", "popularity")
+_WANTED_NAME = ("track_name", "artist_name")
+_LISTED_NAME = ("listed_track", "listed_artist")
 
 
 def search_catalog(songs: DataFrame, catalog: DataFrame, results: int = RESULT_PAGE) -> DataFrame:
@@ -45,66 +48,73 @@ def search_catalog(songs: DataFrame, catalog: DataFrame, results: int = RESULT_P
 
 
 def search_results(songs: DataFrame, catalog: DataFrame, results: int = RESULT_PAGE) -> DataFrame:
-    """For each distinct song key, its best recordings by relevance and then by popularity."""
-    wanted = materialize(_with_search_names(songs.select(*SONG_KEY).distinct()))
-    listed = with_song_key(catalog.dropna(subset=["track", "artist"]).distinct())
-    renamed = listed.withColumnsRenamed({"track": "matched_track", "artist": "matched_artist"})
-    recordings = materialize(_with_search_names(renamed))
-
-    hits = _exact_hits(wanted, recordings, results).union(_loose_hits(wanted, recordings, results))
-    distinct = hits.groupBy(*SONG_KEY, *_RECORDING).agg(F.max("relevance").alias("relevance"))
+    """For each distinct song key, its best recordings by relevance and then by popularity.
+
+    Recordings with equal names rank alike in every search. So cutting each such group down to
+    ``results`` before it is joined never changes a page.
+    """
+    named = with_song_key(catalog.dropna(subset=["track", "artist"]).distinct())
+    renamed = named.withColumnsRenamed({"track": "matched_track", "artist": "matched_artist"})
+    recordings = materialize(top_k(renamed, SONG_KEY, most_popular_first(), results, "result_no"))
+
+    wanted = reusable(songs.select(*SONG_KEY).distinct())
+    exact = recordings.join(wanted, list(SONG_KEY), "left_semi").withColumn("relevance", F.lit(1.0))
+    loose = _loose_hits(wanted.join(recordings, list(SONG_KEY), "left_anti"), recordings, results)
     order = [F.desc("relevance"), *most_popular_first()]
-    return top_k(distinct, SONG_KEY, order, results, "result_no")
+    return top_k(loose, SONG_KEY, order, results, "result_no").unionByName(exact)
 
 
-def _exact_hits(wanted: DataFrame, recordings: DataFrame, results: int) -> DataFrame:
-    best = top_k(recordings.where("shortened = 0"), SONG_KEY, most_popular_first(), results, "place")
-    hits = best.join(wanted, list(SONG_KEY), "left_semi")
-    return hits.selectExpr(*SONG_KEY, *_RECORDING, "1.0D AS relevance")
-
-
-def _loose_hits(wanted: DataFrame, recordings: DataFrame, results: int) -> DataFrame:
-    name, listed_name = ["track_name", "artist_name"], ["listed_track", "listed_artist"]
-    listed = recordings.selectExpr(
-        "track_name AS listed_track",
-        "artist_name AS listed_artist",
-        "shortened AS listed_shortened",
-        *_RECORDING,
+def _loose_hits(missing: DataFrame, recordings: DataFrame, results: int) -> DataFrame:
+    wanted = materialize(
+        missing.select(
+            "*",
+            _artist_name().alias("artist_name"),
+            F.posexplode_outer(_track_names()).alias("shortened", "track_name"),
+        )
     )
-    artists = similar_pairs(
-        wanted.select("artist_name"), listed.select("listed_artist"), "artist_name", "listed_artist"
-    )
-    names = similar_pairs(
-        lookup(wanted.select(*name), artists, ["artist_name"], "inner"),
-        listed.select(*listed_name),
-        "track_name",
-        "listed_track",
-        on=["listed_artist"],
+    listed = materialize(
+        recordings.select(
+            *_RECORDING,
+            _artist_name().alias("listed_artist"),
+            F.posexplode_outer(_track_names()).alias("listed_shortened", "listed_track"),
+        )
     )
-    # The recordings under one name rank alike in every search, so later ones never reach a page.
-    best = top_k(listed, listed_name, ["listed_shortened", *most_popular_first()], results, "place")
+    best = top_k(listed, _LISTED_NAME, ["listed_shortened", *most_popular_first()], results, "rank")
+    hits = lookup(wanted, _similar_names(wanted, listed), _WANTED_NAME, "inner")
+    hits = lookup(hits, best, _LISTED_NAME, "inner")
+
     slips = "levenshtein(track_name, listed_track) + levenshtein(artist_name, listed_artist)"
     relevance = (
         f"1 - {LOOSE_MATCH_COST} - {SUFFIX_COST} * (shortened + listed_shortened)"
         f" - ({slips}) / greatest(length(listed_track || listed_artist), 1)"
     )
-    hits = lookup(lookup(wanted, names, name, "inner"), best, listed_name, "inner")
-    return hits.selectExpr(*SONG_KEY, *_RECORDING, f"{relevance} AS relevance")
-
-
-def _with_search_names(songs: DataFrame) -> DataFrame:
-    """One row under the whole name of the track, and a ``shortened`` one if it has a suffix."""
-    track, artist = F.col("plain_track"), F.col("artist_name")
-    track_names = F.array_distinct(F.array(_letters(track), _letters(track, _TRACK_SUFFIX)))
-    folded = {"plain_track": fold_accents(F.col("track_key")), "artist_name": fold_accents(F.col("artist_key"))}
-    return (
-        songs.withColumns(folded)
-        .withColumn("artist_name", _letters(artist, _ARTIST_EXTRAS))
-        .select("*", F.posexplode(track_names).alias("shortened", "track_name"))
-        .drop("plain_track")
+    return hits.groupBy(*SONG_KEY, *_RECORDING).agg(F.expr(f"max({relevance}) AS relevance"))
+
+
+def _similar_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pair the artists first, so that only the tracks of wanted artists have to be compared."""
+    artist_names = wanted.select("artist_name"), listed.select("listed_artist")
+    artists = materialize(similar_pairs(*artist_names, "artist_name", "listed_artist"))
+    wanted_artists = artists.select("listed_artist").distinct()
+    return similar_pairs(
+        lookup(wanted.select(*_WANTED_NAME), artists, ["artist_name"], "inner"),
+        lookup(listed.select(*_LISTED_NAME), wanted_artists, ["listed_artist"], "left_semi"),
+        "track_name",
+        "listed_track",
+        on=["listed_artist"],
     )
 
 
+def _artist_name() -> Column:
+    return _letters(fold_accents(F.col("artist_key")), _ARTIST_EXTRAS)
+
+
+def _track_names() -> Column:
+    """The whole name of a track and, if it has a suffix, the name without it."""
+    track = fold_accents(F.col("track_key"))
+    return F.array_distinct(F.array(_letters(track), _letters(track, _TRACK_SUFFIX)))
+
+
 def _letters(name: Column, *ignored: str) -> Column:
     """The letters and digits outside the ignored parts. A name that has none stays as it is."""
     spelled = F.replace(name, F.lit("&"), F.lit("and"))

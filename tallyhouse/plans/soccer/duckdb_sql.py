@@ -105,3 +105,10 @@ POINTS_REGRESSION = f"""{_WITH},
         correlation * correlation AS r_squared
     FROM sums LEFT JOIN tested USING (league_id, predictor)
 """
+
+POINTS_RESIDUALS = f"""{_WITH}
+    SELECT league_id, season, team_id, points, predictor,
+        if(predictor = 'goals_for', goals_for, goals_against) AS goals,
+        intercept + slope * goals AS fitted, points - fitted AS residual
+    FROM standings JOIN ({POINTS_REGRESSION}) USING (league_id)
+"""

@@ -44,7 +44,8 @@ def predict_last_season(matches: DataFrame) -> DataFrame:
     model = _fit_corrections(results.where(F.col("season") != last_season))
     scored = results.where(F.col("season") == last_season)
     for question in _IMPLIED:
-        asked = scored.withColumns({"question": F.lit(question), "implied": F.expr(_implied(question))})
+        implied = F.expr(_implied(question))
+        asked = scored.withColumns({"question": F.lit(question), "implied": implied})
         scored = asked.withColumn(question, probability(F.col("implied") + model.log_odds()))
     return scored.selectExpr(
         "match_id",

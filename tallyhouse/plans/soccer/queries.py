@@ -39,6 +39,11 @@ def soccer_points_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.points_regression(_standings(spark, data_dir))
 
 
+def soccer_points_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points each team earned above or below what its goals predict."""
+    return trends.points_residuals(_standings(spark, data_dir))
+
+
 def soccer_match_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances of a home win, a draw and an away win for each match of the last season."""
     predictions = prediction.predict_last_season(_matches(spark, data_dir))

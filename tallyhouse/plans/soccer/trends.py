@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.linear import fit_lines
 from tallyhouse.operators.numbering import with_rank
 from tallyhouse.operators.ranking import top_k
-from tallyhouse.operators.reshape import cells
+from tallyhouse.operators.reshape import stack
+from tallyhouse.scratch import reusable
 
 _TEAM = ("league_id", "team_id", "team")
+_LINE = ("league_id", "predictor")
 
 
 def season_means(standings: DataFrame) -> DataFrame:
@@ -47,6 +50,19 @@ def leader_trends(
 
 def points_regression(standings: DataFrame) -> DataFrame:
     """Attack or defense? Season points regressed on goals for and on goals against, by league."""
-    pairs = cells(standings, ["goals_for", "goals_against"], "double", keep=["league_id", "points"])
-    by_predictor = pairs.withColumnRenamed("column_name", "predictor")
-    return fit_lines(by_predictor, ["league_id", "predictor"], y="points", x="value")
+    return fit_lines(_by_predictor(standings), _LINE, y="points", x="goals")
+
+
+def points_residuals(standings: DataFrame) -> DataFrame:
+    """The points behind those regressions, each with what its line predicts and the difference."""
+    standings = reusable(standings)
+    lines = points_regression(standings).select(*_LINE, "intercept", "slope")
+    observed = _by_predictor(standings)
+    return lookup(observed, lines, _LINE).selectExpr(
+        *observed.columns, "intercept + slope * goals AS fitted", "points - fitted AS residual"
+    )
+
+
+def _by_predictor(standings: DataFrame) -> DataFrame:
+    layouts = ({"predictor": f"'{name}'", "goals": name} for name in ("goals_for", "goals_against"))
+    return stack(standings, ["league_id", "season", "team_id", "points"], layouts)

@@ -3,17 +3,21 @@
 Rows keep the version of the record that last set them, so a late batch cannot undo a newer one.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
-from tallyhouse.operators.merge import winning_rows
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import touched_rows
 from tallyhouse.operators.numbering import with_rank
-from tallyhouse.plans.warehouse.records import UNKNOWN, UNKNOWN_ID, VERSION, lot_id, newest_first
-
-VERSION_SCHEMA = "landed_at timestamp_ntz, record_no bigint"
+from tallyhouse.operators.ranking import keep_last
+from tallyhouse.operators.reshape import stack
+from tallyhouse.plans.warehouse.records import UNKNOWN, UNKNOWN_ID, VERSION, VERSION_SCHEMA, lot_id
+from tallyhouse.scratch import materialize
 
 LOCATION = "dim_location"
 LOCATION_SCHEMA = f"""
@@ -21,6 +25,10 @@ LOCATION_SCHEMA = f"""
     incident_zip string, latitude double, longitude double, {VERSION_SCHEMA}
 """
 
+_MEMBER_LIST_SCHEMA = f"""
+    dimension string, member string, member_id bigint, detail string, {VERSION_SCHEMA}
+"""
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -49,6 +57,21 @@ class Dimension:
         attributes = f", {self.detail} string, {VERSION_SCHEMA}" if self.detail else ""
         return f"{self.id} bigint, {self.name} string{attributes}"
 
+    def to_list(self, table: DataFrame) -> DataFrame:
+        """Its table under the column names that all dimensions share."""
+        shared = {own: common for common, own in self._column_names().items()}
+        return table.withColumnsRenamed(shared).withColumn("dimension", F.lit(self.name))
+
+    def from_list(self, members: DataFrame) -> DataFrame:
+        """Its table, cut out of a list of the members of all dimensions."""
+        columns = [f"{common} AS {own}" for common, own in self._column_names().items()]
+        version = VERSION if self.detail else ()
+        return members.where(F.col("dimension") == self.name).selectExpr(*columns, *version)
+
+    def _column_names(self) -> dict[str, str]:
+        names = {"member_id": self.id, "member": self.name, "detail": self.detail}
+        return {common: own for common, own in names.items() if own}
+
 
 COMPLAINT_TYPE = Dimension("complaint_type", "complaint_type", detail="descriptor")
 AGENCY = Dimension("agency", "agency", detail="agency_name")
@@ -56,37 +79,47 @@ STATUS = Dimension("status", "status")
 SUBMISSION_CHANNEL = Dimension("submission_channel", "open_data_channel_type")
 DIMENSIONS = (COMPLAINT_TYPE, AGENCY, STATUS, SUBMISSION_CHANNEL)
 
+Members = Mapping[Dimension, DataFrame]
+
+
+def member_list(tables: Members) -> DataFrame:
+    """The tables of several dimensions stacked, under the column names that they share."""
+    lists = (dimension.to_list(table) for dimension, table in tables.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), lists)
 
-def members(dimension: Dimension, records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The whole dimension after merging ``records`` into the ``stored`` one, if there is one.
+
+def members(records: DataFrame, stored: Members | None = None) -> Members:
+    """The four small dimensions after merging ``records`` into the ``stored`` ones, from one scan.
 
     Stored members keep their ids. New ones continue the count in the order of their first record.
     """
-    name, key = dimension.name, dimension.id
-    unknown = literal_rows(records.sparkSession, [{key: UNKNOWN_ID, name: UNKNOWN}], dimension.schema)
-    known = (unknown.limit(0) if stored is None else stored).where(f"{key} != {UNKNOWN_ID}")
-    attributes = [dimension.detail, *VERSION] if dimension.detail else list(VERSION)
-    seen = records.selectExpr(f"{dimension.source} AS {name}", *attributes)
-
-    version = f"struct({', '.join(VERSION)})"
+    unknown_members = [
+        {"dimension": dimension.name, "member": UNKNOWN, "member_id": UNKNOWN_ID}
+        for dimension in DIMENSIONS
+    ]
+    unknown = literal_rows(records.sparkSession, unknown_members, _MEMBER_LIST_SCHEMA)
+    known = (member_list(stored) if stored else unknown.limit(0)).where("member_id > 0")
     merged = (
-        seen.where(f"{name} != '{UNKNOWN}'")
+        _mentions(records)
         .unionByName(known, allowMissingColumns=True)
-        .groupBy(name)
+        .groupBy("dimension", "member")
         .agg(
-            F.expr(f"max({key}) AS stored_id"),
-            F.expr(f"max({key}) IS NULL AS is_new"),
-            F.expr(f"min({version}) AS first_seen"),
-            F.expr(f"max_by(struct({', '.join(attributes)}), {version}) AS latest"),
+            F.expr("max(member_id) AS stored_id"),
+            F.expr("max(member_id) IS NULL AS is_new"),
+            F.expr("min(struct(landed_at, first_record_no)) AS first_seen"),
+            F.expr("max(struct(landed_at, record_no, detail)) AS latest"),
         )
     )
-    last_id = known.selectExpr(f"coalesce(max({key}), 0)").scalar()
-    return (
-        with_rank(merged, ["is_new"], ["first_seen", name], "arrival")
-        .select(F.coalesce("stored_id", last_id + F.col("arrival")).alias(key), name, "latest.*")
-        .selectExpr(*unknown.columns)
-        .unionByName(unknown)
+    arrivals = with_rank(merged, ["dimension", "is_new"], ["first_seen", "member"], "arrival")
+    last_ids = known.groupBy("dimension").agg(F.max("member_id").alias("last_id"))
+    numbered = lookup(arrivals, last_ids, ["dimension"]).selectExpr(
+        "dimension",
+        "member",
+        "coalesce(stored_id, coalesce(last_id, 0) + arrival) AS member_id",
+        "latest.*",
     )
+    listed = materialize(numbered.unionByName(unknown))
+    return {dimension: dimension.from_list(listed) for dimension in DIMENSIONS}
 
 
 def locations(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -95,22 +128,32 @@ def locations(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     All attributes of a lot come from one record, the latest. A lot's number is its key, so there
     are no ids to give out, and the ``stored`` dimension needs no more than these rows upserted.
     """
-    unknown = literal_rows(
-        records.sparkSession, [{"bbl_id": UNKNOWN_ID, "incident_address": UNKNOWN}], LOCATION_SCHEMA
+    unknown_lot = {"bbl_id": UNKNOWN_ID, "incident_address": UNKNOWN}
+    unknown = literal_rows(records.sparkSession, [unknown_lot], LOCATION_SCHEMA)
+    named = records.withColumn("bbl_id", lot_id()).where("bbl_id IS NOT NULL")
+    versions = named.selectExpr(*unknown.columns)
+    if stored is not None:
+        versions = versions.unionByName(touched_rows(stored, versions, ["bbl_id"]))
+    return keep_last(versions, ["bbl_id"], VERSION).unionByName(unknown)
+
+
+def _mentions(records: DataFrame) -> DataFrame:
+    """The first and the last record of each member and detail in each landing.
+
+    Comparing whole versions would make Spark sort the records. Within one landing a version is a
+    plain number, so a hash aggregate shrinks them to a few rows first.
+    """
+    layouts = (
+        {
+            "dimension": f"'{dimension.name}'",
+            "member": dimension.source,
+            "detail": dimension.detail or "string(NULL)",
+        }
+        for dimension in DIMENSIONS
     )
-    lots = records.withColumn("bbl_id", lot_id()).where("bbl_id IS NOT NULL")
-    batch = lots.selectExpr(*unknown.columns)
-    earlier = unknown.limit(0) if stored is None else stored
-    latest = winning_rows(earlier, batch, ["bbl_id"], newest_first())
-    return latest.drop("is_change").unionByName(unknown)
-
-
-def member_list(dimension: Dimension, table: DataFrame, *more: str) -> DataFrame:
-    """A dimension's table under column names that all four share, so that they can be stacked."""
-    return table.selectExpr(
-        f"'{dimension.name}' AS dimension",
-        f"{dimension.name} AS member",
-        f"{dimension.id} AS member_id",
-        f"{dimension.detail or 'string(NULL)'} AS detail",
-        *more,
+    return (
+        stack(records, VERSION, layouts)
+        .where(F.col("member") != UNKNOWN)
+        .groupBy("dimension", "member", "detail", "landed_at")
+        .agg(F.min("record_no").alias("first_record_no"), F.max("record_no").alias("record_no"))
     )

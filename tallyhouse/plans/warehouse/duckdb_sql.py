@@ -154,7 +154,8 @@ RESOLUTION_TIMES = f"""{_WITH}
 """
 
 HOURS_BY_COMPLAINT_TYPE = f"""{_WITH}
-    SELECT coalesce(complaint_type, 'Unknown') AS complaint_type, list(hours ORDER BY hours) AS hours
+    SELECT coalesce(complaint_type, 'Unknown') AS complaint_type,
+        list(hours ORDER BY hours) AS hours
     FROM requests WHERE hours IS NOT NULL GROUP BY 1
 """
 

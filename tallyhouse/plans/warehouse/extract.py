@@ -1,5 +1,6 @@
 """The daily extract: take the requests closed in the last day and land them as JSON."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tallyhouse.plans.warehouse.records import VERSION
 from tallyhouse.sources import schemas
 from tallyhouse.sources.landing import LandingZone
 
+log = logging.getLogger(__name__)
+
 _MIDNIGHT = "T00:00:00.000"
 
 
@@ -29,6 +32,7 @@ def extract_and_land(
     """
     taken = extract_window(source, first, last)
     if taken.isEmpty():
+        log.info("nothing to land from %s to %s", first, last)
         return False
     landing.write(keep_last(taken, ["run_date", "unique_id"], VERSION))
     return True

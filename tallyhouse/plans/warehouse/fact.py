@@ -1,14 +1,12 @@
 """The fact table: one row for each request, with ids in place of its dimensions' values."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.warehouse.dimensions import VERSION_SCHEMA, Dimension
-from tallyhouse.plans.warehouse.records import UNKNOWN_ID, VERSION, lot_id
+from tallyhouse.plans.warehouse.dimensions import Members
+from tallyhouse.plans.warehouse.records import UNKNOWN_ID, VERSION, VERSION_SCHEMA, lot_id
 
 FACT = "fact_service_request"
 FACT_KEY = "service_request_id"
@@ -20,9 +18,7 @@ FACT_SCHEMA = f"""
 """
 
 
-def fact_rows(
-    records: DataFrame, members: Mapping[Dimension, DataFrame], lots: DataFrame | None = None
-) -> DataFrame:
+def fact_rows(records: DataFrame, members: Members, lots: DataFrame | None = None) -> DataFrame:
     """One fact row for each typed record. A value that its dimension lacks gets the unknown id.
 
     Give ``lots``, the location dimension, only if it may lack some of these records' lots. A load
@@ -40,7 +36,7 @@ def fact_rows(
     return rows.fillna(UNKNOWN_ID, keys).selectExpr(*StructType.fromDDL(FACT_SCHEMA).names)
 
 
-def with_members(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_members(fact: DataFrame, members: Members) -> DataFrame:
     """Read fact rows through dimensions: add each member's value and detail."""
     for dimension, table in members.items():
         fact = lookup(fact, table.drop(*VERSION), [dimension.id])

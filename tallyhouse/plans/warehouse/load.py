@@ -4,8 +4,8 @@
 touches, where it is checked. ``prod`` is what analysts read. A load is one transaction, so it is
 published whole or not at all, and loading the same records again changes nothing.
 
-The work of a daily load follows the size of the day: it writes only the requests and lots that
-the day touches, and reads the stored ones without shuffling them.
+A daily load writes only the requests and lots that the day touches. Of the stored fact it reads
+nothing but keys and versions.
 """
 
 import logging
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.constraints import check_star
-from tallyhouse.operators.merge import winning_rows
+from tallyhouse.operators.merge import newer_rows
 from tallyhouse.plans.warehouse import dimensions
-from tallyhouse.plans.warehouse.dimensions import DIMENSIONS, LOCATION, LOCATION_SCHEMA, Dimension
+from tallyhouse.plans.warehouse.dimensions import DIMENSIONS, LOCATION, LOCATION_SCHEMA, Members
 from tallyhouse.plans.warehouse.fact import FACT, FACT_KEY, FACT_SCHEMA, fact_rows, with_members
 from tallyhouse.plans.warehouse.raw import load_raw
-from tallyhouse.plans.warehouse.records import newest_first
+from tallyhouse.plans.warehouse.records import VERSION
 from tallyhouse.sources.landing import LandingZone
 from tallyhouse.sources.store import TableStore
 
@@ -62,12 +62,18 @@ def load_batch(store: TableStore, landed: DataFrame) -> bool:
     return True
 
 
+def create_zones(store: TableStore) -> None:
+    """Create the staging and production tables unless they exist, inside a transaction."""
+    for table, (schema, key) in _STAR.items():
+        store.create(f"staging.{table}", schema)
+        store.create(f"prod.{table}", schema, key)
+
+
 def merge_star(store: TableStore, records: DataFrame) -> None:
     """Stage, check and publish all six tables from typed records, inside a transaction."""
-    _create_zones(store)
-    steps = [partial(_stage_members, store, records, dimension) for dimension in DIMENSIONS]
-    run_together(store.spark, [partial(_stage_locations, store, records), *steps])
-    _stage_fact(store, records)
+    create_zones(store)
+    stages = (_stage_locations, _stage_members_and_fact)
+    run_together(store.spark, [partial(stage, store, records) for stage in stages])
 
     staged = {dimension.id: table for dimension, table in read_members(store, "staging").items()}
     staged["bbl_id"] = store.read(f"staging.{LOCATION}")
@@ -77,20 +83,19 @@ def merge_star(store: TableStore, records: DataFrame) -> None:
 
 def merge_members(store: TableStore, records: DataFrame) -> None:
     """Merge records into the four small dimensions alone, inside a transaction."""
-    _create_zones(store)
-    steps = [partial(_stage_members, store, records, dimension) for dimension in DIMENSIONS]
-    run_together(store.spark, steps)
+    create_zones(store)
+    _stage_members(store, records)
     _publish(store, *(dimension.table for dimension in DIMENSIONS))
 
 
 def merge_locations(store: TableStore, records: DataFrame) -> None:
     """Merge records into the location dimension alone, inside a transaction."""
-    _create_zones(store)
+    create_zones(store)
     _stage_locations(store, records)
     _publish(store, LOCATION)
 
 
-def read_members(store: TableStore, zone: str = "prod") -> dict[Dimension, DataFrame]:
+def read_members(store: TableStore, zone: str = "prod") -> Members:
     """The tables of the four small dimensions."""
     return {dimension: store.read(f"{zone}.{dimension.table}") for dimension in DIMENSIONS}
 
@@ -107,15 +112,10 @@ def read_requests(store: TableStore, *more: str) -> DataFrame:
     return star.selectExpr(FACT_KEY, *values, *ids_and_measures, *more)
 
 
-def _create_zones(store: TableStore) -> None:
-    for table, (schema, key) in _STAR.items():
-        store.create(f"staging.{table}", schema)
-        store.create(f"prod.{table}", schema, key)
-
-
-def _stage_members(store: TableStore, records: DataFrame, dimension: Dimension) -> None:
-    stored = store.read(f"prod.{dimension.table}")
-    store.replace(f"staging.{dimension.table}", dimensions.members(dimension, records, stored))
+def _stage_members(store: TableStore, records: DataFrame) -> None:
+    merged = dimensions.members(records, read_members(store)).items()
+    writes = [partial(store.replace, f"staging.{kind.table}", table) for kind, table in merged]
+    run_together(store.spark, writes)
 
 
 def _stage_locations(store: TableStore, records: DataFrame) -> None:
@@ -123,11 +123,11 @@ def _stage_locations(store: TableStore, records: DataFrame) -> None:
     store.replace(f"staging.{LOCATION}", dimensions.locations(records, stored))
 
 
-def _stage_fact(store: TableStore, records: DataFrame) -> None:
-    stored = store.read(f"prod.{FACT}")
+def _stage_members_and_fact(store: TableStore, records: DataFrame) -> None:
+    _stage_members(store, records)
     batch = fact_rows(records, read_members(store, "staging"))
-    latest = winning_rows(stored, batch, [FACT_KEY], newest_first())
-    store.replace(f"staging.{FACT}", latest.where("is_change"))
+    stored = store.read_with_replaced(f"prod.{FACT}")
+    store.replace(f"staging.{FACT}", newer_rows(stored, batch, [FACT_KEY], VERSION))
 
 
 def _publish(store: TableStore, *tables: str) -> None:

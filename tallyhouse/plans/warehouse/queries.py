@@ -4,7 +4,6 @@ Jobs that store tables do so in a new place in the cluster's shared folder.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +12,22 @@ from tallyhouse.operators.merge import touched_rows, with_previous
 from tallyhouse.plans.warehouse import dimensions, extract, load, reports
 from tallyhouse.plans.warehouse.dimensions import DIMENSIONS, LOCATION, STATUS, member_list
 from tallyhouse.plans.warehouse.fact import FACT, FACT_KEY, fact_rows, with_members
-from tallyhouse.plans.warehouse.records import UNKNOWN_ID, VERSION, latest_requests, typed
+from tallyhouse.plans.warehouse.records import UNKNOWN_ID, VERSION, latest_requests, lot_id, typed
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.store import TableStore
 
 _Merge = Callable[[TableStore, DataFrame], None]
 
+_MEMBER = ("dimension", "member", "member_id", "detail")
+
 
 def requests_extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extract of every run date as JSON, and read it back."""
     landing = extract.request_landing(spark, scratch_path(spark, "landing"))
     extract.extract_and_land(_records(spark, data_dir), landing)
-    return typed(landing.read()).select("run_date", "unique_id", "record_no", "closed_date", "status")
+    landed = typed(landing.read())
+    return landed.select("run_date", "unique_id", "record_no", "closed_date", "status")
 
 
 def requests_latest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +40,14 @@ def requests_latest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_members_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four small dimensions and list their members."""
     store = _new_store(load.merge_members, _records(spark, data_dir))
-    tables = load.read_members(store)
-    return reduce(DataFrame.union, map(member_list, tables, tables.values()))
+    return member_list(load.read_members(store)).select(*_MEMBER)
 
 
 def dim_members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last landing day into the stored small dimensions, and say what it did to each."""
     before, after = map(load.read_members, _merge_last_day(load.merge_members, spark, data_dir))
-    lists = (
-        member_list(kind, with_previous(after[kind], before[kind], [kind.id]), "action")
-        for kind in DIMENSIONS
-    )
-    return reduce(DataFrame.union, lists)
+    compared = with_previous(member_list(after), member_list(before), ["dimension", "member_id"])
+    return compared.select(*_MEMBER, "action")
 
 
 def dim_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +69,8 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every request against the dimensions as they stood before the last landing day."""
     records = _records(spark, data_dir)
     earlier, _ = _split_off_last_day(records)
-    members = {dimension: dimensions.members(dimension, earlier) for dimension in DIMENSIONS}
-    fact = fact_rows(latest_requests(records), members, dimensions.locations(earlier))
+    lots = earlier.select(lot_id().alias("bbl_id")).distinct()
+    fact = fact_rows(latest_requests(records), dimensions.members(earlier), lots)
     keys = [*(dimension.id for dimension in DIMENSIONS), "bbl_id"]
     unknown_keys = " + ".join(f"int({key} = {UNKNOWN_ID})" for key in keys)
     return fact.selectExpr(FACT_KEY, *keys, f"{unknown_keys} AS unknown_keys")

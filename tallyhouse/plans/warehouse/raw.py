@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.plans.warehouse.records import typed
+from tallyhouse.reporting import report
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import read_json_arrays
 from tallyhouse.sources.store import TableStore
@@ -23,15 +24,20 @@ def load_raw(store: TableStore, landed: DataFrame) -> DataFrame:
     """
     store.create(RAW, f"{_TYPED_RECORD}, bad_dates int")
     store.create(REJECTED, "source_file string, record_no bigint, reason string")
-    reason = F.when(~F.col("readable"), "does not parse").when(F.isnull("unique_id"), "no unique_id")
+    reason = F.expr(
+        "CASE WHEN NOT readable THEN 'does not parse'"
+        " WHEN unique_id IS NULL THEN 'no unique_id' END"
+    )
     target = F.when(F.isnull("reason"), RAW).otherwise(REJECTED)
     store.replace_split([RAW, REJECTED], typed(landed).withColumn("reason", reason), target)
+    if store.has_files(REJECTED):
+        report("rejected", store.read(REJECTED).groupBy("reason").count())
     return store.read(RAW)
 
 
-def load_json_arrays(store: TableStore, path: str) -> DataFrame:
+def load_json_arrays(store: TableStore, path: str, newest_only: bool = False) -> DataFrame:
     """Load the raw table from files of JSON arrays. A record that a retry repeated counts once."""
-    landed = read_json_arrays(store.spark, path, schemas.SERVICE_REQUESTS)
+    landed = read_json_arrays(store.spark, path, schemas.SERVICE_REQUESTS, newest_only)
     # A rejected row has no identity of its own, so it is told apart by its file.
     identified = landed.withColumn("_identity", F.coalesce("unique_id", "source_file"))
     once = keep_first(identified, ["_identity", "record_no"], ["source_file"]).drop("_identity")

@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, and the size check that calls for them.
+"""Intermediate results in the cluster's shared folder.
 
 A written table outlives the executors that computed it, cuts the lineage behind it, and tells
 Spark its true size. Nothing here deletes files: give the shared folder a retention policy.
@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sizing import is_small
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,17 +26,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether everything that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The check uses file sizes and runs no job. It bounds the size of filters, projections and
-    aggregates of those files; for a plan that multiplies rows, allow for the factor.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size())) <= limit
-
-
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare a result for being read several times: small ones are cheaper to recompute."""
     return df if is_small(df) else materialize(df)

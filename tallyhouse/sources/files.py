@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.json_text import parse_whole_json
+from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.sources import schemas
 
+Schema = str | StructType
+
 # RFC 4180: a quote inside a quoted value is doubled, and outer spaces belong to the value.
 CSV_DIALECT = {
     "header": "true",
@@ -25,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """Read CSV files with a header. Columns are named by position, and empty text is null.
 
     Quoted values may hold line breaks, so a file is read by one task. Where they never do, pass
@@ -36,13 +40,30 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
     return spark.read.schema(schema).options(**settings).csv(path)
 
 
-def read_input(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, schema: Schema, file_format: str) -> DataFrame:
     """Read a job's input as ``csv`` or in a format that has its own types, such as ``parquet``."""
     if file_format == "csv":
         return read_csv(spark, path, schema)
     return spark.read.schema(schema).format(file_format).load(path)
 
 
+def read_numbered(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
+    """``read_input`` for files that lack the schema's ``line_no``.
+
+    Rows are numbered from 1 in the order of the files' names and then within each file.
+    """
+    declared = StructType.fromDDL(schema)
+    in_files = StructType([field for field in declared if field.name != "line_no"])
+    placed = read_input(spark, path, in_files, file_format).selectExpr(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_block",
+    )
+    order = ["file_path", "file_block_start", "place_in_block"]
+    return with_row_number(placed, [], order, "line_no").select("line_no", *in_files.names)
+
+
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """Read one JSON object per line, with its ``source_file`` and whether it was ``readable``."""
     return _with_origin(spark.read.schema(_with_corrupt_column(schema)).json(list(paths)))
@@ -74,13 +95,22 @@ def stream_files(
     return reader.load(folder)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json_arrays(
+    spark: SparkSession, path: str, schema: str, newest_only: bool = False
+) -> DataFrame:
     """Read files that each hold one JSON array of objects, shaped like ``read_json_lines``.
 
     A file is taken whole or not at all: one that does not parse gives a single unreadable row.
-    An array cannot be split, so each file must fit in the memory of a task.
+    An array cannot be split, so each file must fit in the memory of a task. With ``newest_only``,
+    just the most recently modified files are opened.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    texts = spark.read.text(path, wholetext=True)
+    if newest_only:
+        listing = spark.read.format("binaryFile").load(path)
+        (newest,) = listing.selectExpr("unix_micros(max(modificationTime))").first()
+        modified = F.col("_metadata.file_modification_time")
+        texts = texts.where(F.unix_micros(modified) == newest)
+    files = texts.select(
         F.col("_metadata.file_path").alias("source_file"),
         parse_whole_json(F.col("value"), f"array<struct<{schema}>>").alias("objects"),
     )

@@ -54,11 +54,12 @@ class TableStore:
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block together when it ends, or none if it raises."""
         self.refresh()
+        before = self._table_entries()
         try:
             yield
-            tables = {name: dataclasses.asdict(table) for name, table in self._tables.items()}
-            manifest = json.dumps({"version": self._version + 1, "tables": tables}, indent=2)
-            self.folder.create_text(f"_manifests/{self._version + 1:010}.json", manifest)
+            if (tables := self._table_entries()) != before:
+                manifest = json.dumps({"version": self._version + 1, "tables": tables}, indent=2)
+                self.folder.create_text(f"_manifests/{self._version + 1:010}.json", manifest)
         finally:
             self.refresh()
 
@@ -66,11 +67,20 @@ class TableStore:
         """The names of all tables."""
         return sorted(self._tables)
 
+    def has_files(self, name: str) -> bool:
+        """Whether anything has been written to a table. This runs no job."""
+        return bool(self._tables[name].folders)
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later changes do not affect the returned DataFrame."""
         table = self._tables[name]
         return self._scan(table, table.folders)
 
+    def read_with_replaced(self, name: str) -> DataFrame:
+        """A plain scan of a table, which may also give rows that upserts have replaced."""
+        table = self._tables[name]
+        return self._scan(dataclasses.replace(table, key=[]), table.folders)
+
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced tables and unfinished jobs, which no table uses now."""
         used = {
@@ -121,6 +131,9 @@ class TableStore:
         else:
             self._tables[target].folders = folders
 
+    def _table_entries(self) -> dict[str, dict]:
+        return {name: dataclasses.asdict(table) for name, table in self._tables.items()}
+
     def _add_folders(self, name: str, folders: list[str]) -> None:
         table = self._tables[name]
         table.folders += folders

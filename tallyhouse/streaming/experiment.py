@@ -22,12 +22,20 @@ _OUTCOMES = Tally(
 
 
 def keep_test_current(store: TableStore, feed: Feed) -> None:
-    """Store the counts and the test after each batch. A user's earliest line counts, even if late."""
+    """Store the counts and the test after each batch. A user's first line counts, even if late."""
+
+    def save_test() -> None:
+        counts = store.read(_OUTCOMES.name).agg(*arm_counts(weight=_OUTCOMES.count))
+        store.save(CURRENT_TEST, _TEST_SCHEMA, with_test(counts))
 
     def merge(batch: DataFrame) -> None:
         with store.transaction():
             _OUTCOMES.merge(store, batch, ["line_no"])
-            counts = store.read(_OUTCOMES.name).agg(*arm_counts(weight=_OUTCOMES.count))
-            store.save(CURRENT_TEST, _TEST_SCHEMA, with_test(counts))
-
-    feed.run(usable_visits(feed.read(store.spark, schemas.AB_VISITS)), store, CURRENT_TEST, merge)
+            save_test()
+
+    with store.transaction():
+        if CURRENT_TEST not in store.names():
+            _OUTCOMES.create(store)
+            save_test()
+    visits = usable_visits(feed.read(store.spark, schemas.AB_VISITS))
+    feed.run(_OUTCOMES.needed_columns(visits), store, CURRENT_TEST, merge)

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.warehouse.dimensions import VERSION_SCHEMA
-from tallyhouse.plans.warehouse.load import load_batch
-from tallyhouse.plans.warehouse.records import VERSION, newest_first, or_unknown, typed
+from tallyhouse.plans.warehouse.load import create_zones, load_batch
+from tallyhouse.plans.warehouse.records import VERSION_SCHEMA, newest_first, or_unknown, typed
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import stream_json_lines
 from tallyhouse.sources.store import TableStore
@@ -25,18 +24,27 @@ STATUS_COUNTS = Tally(
 
 def keep_warehouse_current(store: TableStore, feed: Feed) -> None:
     """Load every new file of JSON lines into the star. Files may arrive in any order."""
-    landed = stream_json_lines(store.spark, feed.folder, schemas.SERVICE_REQUESTS, feed.files_per_batch)
+    with store.transaction():
+        create_zones(store)
+    schema = schemas.SERVICE_REQUESTS
+    landed = stream_json_lines(store.spark, feed.folder, schema, feed.files_per_batch)
     feed.run(landed, store, "warehouse", partial(load_batch, store))
 
 
 def keep_status_counts_current(store: TableStore, feed: Feed) -> None:
     """Count requests by day of creation, agency and status, each under its latest version."""
+    with store.transaction():
+        STATUS_COUNTS.create(store)
 
     def merge(batch: DataFrame) -> None:
         with store.transaction():
             STATUS_COUNTS.merge(store, batch, newest_first())
 
-    records = typed(feed.read(store.spark, schemas.SERVICE_REQUESTS)).where("unique_id IS NOT NULL")
-    created_day = F.to_date("created_date").alias("created_day")
-    rows = records.select("unique_id", *VERSION, created_day, *map(or_unknown, ["agency", "status"]))
-    feed.run(rows, store, STATUS_COUNTS.name, merge)
+    records = typed(feed.read(store.spark, schemas.SERVICE_REQUESTS))
+    groups = {
+        "created_day": F.to_date("created_date"),
+        "agency": or_unknown("agency"),
+        "status": or_unknown("status"),
+    }
+    rows = records.where("unique_id IS NOT NULL").withColumns(groups)
+    feed.run(STATUS_COUNTS.needed_columns(rows), store, STATUS_COUNTS.name, merge)

@@ -30,16 +30,25 @@ class Tally:
     identity: str
     key: Sequence[str]
 
-    def merge(self, store: TableStore, batch: DataFrame, order: Order) -> None:
-        """Take in a batch, inside a transaction. A key's current row is its first under ``order``."""
-        current, touched = f"{self.name}.current", f"{self.name}.touched"
-        row_schema = f"{self.identity}, {self.groups}"
-        store.create(current, row_schema, self.key)
+    @property
+    def row_schema(self) -> str:
+        """The columns of a current row."""
+        return f"{self.identity}, {self.groups}"
+
+    def needed_columns(self, stream: DataFrame) -> DataFrame:
+        """Narrow a stream. Spark cannot see what a batch function reads, so it prunes nothing."""
+        return stream.select(*StructType.fromDDL(self.row_schema).names)
+
+    def create(self, store: TableStore) -> None:
+        """Create the tables unless they exist, inside a transaction."""
+        store.create(f"{self.name}.current", self.row_schema, self.key)
         store.create(self.name, f"{self.groups}, {self.count} bigint")
 
+    def merge(self, store: TableStore, batch: DataFrame, order: Order) -> None:
+        """Take in a batch, inside a transaction. A key's first row under ``order`` is current."""
+        current, touched = f"{self.name}.current", f"{self.name}.touched"
         before = reusable(touched_rows(store.read(current), batch, self.key))
-        contenders = before.union(batch.select(*before.columns))
-        store.save(touched, row_schema, keep_first(contenders, self.key, order))
+        store.save(touched, self.row_schema, keep_first(before.unionByName(batch), self.key, order))
         store.promote(touched, current)
 
         by = StructType.fromDDL(self.groups).names

@@ -9,13 +9,16 @@ from tallyhouse.streaming.feed import Feed
 
 WORD_COUNTS = "monthly_word_counts"
 
+_SCHEMA = "sent_month date, word string, n bigint"
+
 
 def keep_word_counts_current(store: TableStore, feed: Feed) -> None:
     """Count words in a streaming aggregate, and upsert the counts that each batch has changed."""
+    with store.transaction():
+        store.create(WORD_COUNTS, _SCHEMA, key=["sent_month", "word"])
 
     def merge(changed_counts: DataFrame) -> None:
         with store.transaction():
-            store.create(WORD_COUNTS, "sent_month date, word string, n bigint", ["sent_month", "word"])
             store.add(WORD_COUNTS, changed_counts)
 
     messages = feed.read(store.spark, schemas.TEXT_MESSAGES)

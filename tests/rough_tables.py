@@ -14,16 +14,16 @@ import pyarrow.parquet as pq
 from tallyhouse.sources.schemas import BY_TABLE
 
 # The columns that identify a row and are never null.
-IDENTIFYING = {
-    *("record_no", "landed_at", "unique_id", "line_no", "respondent_id", "patient_id"),
-    *("appointment_id", "code_file", "match_id", "entity_id", "kind", "message_id", "doc_id"),
-    *("fetch_no", "account_id", "fetched_at", "uri"),
-}
-MAY_REPEAT_ROWS = {"service_requests", "ab_countries", "coder_survey", "appointments", "track_catalog"}
+IDENTIFYING = """
+    record_no landed_at unique_id line_no respondent_id patient_id appointment_id code_file
+    match_id entity_id kind message_id doc_id fetch_no account_id fetched_at uri
+""".split()
+MAY_REPEAT_ROWS = "service_requests ab_countries coder_survey appointments track_catalog".split()
 # In each table, a third of the rows get the same value in these columns.
 HOT_COLUMNS = {"bbl", "user_id", "handle_id", "account_id", "franch_id"}
 
-ANY_TEXT = ["", " ", "Unknown", " padded ", 'a,"b"\\', "two\nlines", "cr\r\nlf\r", "tab\t", "Éß😀", "0"]
+BLANKS = ["", " ", " padded ", "two\nlines", "cr\r\nlf\r", "tab\t"]
+ANY_TEXT = [*BLANKS, "Unknown", 'a,"b"\\', "Éß😀", "0"]
 ODD_BY_TYPE = {
     pa.string(): ANY_TEXT,
     pa.int32(): [0, -1, -15, 2, 201, 2**31 - 1, -(2**31)],
