@@ -3,11 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_whole_json(text: Column, data_type: str) -> Column:
@@ -24,4 +20,4 @@ def parse_whole_json(text: Column, data_type: str) -> Column:
         return F.when(intact, parsed["content"][0])
 
     # Passing the result through a one-element array makes Spark parse the text only once.
-    return F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), content)[0]
+    return F.transform(F.array(F.from_json(envelope, schema, _OPTIONS)), content)[0]

@@ -46,7 +46,9 @@ def with_running_totals(
         for amounts, window in ((running, so_far), (overall, in_slice))
         for name, amount in amounts.items()
     ]
-    return join_groups(sliced, carried, [_SLICE, *by], "left").select(*df.columns, *totals)
+    # Hashing would give some tasks several slices and others none.
+    one_each = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    return join_groups(one_each, carried, [_SLICE, *by], "left").select(*df.columns, *totals)
 
 
 def with_row_number(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:

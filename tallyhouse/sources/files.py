@@ -34,7 +34,8 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) ->
 
     Quoted values may hold line breaks, so a file is read by one task. Where they never do, pass
     ``multiLine="false"`` to have large files split. A line that does not fit the schema fails
-    the read, unless another ``mode`` is given.
+    the read, unless another ``mode`` is given. In a file whose lines end in CRLF, Spark also reads
+    a quoted CRLF as a line feed.
     """
     settings = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", **options}
     return spark.read.schema(schema).options(**settings).csv(path)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.store import TableStore
 from tests import rough_tables
 from tests.helpers import session_settings
 
@@ -46,6 +47,11 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return TableStore(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def tables_root():
     return Path(os.environ["TEST_DATA_DIR"])

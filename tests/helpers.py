@@ -1,23 +1,45 @@
 """Building small DataFrames, and comparing results."""
 
 import math
+import random
+from collections import defaultdict, namedtuple
 from contextlib import contextmanager
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import BY_TABLE
 
+SKEWED_SCHEMA = "name string, id bigint, amount int"
+SkewedRow = namedtuple("SkewedRow", "name id amount")
+
 
 def frame(spark, schema, rows):
-    """A DataFrame from tuples, or from dictionaries that leave out their null columns."""
+    """A DataFrame from tuples or dictionaries. The columns that a row leaves out are null."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def skewed_rows(size):
+    """Shuffled rows with unique ids. Half are in one group, and one group's name is null."""
+    rng = random.Random(size)
+    names = ["hot"] * 12 + [None, *(f"g{number}" for number in range(11))]
+    ids = rng.sample(range(size), size)
+    return [SkewedRow(rng.choice(names), number, rng.randint(-5, 20)) for number in ids]
+
+
+def by_group(rows):
+    """Lists of rows under their first value."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[0]].append(row)
+    return groups
+
+
 def rows_of(df, *columns):
     """The rows as tuples, sorted with nulls first."""
     table = (df.select(*columns) if columns else df).toArrow()
@@ -47,6 +69,31 @@ def assert_rows(df, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_maps(spark, function, data_type, expected):
+    """A column function turns each key of ``expected`` into its value."""
+    df = frame(spark, f"value {data_type}", zip(expected))
+    results = df.select(function(df["value"])).toArrow().column(0).to_pylist()
+    assert dict(zip(expected, results, strict=True)) == expected
+
+
+def pairwise_auc(labels, scores):
+    """The area under the ROC curve by its definition."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    leads = scores[labels == 1][:, None] - scores[labels == 0]
+    return (np.sign(leads).mean() + 1) / 2
+
+
+def largest_partition_share(df):
+    """The share of all rows that the busiest task produces."""
+    tasks = df.selectExpr("spark_partition_id()").toArrow().column(0)
+    return np.bincount(tasks).max() / len(tasks)
+
+
+def fail(*_):
+    """Stands in for a step at which a job is stopped."""
+    raise RuntimeError("stopped for the test")
+
+
 def plan_of(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

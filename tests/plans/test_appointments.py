@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.appointments import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tallyhouse.plans.appointments import duckdb_sql, models, queries
+from tests.helpers import assert_matches_sql, assert_rows, name_of, pairwise_auc, rows_of, run_sql
 
 EXPECTED = {
     queries.appointments_clean: duckdb_sql.CLEAN_APPOINTMENTS,
@@ -18,3 +20,45 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+def test_factor_effects_solve_the_likelihood_equations(spark, sample_dir):
+    fit = {row.term: row for row in queries.noshow_logit(spark, sample_dir).collect()}
+    _, rows = run_sql(
+        sample_dir,
+        f"""SELECT no_show, {", ".join(fit)} FROM (
+            SELECT *, 1 AS intercept, CASE gender WHEN 'M' THEN 1 WHEN 'F' THEN 0 END AS male
+            FROM ({duckdb_sql.CLEAN_APPOINTMENTS}))""",
+    )
+    complete = np.array([row for row in rows if None not in row], float)
+    y, x = complete[:, 0], complete[:, 1:]
+    chance = 1 / (1 + np.exp(-x @ [row.coef for row in fit.values()]))
+    covariance = np.linalg.inv(x.T * chance * (1 - chance) @ x)
+
+    assert len(fit) == 10 and {row.n for row in fit.values()} == {len(y)}
+    assert covariance @ x.T @ (y - chance) == pytest.approx(0, abs=1e-9)
+    assert [row.std_error for row in fit.values()] == pytest.approx(np.sqrt(np.diag(covariance)))
+
+
+def test_held_out_predictions_rank_as_well_as_waiting_time(spark, sample_dir):
+    scored = models.predict_no_shows(queries.appointments_clean(spark, sample_dir))
+    comparable = rows_of(scored.dropna(), "no_show", "probability", "days_between")
+    labels, chances, waits = zip(*comparable)
+    model, baseline = pairwise_auc(labels, chances), pairwise_auc(labels, waits)
+    assert model >= baseline - 0.02 > 0.5
+    assert_rows(
+        queries.noshow_prediction_quality(spark, sample_dir),
+        [("probability", len(labels), model), ("days_between", len(labels), baseline)],
+    )
+
+
+def test_every_later_appointment_gets_a_chance_that_ignores_its_outcome(spark, rough_dir):
+    chances = rows_of(queries.noshow_prediction(spark, rough_dir), "appointment_id", "probability")
+    clean = queries.appointments_clean(spark, rough_dir)
+    is_later = F.to_date("appointment_day") >= models.SCORE_FROM
+    assert len(chances) == clean.where(is_later).count() > 0
+    assert all(0 < chance < 1 for _, chance in chances)
+
+    all_absent = clean.withColumn("no_show", F.when(is_later, 1).otherwise(F.col("no_show")))
+    rescored = models.predict_no_shows(all_absent)
+    assert_rows(rescored.select("appointment_id", "probability"), chances)

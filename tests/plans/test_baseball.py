@@ -1,7 +1,11 @@
 import pytest
 
-from tallyhouse.plans.baseball import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tallyhouse.operators.constraints import ConstraintError
+from tallyhouse.plans.baseball import appearances, codes, database, duckdb_sql, games, queries
+from tallyhouse.plans.baseball.importing import import_game_log
+from tallyhouse.sources import schemas
+from tallyhouse.sources.files import CSV_DIALECT
+from tests.helpers import assert_matches_sql, assert_rows, frame, name_of, rows_of, run_sql
 
 EXPECTED = {
     queries.baseball_database_build: duckdb_sql.DATABASE_ROW_COUNTS,
@@ -31,3 +35,78 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+def test_the_profile_has_exact_nulls_and_close_estimates(spark, data_dir):
+    sql = "SELECT [count(COLUMNS(*)), count(*), count(DISTINCT COLUMNS(*))] FROM game_log"
+    names, (counts,) = run_sql(data_dir, sql)
+    expected = [
+        (name, non_null, rows - non_null, pytest.approx(distinct, rel=0.08, abs=2))
+        for name, (non_null, rows, distinct) in sorted(zip(names, counts, strict=True))
+    ]
+    assert rows_of(queries.game_log_profile_approx(spark, data_dir)) == expected
+
+
+def log_of(spark, *reports):
+    """A log in which every report is of the same game unless it says otherwise."""
+    game = {"game_date": 20010405, "number_of_game": 0, "h_name": "AAA", "v_name": "BBB"}
+    rows = [{"line_no": line, **game, **report} for line, report in enumerate(reports)]
+    return frame(spark, schemas.GAME_LOG, rows)
+
+
+def codes_of(spark, *listed):
+    rows = [(line, *row) for line, row in enumerate(listed)]
+    return frame(spark, schemas.BASEBALL_CODES, rows)
+
+
+def test_repeated_reports_count_once_in_each_slot(spark, either_size):
+    two_slots = {"h_player_1_id": "p", "h_player_1_def_pos": 3, "h_player_2_id": "p"}
+    log = log_of(spark, two_slots, two_slots, {**two_slots, "h_player_2_def_pos": 3})
+    types = appearances.player_appearances(games.keyed_reports(log)).select("appearance_type_id")
+    assert_rows(types, zip(["O1", "D3", "O2", None, "D3"]))
+
+
+def test_a_stored_game_id_is_filled_in_only_where_null(spark):
+    log = log_of(spark, {}, {}).selectExpr("*", "if(line_no = 0, 'kept', NULL) AS game_id")
+    assert_rows(games.with_game_id(log).select("game_id"), [("kept",), ("20010405AAA0",)])
+
+
+def test_importing_replaces_unless_asked_to_append(spark, tmp_path):
+    csv, root = str(tmp_path / "log"), str(tmp_path / "tables")
+    log_of(spark, {"h_line_score": "001"}).write.options(**CSV_DIALECT).csv(csv)
+    for append, copies in [(False, 1), (True, 2), (False, 1)]:
+        table = import_game_log(spark, csv, root, "small_log", append)
+        assert_rows(table.select("game_id", "h_line_score"), [("20010405AAA0", "001")] * copies)
+
+
+def test_loading_codes_again_adds_only_the_new_ones(spark, store):
+    codes.load_code_tables(store, codes_of(spark, ("person", "a", None), ("person", "a", "Al")))
+    codes.load_code_tables(store, codes_of(spark, ("person", "a", "Abe"), ("person", "b", "Bo")))
+    assert_rows(store.read("person").drop("last_name"), [("a", None), ("b", "Bo")])
+    assert store.read("league").count() == len(codes.LEAGUES)
+
+
+def test_children_of_a_quarantined_game_follow_it_and_strict_mode_refuses(spark, store):
+    umpired = {"hp_umpire_id": "u"}
+    log = log_of(spark, umpired, {**umpired, "number_of_game": 1, "park_id": "nowhere"})
+    teams = ("team", "AAA"), ("team", "BBB")
+    listed = codes_of(spark, *teams, ("person", "u"), ("appearance_type", "UHP"))
+
+    database.build_database(store, log, listed)
+    assert not [name for name in store.names() if name.startswith("raw.")]
+    assert_rows(database.games_with_people(store), [(1, 1)])
+    assert_rows(
+        database.quarantine_reasons(store),
+        [
+            ("game", "unknown park_id", 1),
+            ("team_appearance", "unknown game_id", 2),
+            ("person_appearance", "unknown game_id", 1),
+        ],
+    )
+
+    counts = rows_of(database.row_counts(store))
+    with pytest.raises(ConstraintError, match="game has a row with unknown park_id"):
+        database.build_database(store, log, codes_of(spark, *teams), strict=True)
+    assert_rows(database.row_counts(store), counts)
+    database.build_database(store, log, listed)
+    assert_rows(database.row_counts(store), counts)

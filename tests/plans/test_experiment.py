@@ -1,10 +1,17 @@
+import math
+from datetime import datetime
+from statistics import NormalDist
+
 import pytest
 
-from tallyhouse.plans.experiment import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tallyhouse.plans.experiment import cleaning, duckdb_sql, models, queries, resampling
+from tallyhouse.plans.experiment.significance import day_by_day
+from tallyhouse.sources.schemas import AB_VISITS
+from tests.helpers import assert_matches_sql, assert_rows, frame, name_of, rows_of
 
 EXPECTED = {
     queries.ab_test_report: duckdb_sql.DECISION_REPORT,
+    queries.ab_log_overview: duckdb_sql.LOG_OVERVIEW,
     queries.ab_clean_visits: duckdb_sql.CLEAN_VISITS,
     queries.ab_assignment_audit: duckdb_sql.ASSIGNMENT_AUDIT,
     queries.ab_repeat_visits: duckdb_sql.REPEAT_VISITS,
@@ -21,3 +28,102 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+def outcomes(spark, control, treatment):
+    """Clean visits from each group's numbers of conversions and of users."""
+    groups = {"control": control, "treatment": treatment}
+    rows = [(name, int(user < hits)) for name, (hits, n) in groups.items() for user in range(n)]
+    return frame(spark, "test_group string, converted int", rows)
+
+
+def test_cleaning_filters_first_keeps_whole_rows_and_can_be_repeated(spark):
+    noon = datetime(2024, 5, 1, 12)
+    visits = [
+        (1, 7, noon, "control", "new_page", 1),
+        (2, 7, None, "treatment", "new_page", 0),
+        (3, 7, noon, "control", "old_page", 1),
+        (4, None, noon, "control", "old_page", 1),
+    ]
+    clean = cleaning.clean_visits(frame(spark, AB_VISITS, visits))
+    for once_or_twice in (clean, cleaning.clean_visits(clean)):
+        assert_rows(once_or_twice, [(7, 2, None, "treatment", "new_page", 0)])
+
+
+def test_a_streak_of_significant_days_ends_and_starts_again(spark):
+    # For each day, whether all twenty users of a group convert.
+    days = [(0, 0), (0, 1), (0, 0), (1, 0), (0, 1)]
+    rows = [
+        (datetime(2024, 5, day), group, converted)
+        for day, results in enumerate(days, start=1)
+        for group, converted in zip(("control", "treatment"), results)
+    ]
+    clean = frame(spark, "visited_at timestamp_ntz, test_group string, converted int", rows * 20)
+    streaks = [streak for _, streak in rows_of(day_by_day(clean), "visit_day", "streak")]
+    assert streaks == [0, 1, 2, 0, 1]
+
+
+def test_null_draws_match_the_exact_distribution_and_ties_do_not_count(spark):
+    def chance(hits):
+        return math.comb(10, hits) * 0.4**hits * 0.6 ** (10 - hits)
+
+    exact = sum(chance(old) * chance(new) for old in range(11) for new in range(old + 3, 11))
+    summary = resampling.null_summary(resampling.null_draws(outcomes(spark, (3, 10), (5, 10))))
+    assert summary.first().p_value == pytest.approx(exact, abs=0.015)
+
+
+def test_draws_bootstrap_and_formula_agree(spark, sample_dir):
+    test = queries.ab_test_report(spark, sample_dir).first()
+    difference = test.rate_treatment - test.rate_control
+    error = -difference / test.z
+
+    null = queries.ab_null_distribution(spark, sample_dir).first()
+    assert (null.draws, null.observed_diff) == (10_000, pytest.approx(difference))
+    assert null.null_mean == pytest.approx(0, abs=0.05 * error)
+    assert null.null_sd == pytest.approx(error, rel=0.05)
+    assert null.p_value == pytest.approx(test.p_value, abs=0.025)
+    assert sum(row.n for row in queries.ab_null_histogram(spark, sample_dir).collect()) == 10_000
+
+    interval = queries.ab_bootstrap_interval(spark, sample_dir).first()
+    ends = [NormalDist(difference, error).inv_cdf(q) for q in (0.025, 0.975)]
+    assert (interval.resamples, interval.std_error) == (500, pytest.approx(error, rel=0.1))
+    assert [interval.ci_low, interval.ci_high] == pytest.approx(ends, abs=0.5 * error)
+
+
+def test_the_seed_alone_decides_the_resamples(spark):
+    clean = outcomes(spark, (30, 100), (45, 120))
+    first = rows_of(resampling.bootstrap_interval(clean, seed=1))
+    assert rows_of(resampling.bootstrap_interval(clean.repartition(7), seed=1)) == first
+    assert rows_of(resampling.bootstrap_interval(clean, seed=2)) != first
+
+
+def test_nothing_is_drawn_for_an_empty_group(spark):
+    assert resampling.bootstrap_interval(outcomes(spark, (3, 10), (0, 0))).isEmpty()
+
+
+def test_fits_match_the_likelihood_of_each_cells_own_rate(spark):
+    hits_in_ten = {"control": {"CA": 1, "US": 3, "UK": 2}, "treatment": {"CA": 6, "US": 2, "UK": 4}}
+    rows = [
+        (group, country, int(user < hits))
+        for group, countries in hits_in_ten.items()
+        for country, hits in countries.items()
+        for user in range(10)
+    ]
+    pairs = frame(spark, "test_group string, country string, converted int", rows)
+
+    def likelihood(n, *cells):
+        return sum(k * math.log(k / n) + (n - k) * math.log(1 - k / n) for k in cells)
+
+    null = likelihood(60, 18)
+    expected = {
+        "page": likelihood(30, 6, 12),
+        "country": likelihood(20, 7, 5) + 20 * math.log(0.5),
+        "page_by_country": likelihood(10, 1, 3, 2, 6, 2, 4),
+    }
+    fits = models.compare_fits(pairs)
+    assert_rows(
+        fits.select("model", "log_likelihood", "pseudo_r_squared"),
+        [(model, value, 1 - value / null) for model, value in expected.items()],
+    )
+    one_degree = math.erfc(math.sqrt(expected["page"] - null))
+    assert_rows(fits.where("model = 'page'").select("p_value"), [(one_degree,)])

@@ -1,9 +1,19 @@
+"""The text jobs. The messages that these tests build are made up."""
+
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 
-from tallyhouse.plans.messages import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tallyhouse.functions.text import STOP_WORDS
+from tallyhouse.plans.messages import clouds, duckdb_sql, export, queries, word_counts
+from tallyhouse.sources.schemas import TEXT_MESSAGES
+from tests.helpers import assert_matches_sql, assert_rows, by_group, frame, name_of, run_sql
 
 EXPECTED = {
+    queries.message_conversation_overview: duckdb_sql.CONVERSATION_OVERVIEW,
     queries.message_top_words: duckdb_sql.TOP_MESSAGE_WORDS,
     queries.document_top_words: duckdb_sql.TOP_DOCUMENT_WORDS,
     queries.message_vocabulary: duckdb_sql.VOCABULARY,
@@ -15,3 +25,85 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+def test_frequent_words_are_all_reported_with_close_counts(spark, data_dir):
+    counts = Counter({word: n for word, n, *_ in run_sql(data_dir, duckdb_sql.VOCABULARY)[1]})
+    margin = 0.001 * counts.total()
+    reported = queries.message_frequent_words_approx(spark, data_dir).collect()
+    assert {word for word, n in counts.items() if n >= 2 * margin} <= {row.word for row in reported}
+    for word, estimate, total in reported:
+        assert counts[word] >= margin and total == counts.total()
+        assert estimate == pytest.approx(counts[word], abs=margin)
+
+
+def messages_of(spark, *bodies, handle_id=1):
+    rows = [(100 * handle_id + n, handle_id, n % 3, 0, body) for n, body in enumerate(bodies)]
+    return frame(spark, TEXT_MESSAGES, rows)
+
+
+def test_one_conversation_with_more_stop_words_and_ties_by_first_use(spark):
+    messages = messages_of(spark, "LOL zebra, the apple", "lol kiwi kiwi", None)
+    both = messages.union(messages_of(spark, "other", handle_id=2))
+    top = word_counts.top_message_words(both, handle_id=1, k=2, extra_stop_words=["Lol"])
+    assert_rows(top, [(1, "kiwi", 2, 0.5, 1), (1, "zebra", 1, 0.25, 2)])
+
+
+def test_appending_to_an_export_adds_only_new_messages(spark, tmp_path):
+    path, bodies = str(tmp_path / "export"), [' "a"\tb ', None, "c\r\nd"]
+    export.export_text(messages_of(spark, *bodies[:2]), path)
+    everything = messages_of(spark, *bodies).union(messages_of(spark, "e", handle_id=2))
+    export.export_text(everything, path, handle_id=1, append=True)
+    assert_rows(
+        export.read_export(spark, path).drop("message_id"),
+        [(1, 1, "other", ' "a"\tb '), (1, 2, "me", ""), (1, 3, None, "c  d")],
+    )
+
+
+def test_a_phrase_takes_its_words_and_plurals_join_their_singular(spark):
+    filler = " ".join(f"word{n}" for n in range(300))
+    bodies = ["Ice cream!"] * 5 + ["ice creams", "ice, cream", "cats cat news news", filler]
+    cloud = clouds.phrase_cloud(messages_of(spark, *bodies), size=5)
+    assert_rows(
+        cloud.select("term", "n"),
+        [("ice cream", 6), ("cat", 2), ("news", 2), ("cream", 1), ("ice", 1)],
+    )
+
+
+def test_phrase_clouds_match_counting_in_python(spark, data_dir):
+    sql = "SELECT handle_id, body FROM text_messages WHERE handle_id NOT NULL AND body NOT NULL"
+    expected = []
+    for handle_id, rows in by_group(run_sql(data_dir, sql)[1]).items():
+        terms = counted_terms([body for _, body in rows])
+        top = sorted(terms.items(), key=lambda item: (-item[1], item[0]))[: clouds.CLOUD_SIZE]
+        expected += [(handle_id, term, " " in term, n, n / top[0][1]) for term, n in top]
+    assert_rows(queries.message_word_cloud_phrases(spark, data_dir), expected)
+
+
+def counted_terms(bodies):
+    runs = [run.split() for body in bodies for run in re.split(r"[^\w \t-\r]", body.lower())]
+    used = {word for run in runs for word in run} - STOP_WORDS
+
+    def folded(word):
+        is_plural = re.search(r"[^\W\d_]{3}(?<!s)s$", word) and word[:-1] in used
+        return (word[:-1] if is_plural else word) if word in used else None
+
+    runs = [list(map(folded, run)) for run in runs]
+    singles = Counter(word for run in runs for word in run if word)
+    pairs = Counter((a, b) for run in runs for a, b in pairwise(run) if a and b and a != b)
+    terms, total = singles.copy(), singles.total()
+    for (a, b), n in pairs.items():
+        if n > 1 and n * total > singles[a] * singles[b]:
+            if g_squared(n, singles[a], singles[b], total) > clouds.PHRASE_THRESHOLD:
+                terms.update({f"{a} {b}": n, a: -n, b: -n})
+    return +terms
+
+
+def g_squared(both, first, second, total):
+    cells = [
+        (both, first, second),
+        (first - both, first, total - second),
+        (second - both, total - first, second),
+        (total - first - second + both, total - first, total - second),
+    ]
+    return 2 * sum(n * math.log(n * total / (row * column)) for n, row, column in cells if n)

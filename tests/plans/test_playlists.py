@@ -1,7 +1,13 @@
+"""The playlist jobs. The songs and responses that these tests build are made up."""
+
+import json
+
 import pytest
 
-from tallyhouse.plans.playlists import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tallyhouse.plans.playlists import building, duckdb_sql, queries, search
+from tallyhouse.sources import schemas
+from tallyhouse.sources.files import read_table
+from tests.helpers import assert_matches_sql, assert_rows, frame, name_of, rows_of
 
 EXPECTED = {
     queries.playlist_build: duckdb_sql.REQUEST_BODIES,
@@ -15,3 +21,66 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+def test_bodies_unmatched_songs_and_unusable_pages_are_all_written(spark, tmp_path):
+    def item(title, track):
+        return {"snippet": {"title": title}, "video": {"track": track, "artist": "Band"}}
+
+    items = [item(f"title {n}", f"song {n}") for n in range(102)] + [item("title 0", " SONG 5")]
+    responses = [json.dumps({"items": items}), '{"error": {"code": 403}}', '{"items": [']
+    fetches = [(fetch_no, 7, None, response) for fetch_no, response in enumerate(responses)]
+    pages = frame(spark, schemas.LIKED_VIDEO_PAGES, fetches)
+    tracks = [(f"u{n}", f"song {n}", "band", 1) for n in range(102) if n != 1]
+    catalog = frame(spark, schemas.TRACK_CATALOG, tracks)
+
+    bodies = building.build_playlists(pages, catalog, str(tmp_path))
+    first, last = rows_of(bodies, "batch_no", "body")
+    assert json.loads(first[1]) == ["u5", *(f"u{n}" for n in range(2, 101))]
+    assert json.loads(last[1]) == ["u101"]
+    assert_rows(spark.read.json(f"{tmp_path}/unmatched").select("track_key"), [("song 1",)])
+    unusable = spark.read.json(f"{tmp_path}/unusable").select("fetch_no", "reason")
+    assert_rows(unusable, [(1, "error response"), (2, "invalid JSON")])
+
+
+def test_the_search_prefers_relevance_to_popularity(spark, either_size):
+    tracks = [
+        ("plain", "Déjà Vu", "The Lanterns", 10),
+        ("live", "Déjà Vu - Live", "The Lanterns", 90),
+        ("cover", "Déjà Vu", "Other Band", 99),
+        ("part 2", "Harbour Part 2", "Salt & Stone", 5),
+        *((f"hit {n}", "Sunrise", "Salt & Stone", n) for n in range(30)),
+    ]
+    expected = [
+        (" déjà vu", "THE LANTERNS", "plain", 1),
+        ("Deja Vu", "Lanterns", "plain", 2),
+        ("Deja Vu (Live)", "Lanterns", "live", 2),
+        ("Deja Vu [Official Video]", "Lantrens feat. Someone", "plain", 2),
+        ("Sunrize", "Salt and Stone", "hit 29", 20),
+        ("Harbour Part 3", "Salt & Stone", None, 0),
+        ("", "", None, 0),
+    ]
+    songs = frame(spark, "track string, artist string", expected)
+    found = search.search_catalog(songs, frame(spark, schemas.TRACK_CATALOG, tracks))
+    assert_rows(found.select("track", "artist", "uri", "candidates"), expected)
+
+
+def test_the_search_keeps_every_song_and_every_exact_match(spark, data_dir):
+    song = ("account_id", "title", "uri")
+    exact = rows_of(queries.playlist_track_matches(spark, data_dir), *song)
+    loose = rows_of(queries.playlist_search_ranking(spark, data_dir), *song, "relevance")
+    assert [row[:2] for row in loose] == [row[:2] for row in exact]
+    assert [row[:3] for row in loose if row[3] == 1] == [row for row in exact if row[2]]
+
+
+def test_misspelled_catalog_songs_are_found_again(spark, sample_dir):
+    catalog = read_table(spark, sample_dir, "track_catalog")
+    # Every long enough name loses its third letter and gains a suffix, on purpose.
+    misspelled = catalog.where("length(track) >= 8 AND artist IS NOT NULL").selectExpr(
+        "lower(trim(track)) AS meant",
+        "overlay(meant PLACING '' FROM 3 FOR 1) || ' (Official Audio)' AS track",
+        "artist",
+    )
+    found = search.search_catalog(misspelled.distinct(), catalog)
+    (accuracy,) = found.selectExpr("avg(int(lower(trim(matched_track)) <=> meant))").first()
+    assert accuracy >= 0.95

@@ -1,7 +1,14 @@
+import math
+from statistics import fmean
+
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.soccer import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tallyhouse.plans.soccer import duckdb_sql, prediction, queries, standings, trends
+from tallyhouse.plans.soccer.names import Names
+from tallyhouse.sources import schemas
+from tallyhouse.sources.files import read_table
+from tests.helpers import assert_matches_sql, assert_rows, frame, name_of, rows_of
 
 EXPECTED = {
     queries.soccer_league_tables: duckdb_sql.LEAGUE_TABLES,
@@ -10,9 +17,56 @@ EXPECTED = {
     queries.soccer_team_season_means: duckdb_sql.SEASON_MEANS,
     queries.soccer_big_six_trends: duckdb_sql.LEADER_TRENDS,
     queries.soccer_points_regression: duckdb_sql.POINTS_REGRESSION,
+    queries.soccer_points_residuals: duckdb_sql.POINTS_RESIDUALS,
 }
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+@pytest.fixture
+def small_league(spark):
+    """Two teams that host each other, and a third that only visits."""
+    teams = [(10, "team", "Reds"), (20, "team", "Blues"), (30, "team", "Guests")]
+    names = frame(spark, schemas.SOCCER_NAMES, [(1, "league", "First", 9), *teams])
+    results = [(10, 20, 2, 0), (20, 10, 1, 1), (20, 30, 0, 5)]
+    matches = [(n, 9, 1, "2020/2021", n, None, *result) for n, result in enumerate(results)]
+    return frame(spark, schemas.SOCCER_MATCHES, matches), Names.from_stacked(names)
+
+
+def test_teams_that_only_visit_are_listed_on_request(small_league):
+    shown = ("position", "team", "played", "points")
+    members = standings.league_tables(*small_league).select(*shown)
+    assert_rows(members, [(1, "Reds", 2, 4), (2, "Blues", 3, 1)])
+    everyone = standings.league_tables(*small_league, include_away_only=True).select(*shown)
+    assert_rows(everyone, [(1, "Reds", 2, 4), (2, "Guests", 1, 3), (3, "Blues", 3, 1)])
+
+
+def test_named_teams_replace_the_leaders(small_league):
+    chosen = trends.leader_trends(standings.league_tables(*small_league), teams=["Blues"])
+    assert_rows(chosen.select("team", "team_rank", "points"), [("Blues", 1, 1)])
+
+
+def test_held_out_predictions_are_as_good_as_the_odds(spark, sample_dir):
+    predicted = rows_of(queries.soccer_match_prediction(spark, sample_dir))
+    chances = [of_each["HDA".index(outcome)] for _, outcome, *of_each in predicted]
+    loss = queries.soccer_prediction_log_loss(spark, sample_dir).first()
+    assert loss.matches == len(predicted) >= 200
+    assert loss.model_log_loss == pytest.approx(-fmean(map(math.log, chances)))
+    assert loss.model_log_loss <= loss.odds_log_loss + 0.02
+
+
+def test_chances_sum_to_one_and_ignore_the_scored_goals(spark, rough_dir):
+    shown = ("match_id", "p_home", "p_draw", "p_away")
+    predicted = rows_of(queries.soccer_match_prediction(spark, rough_dir), *shown)
+    assert predicted
+    for _, *chances in predicted:
+        assert min(chances) > 0 and sum(chances) == pytest.approx(1)
+
+    goals = F.col("home_team_goal")
+    is_scored = F.col("match_id").isin([row[0] for row in predicted])
+    matches = read_table(spark, rough_dir, "soccer_matches")
+    routs = matches.withColumn("home_team_goal", F.when(is_scored, 99).otherwise(goals))
+    assert_rows(prediction.predict_last_season(routs).select(*shown), predicted)

@@ -1,7 +1,9 @@
+import math
+
 import pytest
 
 from tallyhouse.plans.warehouse import duckdb_sql, queries
-from tests.helpers import assert_matches_sql, name_of
+from tests.helpers import assert_matches_sql, name_of, rows_of, run_sql
 
 EXPECTED = {
     queries.requests_extract_and_land: duckdb_sql.LANDED_EXTRACTS,
@@ -21,3 +23,24 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+
+
+def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+    sorted_hours = dict(run_sql(data_dir, duckdb_sql.HOURS_BY_COMPLAINT_TYPE)[1])
+    estimated = rows_of(queries.requests_resolution_quantiles_approx(spark, data_dir))
+    assert [row[0] for row in estimated] == sorted(sorted_hours)
+    for complaint_type, n, *estimates in estimated:
+        hours = sorted_hours[complaint_type]
+        assert n == len(hours)
+        for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
+            lowest = hours[max(math.floor((q - 0.005) * n) - 1, 0)]
+            highest = hours[min(math.ceil((q + 0.005) * n), n - 1)]
+            assert lowest - 1e-6 <= estimate <= highest + 1e-6
+
+
+def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
+    _, exact = run_sql(data_dir, duckdb_sql.EXACT_DISTINCT_COUNTS)
+    estimated = rows_of(queries.requests_distinct_counts_approx(spark, data_dir))
+    for estimate, truth in zip(estimated, exact, strict=True):
+        assert estimate[:3] == truth[:3]
+        assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
