@@ -121,7 +121,17 @@ def list_tables(spark: SparkSession, args: Namespace) -> None:
         print(line)
 
 
-@commands.job(_STORE, argument("table", "such as prod.dim_agency"), *RESULT)
-def read_table(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show or copy a stored table."""
-    return TableStore(spark, args.store).read(args.table)
+@commands.job(_STORE, argument("statement", "such as 'SELECT * FROM prod_dim_agency'"), *RESULT)
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the stored tables, with an underscore for each dot in their names."""
+    TableStore(spark, args.store).create_views()
+    return spark.sql(args.statement)
+
+
+@commands.job(_STORE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the upserts of all stored tables into their files, which speeds up reading."""
+    store = TableStore(spark, args.store)
+    with store.transaction():
+        for name in store.names():
+            store.compact(name)

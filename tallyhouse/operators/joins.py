@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.scratch import materialize
-from tallyhouse.sizing import is_small
+from tallyhouse.sizing import is_small, shuffle_tasks
 
 # A key is hot if it holds more than one part in this many, so there are fewer hot keys than this.
 _PARTS = 1000
@@ -43,7 +43,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return rows.join(table, list(on), how)
 
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-    tasks = min(_PARTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(_PARTS, shuffle_tasks(rows))
     salts = F.when(is_hot, tasks).otherwise(1)
     # Salting by input partition also parts identical rows, and a retried task salts alike.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranking import Order
-from tallyhouse.scratch import materialize
-from tallyhouse.sizing import is_small
+from tallyhouse.scratch import materialize, reusable
+from tallyhouse.sizing import is_small, shuffle_tasks
 
 _SLICE = "_slice"
 
@@ -59,12 +59,22 @@ def with_row_number(df: DataFrame, by: Sequence[str], order: Order, name: str) -
 
 
 def with_rank(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """``with_row_number`` for league tables and the like: an int, and one step on small input."""
-    if by and is_small(df):
+    """``with_row_number`` as an int, for league tables and other groups that are usually small.
+
+    If they prove to be, a plain window ranks them.
+    """
+    df = reusable(df)
+    if by and (is_small(df) or _every_group_fits_a_slice(df, by)):
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return with_row_number(df, by, order, name).withColumn(name, F.col(name).cast("int"))
 
 
+def _every_group_fits_a_slice(df: DataFrame, by: Sequence[str]) -> bool:
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
+    return not total or largest <= total / shuffle_tasks(df)
+
+
 def _amounts_in_other_slices(
     sliced: DataFrame,
     by: Sequence[str],

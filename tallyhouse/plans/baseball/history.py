@@ -11,7 +11,6 @@ from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshape import cells, stack
 from tallyhouse.plans.baseball.appearances import LINEUP_COLUMNS, ROLE_COLUMNS
 from tallyhouse.plans.baseball.games import SEASON, sides
-from tallyhouse.scratch import reusable
 from tallyhouse.sources.schemas import TEAM_STATISTICS
 
 _CAREER_COLUMNS = {
@@ -73,7 +72,7 @@ def league_spans(log: DataFrame) -> DataFrame:
 def franchise_history(games: DataFrame, teams: DataFrame) -> DataFrame:
     """When each team played, and its place in the line of teams of its franchise."""
     played = _team_games(games, []).groupBy("team_id")
-    spans = reusable(
+    spans = (
         teams.select("team_id", "franch_id", "city", "nickname")
         .join(played.agg(F.count("*").alias("games"), *_date_span("first_date")), "team_id", "left")
         .fillna({"games": 0})

@@ -11,8 +11,8 @@ from tallyhouse.plans.markets.spending import has_spend
 
 ROLES = "job_role_interest"
 
-# The phrases that show interest in web or mobile development. The analysts' pattern had spaces
-# round its bar, which hides most answers; both readings are reported to show what that costs.
+# The phrases that show interest in web or mobile development. The first rule also needs a space
+# beside each phrase, and so misses many answers; both are reported to show the difference.
 WEB_OR_MOBILE = {
     "as_written": ("Web Developer ", " Mobile Developer"),
     "intended": ("Web Developer", "Mobile Developer"),

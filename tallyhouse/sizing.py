@@ -18,6 +18,11 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """How many tasks share the work after a shuffle, at most."""
+    return _settings(df).numShufflePartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of only a few splits among all cores, ahead of heavy work on each row.
 

@@ -81,6 +81,11 @@ class TableStore:
         table = self._tables[name]
         return self._scan(dataclasses.replace(table, key=[]), table.folders)
 
+    def create_views(self) -> None:
+        """Make every table a temporary view for SQL. The table ``prod.x`` becomes ``prod_x``."""
+        for name in self._tables:
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced tables and unfinished jobs, which no table uses now."""
         used = {
@@ -131,6 +136,12 @@ class TableStore:
         else:
             self._tables[target].folders = folders
 
+    def compact(self, name: str, spare_first: bool = False) -> None:
+        """Rewrite a table's folders as one, so that reading it needs no join."""
+        table, start = self._tables[name], int(spare_first)
+        if len(folders := table.folders[start:]) > 1:
+            table.folders[start:] = [self._write(name, self._scan(table, folders))]
+
     def _table_entries(self) -> dict[str, dict]:
         return {name: dataclasses.asdict(table) for name, table in self._tables.items()}
 
@@ -140,8 +151,7 @@ class TableStore:
         if len(table.folders) > MAX_FOLDERS:
             # The first folder is the bulk of the table: leave it until the rest is a quarter of it.
             bulk, *rest = map(self.folder.size, table.folders)
-            start = 0 if 4 * sum(rest) >= bulk else 1
-            table.folders[start:] = [self._write(name, self._scan(table, table.folders[start:]))]
+            self.compact(name, spare_first=4 * sum(rest) < bulk)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         schema = StructType.fromDDL(self._tables[name].schema)

@@ -41,6 +41,18 @@ def test_ranks_start_anew_in_each_group(spark, either_size):
     assert_rows(ranked, [(*row, rank) for group in GROUPS for rank, row in enumerate(group, 1)])
 
 
+def test_one_large_group_among_small_ones_is_ranked_in_slices(spark, as_if_large):
+    ranked = numbering.with_rank(frame(spark, SKEWED_SCHEMA, ROWS), ["name"], ["id"], "rank")
+    assert "windowspecdefinition(_slice" in plan_of(ranked)
+
+
+def test_many_small_groups_need_no_slices(spark, as_if_large):
+    pairs = spark.range(100).withColumn("pair", F.expr("id DIV 2"))
+    ranked = numbering.with_rank(pairs, ["pair"], ["id"], "rank")
+    assert "_slice" not in plan_of(ranked)
+    assert_rows(ranked, [(number, number // 2, number % 2 + 1) for number in range(100)])
+
+
 @pytest.mark.parametrize("size", [0, 1, len(ROWS)])
 def test_a_whole_table_is_numbered_without_gaps(spark, as_if_large, size):
     df = frame(spark, SKEWED_SCHEMA, ROWS[:size])

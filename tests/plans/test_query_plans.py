@@ -54,7 +54,9 @@ def test_small_name_tables_spare_the_matches_a_shuffle(plan):
     assert "hashpartitioning" not in plan("soccer_match_master")
 
 
-@pytest.mark.parametrize("name", ["ab_continuous_test", "ab_repeat_visits", "soccer_league_tables"])
+@pytest.mark.parametrize(
+    "name", ["ab_continuous_test", "ab_repeat_visits", "playlist_track_matches"]
+)
 def test_a_window_sees_one_slice_or_only_the_totals_of_slices(plan, as_if_large, name):
     steps = [line.lstrip(" +-:") for line in plan(name).splitlines()]
     windows = [place for place, step in enumerate(steps) if step.startswith("Window")]

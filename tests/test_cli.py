@@ -99,9 +99,12 @@ def test_from_extract_to_star(result_of, table, tmp_path, capsys):
         f"SELECT DISTINCT unique_id FROM ({LANDED_EXTRACTS})"
         " WHERE run_date BETWEEN '2024-02-01' AND '2024-02-06'",
     )
-    fact = result_of("read-table", store, "prod.fact_service_request")
+    loaded = "SELECT service_request_id FROM prod_fact_service_request"
     assert extracted
-    assert_rows(fact.select("service_request_id"), extracted)
+    assert_rows(result_of("sql", store, loaded), extracted)
+    run("compact", store)
+    assert_rows(result_of("sql", store, loaded), extracted)
+    assert "Join" not in result_of("sql", store, f"EXPLAIN {loaded}").first().plan
     run("list-tables", store)
     assert "prod.dim_agency" in capsys.readouterr().out.split()
 
@@ -110,8 +113,7 @@ def test_a_stream_job_stops_when_it_is_up_to_date(result_of, csv, tmp_path_facto
     path, *file_format = csv("id,handle,mine,time,body", "1,1,1,0,tea or Tea")
     store = tmp_path_factory.mktemp("store")
     run("stream-word-counts", path.parent, store, *file_format)
-    counts = result_of("read-table", store, "monthly_word_counts")
-    assert_rows(counts.select("word", "n"), [("tea", 2)])
+    assert_rows(result_of("sql", store, "SELECT word, n FROM monthly_word_counts"), [("tea", 2)])
 
 
 @pytest.mark.parametrize(
