@@ -1,19 +1,14 @@
-"""Frequency tables, histograms and the most frequent items of a very large column."""
+"""Frequency tables, rates and histograms."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import cells
 from tallyhouse.scratch import reusable
 
-# Sketches are merged in this many groups first, so that no task has to read them all.
-_SKETCH_MERGERS = 1000
-
 
 def with_percent(counts: DataFrame, count: str = "n", within: Sequence[str] = ()) -> DataFrame:
     """Add ``pct``, each count as a percentage of its non-null group or of the whole table."""
@@ -96,31 +91,3 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
             "n",
         )
     )
-
-
-def frequent_items(df: DataFrame, column: str, support: float) -> DataFrame:
-    """The values that make up at least ``support`` of a column, with no shuffle by value.
-
-    Each task keeps a Misra-Gries sketch of fixed size, and only the sketches are merged. Every
-    such value is reported, none with under half that share is, and ``n_estimate`` is within a
-    quarter of ``support`` times ``total`` of the true count.
-    """
-    # The sketch errs by at most 3.5 * total / counters.
-    counters = math.ceil(16 / support)
-    candidates = math.ceil(2 / support)
-    sketches = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate({quoted(column)}, {counters}) AS sketch"),
-            F.count("*").alias("n"),
-        )
-    )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
-    return (
-        # Grouping by a constant gives no row for no sketches, where a plain aggregate would fail.
-        sketches.groupBy(F.lit(True))
-        .agg(F.expr(top).alias("top"), F.sum("n").alias("total"))
-        .selectExpr(f"inline(top) AS ({quoted(column)}, n_estimate)", "total")
-        .where(F.col("n_estimate") >= 0.75 * support * F.col("total"))
-    )

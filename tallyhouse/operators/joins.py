@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted
+from tallyhouse.operators.sketches import frequent_items
 from tallyhouse.scratch import materialize
 from tallyhouse.sizing import is_small, shuffle_tasks
 
-# A key is hot if it holds more than one part in this many, so there are fewer hot keys than this.
-_PARTS = 1000
+# A key with this share of the rows is hot, so there are never more than 2,000 hot keys.
+_HOT_SHARE = 0.001
+_MAX_SALTS = 1000
 _SALT = "_salt"
 
 
@@ -38,20 +40,15 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-    hot_hashes = _frequent_values(rows, key_hash)
+    hot_keys = frequent_items(rows.selectExpr(f"{key_hash} AS hash"), "hash", _HOT_SHARE)
+    hot_hashes = [row.hash for row in hot_keys.collect()]
     if not hot_hashes:
         return rows.join(table, list(on), how)
 
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-    tasks = min(_PARTS, shuffle_tasks(rows))
+    tasks = min(_MAX_SALTS, shuffle_tasks(rows))
     salts = F.when(is_hot, tasks).otherwise(1)
     # Salting by input partition also parts identical rows, and a retried task salts alike.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
-
-
-def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    counts = rows.groupBy(F.expr(expression).alias("value")).count()
-    frequent = counts.where(F.col("count") > counts.agg(F.sum("count")).scalar() / _PARTS)
-    return [row.value for row in frequent.collect()]

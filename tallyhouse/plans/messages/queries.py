@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.frequency import frequent_items
+from tallyhouse.operators.sketches import frequent_items
 from tallyhouse.plans.messages import clouds, export, word_counts
 from tallyhouse.plans.messages.backup import conversations, overview
 from tallyhouse.scratch import scratch_path
