@@ -28,12 +28,17 @@ _Z = f"""({_RATE_CONTROL} - {_RATE_TREATMENT}) / nullif(sqrt(
 
 
 def _counts(window: str = "") -> str:
-    return f"""
-        count(*) FILTER (test_group = 'control') {window} AS n_control,
-        count(*) FILTER (test_group = 'treatment') {window} AS n_treatment,
-        count(*) FILTER (test_group = 'control' AND converted = 1) {window} AS converted_control,
-        count(*) FILTER (test_group = 'treatment' AND converted = 1) {window} AS converted_treatment
-    """
+    # Sums of flags, because a filtered count over a long window is very slow in DuckDB.
+    conditions = {
+        "n_control": "test_group = 'control'",
+        "n_treatment": "test_group = 'treatment'",
+        "converted_control": "test_group = 'control' AND converted = 1",
+        "converted_treatment": "test_group = 'treatment' AND converted = 1",
+    }
+    return ", ".join(
+        f"coalesce(sum(({condition})::INT) {window}, 0)::BIGINT AS {name}"
+        for name, condition in conditions.items()
+    )
 
 
 def _saturated_logit(rows: str, cell: str, terms: Mapping[str, Mapping[str, int]]) -> str:
