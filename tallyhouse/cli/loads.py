@@ -113,12 +113,20 @@ def build_playlists(spark: SparkSession, args: Namespace) -> None:
     building.build_playlists(pages, catalog, args.folder)
 
 
-@commands.job(_STORE, flag("--obsolete", "list the folders that no table uses any more"))
+@commands.job(_STORE)
 def list_tables(spark: SparkSession, args: Namespace) -> None:
     """Print the names of the stored tables."""
-    store = TableStore(spark, args.store)
-    for line in store.obsolete_folders() if args.obsolete else store.names():
-        print(line)
+    for name in TableStore(spark, args.store).names():
+        print(name)
+
+
+@commands.job(argument("folder", "a store or a landing zone"))
+def list_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths that are no longer read, and may be removed while no job is running."""
+    store = TableStore(spark, args.folder)
+    owner = store if store.names() else request_landing(spark, args.folder)
+    for path in owner.obsolete_paths():
+        print(path)
 
 
 @commands.job(_STORE, argument("statement", "such as 'SELECT * FROM prod_dim_agency'"), *RESULT)

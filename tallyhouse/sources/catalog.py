@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql_text import quoted
+from tallyhouse.sources.filesystem import Folder
 
 
 def save_table(rows: DataFrame, name: str, root: str, append: bool = False) -> DataFrame:
@@ -22,7 +23,8 @@ def save_table(rows: DataFrame, name: str, root: str, append: bool = False) -> D
 
     if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so replacing it could destroy data")
-    path = f"{root}/{name}/{uuid.uuid4().hex}"
+    # The catalog would look for a relative path below its own folder.
+    path = Folder(spark, root).path(f"{name}/{uuid.uuid4().hex}")
     rows.write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {'.'.join(map(quoted, name.split('.')))}")
     return spark.catalog.createTable(name, path, "parquet", rows.schema)

@@ -9,13 +9,13 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path_class(self._root).getFileSystem(hadoop_settings)
+        self._files = self._path_class(root).getFileSystem(hadoop_settings)
+        self._root = self._files.makeQualified(self._path_class(root)).toString().rstrip("/")
 
     def path(self, relative: str = "") -> str:
-        """The full path of something in the folder."""
+        """The absolute path of something in the folder."""
         return f"{self._root}/{relative}"
 
     def exists(self, relative: str) -> bool:

@@ -16,6 +16,7 @@ from tallyhouse.functions.literals import literal_rows
 from tallyhouse.sources.files import EXACT_TIMES, read_json_lines
 from tallyhouse.sources.filesystem import Folder
 
+_ATTEMPTS = "year=*/month=*/day=*/attempt=*"
 _LAYOUT = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/attempt=(\d+)")
 
 
@@ -52,11 +53,17 @@ class LandingZone:
             return literal_rows(self._spark, [], schema)
         return read_json_lines(self._spark, folders, self._schema)
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of replaced and unfinished attempts, which include a running job's."""
+        current = set(self._current_folders().values())
+        attempts = self._folder.glob(_ATTEMPTS)
+        return [self._folder.path(folder) for folder in attempts if folder not in current]
+
     def _current_folders(self) -> dict[tuple[int, ...], str]:
         complete = set(self._folder.glob("_complete/*"))
         attempts = sorted(
             (*map(int, _LAYOUT.fullmatch(folder).groups()), folder)
-            for folder in self._folder.glob("year=*/month=*/day=*/attempt=*")
+            for folder in self._folder.glob(_ATTEMPTS)
         )
         return {
             tuple(day): folder

@@ -5,8 +5,8 @@ every write goes to a new folder, and a small numbered manifest says which folde
 table. Writing the next manifest publishes a whole job at once. A job that stops before that has
 changed nothing, and DataFrames that were read earlier stay valid.
 
-A store has one writer at a time. It never deletes files; ``obsolete_folders`` lists what a
-retention job may remove.
+A store has one writer at a time. It never deletes files; ``obsolete_paths`` lists what a
+retention job may remove while no other job is running.
 """
 
 import dataclasses
@@ -25,6 +25,8 @@ from tallyhouse.sources.filesystem import Folder
 # A table with more folders than this has them combined.
 MAX_FOLDERS = 12
 
+_MANIFESTS = "_manifests/*.json"
+
 
 @dataclasses.dataclass
 class _Table:
@@ -41,11 +43,12 @@ class TableStore:
         self.folder = Folder(spark, root)
         self._version = 0
         self._tables: dict[str, _Table] = {}
+        self._in_transaction = False
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the latest published state."""
-        latest = self.folder.last_match("_manifests/*.json")
+        latest = self.folder.last_match(_MANIFESTS)
         manifest = json.loads(self.folder.read_text(latest)) if latest else {}
         self._version = manifest.get("version", 0)
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
@@ -55,12 +58,14 @@ class TableStore:
         """Publish all changes made in the block together when it ends, or none if it raises."""
         self.refresh()
         before = self._table_entries()
+        self._in_transaction = True
         try:
             yield
             if (tables := self._table_entries()) != before:
                 manifest = json.dumps({"version": self._version + 1, "tables": tables}, indent=2)
                 self.folder.create_text(f"_manifests/{self._version + 1:010}.json", manifest)
         finally:
+            self._in_transaction = False
             self.refresh()
 
     def names(self) -> list[str]:
@@ -86,22 +91,23 @@ class TableStore:
         for name in self._tables:
             self.read(name).createOrReplaceTempView(name.replace(".", "_"))
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced tables and unfinished jobs, which no table uses now."""
+    def obsolete_paths(self) -> list[str]:
+        """Old manifests, and the folders that no table uses, which include a running job's."""
         used = {
             "/".join(folder.split("/")[:2])
             for table in self._tables.values()
             for folder in table.folders
         }
-        return [self.folder.path(path) for path in self.folder.glob("[^_]*/*") if path not in used]
+        unused = [folder for folder in self.folder.glob("[^_]*/*") if folder not in used]
+        return [self.folder.path(path) for path in (*self.folder.glob(_MANIFESTS)[:-1], *unused)]
 
     def create(self, name: str, schema: str, key: Sequence[str] = ()) -> None:
         """Create an empty table unless it exists. ``key`` is for tables that take upserts."""
-        self._tables.setdefault(name, _Table(" ".join(schema.split()), list(key), []))
+        self._draft.setdefault(name, _Table(" ".join(schema.split()), list(key), []))
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
-        self._tables.pop(name, None)
+        self._draft.pop(name, None)
 
     def save(self, name: str, schema: str, rows: DataFrame) -> None:
         """Create a table with these rows, in place of any table of that name."""
@@ -111,7 +117,8 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._tables[name].folders = [self._write(name, rows)]
+        table = self._draft[name]
+        table.folders = [self._write(name, rows)]
 
     def replace_split(self, names: Sequence[str], rows: DataFrame, target: Column) -> None:
         """Replace several tables in one pass: each row goes to the table that ``target`` names."""
@@ -119,7 +126,7 @@ class TableStore:
         routed = rows.withColumn("target", target)
         routed.write.partitionBy("target").parquet(self.folder.path(folder))
         for name in names:
-            self._tables[name].folders = self.folder.glob(f"{folder}/target={name}")
+            self._draft[name].folders = self.folder.glob(f"{folder}/target={name}")
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Append rows or, if the table has a key, upsert them; they must then be unique by it.
@@ -134,19 +141,25 @@ class TableStore:
         if self._tables[target].key:
             self._add_folders(target, folders)
         else:
-            self._tables[target].folders = folders
+            self._draft[target].folders = folders
 
     def compact(self, name: str, spare_first: bool = False) -> None:
         """Rewrite a table's folders as one, so that reading it needs no join."""
-        table, start = self._tables[name], int(spare_first)
+        table, start = self._draft[name], int(spare_first)
         if len(folders := table.folders[start:]) > 1:
             table.folders[start:] = [self._write(name, self._scan(table, folders))]
 
+    @property
+    def _draft(self) -> dict[str, _Table]:
+        if not self._in_transaction:
+            raise RuntimeError("a change outside a transaction would never be published")
+        return self._tables
+
     def _table_entries(self) -> dict[str, dict]:
         return {name: dataclasses.asdict(table) for name, table in self._tables.items()}
 
     def _add_folders(self, name: str, folders: list[str]) -> None:
-        table = self._tables[name]
+        table = self._draft[name]
         table.folders += folders
         if len(table.folders) > MAX_FOLDERS:
             # The first folder is the bulk of the table: leave it until the rest is a quarter of it.

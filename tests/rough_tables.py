@@ -20,7 +20,7 @@ IDENTIFYING = """
 """.split()
 MAY_REPEAT_ROWS = "service_requests ab_countries coder_survey appointments track_catalog".split()
 # In each table, a third of the rows get the same value in these columns.
-HOT_COLUMNS = {"bbl", "user_id", "handle_id", "account_id", "franch_id"}
+HOT_COLUMNS = "bbl unique_id user_id handle_id account_id franch_id hp_umpire_id".split()
 
 BLANKS = ["", " ", " padded ", "two\nlines", "cr\r\nlf\r", "tab\t"]
 ANY_TEXT = [*BLANKS, "Unknown", 'a,"b"\\', "Éß😀", "0"]

@@ -82,6 +82,11 @@ def test_catalog_tables_are_replaced_or_extended(spark, tmp_path):
     assert "notes" in catalog.list_tables(spark)
 
 
+def test_a_catalog_table_may_have_a_relative_folder(spark, tmp_path):
+    saved = catalog.save_table(spark.range(2), "numbers", os.path.relpath(tmp_path / "my tables"))
+    assert_rows(saved, [(0,), (1,)])
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(2).write.saveAsTable("managed_numbers")
     with pytest.raises(ValueError, match="not an external table"):

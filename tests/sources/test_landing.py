@@ -32,6 +32,8 @@ def test_a_rerun_replaces_its_own_dates_only(spark, landing):
     assert_rows(landing.read().select("note"), [("stays",), ("new",)])
     assert_rows(landing.read(first=OCTOBER).select("note"), [("new",)])
     assert_rows(landing.read(last=SEPTEMBER).select("note"), [("stays",)])
+    replaced = spark.read.json(landing.obsolete_paths())
+    assert_rows(replaced.select("note"), [("old",), ("older",)])
 
 
 def test_an_unfinished_attempt_is_invisible(spark, landing, monkeypatch):

@@ -36,7 +36,7 @@ def test_a_job_that_stops_changes_nothing(store):
         raise RuntimeError
     assert store.names() == ["a"]
     assert_rows(store.read("a"), [(1, "old")])
-    assert len(store.obsolete_folders()) == 1
+    assert len(store.obsolete_paths()) == 1
 
 
 def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay_valid(store):
@@ -49,6 +49,11 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay_valid(store)
     assert_rows(earlier, [(1, "x")])
 
 
+def test_a_change_outside_a_transaction_is_refused(store):
+    with pytest.raises(RuntimeError, match="outside a transaction"):
+        save(store, "a", [])
+
+
 def test_a_second_writer_is_refused(store):
     rival = reopened(store)
     with pytest.raises(FileExistsError), store.transaction():
@@ -77,8 +82,10 @@ def test_upserts_survive_the_combining_of_folders(store, monkeypatch, bulk):
     table = store.read("a")
     assert_rows(table, dict(row for rows in batches for row in rows).items())
     used = {Path(file).parent.name for file in table.inputFiles()}
+    obsolete = {Path(path).name for path in store.obsolete_paths()}
     assert len(used) <= 2
-    assert used.isdisjoint(Path(folder).name for folder in store.obsolete_folders())
+    assert used.isdisjoint(obsolete)
+    assert len([name for name in obsolete if name.endswith(".json")]) == len(batches) - 1
 
 
 def test_one_pass_fills_several_tables_and_empties_those_without_rows(store):

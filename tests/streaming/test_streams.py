@@ -3,6 +3,8 @@
 All rows are made up for the tests.
 """
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial
 
@@ -16,7 +18,7 @@ from tallyhouse.sources.files import CSV_DIALECT
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import experiment, games, requests, standings, word_counts
 from tallyhouse.streaming.feed import Feed
-from tests.helpers import assert_rows, fail, frame
+from tests.helpers import assert_rows, fail, frame, rows_of
 
 
 class StoppingFeed(Feed):
@@ -136,3 +138,32 @@ def test_tables_can_be_read_before_the_first_file(store, tmp_path):
     requests.keep_warehouse_current(store, Feed(str(folder)))
     assert_rows(store.read(experiment.CURRENT_TEST), [(0, 0, 0, 0, None, None)])
     assert_rows(read_requests(store), [])
+
+
+def test_a_running_job_takes_files_one_by_one_until_it_is_stopped(spark, store, tmp_path):
+    feed = Feed(str(tmp_path / "incoming"), files_per_batch=1, interval="100 milliseconds")
+    message = frame(spark, schemas.TEXT_MESSAGES, [(1, 1, 1, 0, "pizza")])
+
+    def await_count(expected):
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline:
+            reader = TableStore(spark, store.folder.path())
+            if reader.names() and rows_of(reader.read(word_counts.WORD_COUNTS), "n") == expected:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the stored counts never became {expected}")
+
+    for _ in range(2):
+        message.write.parquet(feed.folder, mode="append")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(word_counts.keep_word_counts_current, store, feed)
+        try:
+            await_count([(2,)])
+            message.write.parquet(feed.folder, mode="append")
+            await_count([(3,)])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    job.result()
+    assert len(store.folder.glob("_streams/*/commits/[0-9]")) == 3

@@ -1,10 +1,13 @@
 """Running jobs from the command line. The files that the tests write hold made-up rows."""
 
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.named import named_queries
 from tallyhouse.plans.warehouse.duckdb_sql import LANDED_EXTRACTS
 from tests.helpers import assert_rows, run_sql
 
@@ -45,6 +48,11 @@ def test_a_named_query_is_printed(table, capsys):
     assert "first_date" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_named_queries():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` ", listing, re.MULTILINE)) == named_queries().keys()
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", "anywhere")
@@ -107,6 +115,19 @@ def test_from_extract_to_star(result_of, table, tmp_path, capsys):
     assert "Join" not in result_of("sql", store, f"EXPLAIN {loaded}").first().plan
     run("list-tables", store)
     assert "prod.dim_agency" in capsys.readouterr().out.split()
+    run("list-obsolete", store)
+    assert "_manifests/0000000001.json" in capsys.readouterr().out
+    for folder_in_use in (landing, tmp_path):
+        run("list-obsolete", folder_in_use)
+        assert capsys.readouterr().out == ""
+
+
+def test_json_arrays_reach_the_raw_table(result_of, tmp_path):
+    extract, store = tmp_path / "extract.json", tmp_path / "store"
+    extract.write_text('[{"record_no": 1, "unique_id": "a", "incident_zip": "00501"}]')
+    run("raw-load", extract, store, "--newest-only")
+    loaded = result_of("sql", store, "SELECT unique_id, incident_zip FROM raw_service_request")
+    assert_rows(loaded, [("a", "00501")])
 
 
 def test_a_stream_job_stops_when_it_is_up_to_date(result_of, csv, tmp_path_factory):
