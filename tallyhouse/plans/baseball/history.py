@@ -56,7 +56,7 @@ def all_time_records(games: DataFrame, places: int = 10) -> DataFrame:
         .where("total IS NOT NULL")
     )
     order = [F.desc("total"), *holder]
-    best = top_k(candidates, ["scope", "statistic"], order, places, "record_rank")
+    best = top_k(candidates, ["statistic", "scope"], order, places, "record_rank")
     return best.select("scope", "statistic", "record_rank", "team_id", "season", "game_id", "total")
 
 

@@ -26,7 +26,7 @@ def baseball_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame
 
 def game_log_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct counts of all columns of the log."""
-    return profile.approximate_profile(_log(spark, data_dir))
+    return profile.approximate_profile(spread(_log(spark, data_dir)))
 
 
 def game_log_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def baseball_player_appearances(spark: SparkSession, data_dir: str) -> DataFrame
 
 def baseball_appearance_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table of all person appearances, with consecutive ids."""
-    rows = appearances.numbered_appearances(_reports(spark, data_dir))
+    rows = appearances.numbered_appearances(spread(_reports(spark, data_dir)))
     return _stored("person_appearance", appearances.PERSON_APPEARANCE_SCHEMA, rows)
 
 
@@ -132,7 +132,7 @@ def baseball_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseball_all_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest totals of every statistic, also as the view ``all_time_records``."""
-    return _as_view("all_time_records", history.all_time_records(_games(spark, data_dir)))
+    return _as_view("all_time_records", history.all_time_records(spread(_games(spark, data_dir))))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,14 @@ def shuffle_tasks(df: DataFrame) -> int:
     return _settings(df).numShufflePartitions()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of only a few splits among all cores, ahead of heavy work on each row.
+def spread(df: DataFrame) -> DataFrame:
+    """Share the rows of only a few splits among all cores, ahead of heavy work on each row.
 
-    A scan that has a full split for every core is returned as it is.
+    Input that has a full split for every core is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    fills_cluster = input_bytes(scan) >= cores * _settings(scan).filesMaxPartitionBytes()
-    return scan if fills_cluster else scan.repartition(cores)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    fills_cluster = input_bytes(df) >= cores * _settings(df).filesMaxPartitionBytes()
+    return df if fills_cluster else df.repartition(cores)
 
 
 def _settings(df: DataFrame):

@@ -3,6 +3,8 @@
 Each write is an attempt with its own subfolder under the dates it covers, and counts only once
 its marker file exists. A date's content is its latest complete attempt. So a rerun replaces its
 own dates and no others, a reader never sees half a date, and nothing has to be deleted.
+
+A zone has one writer at a time. To fill many dates, write them together.
 """
 
 import re
