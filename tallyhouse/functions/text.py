@@ -37,8 +37,13 @@ def words(text: Column) -> Column:
 
 
 def words_and_breaks(text: Column) -> Column:
-    """``words``, with empty text wherever more than white space stands between two of them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"([{_IN_WORD}]+)|[^\s{_IN_WORD}]+"), 1)
+    """``words``, with empty text wherever punctuation parts two of them.
+
+    A single mark with no space beside it, as in "well-known" or "7:30", joins words instead.
+    """
+    mark = rf"[^\s{_IN_WORD}]"
+    word_or_break = rf"([{_IN_WORD}]+)(?:{mark}(?=[{_IN_WORD}]))?|{mark}+"
+    return F.regexp_extract_all(F.lower(text), F.lit(word_or_break), 1)
 
 
 def without_plural_s(word: Column) -> Column:

@@ -20,12 +20,13 @@ _WITH = f"""
                 last(artist ORDER BY fetch_no, item_no) AS artist
             FROM videos WHERE title NOT NULL AND track NOT NULL AND artist NOT NULL
             GROUP BY account_id, title)),
+    recordings AS (
+        SELECT {_KEYS}, first(uri ORDER BY popularity DESC NULLS LAST, uri) AS uri,
+            count(DISTINCT uri) AS listed
+        FROM track_catalog GROUP BY track_key, artist_key),
     matches AS (
-        SELECT songs.*, first(uri ORDER BY popularity DESC NULLS LAST, uri) AS uri,
-            least(count(DISTINCT uri), 20)::INT AS candidates
-        FROM songs
-        LEFT JOIN (SELECT uri, popularity, {_KEYS} FROM track_catalog) USING (track_key, artist_key)
-        GROUP BY ALL)
+        SELECT songs.*, uri, least(coalesce(listed, 0), 20)::INT AS candidates
+        FROM songs LEFT JOIN recordings USING (track_key, artist_key))
 """
 
 _SONG_NO = "row_number() OVER (PARTITION BY account_id ORDER BY place)"

@@ -19,8 +19,12 @@ def test_words_are_unicode_runs_in_lower_case(spark):
     assert_maps(spark, text.words, "string", expected)
 
 
-def test_punctuation_breaks_neighbours_and_white_space_does_not(spark):
-    expected = {"Ice \n cream, please?!": ["ice", "cream", "", "please", ""]}
+def test_punctuation_parts_neighbours_unless_it_joins_them(spark):
+    expected = {
+        "Ice \n cream, please?!": ["ice", "cream", "", "please", ""],
+        "well-known at 7:30": ["well", "known", "at", "7", "30"],
+        "well - known...then": ["well", "", "known", "", "then"],
+    }
     assert_maps(spark, text.words_and_breaks, "string", expected)
 
 

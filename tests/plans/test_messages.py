@@ -77,11 +77,14 @@ def test_phrase_clouds_match_counting_in_python(spark, data_dir):
         terms = counted_terms([body for _, body in rows])
         top = sorted(terms.items(), key=lambda item: (-item[1], item[0]))[: clouds.CLOUD_SIZE]
         expected += [(handle_id, term, " " in term, n, n / top[0][1]) for term, n in top]
+    assert "well known" in {term for _, term, *_ in expected}
     assert_rows(queries.message_word_cloud_phrases(spark, data_dir), expected)
 
 
 def counted_terms(bodies):
-    runs = [run.split() for body in bodies for run in re.split(r"[^\w \t-\r]", body.lower())]
+    mark = r"[^\w \t-\r]"
+    spaced = [re.sub(rf"(?<=\w){mark}(?=\w)", " ", body.lower()) for body in bodies]
+    runs = [run.split() for body in spaced for run in re.split(mark, body)]
     used = {word for run in runs for word in run} - STOP_WORDS
 
     def folded(word):
