@@ -101,9 +101,9 @@ def read_json_arrays(
 ) -> DataFrame:
     """Read files that each hold one JSON array of objects, shaped like ``read_json_lines``.
 
-    A file is taken whole or not at all: one that does not parse gives a single unreadable row.
-    An array cannot be split, so each file must fit in the memory of a task. With ``newest_only``,
-    just the most recently modified files are opened.
+    A file is taken whole or not at all: one that does not parse, or has a value of another type
+    than declared, gives a single unreadable row. An array cannot be split, so each file must fit
+    in the memory of a task. With ``newest_only``, just the most recently modified files are read.
     """
     texts = spark.read.text(path, wholetext=True)
     if newest_only:

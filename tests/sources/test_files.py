@@ -46,6 +46,7 @@ def test_json_array_files_are_taken_whole_or_not_at_all(spark, tmp_path):
     (tmp_path / "good.json").write_text('[\n {"id": 1, "extra": 0},\n {"note": "x"}\n]')
     (tmp_path / "empty.json").write_text("[]")
     (tmp_path / "cut.json").write_text('[{"id": 2}, {"id": ')
+    (tmp_path / "mistyped.json").write_text('[{"id": 3}, {"id": "four"}]')
     landed = files.read_json_arrays(spark, str(tmp_path), SCHEMA)
     assert_rows(
         landed.withColumn("source_file", F.substring_index("source_file", "/", -1)),
@@ -53,6 +54,7 @@ def test_json_array_files_are_taken_whole_or_not_at_all(spark, tmp_path):
             (1, None, "good.json", True),
             (None, "x", "good.json", True),
             (None, None, "cut.json", False),
+            (None, None, "mistyped.json", False),
         ],
     )
 
