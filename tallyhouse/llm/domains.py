@@ -2,7 +2,8 @@
 
 It is naive Bayes with shrunken weights. A word's weight for a domain is the logarithm of how much
 more often it occurs there than its overall frequency would suggest, moved towards zero by a fixed
-amount. Most words so lose their weight, and long texts do not pile up noise into false certainty.
+amount. Only words that pass a likelihood-ratio test have a weight at all, so long texts do not pile
+up noise into false certainty.
 
 That no word speaks for a domain is evidence too. So a domain's prior is not its share of all
 examples, but how often it is right where the words leave it in a close race.
@@ -10,6 +11,7 @@ examples, but how often it is right where the words leave it in a close race.
 
 import math
 from collections.abc import Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +21,10 @@ from tallyhouse.llm.documents import document_key
 from tallyhouse.scratch import materialize
 from tallyhouse.sizing import spread
 
-_SMOOTHING = 2.0
-_SHRINKAGE = 0.8
+_SMOOTHING = 0.5
+_SHRINKAGE = 0.5
+# A word's G statistic must lie so many standard deviations above what chance gives.
+_SIGNIFICANCE = 6
 _CLOSE_RACE = 1.0
 
 
@@ -95,18 +99,27 @@ def _word_weights(examples: DataFrame, domains: Sequence[str], max_words: int) -
     seen = [F.col("counts")[place] for place in range(len(domains))]
     sizes = examples.groupBy("key.domain").agg(F.sum(F.size(F.array_distinct("words"))))
     totals = dict(sizes.collect())
+    shares = (totals.get(domain, 0) / max(sum(totals.values()), 1) for domain in domains)
+    cells = [(own, sum(seen) * share) for own, share in zip(seen, shares)]
 
-    def weight(own: Column, domain: str) -> Column:
-        expected = sum(seen) * (totals.get(domain, 0) / max(sum(totals.values()), 1))
+    def weight(own: Column, expected: Column) -> Column:
         lift = F.log((own + _SMOOTHING) / (expected + _SMOOTHING))
         return F.signum(lift) * F.greatest(F.abs(lift) - _SHRINKAGE, F.lit(0.0))
 
-    empty_word = F.xxhash64(F.lit(""))
-    weights = counts.select("word", F.array(*map(weight, seen, domains)).alias("weights"))
-    strength = F.array_max("weights") - F.array_min("weights")
-    telling = weights.where((strength > 0) & (F.col("word") != empty_word))
+    def surprise(own: Column, expected: Column) -> Column:
+        return F.when(own > 0, 2 * own * F.log(own / expected)).otherwise(0.0)
+
+    empty_word, freedom = F.xxhash64(F.lit("")), len(domains) - 1
+    g = sum(starmap(surprise, cells))
+    telling = (
+        counts.where(g > freedom + _SIGNIFICANCE * math.sqrt(2 * freedom))
+        .where(F.col("word") != empty_word)
+        .orderBy(g.desc(), "word")
+        .limit(max_words)
+        .select("word", F.array(*starmap(weight, cells)).alias("weights"))
+    )
     neutral = examples.sparkSession.range(1).select(empty_word, F.lit([0.0] * len(domains)))
-    return telling.orderBy(strength.desc(), "word").limit(max_words).union(neutral)
+    return telling.union(neutral)
 
 
 def _scores(texts: DataFrame, weights: DataFrame, domains: int) -> DataFrame:

@@ -86,12 +86,13 @@ def test_grades_are_predicted_for_held_out_labels(spark, sample_dir):
     assert np.mean(hits) > 0.85
 
 
-def test_query_meets_its_targets_and_runs_no_python(spark, sample_dir):
-    result = queries.domain_mixing_rates(spark, sample_dir)
+def test_query_meets_its_targets_and_runs_no_python(spark, tables_root):
+    # The labels of the smaller samples leave every text more likely toxic than the target allows.
+    result = queries.domain_mixing_rates(spark, str(tables_root / "sf0.1"))
     rows = result.collect()
     size = sum(row.n_tokens for row in rows)
     for domain, weight in recipe.DOMAIN_WEIGHTS.items():
         tokens = sum(row.rate * row.n_tokens * row.posterior[domain] for row in rows)
         assert tokens / size == pytest.approx(weight, abs=0.005)
-    assert len(rows) == 1000 and min(row.rate for row in rows) >= 0
+    assert len(rows) == 10_000 and min(row.rate for row in rows) >= 0
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
