@@ -142,7 +142,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while pending:
             language, parts = pending.popitem()
             trigrams, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.record_batch({"lang": pa.repeat(language, len(n)), "trigram": trigrams, "n": n})
+            labels = pa.repeat(language, len(n))
+            yield pa.record_batch({"lang": labels, "trigram": trigrams, "n": n})
 
     pending, size = defaultdict(list), 0
     for batch in batches:

@@ -45,7 +45,7 @@ class IndexSettings(NamedTuple):
 
 
 class Index(NamedTuple):
-    """The stored ``rows`` with their ``partition``, the ``sizes`` of those, and how to probe them."""
+    """The stored ``rows`` by ``partition``, the partitions' ``sizes``, and how many to probe."""
 
     rows: DataFrame
     router: Router | None
@@ -119,7 +119,8 @@ def search(
     visitors = routed.selectExpr("vec_id AS node", "embedding", "explode(partitions) AS partition")
     visitors = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     hosts = index.rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
-    return _ranked(visit(visitors, hosts, ["partition", "block"], vectors_per_task, rerank, _HIT), k)
+    hits = visit(visitors, hosts, ["partition", "block"], vectors_per_task, rerank, _HIT)
+    return _ranked(hits, k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

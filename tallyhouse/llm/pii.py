@@ -58,8 +58,8 @@ def with_personal_data(
     A null or empty text has no span. Every row stays, also with a null or repeated ``doc_id``, and
     so does every column but one named ``spans``, which is replaced.
     """
-    found = _found(docs, seeds, settings)
-    return found.select(F.col("doc").withField("spans", F.col("spans")).alias("doc")).select("doc.*")
+    marked = F.col("doc").withField("spans", F.col("spans")).alias("doc")
+    return _found(docs, seeds, settings).select(marked).select("doc.*")
 
 
 def redact(
@@ -121,7 +121,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         pattern(last, slot, first),
         pattern(slot, first, second),
     )
-    return around.select("key", "start", "end", "value", F.array_compact(patterns).alias("patterns"))
+    return around.withColumn("patterns", F.array_compact(patterns)).drop("before", "after")
 
 
 def _discover(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:

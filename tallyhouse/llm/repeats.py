@@ -16,7 +16,6 @@ It is a single Spark plan, in which the texts are shuffled once and lost tasks a
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -97,8 +96,7 @@ def remove_repeats(
         return both.applyInArrow(apply, from_arrow_schema(schema))
 
     def in_shards(questions: DataFrame, step) -> DataFrame:
-        answer = partial(step, layout)
-        return questions.groupBy("shard").applyInArrow(lambda asked: answer(asked), parcel)
+        return questions.groupBy("shard").applyInArrow(lambda asked: step(layout, asked), parcel)
 
     parcel = from_arrow_schema(_PARCEL)
     signatures = blocks.groupBy("block").applyInArrow(
@@ -106,7 +104,7 @@ def remove_repeats(
     )
     counts = in_shards(signatures, _count_signatures)
     owners = in_shards(with_blocks(counts, _Block.ask_for_owners, _PARCEL), _find_owners)
-    answers = counts.withColumn("final", F.lit(False)).union(owners.withColumn("final", F.lit(True)))
+    answers = counts.selectExpr("*", "false AS final").union(owners.selectExpr("*", "true"))
     return with_blocks(answers, _Block.cut, _RESULT)
 
 
@@ -134,7 +132,7 @@ class _Block:
         self._runs = runs.where(self._rows["doc_id"].is_valid().to_numpy()[runs.doc])
 
     def ask_for_counts(self) -> pa.Table:
-        """Each distinct signature, of which the shard's number tells the high bits, and its runs."""
+        """The low bits of each distinct signature, whose high bits choose the shard."""
         signatures, runs = np.unique(self._runs.signature, return_counts=True)
         low_bits, runs = signatures.astype(np.uint32), runs.astype(np.uint32)
         return _parcels(

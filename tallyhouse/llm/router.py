@@ -88,7 +88,7 @@ def _votes(choices: np.ndarray, partitions: int) -> np.ndarray:
 
 
 def _admit(gains: np.ndarray, parts: np.ndarray, capacity: int) -> np.ndarray:
-    """Give each point of part -1 its best part with room. Where it is short, high gains go first."""
+    """Give each point of part -1 its best part that has room, the highest gains first."""
     while len(waiting := np.flatnonzero(parts < 0)):
         room = capacity - np.bincount(parts[parts >= 0], minlength=gains.shape[1])
         wishes = np.where(room > 0, gains[waiting], -np.inf).argmax(axis=1)

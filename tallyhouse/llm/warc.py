@@ -53,7 +53,7 @@ def write_warc(
     compress: bool = True,
     captured_at: datetime | None = None,
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` into the new folder ``path``.
+    """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Among equal payloads of ``revisit_from_bytes`` or more, the largest ``page_id`` is stored as a
     response, and the others as revisits of it. Rows that repeat that id are responses too. A null
@@ -134,9 +134,8 @@ def with_originals(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     records = entries.where("damage IS NULL")
     wanted = records.select("refers_to").dropna().distinct()
-    responses = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"), "file", "offset"
-    )
+    offered = F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
+    responses = records.where("record_type = 'response'").select(*offered, "file", "offset")
     referred = lookup(responses, wanted, ["refers_to"], "left_semi")
     originals = keep_first(referred, ["refers_to"], ["file", "offset"]).drop("file", "offset")
     return lookup(records, originals, ["refers_to"])

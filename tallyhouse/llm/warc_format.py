@@ -177,4 +177,5 @@ def _digest_holds(declared: str, block: bytes) -> bool:
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value == digest.hex() or value.rstrip("=") == in_base32.rstrip("=")

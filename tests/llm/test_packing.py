@@ -64,7 +64,8 @@ def test_the_tree_picks_the_same_bins_as_a_linear_search(lengths):
 def test_query_places_every_id_once_with_little_padding(spark, sample_dir, tokenizer):
     pieces = queries.packed_pieces(spark, sample_dir).cache()
     expected = []
-    for doc_id, text in rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    for doc_id, text in rows_of(docs, "doc_id", "text"):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
         for start in range(0, len(ids), 2048):
             own = ids[start : start + 2048]

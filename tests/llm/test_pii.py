@@ -55,7 +55,8 @@ def test_rules_equal_the_plain_patterns_on_random_texts(spark):
 
 def test_query_equals_the_plain_patterns_and_runs_no_python(spark, sample_dir):
     expected = []
-    for doc_id, text in rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    for doc_id, text in rows_of(docs, "doc_id", "text"):
         spans = plain_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         listed = ",".join(":".join(map(str, span)) for span in spans)

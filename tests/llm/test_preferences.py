@@ -65,7 +65,9 @@ def test_odd_pairs(spark):
         *pair(5, [(None, None)], [(None, "")]),
         *pair(6, [("user", "a")], [("user", "a")]),
         (6, "chosen", 0, "user", "a rival"),
-        *[(None, "chosen", 0, "user", "x"), (7, None, 0, "user", "x"), (8, "chosen", None, "u", "")],
+        (None, "chosen", 0, "user", "x"),
+        (7, None, 0, "user", "x"),
+        (8, "chosen", None, "user", "x"),
     ]
     expected = {
         1: (OPENING, [], []),

@@ -60,8 +60,8 @@ def test_removal_equals_brute_force_under_any_plan(spark, length, plan):
     rng = random.Random(length)
     shared = [prose(rng, 30)[:size] for size in (30, 48, 49, 50, 51, 120)] + ["é€" * 30, "x" * 700]
     texts = [
-        "".join(rng.choice(shared) + prose(rng, rng.randint(0, 6)) for _ in range(rng.randint(0, 4)))
-        for _ in range(200)
+        "".join(rng.choice(shared) + prose(rng, rng.randint(0, 6)) for _ in range(number % 5))
+        for number in range(3, 203)
     ]
     rows = list(zip(rng.sample(range(-500, 500), 270), texts + texts[:1] * 70))
     assert_exact(documents(spark, rows), rows, length, **plan)

@@ -77,7 +77,8 @@ def test_one_member_may_hold_many_records():
 @pytest.mark.parametrize("stream_from_bytes", [0, 1 << 30])
 def test_spark_recovers_records_and_lists_gaps(spark, tmp_path, stream_from_bytes):
     members = [gzip_member(record(block)) for block in BLOCKS]
-    (tmp_path / "a b.warc.gz").write_bytes(members[1] + members[2][:30] + members[3] + members[4][:9])
+    damaged = members[1] + members[2][:30] + members[3] + members[4][:9]
+    (tmp_path / "a b.warc.gz").write_bytes(damaged)
     (tmp_path / "empty.warc").touch()
     entries = warc.read_warc(spark, str(tmp_path), stream_from_bytes=stream_from_bytes)
 
