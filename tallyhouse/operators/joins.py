@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.sketches import frequent_items
 from tallyhouse.scratch import materialize
-from tallyhouse.sizing import is_small, shuffle_tasks
+from tallyhouse.sizing import is_plain_scan, is_small, shuffle_tasks
 
 # A key with this share of the rows is hot, so there are never more than 2,000 hot keys.
 _HOT_SHARE = 0.001
@@ -30,6 +30,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(F.broadcast(table), list(on), how)
 
 
+def join_to_aggregate(rows: DataFrame, grouped: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` in the result of grouping by ``on``, which stays where it was computed.
+
+    Only the groups of the hot keys of ``rows`` are computed apart, and those few are broadcast.
+    """
+    if is_small(grouped):
+        return rows.join(F.broadcast(grouped), list(on))
+    if (is_hot := hot_keys(rows, on)) is None:
+        return rows.join(grouped, list(on))
+    hot = rows.where(is_hot).join(F.broadcast(grouped.where(is_hot)), list(on))
+    return rows.where(~is_hot).join(grouped, list(on)).union(hot)
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot keys, if there are any. This reads the keys once."""
+    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
+    found = frequent_items(rows.selectExpr(f"{key_hash} AS hash"), "hash", _HOT_SHARE).collect()
+    listed = ", ".join(f"{row.hash}L" for row in found)
+    return F.expr(f"{key_hash} IN ({listed})") if listed else None
+
+
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An ``inner`` or ``left`` join on grouping columns, in which null matches null."""
     aliases = {column: f"_right_{position}" for position, column in enumerate(on)}
@@ -39,13 +60,10 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-    hot_keys = frequent_items(rows.selectExpr(f"{key_hash} AS hash"), "hash", _HOT_SHARE)
-    hot_hashes = [row.hash for row in hot_keys.collect()]
-    if not hot_hashes:
+    rows = rows if is_plain_scan(rows) else materialize(rows)
+    if (is_hot := hot_keys(rows, on)) is None:
         return rows.join(table, list(on), how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
     tasks = min(_MAX_SALTS, shuffle_tasks(rows))
     salts = F.when(is_hot, tasks).otherwise(1)
     # Salting by input partition also parts identical rows, and a retried task salts alike.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require, require_unique
 from tallyhouse.operators.frequency import with_percent
-from tallyhouse.operators.joins import join_groups, lookup
+from tallyhouse.operators.joins import join_groups, join_to_aggregate, lookup
 from tallyhouse.operators.numbering import with_row_number
 
 # Where group and page disagree, nobody knows which page the user really saw.
@@ -95,4 +95,4 @@ def assignment_audit(visits: DataFrame) -> DataFrame:
 def with_countries(clean: DataFrame, countries: DataFrame) -> DataFrame:
     """Pair each clean visit with every country row of its user. Unlisted users drop out."""
     outcomes = clean.select("user_id", "test_group", "converted")
-    return lookup(countries, outcomes, ["user_id"], "inner")
+    return join_to_aggregate(countries, outcomes, ["user_id"])

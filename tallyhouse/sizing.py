@@ -1,6 +1,12 @@
 """Size checks that choose between two exact ways to the same result. None of them runs a job."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_COSTLY_STEP = re.compile(
+    r"^[ :+-]*(Aggregate|Deduplicate|Join|Window|\w+InArrow|\w+InPandas)\b", re.MULTILINE
+)
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -15,12 +21,22 @@ def is_small(df: DataFrame) -> bool:
     Unlike the optimizer's estimate, this is a bound on any filter, projection or aggregate of
     those files. For a plan that multiplies rows, allow for the factor.
     """
-    return input_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
+    return input_bytes(df) <= _settings(df.sparkSession).autoBroadcastJoinThreshold()
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only reads, filters and projects, so that computing it twice costs little."""
+    return not _COSTLY_STEP.search(df._jdf.queryExecution().analyzed().toString())
 
 
 def shuffle_tasks(df: DataFrame) -> int:
     """How many tasks share the work after a shuffle, at most."""
-    return _settings(df).numShufflePartitions()
+    return _settings(df.sparkSession).numShufflePartitions()
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads, at most, if the file can be split."""
+    return _settings(spark).filesMaxPartitionBytes()
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -29,10 +45,10 @@ def spread(df: DataFrame) -> DataFrame:
     Input that has a full split for every core is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    fills_cluster = input_bytes(df) >= cores * _settings(df).filesMaxPartitionBytes()
+    fills_cluster = input_bytes(df) >= cores * split_bytes(df.sparkSession)
     return df if fills_cluster else df.repartition(cores)
 
 
-def _settings(df: DataFrame):
+def _settings(spark: SparkSession):
     """The session's settings, with sizes such as ``10MB`` already parsed."""
-    return df.sparkSession._jsparkSession.sessionState().conf()
+    return spark._jsparkSession.sessionState().conf()

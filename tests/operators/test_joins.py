@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_groups, lookup
+from tallyhouse.operators.joins import join_groups, join_to_aggregate, lookup
 from tests.helpers import (
     SKEWED_SCHEMA,
     assert_rows,
@@ -38,6 +38,20 @@ def test_a_small_result_of_a_large_input_is_measured_and_then_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
+def test_costly_rows_are_computed_once_for_the_sketch_and_the_join(spark, as_if_large):
+    rows = spark.range(1000).groupBy((F.col("id") % 10).alias("key")).count()
+    assert "Aggregate" not in plan_of(lookup(rows, spark.range(5).toDF("key"), ["key"]))
+
+
+def test_an_aggregate_is_joined_where_it_lies(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    grouped = spark.range(30_000).groupBy((F.col("id") % 15_000).alias("key")).count()
+    joined = join_to_aggregate(rows, grouped, ["key"])
+    # Each side is shuffled once for the usual keys, and the aggregate again for the one hot key.
+    assert plan_of(joined).count("Exchange hashpartitioning") == 3
+    assert_rows(joined, rows_of(rows.join(grouped, "key")))
+
+
 def test_null_groups_match(spark):
     left = frame(spark, "name string, n int", [(None, 1), ("g1", 2), ("alone", 3)])
     joined = join_groups(left, frame(spark, "name string, label string", LABELS), ["name"], "left")
