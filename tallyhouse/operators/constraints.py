@@ -51,23 +51,25 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def check_star(fact: DataFrame, fact_key: str, dimensions: Mapping[str, DataFrame]) -> None:
     """Raise unless all keys are unique and every id in the fact has its dimension member.
 
-    ``dimensions`` maps each id column of the fact to the table that has it as its key. All ids
-    meet in one aggregate, in which each must turn out to be defined exactly once.
+    ``dimensions`` maps each bigint id column of the fact to the table that has it as its key. Only
+    the distinct ids of each task are shuffled, and the fact's key is not if it is bucketed by it.
     """
-    used = cells(fact, [fact_key, *dimensions], "string")
     mentions = [
-        used.withColumn("defines", F.col("column_name") == fact_key),
+        cells(fact, list(dimensions), "bigint").withColumn("defines", F.lit(False)),
         *(
-            cells(dimension, [key], "string").withColumn("defines", F.lit(True))
+            cells(dimension, [key], "bigint").withColumn("defines", F.lit(True))
             for key, dimension in dimensions.items()
         ),
     ]
-    wrong = (
+    wrong_ids = (
         reduce(DataFrame.unionByName, mentions)
         .groupBy("column_name", "value")
         .agg(F.count_if("defines").alias("definitions"))
         .where("definitions != 1 OR value IS NULL")
+        .withColumn("value", F.col("value").cast("string"))
     )
+    wrong_keys = key_violations(fact, [fact_key])
+    wrong = wrong_ids.union(wrong_keys.select(F.lit(fact_key), F.col(fact_key).cast("string"), "n"))
     examples = wrong.orderBy("column_name", "value").take(5)
     if examples:
         details = "; ".join(f"{key} {value} has {rows} rows" for key, value, rows in examples)
@@ -93,7 +95,7 @@ def _with_broken_flag(
     column = reference.column
     keys = reference.parent.select(column)
     if is_small(keys):
-        found = lookup(checked, keys.withColumn(flag, F.lit(False)), [column])
+        found = lookup(checked, keys.distinct().withColumn(flag, F.lit(False)), [column])
         return found.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
     # Few values are usually missing, so looking those up spares the child a shuffle.
     missing = child.select(column).dropna().distinct().join(keys, column, "left_anti")

@@ -21,7 +21,7 @@ def test_key_violations(spark):
 def test_broken_references_are_named_and_nulls_break_nothing(spark, either_size):
     child = frame(spark, "team string, park string", [("A", "P"), ("a", "P"), ("B", "Q"), ()])
     references = [
-        Reference("team", frame(spark, "team string", zip("A"))),
+        Reference("team", frame(spark, "team string", zip("AAC"))),
         Reference("park", frame(spark, "park string", zip("P"))),
     ]
     assert_rows(
