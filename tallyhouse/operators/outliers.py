@@ -15,8 +15,8 @@ def box_plot(df: DataFrame, by: str, column: str) -> DataFrame:
     """Quartiles, whisker ends and the number of outliers for each non-null group."""
     ranked = ranked_values(df.dropna(subset=[by, column]), [by], column)
     return (
-        lookup(ranked, _fences(ranked, by), [by], "inner")
-        .withColumn("inside", _side("value").isNull())
+        lookup(ranked, fences(ranked, by), [by], "inner")
+        .withColumn("inside", side_of_fences("value").isNull())
         .groupBy(by, "q1", "median", "q3")
         .agg(
             F.expr("sum(n) AS n"),
@@ -30,22 +30,24 @@ def box_plot(df: DataFrame, by: str, column: str) -> DataFrame:
 
 def outlier_rows(df: DataFrame, by: str, column: str) -> DataFrame:
     """The rows that lie beyond a fence of their group, with the ``side`` and that ``fence``."""
-    fences = _fences(ranked_values(df, [by], column), by)
+    limits = fences(ranked_values(df, [by], column), by)
     return (
-        lookup(df, fences, [by], "inner")
-        .withColumn("side", _side(column))
+        lookup(df, limits, [by], "inner")
+        .withColumn("side", side_of_fences(column))
         .where("side IS NOT NULL")
         .select(*df.columns, "side", F.expr("if(side = 'low', low_fence, high_fence) AS fence"))
     )
 
 
-def _fences(ranked: DataFrame, by: str) -> DataFrame:
+def fences(ranked: DataFrame, by: str) -> DataFrame:
+    """The quartiles of each group of ranked values, with its ``low_fence`` and ``high_fence``."""
     reach = f"{WHISKER}D * (q3 - q1)"
     box = ranked.groupBy(by).agg(*quartiles())
     return box.selectExpr("*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence")
 
 
-def _side(column: str) -> Column:
+def side_of_fences(column: str) -> Column:
+    """``low`` or ``high`` for a value beyond those fences, and null for one between them."""
     too_low = F.col("low_fence") - F.col(column) > TOLERANCE
     too_high = F.col(column) - F.col("high_fence") > TOLERANCE
     return F.when(too_low, "low").when(too_high, "high")

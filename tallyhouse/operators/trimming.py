@@ -1,26 +1,25 @@
 """Removing outliers again and again, until none is left.
 
 The input is read and ranked once. What remains of a group is always one span of ranks, so a pass
-rewrites nothing. It looks up the few values at the quartiles' ranks and counts those beyond the
-fences. Both are range filters on a sorted table, of which Parquet skips nearly all.
+rewrites nothing. It is one action for all groups, which gives back their new spans. The values at
+the quartiles are picked by range filters on a sorted table, of which Parquet skips nearly all.
 """
 
+import json
 import math
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import literal_rows
 from tallyhouse.functions.sql_text import string_literal
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.outliers import TOLERANCE, WHISKER
+from tallyhouse.operators.outliers import fences, side_of_fences
 from tallyhouse.operators.quantiles import mean, ranked_values
 from tallyhouse.scratch import materialize
 
-_SPAN_SCHEMA = "name string, lowest bigint, highest bigint, passes int"
+_SPANS_BY_NAME = "map<string, struct<lowest bigint, highest bigint, passes int>>"
+_IN_SPAN = "first_rank BETWEEN span.lowest AND span.highest"
 
 
 class _Span(NamedTuple):
@@ -31,13 +30,6 @@ class _Span(NamedTuple):
     highest: int
     passes: int = 0
 
-    def quartile_ranks(self) -> list[float]:
-        return [self.lowest + q * (self.highest - self.lowest) for q in (0.25, 0.75)]
-
-    def rows_where(self, condition: str) -> str:
-        in_span = f"first_rank >= {self.lowest} AND first_rank <= {self.highest}"
-        return f"name = {string_literal(self.name)} AND {in_span} AND {condition}"
-
 
 def trim_outliers(df: DataFrame, by: str, groups: Sequence[str], column: str) -> DataFrame:
     """Trim each of the listed groups, and compare what is left of it with what there was."""
@@ -49,14 +41,13 @@ def trim_outliers(df: DataFrame, by: str, groups: Sequence[str], column: str) ->
     shrinking = [_Span(row.name, 0, row.size - 1) for row in first_of_each_group]
     final = {}
     while shrinking:
-        final |= {span.name: span._asdict() for span in shrinking}
+        final |= {span.name: span for span in shrinking}
         shrinking = _shrunk_spans(ranked, shrinking)
 
-    spans = literal_rows(df.sparkSession, list(final.values()), _SPAN_SCHEMA)
-    kept = "FILTER (WHERE first_rank BETWEEN lowest AND highest)"
+    kept = f"FILTER (WHERE {_IN_SPAN})"
     return (
-        lookup(ranked, spans, ["name"], "inner")
-        .groupBy(F.col("name").alias(by), "passes")
+        _with_span(ranked, list(final.values()))
+        .groupBy(F.col("name").alias(by), "span.passes")
         .agg(
             F.expr("sum(n) AS n_before"),
             F.expr(f"sum(n) {kept} AS n_after"),
@@ -69,43 +60,32 @@ def trim_outliers(df: DataFrame, by: str, groups: Sequence[str], column: str) ->
 
 def _shrunk_spans(ranked: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
     """One pass: the new spans of those groups that still had outliers."""
-    at_quartiles = _any_of(
-        span.rows_where(f"first_rank <= {math.ceil(rank)} AND last_rank >= {math.floor(rank)}")
+    at_quartiles = " OR ".join(
+        f"name = {string_literal(span.name)}"
+        f" AND first_rank <= {math.ceil(rank)} AND last_rank >= {math.floor(rank)}"
         for span in spans
-        for rank in span.quartile_ranks()
+        for rank in (span.lowest + q * (span.highest - span.lowest) for q in (0.25, 0.75))
     )
-    values = ranked.where(at_quartiles).collect()
-    fences = {span: limits for span in spans if (limits := _fences(span, values))}
-
-    too_low = _any_of(span.rows_where(f"value < {low!r}D") for span, (low, _) in fences.items())
-    too_high = _any_of(span.rows_where(f"value > {high!r}D") for span, (_, high) in fences.items())
-    outliers = ranked.where(_any_of([too_low, too_high])).groupBy("name", F.expr(too_low)).sum("n")
-    below, above = Counter(), Counter()
-    for name, is_low, count in outliers.collect():
-        (below if is_low else above)[name] = count
+    remaining = _with_span(ranked, spans).where(_IN_SPAN)
+    renumbered = remaining.where(at_quartiles).selectExpr(
+        "name",
+        "value",
+        "first_rank - span.lowest AS first_rank",
+        "span.highest - span.lowest + 1 AS size",
+    )
+    # One row for each listed group. Infinite quartiles set no limits.
+    limits = fences(renumbered, "name").where("high_fence - low_fence < double('inf')")
+    inside = remaining.join(F.broadcast(limits), "name").where(side_of_fences("value").isNull())
+    left = inside.groupBy("name", "span").agg(F.min("first_rank"), F.max("last_rank"))
     return [
-        _Span(name, lowest + below[name], highest - above[name], passes + 1)
-        for name, lowest, highest, passes in spans
-        if below[name] or above[name]
+        _Span(name, lowest, highest, span.passes + 1)
+        for name, span, lowest, highest in left.collect()
+        if (lowest, highest) != (span.lowest, span.highest)
     ]
 
 
-def _fences(span: _Span, values: Sequence[Row]) -> tuple[float, float] | None:
-    """The limits beyond which a value is an outlier. Infinite quartiles set no limits."""
-
-    def value_at(rank: int) -> float:
-        of_group = (row for row in values if row.name == span.name)
-        return next(row.value for row in of_group if row.first_rank <= rank <= row.last_rank)
-
-    def interpolated(rank: float) -> float:
-        below, above = value_at(math.floor(rank)), value_at(math.ceil(rank))
-        return below + (above - below) * (rank % 1)
-
-    q1, q3 = map(interpolated, span.quartile_ranks())
-    reach = WHISKER * (q3 - q1) + TOLERANCE
-    limits = q1 - reach, q3 + reach
-    return limits if all(map(math.isfinite, limits)) else None
-
-
-def _any_of(conditions: Iterable[str]) -> str:
-    return " OR ".join(f"({condition})" for condition in conditions) or "false"
+def _with_span(ranked: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+    """Add the ``span`` of each row's group. As one constant map, it needs no new generated code."""
+    listed = json.dumps({span.name: span._asdict() for span in spans})
+    by_name = F.from_json(F.lit(listed), _SPANS_BY_NAME)
+    return ranked.withColumn("span", by_name[F.col("name")])
