@@ -52,6 +52,20 @@ def student_t_p_value(t: Column, degrees_of_freedom: Column) -> Column:
     return _special_function("Beta", "regularizedBeta", x, degrees_of_freedom / 2, F.lit(0.5))
 
 
+def student_t_critical(degrees_of_freedom: Column, level: float = 0.05) -> Column:
+    """The t whose two-sided probability is ``level``, by bisection."""
+    # The tails are heaviest with one degree of freedom, where the answer has a closed form.
+    widest = 1 / math.tan(math.pi * level / 2)
+
+    def narrow(below: Column, halvings: Column) -> Column:
+        middle = below + widest / F.pow(F.lit(2.0), halvings)
+        is_too_low = student_t_p_value(middle, degrees_of_freedom) > level
+        return F.when(is_too_low, middle).otherwise(below)
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(55)), F.lit(0.0), narrow)
+    return F.when(degrees_of_freedom > 0, found)
+
+
 def chi_squared_p_value(statistic: Column, degrees_of_freedom: Column) -> Column:
     """The probability of a chi-squared value above ``statistic``; null without any freedom."""
     tail = _special_function("Gamma", "regularizedGammaQ", degrees_of_freedom / 2, statistic / 2)

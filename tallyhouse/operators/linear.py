@@ -5,10 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.statistics import reported_p, student_t_p_value
+from tallyhouse.functions.statistics import reported_p, student_t_critical, student_t_p_value
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import reusable
 
 # A share of unexplained variance below this is rounding noise: the points lie on the line.
 _EXACT_FIT = 1e-13
+# A summary shows what is smaller than this as 0.
+_NEGLIGIBLE = 1e-9
+
+_SUMMARY = {
+    "intercept_std_error": "intercept_std_error",
+    "intercept_p_value": "intercept_p_value",
+    "intercept_low": "intercept - critical_t * intercept_std_error",
+    "intercept_high": "intercept + critical_t * intercept_std_error",
+    "slope_low": "slope - critical_t * slope_std_error",
+    "slope_high": "slope + critical_t * slope_std_error",
+    "adj_r_squared": "if(slope_std_error = 0, 1, 1 - try_divide((1 - r_squared) * (n - 1), n - 2))",
+    "f_statistic": "t * t",
+    "log_likelihood": "log_likelihood",
+    "aic": "4 - 2 * log_likelihood",
+    "bic": "2 * ln(n) - 2 * log_likelihood",
+    "skew": "skew",
+    "kurtosis": "kurtosis",
+    "jarque_bera": "n / 6 * (skew * skew + pow(kurtosis - 3, 2) / 4)",
+    "durbin_watson": "squared_steps / (n * m2)",
+}
 
 
 def fit_lines(df: DataFrame, by: Sequence[str], y: str, x: str) -> DataFrame:
@@ -44,3 +66,39 @@ def fit_lines(df: DataFrame, by: Sequence[str], y: str, x: str) -> DataFrame:
     return fits.select(
         *by, "n", "slope", "intercept", "slope_std_error", "t", p_value, "correlation", "r_squared"
     )
+
+
+def summarize_lines(
+    df: DataFrame, by: Sequence[str], y: str, x: str, row_no: str, level: float = 0.05
+) -> DataFrame:
+    """The rest of a regression summary for each line of ``fit_lines``, in groups that are not null.
+
+    It has the intercept's test, both confidence intervals, adjusted R squared, F, the information
+    criteria, and the residuals' shape. ``row_no`` numbers the rows of a group consecutively, in the
+    order that the Durbin-Watson statistic takes them. An exact fit has intervals of no width, and
+    nothing that depends on its residuals.
+    """
+    points = reusable(df.dropna(subset=[x, y]).select(*by, x, y, row_no))
+    fits = fit_lines(points, by, y, x).drop("p_value", "correlation")
+    residual = F.expr(f"if(slope_std_error > 0, {y} - intercept - slope * {x}, NULL)")
+    # A row counts under its own number, and its residual is subtracted under the next.
+    both = f"stack(2, {row_no}, {x}, e, e, {row_no} + 1, NULL, NULL, -e) AS (at, x, e, d)"
+    twice = lookup(points, fits, by).withColumn("e", residual).selectExpr(*fits.columns, both)
+    steps = twice.groupBy(*fits.columns, "at").agg(
+        *map(F.expr, ("max(x) AS x", "max(e) AS e", "if(count(d) = 2, sum(d), 0) AS step"))
+    )
+    moments = steps.groupBy(*fits.columns).agg(
+        F.expr("slope_std_error * sqrt(avg(pow(x, 2))) AS intercept_std_error"),
+        F.expr("avg(e * e) AS m2"),
+        F.expr("avg(pow(e, 3)) / pow(avg(e * e), 1.5) AS skew"),
+        F.expr("avg(pow(e, 4)) / pow(avg(e * e), 2) AS kurtosis"),
+        F.expr("-n / 2 * (ln(2 * pi() * avg(e * e)) + 1) AS log_likelihood"),
+        F.expr("sum(step * step) AS squared_steps"),
+    )
+    degrees, intercept_t = F.col("n") - 2, F.try_divide("intercept", "intercept_std_error")
+    tests = {
+        "critical_t": student_t_critical(degrees, level),
+        "intercept_p_value": student_t_p_value(intercept_t, degrees),
+    }
+    shown = (f"if(abs({sql}) < {_NEGLIGIBLE}, 0, {sql}) AS {key}" for key, sql in _SUMMARY.items())
+    return moments.withColumns(tests).selectExpr(*by, "n", *shown)

@@ -3,12 +3,13 @@
 Rows with equal features are counted into one cell first, so the input is read once and a model
 of a few indicators shrinks to a few cells. Each Newton step is then one aggregate over the cells,
 and only its sums leave the cluster. Unlike Spark ML's estimators, the fit says when the
-likelihood has no unique finite maximum instead of returning the last iterate.
+likelihood has no unique finite maximum instead of returning the last iterate. It says so only on
+evidence: terms that depend on each other, or a direction that separates the classes.
 """
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,17 @@ from tallyhouse.functions.literals import literal_rows
 from tallyhouse.functions.statistics import Alternative, chi_squared_p_value, reported_p
 from tallyhouse.scratch import materialize
 
-# If the classes can be separated, the steps never get smaller. Otherwise ten are usually plenty.
-_MAX_STEPS = 60
-_STEP_TOLERANCE = 1e-9
-_SMALLEST_EIGENVALUE = 1e-11
+# Ten steps are usually plenty, and a row with an extreme value takes some thirty more.
+_MAX_STEPS = 1000
+# Newton's method squares the error, so after a step that moves the log odds so little it is done.
+_LAST_STEP = 1e-6
+_ROUNDING = 1e-9
+_WELL_CONDITIONED = 1e-8
+_SINGULAR = 1e-13
+
+
+class ConvergenceError(RuntimeError):
+    """The solver gave up, without finding either the maximum or a proof that there is none."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,7 @@ class LogisticModel:
     terms: Mapping[str, Column]
     n: int
     hits: int
+    has_intercept: bool
     coefficients: tuple[float, ...] | None = None
     std_errors: tuple[float, ...] | None = None
     log_likelihood: float | None = None
@@ -57,24 +66,41 @@ class LogisticModel:
             }
         )
 
+    def intervals(self, spark: SparkSession, level: float = 0.05) -> DataFrame:
+        """Wald's two-sided confidence interval of each coefficient, and of its odds ratio."""
+        margin = Alternative.TWO_SIDED.critical_z(level) * F.col("std_error")
+        low, high = F.col("coef") - margin, F.col("coef") + margin
+        return self.summary(spark).select(
+            "term",
+            "coef",
+            low.alias("coef_low"),
+            high.alias("coef_high"),
+            "odds_ratio",
+            F.exp(low).alias("odds_ratio_low"),
+            F.exp(high).alias("odds_ratio_high"),
+        )
+
     def goodness_of_fit(self, spark: SparkSession) -> DataFrame:
-        """One row that compares the model with a single constant chance.
+        """One row that compares the model with the simplest one that it contains.
 
-        It has McFadden's pseudo R squared, the likelihood-ratio test and Akaike's criterion.
+        That is a single constant chance or, without an intercept, all coefficients zero. The row
+        has McFadden's pseudo R squared, the likelihood-ratio test and Akaike's criterion.
         """
         outcomes = (self.hits, self.n - self.hits)
+        constant_chance = sum(k * math.log(k / self.n) for k in outcomes if k)
         row = {
             "n": self.n,
             "terms": len(self.terms),
             "log_likelihood": self.log_likelihood,
-            "null_log_likelihood": sum(k * math.log(k / self.n) for k in outcomes if k),
+            "null_log_likelihood": constant_chance if self.has_intercept else -self.n * math.log(2),
         }
         schema = "n bigint, terms int, log_likelihood double, null_log_likelihood double"
         gain = F.expr("2 * (log_likelihood - null_log_likelihood)")
+        degrees = F.col("terms") - int(self.has_intercept)
         return literal_rows(spark, [row], schema).withColumns(
             {
                 "pseudo_r_squared": F.expr("1 - try_divide(log_likelihood, null_log_likelihood)"),
-                "p_value": reported_p(chi_squared_p_value(gain, F.col("terms") - 1)),
+                "p_value": reported_p(chi_squared_p_value(gain, degrees)),
                 "aic": F.expr("2 * (terms - log_likelihood)"),
             }
         )
@@ -95,7 +121,8 @@ def fit_logistic(
     """Fit a 0/1 label on terms, leaving out rows with a null. An intercept is a constant term.
 
     ``offset`` is added to the log odds with a fixed weight of 1. A positive ``ridge`` shrinks
-    all coefficients toward 0, which also guarantees that there is a fit.
+    all coefficients toward 0, which also guarantees that there is a fit. If the solver merely
+    gives up, it raises ``ConvergenceError``.
     """
     features = [term.cast("double").alias(f"x{i}") for i, term in enumerate(terms.values())]
     cells = materialize(
@@ -106,72 +133,120 @@ def fit_logistic(
         )
         .dropna()
     )
-
-    beta = np.zeros(len(terms))
-    point = _evaluate(cells, beta, ridge)
-    typical_size = np.sqrt(np.diag(point.information) / max(point.n, 1))
-    damping = 1.0
-    for _ in range(_MAX_STEPS):
-        covariance = _inverse(point.information)
-        if covariance is None:
-            break
-        step = covariance @ point.gradient
-        if np.all(np.abs(step) <= _STEP_TOLERANCE * (np.abs(beta) + 1 / typical_size)):
-            std_errors = tuple(np.sqrt(np.diag(covariance)).tolist())
-            estimates = tuple((beta + step).tolist())
-            return LogisticModel(terms, point.n, point.hits, estimates, std_errors, point.objective)
-        trial = _evaluate(cells, beta + damping * step, ridge)
-        if trial.objective >= point.objective - _STEP_TOLERANCE * abs(point.objective):
-            beta, point, damping = beta + damping * step, trial, 1.0
-        else:
-            damping /= 4
-    return LogisticModel(terms, point.n, point.hits)
+    size = len(terms)
+    n, hits, has_intercept, *units = cells.selectExpr(
+        "sum(hits + misses)",
+        "sum(hits)",
+        " OR ".join(f"min(x{i}) = max(x{i}) AND min(x{i}) != 0" for i in range(size)),
+        *(f"exp(avg(ln(abs(x{i}))))" for i in range(size)),
+    ).first()
+    model = LogisticModel(terms, n or 0, hits or 0, bool(has_intercept))
+
+    # A cell's length, with each term in units of its geometric mean, which no outlier can sway.
+    length = " + ".join(f"abs(x{i}) / double('{unit or 1}')" for i, unit in enumerate(units))
+    cells = cells.where("hits + misses > 0").withColumn("length", F.expr(f"nullif({length}, 0)"))
+    if (best := _maximize(cells, size, ridge)) is None:
+        return model
+    return replace(
+        model,
+        coefficients=tuple(best.beta.tolist()),
+        std_errors=tuple(np.sqrt(np.diag(_inverse(best.information))).tolist()),
+        log_likelihood=best.objective,
+    )
 
 
 class _Point(NamedTuple):
-    """The penalized log likelihood and its first two derivatives at some coefficients."""
+    """The penalized log likelihood and its first two derivatives at the coefficients ``beta``.
 
-    n: int
-    hits: int
+    Of the step that led there: whether it hardly changed any log odds, and whether it moved no row
+    away from its label, so that it could be repeated for ever.
+    """
+
+    beta: np.ndarray
     objective: float
     gradient: np.ndarray
     information: np.ndarray
+    step_was_last: bool
+    step_separates: bool
+
 
+def _maximize(cells: DataFrame, size: int, ridge: float) -> _Point | None:
+    """The maximum, or None if there is no unique and finite one."""
+    point = _evaluate(cells, np.zeros(size), np.zeros(size), ridge)
+    if _least_eigenvalue(point.information) < _WELL_CONDITIONED and not ridge:
+        # One extreme row is enough for that. Among rows of equal length, only dependence is.
+        products = cells.selectExpr(*_products("1 / length / length", size)).first()
+        if _least_eigenvalue(_symmetric(products, size)) < _SINGULAR:
+            return None
+
+    damping = 1.0
+    for _ in range(_MAX_STEPS):
+        step = damping * _inverse(point.information) @ point.gradient
+        trial = _evaluate(cells, point.beta + step, step, ridge)
+        if trial.step_separates and not ridge:
+            return None
+        if trial.step_was_last and damping == 1:
+            return trial
+        if trial.objective >= point.objective - _ROUNDING * abs(point.objective):
+            point, damping = trial, 1.0
+        else:
+            damping /= 4
+    raise ConvergenceError(f"the fit has not settled after {_MAX_STEPS} steps")
+
+
+def _evaluate(cells: DataFrame, beta: np.ndarray, step: np.ndarray, ridge: float) -> _Point:
+    def times_terms(weights: np.ndarray) -> str:
+        return " + ".join(f"{weight!r}D * x{i}" for i, weight in enumerate(weights.tolist()))
 
-def _evaluate(cells: DataFrame, beta: np.ndarray, ridge: float) -> _Point:
     size = len(beta)
-    upper = np.triu_indices(size)
-    eta = " + ".join(f"{weight!r}D * x{i}" for i, weight in enumerate(beta.tolist()))
+    scored = cells.selectExpr(
+        "*", f"start + {times_terms(beta)} AS eta", f"{times_terms(step)} AS moved"
+    )
     # Both chances are computed directly, because 1 - p would lose the smaller one.
-    scored = cells.selectExpr("*", f"start + {eta} AS eta").selectExpr(
+    scored = scored.selectExpr(
         "*", "1 / (1 + exp(-eta)) AS p", "1 / (1 + exp(eta)) AS q", "hits + misses AS trials"
     )
-    (totals,) = scored.selectExpr(
-        "sum(trials)",
-        "sum(hits)",
+    harm = "greatest(if(hits > 0, -moved, 0), if(misses > 0, moved, 0))"
+    was_last, separates, log_likelihood, *sums = scored.selectExpr(
+        f"every(abs(moved) <= {_LAST_STEP} * (1 + abs(eta))) IS NOT FALSE",
+        f"max({harm} / length) < {_ROUNDING} * max(abs(moved) / length)",
         "sum(hits * least(eta, 0) - misses * greatest(eta, 0) - trials * log1p(exp(-abs(eta))))",
-        *(f"sum((hits * q - misses * p) * x{i})" for i in range(size)),
-        *(f"sum(trials * p * q * x{i} * x{j})" for i, j in zip(*upper, strict=True)),
-    ).collect()
-    n, hits, log_likelihood, *sums = (total or 0 for total in totals)
-
-    information = np.zeros((size, size))
-    information[upper] = information.T[upper] = sums[size:]
+        *(f"coalesce(sum((hits * q - misses * p) * x{i}), 0)" for i in range(size)),
+        *_products("trials * p * q", size),
+    ).first()
     return _Point(
-        n,
-        hits,
-        float(log_likelihood - ridge * beta @ beta / 2),
+        beta,
+        float((log_likelihood or 0) - ridge * beta @ beta / 2),
         np.array(sums[:size]) - ridge * beta,
-        information + ridge * np.eye(size),
+        _symmetric(sums[size:], size) + ridge * np.eye(size),
+        was_last,
+        bool(separates),
     )
 
 
-def _inverse(information: np.ndarray) -> np.ndarray | None:
-    """The inverse, or None if the matrix is singular whatever units the terms are in."""
-    scale = np.sqrt(np.diag(information))
-    if not (np.isfinite(information).all() and scale.all()):
-        return None
-    units = np.outer(scale, scale)
-    if np.linalg.eigvalsh(information / units)[0] < _SMALLEST_EIGENVALUE:
-        return None
-    return np.linalg.inv(information / units) / units
+def _products(weight: str, size: int) -> list[str]:
+    """Aggregates for the upper triangle of the weighted products of all terms."""
+    pairs = zip(*np.triu_indices(size), strict=True)
+    return [f"coalesce(sum({weight} * x{i} * x{j}), 0)" for i, j in pairs]
+
+
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix, upper = np.zeros((size, size)), np.triu_indices(size)
+    matrix[upper] = matrix.T[upper] = upper_triangle
+    return matrix
+
+
+def _least_eigenvalue(matrix: np.ndarray) -> float:
+    """How far a matrix is from singular, whatever units the terms are in."""
+    scale = np.sqrt(np.diag(matrix))
+    if not (np.isfinite(matrix).all() and scale.all()):
+        return 0.0
+    return np.linalg.eigvalsh(matrix / np.outer(scale, scale))[0]
+
+
+def _inverse(information: np.ndarray) -> np.ndarray:
+    """The inverse, damped along the directions whose curvature is lost in rounding."""
+    scale = np.sqrt(np.maximum(np.diag(information), np.finfo(float).tiny))
+    values, vectors = np.linalg.eigh(information / np.outer(scale, scale))
+    vectors /= scale[:, None]
+    return vectors / np.maximum(values, 10 * np.finfo(float).eps) @ vectors.T

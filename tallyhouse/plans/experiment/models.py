@@ -1,13 +1,13 @@
 """Logistic models of conversion on the page shown and the user's country."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import indicator
-from tallyhouse.operators.logistic import fit_logistic
+from tallyhouse.operators.logistic import LogisticModel, fit_logistic
 from tallyhouse.operators.reshape import with_dummies
 from tallyhouse.scratch import materialize
 
@@ -40,19 +40,31 @@ def page_by_country(pairs: DataFrame, countries: Sequence[str] = COUNTRIES) -> D
 
 def compare_fits(pairs: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
     """The goodness of fit of all three models, on the same observations."""
+    return _for_all_models(pairs, countries, LogisticModel.goodness_of_fit)
+
+
+def compare_intervals(pairs: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
+    """The 95% intervals of every term of all three models, on the same observations."""
+    return _for_all_models(pairs, countries, LogisticModel.intervals)
+
+
+def _for_all_models(
+    pairs: DataFrame,
+    countries: Sequence[str],
+    describe: Callable[[LogisticModel, SparkSession], DataFrame],
+) -> DataFrame:
     observations = materialize(pairs.select("test_group", "country", "converted"))
     candidates = {
         "page": _page_terms(),
         "country": _indicators("country", countries),
         "page_by_country": _interaction_terms(countries),
     }
-    fits = (
-        fit_logistic(observations, "converted", terms)
-        .goodness_of_fit(pairs.sparkSession)
-        .select(F.lit(name).alias("model"), "*")
-        for name, terms in candidates.items()
+    fits = {name: fit_logistic(observations, "converted", candidates[name]) for name in candidates}
+    tables = (
+        describe(fit, pairs.sparkSession).select(F.lit(name).alias("model"), "*")
+        for name, fit in fits.items()
     )
-    return reduce(DataFrame.union, fits)
+    return reduce(DataFrame.union, tables)
 
 
 def _page_terms() -> dict[str, Column]:

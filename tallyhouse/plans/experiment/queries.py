@@ -90,6 +90,11 @@ def ab_logit_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.compare_fits(_pairs(spark, data_dir))
 
 
+def ab_logit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 95% confidence intervals of the coefficients and odds ratios of those regressions."""
+    return models.compare_intervals(_pairs(spark, data_dir))
+
+
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ab_visits")
 

@@ -23,6 +23,15 @@ class Names:
     leagues: DataFrame
     teams: DataFrame
 
+    @classmethod
+    def from_tables(cls, countries: DataFrame, leagues: DataFrame, teams: DataFrame) -> Self:
+        """Take three tables that each have their own id and a ``name``."""
+        return cls(
+            countries.selectExpr("country_id", "name AS country"),
+            leagues.selectExpr("league_id", "country_id", "name AS league"),
+            teams.selectExpr("team_id", "name AS team"),
+        )
+
     @classmethod
     def from_stacked(cls, names: DataFrame) -> Self:
         """Split a table that holds all three and tells them apart by ``kind``."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.soccer import prediction, standings, trends
 from tallyhouse.plans.soccer.names import Names, with_names
 from tallyhouse.reporting import report
+from tallyhouse.scratch import reusable
 from tallyhouse.sources.files import read_table
 
 
@@ -39,6 +40,11 @@ def soccer_points_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.points_regression(_standings(spark, data_dir))
 
 
+def soccer_regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals, F, information criteria and residual diagnostics of those regressions."""
+    return trends.regression_summary(_standings(spark, data_dir))
+
+
 def soccer_points_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points each team earned above or below what its goals predict."""
     return trends.points_residuals(_standings(spark, data_dir))
@@ -46,7 +52,7 @@ def soccer_points_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soccer_match_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances of a home win, a draw and an away win for each match of the last season."""
-    predictions = prediction.predict_last_season(_matches(spark, data_dir))
+    predictions = reusable(prediction.predict_last_season(_matches(spark, data_dir)))
     report("log loss", prediction.log_loss(predictions))
     return predictions.select("match_id", "outcome", "p_home", "p_draw", "p_away")
 

@@ -6,7 +6,7 @@ only that one aggregate works on the match table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -16,6 +16,7 @@ from tallyhouse.plans.soccer.names import LEAGUE_KEY, Names
 from tallyhouse.scratch import reusable
 
 TABLE = ("league_id", "season")
+RESULT = ("home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal")
 
 _TOTALS = {
     "played": "count(*)",
@@ -33,9 +34,8 @@ SHORT_TOTALS = ("played", "points", "goals_for", "goals_against", "goal_differen
 
 
 def team_totals(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``TOTALS`` of the played matches by league, season and team. Also works on a stream."""
-    needed = [f"{side}_team_{field}" for side in ("home", "away") for field in ("api_id", "goal")]
-    played = matches.dropna(subset=[*LEAGUE_KEY, "season", *by, *needed])
+    """The ``TOTALS`` of the played matches by league, season and team."""
+    played = matches.dropna(subset=[*LEAGUE_KEY, "season", *by, *RESULT])
     layouts = (
         {
             "team_id": f"{own}_team_api_id",
@@ -61,10 +61,15 @@ def standings(totals: DataFrame, names: Names, include_away_only: bool = False)
     return named.selectExpr(*TABLE, "team_id", "league", "team", *TOTALS).drop("hosted")
 
 
+def best_first() -> list[Column]:
+    """The order of a table: by points, then goal difference, then goals."""
+    measures = ("points", "goal_difference", "goals_for", "goals_against")
+    return [*map(F.desc, measures), F.asc("team_id")]
+
+
 def with_position(rows: DataFrame, table: Sequence[str] = TABLE) -> DataFrame:
-    """Rank each table by points, then goal difference, then goals."""
-    best_first = map(F.desc, ("points", "goal_difference", "goals_for", "goals_against"))
-    return with_rank(rows, table, [*best_first, "team_id"], "position")
+    """Rank each table, the best first."""
+    return with_rank(rows, table, best_first(), "position")
 
 
 def league_tables(matches: DataFrame, names: Names, include_away_only: bool = False) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.linear import fit_lines
+from tallyhouse.operators.linear import fit_lines, summarize_lines
 from tallyhouse.operators.numbering import with_rank
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshape import stack
-from tallyhouse.scratch import reusable
+from tallyhouse.plans.soccer.standings import best_first
+from tallyhouse.scratch import materialize, reusable
 
 _TEAM = ("league_id", "team_id", "team")
 _LINE = ("league_id", "predictor")
@@ -53,6 +54,12 @@ def points_regression(standings: DataFrame) -> DataFrame:
     return fit_lines(_by_predictor(standings), _LINE, y="points", x="goals")
 
 
+def regression_summary(standings: DataFrame) -> DataFrame:
+    """Intervals, criteria and diagnostics of those regressions. Residuals go in table order."""
+    numbered = materialize(with_rank(standings, ["league_id"], ["season", *best_first()], "row_no"))
+    return summarize_lines(_by_predictor(numbered, "row_no"), _LINE, "points", "goals", "row_no")
+
+
 def points_residuals(standings: DataFrame) -> DataFrame:
     """The points behind those regressions, each with what its line predicts and the difference."""
     standings = reusable(standings)
@@ -63,6 +70,6 @@ def points_residuals(standings: DataFrame) -> DataFrame:
     )
 
 
-def _by_predictor(standings: DataFrame) -> DataFrame:
+def _by_predictor(standings: DataFrame, *more: str) -> DataFrame:
     layouts = ({"predictor": f"'{name}'", "goals": name} for name in ("goals_for", "goals_against"))
-    return stack(standings, ["league_id", "season", "team_id", "points"], layouts)
+    return stack(standings, ["league_id", "season", "team_id", "points", *more], layouts)

@@ -6,8 +6,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import logistic
 from tallyhouse.operators.evaluation import area_under_roc
-from tallyhouse.operators.linear import fit_lines
+from tallyhouse.operators.linear import fit_lines, summarize_lines
 from tallyhouse.operators.logistic import fit_logistic
 from tests.helpers import assert_rows, frame, pairwise_auc
 
@@ -40,6 +41,8 @@ def test_logistic_fit_matches_spark_ml(spark):
     [
         pytest.param([(0, 0), (1, 0), (2, 1), (3, 1)], id="separated"),
         pytest.param([(0, 0), (0, 1), (1, 1), (1, 1)], id="one group always hits"),
+        pytest.param([(0, 1), (0, 1), (1, 0), (1, 1), (1, 1)], id="the baseline always hits"),
+        pytest.param([(0, 0), (1, 0), (2, 1), (2**31 - 1, 1)], id="separated with an extreme row"),
         pytest.param([(2, 0), (2, 1), (2, 1)], id="collinear"),
         pytest.param([], id="empty"),
     ],
@@ -49,6 +52,39 @@ def test_no_unique_finite_maximum_gives_no_estimates(spark, rows):
     assert_rows(model.summary(spark), [(term, *[None] * 5, len(rows), None) for term in LINE])
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_extreme_row_does_not_hide_the_maximum(spark, label):
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(0, 90, 2000), rng.integers(0, 2, 2000)
+    y = rng.random(2000) < 1 / (1 + np.exp(1 - a / 100 - b / 2))
+    rows = np.array([*zip(a, b, y), (2**31 - 1, 2**31 - 1, label)])
+    df = frame(spark, "a int, b int, y int", rows.tolist())
+
+    beta = fit_logistic(df, "y", terms_of({"a": "a", "b": "b", "intercept": 1})).coefficients
+    # That row either costs nothing, or forces the weights of its two terms to cancel.
+    terms = {"a": "a", "b": "b", "intercept": 1} if label else {"a": "a - b", "intercept": 1}
+    rest = fit_logistic(df.where("a < 90"), "y", terms_of(terms)).coefficients
+    assert beta == pytest.approx(rest if label else (rest[0], -rest[0], rest[1]), abs=1e-6)
+
+
+def test_a_solver_that_gives_up_says_so(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 1)
+    df = frame(spark, "x int, y int", [(0, 0), (0, 1), (1, 0), (1, 1), (1, 1)])
+    with pytest.raises(logistic.ConvergenceError):
+        fit_logistic(df, "y", terms_of(LINE))
+
+
+def test_a_model_without_an_intercept_is_tested_against_even_odds(spark):
+    df = frame(spark, "x int, y int", [(1, 1)] * 8 + [(1, 0)] * 2 + [(0, 0)])
+    model = fit_logistic(df, "y", terms_of({"x": "x"}))
+    gain = 2 * (8 * math.log(1.6) + 2 * math.log(0.4))
+    p_value = math.erfc(math.sqrt(gain / 2))
+    assert model.goodness_of_fit(spark).first().p_value == pytest.approx(p_value)
+    low, high = (math.log(4) + z * math.sqrt(1 / 8 + 1 / 2) for z in (-1.959963985, 1.959963985))
+    odds = 4.0, math.exp(low), math.exp(high)
+    assert_rows(model.intervals(spark), [("x", math.log(4), low, high, *odds)])
+
+
 def test_a_ridge_always_gives_a_fit(spark):
     separated = frame(spark, "x int, y int", [(-1, 0), (1, 1), (None, 1), (1, None)])
     model = fit_logistic(separated, "y", terms_of(LINE), ridge=1.0)
@@ -76,6 +112,35 @@ def test_lines_match_numpy_and_degenerate_groups_are_not_tested(spark):
     assert_rows(fits, [noisy, exact, ("upright", 3, *[None] * 7), ("two points", 2, *[None] * 7)])
 
 
+def test_the_summary_of_a_line_matches_a_hand_calculation(spark, either_size):
+    groups = {"noisy": [1, 4, 4, 5, 11], "exact": [3, 5, 7], "flat": [2, 2, 2], "short": [1, 2]}
+    rows = [(name, x, y) for name, ys in groups.items() for x, y in enumerate(ys)]
+    df = frame(spark, "name string, x int, y int", rows).withColumn("row_no", F.col("x"))
+
+    # The line is 0.8 + 2.1 x, and 3.18 is the 97.5th percentile of t with three degrees of freedom.
+    residuals, t = np.array([0.2, 1.1, -1.0, -2.1, 1.8]), 3.182446305284263
+    error, slope_error = math.sqrt(3.3 * 0.6), math.sqrt(3.3 / 10)
+    angle = math.atan(0.8 / error / math.sqrt(3))
+    log_likelihood = -2.5 * (math.log(2 * math.pi * 1.98) + 1)
+    skew, kurtosis = np.mean(residuals**3) / 1.98**1.5, np.mean(residuals**4) / 1.98**2
+    noisy = (
+        *(error, 1 - (2 * angle + math.sin(2 * angle)) / math.pi),
+        *(0.8 - t * error, 0.8 + t * error, 2.1 - t * slope_error, 2.1 + t * slope_error),
+        *(1 - 3.3 / 13.5, 44.1 / 3.3, log_likelihood),
+        *(4 - 2 * log_likelihood, 2 * math.log(5) - 2 * log_likelihood),
+        *(skew, kurtosis, 5 / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4), 21.64 / 9.9),
+    )
+    assert_rows(
+        summarize_lines(df, ["name"], "y", "x", "row_no"),
+        [
+            ("noisy", 5, *noisy),
+            ("exact", 3, 0.0, None, 3.0, 3.0, 2.0, 2.0, 1.0, *[None] * 8),
+            ("flat", 3, *[None] * 15),
+            ("short", 2, *[None] * 15),
+        ],
+    )
+
+
 def test_area_under_roc_matches_comparing_all_pairs(spark, as_if_large):
     rng = np.random.default_rng(4)
     labels = rng.integers(0, 2, 300)
