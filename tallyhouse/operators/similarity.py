@@ -1,35 +1,66 @@
-"""Joining names that differ by a typing slip, without comparing every name with every other."""
+"""Joining records whose names differ by typing slips, without comparing all with all.
 
-from collections.abc import Sequence
+Exact keys propose the pairs and a distance decides. A name may have one slip, and one more for
+every twelve characters. A wrong, missing or extra character is a slip, and so are two swapped
+ones. A slip in the first character counts twice, because that is what turns Light into Night.
+"""
+
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
+
+CHARACTERS_PER_SLIP = 12
 
-# In a name shorter than this, one changed letter makes another name rather than a slip.
-MIN_LENGTH_FOR_SLIPS = 5
+_END = CHARACTERS_PER_SLIP // 2
+_TIP = 3
 
 
-def similar_pairs(
-    left: DataFrame, right: DataFrame, left_name: str, right_name: str, on: Sequence[str] = ()
+def similar_records(
+    left: DataFrame, right: DataFrame, names: Mapping[str, str], on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join distinct rows that agree in ``on`` and whose names are equal but for one letter each.
+    """Join distinct rows that agree in ``on`` and nearly in ``names``, and count their ``slips``.
 
-    That covers a wrong, missing or extra letter and two swapped letters; digits must agree. Each
-    name is keyed by itself and by every way to drop one letter, so an equi-join finds exactly
-    these pairs, and a key is shared only by names that do match.
+    ``names`` maps columns of ``left`` to those of ``right``. If just one name differs, by up to
+    three slips, the pair is always found: one of its ends has one slip at most, and is keyed by
+    every way to drop a character. If several differ, each must begin or end alike.
     """
-    left_keys = left.distinct().withColumn("_key", F.explode(_keys(left_name)))
-    right_keys = right.distinct().withColumn("_key", F.explode(_keys(right_name)))
-    # Spark's size estimate misses the growth by the keys, so it must not pick a broadcast.
-    return left_keys.join(right_keys.hint("merge"), [*on, "_key"]).drop("_key").distinct()
-
-
-def _keys(column: str) -> Column:
-    name = quoted(column)
-    is_letter = f"substr({name}, i, 1) NOT BETWEEN '0' AND '9'"
-    may_drop = f"length({name}) >= {MIN_LENGTH_FOR_SLIPS} AND {is_letter}"
-    places = f"filter(sequence(0, length({name})), i -> i = 0 OR {may_drop})"
-    shortened = f"left({name}, i - 1) || substr({name}, i + 1)"
-    return F.expr(f"array_distinct(transform({places}, i -> xxhash64({shortened})))")
+
+    def keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return materialize(rows.distinct()).withColumn("_key", F.explode_outer(_keys(columns, on)))
+
+    sides = keyed(left, list(names)), keyed(right, list(names.values()))
+    proposed = lookup(*sides, ["_key", *on], "inner")
+    pairs = [(quoted(a), quoted(b)) for a, b in names.items()]
+    close = " AND ".join(
+        f"{_slips(a, b)} <= 1 + length({b}) DIV {CHARACTERS_PER_SLIP}" for a, b in pairs
+    )
+    slips = F.expr(" + ".join(_slips(a, b) for a, b in pairs))
+    return proposed.where(close).drop("_key").distinct().withColumn("slips", slips)
+
+
+def _slips(a: str, b: str) -> str:
+    distance = f"levenshtein({a}, {b})"
+    swapped = f"{distance} = 2 AND sort_array(split({a}, '')) = sort_array(split({b}, ''))"
+    return f"if({a} = {b}, 0, {distance} - int({swapped}) + int(left({a}, 1) != left({b}, 1)))"
+
+
+def _keys(columns: Sequence[str], on: Sequence[str]) -> Column:
+    names, shared = list(map(quoted, columns)), list(map(quoted, on))
+
+    def shortened(end: str) -> list[str]:
+        return [end, *(f"overlay({end}, '', {place + 1}, 1)" for place in range(_END))]
+
+    one_differs = (
+        [f"'{side} {names.index(name)}'", variant, *(other for other in names if other != name)]
+        for name, side in product(names, ("left", "right"))
+        for variant in shortened(f"{side}({name}, {_END})")
+    )
+    all_differ = product(*([f"left({name}, {_TIP})", f"right({name}, {_TIP})"] for name in names))
+    keys = (f"xxhash64({', '.join([*parts, *shared])})" for parts in (*one_differs, *all_differ))
+    return F.expr(f"array_distinct(array({', '.join(keys)}))")

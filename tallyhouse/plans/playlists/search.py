@@ -1,9 +1,9 @@
 """Loose search of the catalog, for the songs that are not spelled as the catalog spells them.
 
-Every distinct song is searched once, however many accounts like it, and loosely only if it has
-no exact match. Names are then compared without case, accents, spaces and punctuation. A track
-goes under two names, with and without a suffix such as "(Remix)" or "- Live". The track and the
-artist may each have one typing slip.
+Every distinct song is searched once, however many accounts like it. Names are compared without
+case, accents, spaces and punctuation. A track goes under two names, with and without a suffix such
+as "(Remix)" or "- Live". The track and the artist may have typing slips, the more the longer they
+are, but their numbers, also Roman ones, must agree.
 
 ``relevance`` is 1 for an exact match. A loose match starts a little lower and loses more for each
 suffix that it has to ignore and for the share of its letters that differ.
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold_accents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_k
-from tallyhouse.operators.similarity import similar_pairs
+from tallyhouse.operators.similarity import similar_records
 from tallyhouse.plans.playlists.matching import (
     RESULT_PAGE,
     SONG_KEY,
     most_popular_first,
     with_song_key,
 )
-from tallyhouse.scratch import materialize, reusable
+from tallyhouse.scratch import materialize
 
 LOOSE_MATCH_COST = 0.01
 SUFFIX_COST = 0.03
@@ -30,10 +30,11 @@ SUFFIX_COST = 0.03
 _GUESTS = r"\s\(?(?:feat|ft|featuring)\b.*"
 _TRACK_SUFFIX = rf"{_GUESTS}|\s-\s.*|(?<=.)[(\[].*"
 _ARTIST_EXTRAS = rf"\Athe\s|{_GUESTS}"
+_NUMBER = r"[0-9]+|(?<=\s)[ivx]+(?=\s*(?:[()\[\]:,-]|\z))"
 
 _RECORDING = ("uri", "matched_track", "matched_artist", "popularity")
-_WANTED_NAME = ("track_name", "artist_name")
-_LISTED_NAME = ("listed_track", "listed_artist")
+_WANTED_NAME = ("track_name", "artist_name", "numbers")
+_LISTED_NAME = ("listed_track", "listed_artist", "numbers")
 
 
 def search_catalog(songs: DataFrame, catalog: DataFrame, results: int = RESULT_PAGE) -> DataFrame:
@@ -55,68 +56,48 @@ def search_results(songs: DataFrame, catalog: DataFrame, results: int = RESULT_P
     """
     named = with_song_key(catalog.dropna(subset=["track", "artist"]).distinct())
     renamed = named.withColumnsRenamed({"track": "matched_track", "artist": "matched_artist"})
-    recordings = materialize(top_k(renamed, SONG_KEY, most_popular_first(), results, "result_no"))
-
-    wanted = reusable(songs.select(*SONG_KEY).distinct())
-    exact = recordings.join(wanted, list(SONG_KEY), "left_semi").withColumn("relevance", F.lit(1.0))
-    loose = _loose_hits(wanted.join(recordings, list(SONG_KEY), "left_anti"), recordings, results)
-    order = [F.desc("relevance"), *most_popular_first()]
-    return top_k(loose, SONG_KEY, order, results, "result_no").unionByName(exact)
-
-
-def _loose_hits(missing: DataFrame, recordings: DataFrame, results: int) -> DataFrame:
-    wanted = materialize(
-        missing.select(
-            "*",
-            _artist_name().alias("artist_name"),
-            F.posexplode_outer(_track_names()).alias("shortened", "track_name"),
-        )
-    )
-    listed = materialize(
-        recordings.select(
-            *_RECORDING,
-            _artist_name().alias("listed_artist"),
-            F.posexplode_outer(_track_names()).alias("listed_shortened", "listed_track"),
-        )
-    )
-    best = top_k(listed, _LISTED_NAME, ["listed_shortened", *most_popular_first()], results, "rank")
-    hits = lookup(wanted, _similar_names(wanted, listed), _WANTED_NAME, "inner")
-    hits = lookup(hits, best, _LISTED_NAME, "inner")
-
-    slips = "levenshtein(track_name, listed_track) + levenshtein(artist_name, listed_artist)"
+    recordings = top_k(renamed, SONG_KEY, most_popular_first(), results, "rank").drop("rank")
+    listed = materialize(_with_names(recordings, "listed_shortened", *_LISTED_NAME))
+    searches = songs.select(*SONG_KEY).distinct()
+    wanted = materialize(_with_names(searches, "shortened", *_WANTED_NAME))
+
+    exact = listed.join(wanted, list(SONG_KEY), "left_semi").withColumn("relevance", F.lit(1.0))
+    hits = _loose_hits(wanted, listed, results)
+    hits = hits.union(exact.select(*hits.columns))
+    best = hits.groupBy(*SONG_KEY, *_RECORDING).agg(F.max("relevance").alias("relevance"))
+    return top_k(best, SONG_KEY, [F.desc("relevance"), *most_popular_first()], results, "result_no")
+
+
+def _loose_hits(wanted: DataFrame, listed: DataFrame, results: int) -> DataFrame:
+    spellings = {"track_name": "listed_track", "artist_name": "listed_artist"}
+    sides = wanted.select(*_WANTED_NAME), listed.select(*_LISTED_NAME)
+    # Written first, because the inputs of a many-to-many join do not bound its size.
+    similar = materialize(similar_records(*sides, spellings, on=["numbers"]))
+    order = ["listed_shortened", *most_popular_first()]
+    best = top_k(listed.drop(*SONG_KEY), _LISTED_NAME, order, results, "rank")
+    hits = lookup(lookup(wanted, similar, _WANTED_NAME, "inner"), best, _LISTED_NAME, "inner")
     relevance = (
         f"1 - {LOOSE_MATCH_COST} - {SUFFIX_COST} * (shortened + listed_shortened)"
-        f" - ({slips}) / greatest(length(listed_track || listed_artist), 1)"
+        " - slips / greatest(length(listed_track || listed_artist), 1)"
     )
-    return hits.groupBy(*SONG_KEY, *_RECORDING).agg(F.expr(f"max({relevance}) AS relevance"))
-
-
-def _similar_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pair the artists first, so that only the tracks of wanted artists have to be compared."""
-    artist_names = wanted.select("artist_name"), listed.select("listed_artist")
-    artists = materialize(similar_pairs(*artist_names, "artist_name", "listed_artist"))
-    wanted_artists = artists.select("listed_artist").distinct()
-    return similar_pairs(
-        lookup(wanted.select(*_WANTED_NAME), artists, ["artist_name"], "inner"),
-        lookup(listed.select(*_LISTED_NAME), wanted_artists, ["listed_artist"], "left_semi"),
-        "track_name",
-        "listed_track",
-        on=["listed_artist"],
-    )
-
-
-def _artist_name() -> Column:
-    return _letters(fold_accents(F.col("artist_key")), _ARTIST_EXTRAS)
+    return hits.selectExpr(*SONG_KEY, *_RECORDING, f"{relevance} AS relevance")
 
 
-def _track_names() -> Column:
-    """The whole name of a track and, if it has a suffix, the name without it."""
-    track = fold_accents(F.col("track_key"))
-    return F.array_distinct(F.array(_letters(track), _letters(track, _TRACK_SUFFIX)))
+def _with_names(
+    songs: DataFrame, shortened: str, track: str, artist: str, numbers: str
+) -> DataFrame:
+    """A row for the whole name of each track and, if it has a suffix, for the name without it."""
+    title = fold_accents(F.col("track_key"))
+    titles = F.array_distinct(F.array(title, F.regexp_replace(title, _TRACK_SUFFIX, "")))
+    by = F.regexp_replace(fold_accents(F.col("artist_key")), _ARTIST_EXTRAS, "")
+    named = songs.select("*", by.alias(artist), F.posexplode_outer(titles).alias(shortened, track))
+    found = F.regexp_extract_all(F.concat_ws(",", track, artist), F.lit(_NUMBER), 0)
+    letters = {name: _letters(F.col(name)) for name in (track, artist)}
+    return named.withColumns({**letters, numbers: F.array_join(found, " ")})
 
 
-def _letters(name: Column, *ignored: str) -> Column:
-    """The letters and digits outside the ignored parts. A name that has none stays as it is."""
+def _letters(name: Column) -> Column:
+    """The letters and digits of a name. A name that has none stays as it is."""
     spelled = F.replace(name, F.lit("&"), F.lit("and"))
-    letters = F.regexp_replace(spelled, "|".join([*ignored, r"[^\p{L}\p{M}\p{N}]"]), "")
+    letters = F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]", "")
     return F.coalesce(F.nullif(letters, F.lit("")), name)

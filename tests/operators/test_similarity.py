@@ -1,30 +1,46 @@
 import random
 
-from tallyhouse.operators.similarity import MIN_LENGTH_FOR_SLIPS, similar_pairs
-from tests.helpers import assert_rows, frame
+from tallyhouse.operators.similarity import CHARACTERS_PER_SLIP, similar_records
+from tests.helpers import assert_rows, frame, rows_of
 
 
 def pairs_of(spark, left, right):
-    sides = frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right))
-    return similar_pairs(*sides, "a", "b")
+    sides = frame(spark, "a string, x string", left), frame(spark, "b string, y string", right)
+    return similar_records(*sides, {"a": "b", "x": "y"})
 
 
-def spellings(name):
-    places = [i for i, letter in enumerate(name) if not letter.isdigit()]
-    shorter = {name[:i] + name[i + 1 :] for i in places}
-    return {name} | shorter if len(name) >= MIN_LENGTH_FOR_SLIPS else {name}
+def test_the_slips_allowed_grow_with_a_name(spark, either_size):
+    slips = ["yestarday", "yesteday", "yessterday", "yestreday"]
+    found = [
+        ("yesterday", "yesterday", 0),
+        *((slip, "yesterday", 1) for slip in slips),
+        ("halp", "help", 1),
+        ("yestrdaymornng", "yesterdaymorning", 2),
+        ("testerdaymorning", "yesterdaymorning", 2),
+    ]
+    wanted = [*(name for name, _, _ in found), "halp", "yastarday", "light", None]
+    listed = ["yesterday", "help", "yesterdaymorning", "night", None]
+    pairs = pairs_of(spark, [(name, "x") for name in wanted], [(name, "x") for name in listed])
+    assert_rows(pairs.select("a", "b", "slips"), found)
 
 
-def test_each_kind_of_slip_is_found(spark):
-    slips = ["yesterday", "yestarday", "yesteday", "yessterday", "yestreday"]
-    found = pairs_of(spark, ["yesterday", "song2", "cat"], [*slips, "yastarday", "song3", "cut"])
-    assert_rows(found, [("yesterday", slip) for slip in slips])
+def test_both_names_may_slip(spark):
+    listed = [("yesterday", "lanterns"), ("yesterday", "others")]
+    pairs = pairs_of(spark, [("yasterday", "lanternz")], listed)
+    assert_rows(pairs.select("y", "slips"), [("lanterns", 2)])
 
 
-def test_the_join_finds_what_comparing_all_pairs_finds(spark):
+def test_the_keys_lose_no_pair_in_which_one_name_slips(spark):
     rng = random.Random(6)
-    left, right = (
-        {"".join(rng.choices("abé1", k=rng.randrange(8))) for _ in range(250)} for _ in range(2)
-    )
-    expected = [(a, b) for a in left for b in right if spellings(a) & spellings(b)]
-    assert_rows(pairs_of(spark, [*left, *left, None], [*right, None]), expected)
+    names = ["".join(rng.choices("abcdé", k=rng.randint(2, 35))) for _ in range(600)]
+
+    def slipped(name):
+        for _ in range(1 + len(name) // CHARACTERS_PER_SLIP):
+            place = rng.randrange(1, len(name))
+            added, dropped = rng.choice([("z", 0), ("z", 1), ("", 1)])
+            name = name[:place] + added + name[place + dropped :]
+        return name
+
+    planted = {(slipped(name), name) for name in names}
+    pairs = pairs_of(spark, [(a, "x") for a, _ in planted], [(b, "x") for b in names])
+    assert planted <= set(rows_of(pairs, "a", "b"))

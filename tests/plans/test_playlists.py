@@ -49,10 +49,20 @@ def test_the_search_prefers_relevance_to_popularity(spark, either_size):
         ("live", "Déjà Vu - Live", "The Lanterns", 90),
         ("cover", "Déjà Vu", "Other Band", 99),
         ("part 2", "Harbour Part 2", "Salt & Stone", 5),
+        ("help", "Help", "Muse", 1),
+        ("morning", "Yesterday Morning", "Muse", 1),
+        ("night", "Night", "Muse", 1),
+        ("second", "Symphony Part II", "Muse", 1),
         *((f"hit {n}", "Sunrise", "Salt & Stone", n) for n in range(30)),
     ]
     expected = [
-        (" déjà vu", "THE LANTERNS", "plain", 1),
+        (" déjà vu", "THE LANTERNS", "plain", 2),
+        ("Halp", "Muse", "help", 1),
+        ("Help", "Muze", "help", 1),
+        ("Yestrday Mornng", "Muse", "morning", 1),
+        ("Light", "Muse", None, 0),
+        ("Symphony Part III", "Muse", None, 0),
+        ("Symphoni Part II (Live)", "Muse", "second", 1),
         ("Deja Vu", "Lanterns", "plain", 2),
         ("Deja Vu (Live)", "Lanterns", "live", 2),
         ("Deja Vu [Official Video]", "Lantrens feat. Someone", "plain", 2),
