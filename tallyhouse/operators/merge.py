@@ -1,7 +1,7 @@
 """Merging a batch into stored rows, as plain DataFrame logic.
 
 Each merge returns only the rows to write. The stored side is cut down to the batch's keys first,
-which Spark does without a shuffle whenever those keys are few enough to broadcast. Merging the
+which leaves it in place if it is bucketed by the key, as the tables of a store are. Merging the
 same batch again gives the same table, so retries and replays are harmless.
 """
 
@@ -42,14 +42,14 @@ def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order:
 
 
 def overlay(base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``base`` after each set of changed rows has replaced or joined its rows, in turn."""
-    if not changes:
-        return base
-    layers = (rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(changes))
-    changed = reduce(DataFrame.unionByName, layers)
-    latest = changed if len(changes) == 1 else keep_last(changed, key, ["_layer"])
-    untouched = base.join(changed.select(*key), list(key), "left_anti")
-    return untouched.unionByName(latest.drop("_layer")).select(*base.columns)
+    """``base`` after each set of changed rows has replaced or joined its rows, in turn.
+
+    Every layer is joined with the later ones directly, so layers with equal buckets stay in place.
+    """
+    rows = base
+    for changed in changes:
+        rows = rows.join(changed.select(*key), list(key), "left_anti").unionByName(changed)
+    return rows.select(*base.columns)
 
 
 def with_previous(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,3 +79,12 @@ def adjusted_counts(
     ]
     totals = reduce(DataFrame.unionByName, steps).groupBy(*by).agg(F.sum(count).alias(count))
     return totals.where(F.col(count) != 0)
+
+
+def added_totals(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new totals of the batch's keys: every other column is added to what is stored.
+
+    Unlike the other merges, this one must be applied to a batch only once.
+    """
+    sums = (F.sum(name).alias(name) for name in stored.drop(*key).columns)
+    return touched_rows(stored, batch, key).unionByName(batch).groupBy(*key).agg(*sums)

@@ -5,7 +5,7 @@ touches, where it is checked. ``prod`` is what analysts read. A load is one tran
 published whole or not at all, and loading the same records again changes nothing.
 
 A daily load writes only the requests and lots that the day touches. Of the stored fact it reads
-nothing but keys and versions.
+nothing but keys and versions, and shuffles nothing.
 """
 
 import logging
@@ -39,11 +39,16 @@ _STAR = {
 
 def full_load(store: TableStore, landing: LandingZone, until: date | None = None) -> None:
     """Build the star from nothing, out of all that has landed up to a run date."""
+    rebuild(store, landing.read(last=until))
+
+
+def rebuild(store: TableStore, landed: DataFrame) -> None:
+    """Build the star from nothing, out of these landed records."""
     with store.transaction():
         for name in store.names():
             if name.partition(".")[0] in ZONES:
                 store.drop(name)
-        merge_star(store, load_raw(store, landing.read(last=until)))
+        merge_star(store, load_raw(store, landed))
 
 
 def daily_load(store: TableStore, landing: LandingZone, run_date: date) -> bool:
@@ -112,6 +117,11 @@ def read_requests(store: TableStore, *more: str) -> DataFrame:
     return star.selectExpr(FACT_KEY, *values, *ids_and_measures, *more)
 
 
+def read_locations(store: TableStore) -> DataFrame:
+    """The production table of lots."""
+    return store.read(f"prod.{LOCATION}").drop(*VERSION)
+
+
 def _stage_members(store: TableStore, records: DataFrame) -> None:
     merged = dimensions.members(records, read_members(store)).items()
     writes = [partial(store.replace, f"staging.{kind.table}", table) for kind, table in merged]
@@ -120,14 +130,14 @@ def _stage_members(store: TableStore, records: DataFrame) -> None:
 
 def _stage_locations(store: TableStore, records: DataFrame) -> None:
     stored = store.read(f"prod.{LOCATION}")
-    store.replace(f"staging.{LOCATION}", dimensions.locations(records, stored))
+    store.stage(f"staging.{LOCATION}", f"prod.{LOCATION}", dimensions.locations(records, stored))
 
 
 def _stage_members_and_fact(store: TableStore, records: DataFrame) -> None:
     _stage_members(store, records)
     batch = fact_rows(records, read_members(store, "staging"))
     stored = store.read_with_replaced(f"prod.{FACT}")
-    store.replace(f"staging.{FACT}", newer_rows(stored, batch, [FACT_KEY], VERSION))
+    store.stage(f"staging.{FACT}", f"prod.{FACT}", newer_rows(stored, batch, [FACT_KEY], VERSION))
 
 
 def _publish(store: TableStore, *tables: str) -> None:

@@ -5,6 +5,9 @@ every write goes to a new folder, and a small numbered manifest says which folde
 table. Writing the next manifest publishes a whole job at once. A job that stops before that has
 changed nothing, and DataFrames that were read earlier stay valid.
 
+A table with a key is bucketed by it. Merging a batch, and reading the table afterwards, then
+shuffle the batch at most and never the stored rows.
+
 A store has one writer at a time. It never deletes files; ``obsolete_paths`` lists what a
 retention job may remove while no other job is running.
 """
@@ -14,18 +17,22 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.merge import overlay
+from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
 from tallyhouse.sources.filesystem import Folder
 
-# A table with more folders than this has them combined.
-MAX_FOLDERS = 12
+# A table with more folders than this has the latest ones combined.
+MAX_FOLDERS = 6
 
 _MANIFESTS = "_manifests/*.json"
+# The name of a bucketed folder ends in this and its number of buckets.
+_BUCKETS = "-buckets-"
 
 
 @dataclasses.dataclass
@@ -33,6 +40,7 @@ class _Table:
     schema: str
     key: list[str]
     folders: list[str]
+    insert_only: bool = False
 
 
 class TableStore:
@@ -43,6 +51,7 @@ class TableStore:
         self.folder = Folder(spark, root)
         self._version = 0
         self._tables: dict[str, _Table] = {}
+        self._batches: dict[str, int] = {}
         self._in_transaction = False
         self.refresh()
 
@@ -52,22 +61,36 @@ class TableStore:
         manifest = json.loads(self.folder.read_text(latest)) if latest else {}
         self._version = manifest.get("version", 0)
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
+        self._batches = manifest.get("batches", {})
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes made in the block together when it ends, or none if it raises."""
+        """Publish all changes made in the block together when it ends, or none if it raises.
+
+        Inside another transaction, the block becomes part of that one.
+        """
+        if self._in_transaction:
+            yield
+            return
         self.refresh()
-        before = self._table_entries()
+        before = self._state()
         self._in_transaction = True
         try:
             yield
-            if (tables := self._table_entries()) != before:
-                manifest = json.dumps({"version": self._version + 1, "tables": tables}, indent=2)
+            if (state := self._state()) != before:
+                manifest = json.dumps({"version": self._version + 1, **state}, indent=2)
                 self.folder.create_text(f"_manifests/{self._version + 1:010}.json", manifest)
         finally:
             self._in_transaction = False
             self.refresh()
 
+    def claim_batch(self, stream: str, number: int) -> bool:
+        """Whether a stream's batch is new. The open transaction records it as merged."""
+        is_new = number > self._batches.get(stream, -1)
+        if is_new:
+            self._batches[stream] = number
+        return is_new
+
     def names(self) -> list[str]:
         """The names of all tables."""
         return sorted(self._tables)
@@ -84,7 +107,7 @@ class TableStore:
     def read_with_replaced(self, name: str) -> DataFrame:
         """A plain scan of a table, which may also give rows that upserts have replaced."""
         table = self._tables[name]
-        return self._scan(dataclasses.replace(table, key=[]), table.folders)
+        return self._scan(dataclasses.replace(table, insert_only=True), table.folders)
 
     def create_views(self) -> None:
         """Make every table a temporary view for SQL. The table ``prod.x`` becomes ``prod_x``."""
@@ -101,9 +124,14 @@ class TableStore:
         unused = [folder for folder in self.folder.glob("[^_]*/*") if folder not in used]
         return [self.folder.path(path) for path in (*self.folder.glob(_MANIFESTS)[:-1], *unused)]
 
-    def create(self, name: str, schema: str, key: Sequence[str] = ()) -> None:
-        """Create an empty table unless it exists. ``key`` is for tables that take upserts."""
-        self._draft.setdefault(name, _Table(" ".join(schema.split()), list(key), []))
+    def create(
+        self, name: str, schema: str, key: Sequence[str] = (), insert_only: bool = False
+    ) -> None:
+        """Create an empty table unless it exists. ``key`` is for tables that batches merge into.
+
+        ``insert_only`` promises that no key is added twice, which spares readers a join.
+        """
+        self._draft.setdefault(name, _Table(" ".join(schema.split()), list(key), [], insert_only))
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
@@ -133,7 +161,12 @@ class TableStore:
 
         Only these rows are written. Readers let them override earlier rows of the same key.
         """
-        self._add_folders(name, [self._write(name, rows)])
+        self._add_folders(name, [self._write(name, rows, beside=self._draft[name].folders)])
+
+    def stage(self, name: str, target: str, rows: DataFrame) -> None:
+        """Make ``rows`` a table of their own, laid out so that it can be promoted to ``target``."""
+        self._draft[name] = dataclasses.replace(self._draft[target], folders=[])
+        self._draft[name].folders = [self._write(name, rows, beside=self._draft[target].folders)]
 
     def promote(self, source: str, target: str) -> None:
         """Upsert one table into another with a key, or replace one without; no file is copied."""
@@ -143,11 +176,12 @@ class TableStore:
         else:
             self._draft[target].folders = folders
 
-    def compact(self, name: str, spare_first: bool = False) -> None:
-        """Rewrite a table's folders as one, so that reading it needs no join."""
-        table, start = self._draft[name], int(spare_first)
+    def compact(self, name: str, start: int = 0) -> None:
+        """Rewrite a table's folders from ``start`` on as one, which is read without a join."""
+        table = self._draft[name]
         if len(folders := table.folders[start:]) > 1:
-            table.folders[start:] = [self._write(name, self._scan(table, folders))]
+            rows = self._scan(table, folders)
+            table.folders[start:] = [self._write(name, rows, beside=table.folders[:start])]
 
     @property
     def _draft(self) -> dict[str, _Table]:
@@ -155,33 +189,52 @@ class TableStore:
             raise RuntimeError("a change outside a transaction would never be published")
         return self._tables
 
-    def _table_entries(self) -> dict[str, dict]:
-        return {name: dataclasses.asdict(table) for name, table in self._tables.items()}
+    def _state(self) -> dict[str, dict]:
+        tables = {name: dataclasses.asdict(table) for name, table in self._tables.items()}
+        return {"tables": tables, "batches": dict(self._batches)}
 
     def _add_folders(self, name: str, folders: list[str]) -> None:
         table = self._draft[name]
         table.folders += folders
         if len(table.folders) > MAX_FOLDERS:
-            # The first folder is the bulk of the table: leave it until the rest is a quarter of it.
-            bulk, *rest = map(self.folder.size, table.folders)
-            self.compact(name, spare_first=4 * sum(rest) < bulk)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        schema = StructType.fromDDL(self._tables[name].schema)
-        folder = _new_folder(name)
-        rows.selectExpr(*schema.names).to(schema).write.parquet(self.folder.path(folder))
+            # A folder is left alone until the later ones add up to a quarter of it.
+            sizes = list(map(self.folder.size, table.folders))
+            outgrown = (n for n, size in enumerate(sizes[:-1]) if 4 * sum(sizes[n + 1 :]) >= size)
+            self.compact(name, next(outgrown, len(sizes) - 2))
+
+    def _write(self, name: str, rows: DataFrame, beside: Sequence[str] = ()) -> str:
+        """A folder is bucketed like those that it stands beside, or else by its own size."""
+        table, folder = self._tables[name], _new_folder(name)
+        schema = StructType.fromDDL(table.schema)
+        rows = rows.selectExpr(*schema.names).to(schema)
+        if not table.key:
+            rows.write.parquet(self.folder.path(folder))
+            return folder
+        buckets = max(map(_buckets_of, beside), default=0) or bucket_count(rows)
+        folder += f"{_BUCKETS}{buckets}"
+        write_buckets(rows, self.folder.path(folder), table.key, buckets)
         return folder
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema)
-        paths = [self.folder.path(folder) for folder in folders]
         if not table.key:
-            return reader.parquet(*paths)
-        base, *changes = map(reader.parquet, paths)
+            return self.spark.read.schema(table.schema).parquet(*map(self.folder.path, folders))
+        base, *changes = (self._scan_layer(table, folder) for folder in folders)
+        if table.insert_only:
+            return reduce(DataFrame.union, changes, base)
         return overlay(base, changes, table.key)
 
+    def _scan_layer(self, table: _Table, folder: str) -> DataFrame:
+        path = self.folder.path(folder)
+        if buckets := _buckets_of(folder):
+            return read_buckets(self.spark, path, table.schema, table.key, buckets)
+        return self.spark.read.schema(table.schema).parquet(path)
+
 
 def _new_folder(table_name: str) -> str:
     return f"{table_name}/{uuid.uuid4().hex}"
+
+
+def _buckets_of(folder: str) -> int:
+    return int(folder.partition(_BUCKETS)[2] or 0)

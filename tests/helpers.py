@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
 from collections import defaultdict, namedtuple
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,6 +102,34 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """A list that gains the plan of everything that the block writes."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        plans.append(plan_of(df))
+        create_writer(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def shuffled_scans(plans, folders):
+    """For each scan of these folders, whether its rows are shuffled before they meet a join."""
+    found = []
+    for plan in plans:
+        above = {}
+        for line in plan.splitlines():
+            step = line.lstrip(" :+-")
+            depth = len(line) - len(step)
+            above = {level: text for level, text in above.items() if level < depth} | {depth: step}
+            if step.startswith("FileScan") and any(folder in step for folder in folders):
+                barriers = [text for text in above.values() if re.match(r"Exchange|\w+Join", text)]
+                found.append(bool(barriers) and barriers[-1].startswith("Exchange"))
+    return found
+
+
 def name_of(query):
     return query.__name__
 

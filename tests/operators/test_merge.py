@@ -50,3 +50,9 @@ def test_a_group_that_loses_its_last_row_disappears(spark):
     added = frame(spark, "status string", zip(["closed", "closed"]))
     adjusted = merge.adjusted_counts(counts, removed, added, ["status"], "n")
     assert_rows(adjusted, [(None, 1), ("closed", 2)])
+
+
+def test_totals_are_added_for_the_keys_of_a_batch(spark):
+    stored = frame(spark, "key string, n bigint", [("kept", 1), ("grows", 2)])
+    batch = frame(spark, "key string, n bigint", [("grows", 3), ("new", 4)])
+    assert_rows(merge.added_totals(stored, batch, ["key"]), [("grows", 5), ("new", 4)])

@@ -97,3 +97,12 @@ def test_one_pass_fills_several_tables_and_empties_those_without_rows(store):
     assert_rows(store.read("odd"), [(1, "x")])
     assert_rows(store.read("even"), [(2, "y")])
     assert_rows(store.read("other"), [])
+
+
+def test_a_batch_is_claimed_only_by_a_transaction_that_ends(store):
+    with pytest.raises(RuntimeError), store.transaction():
+        assert store.claim_batch("feed", 0)
+        raise RuntimeError
+    for is_new in (True, False):
+        with store.transaction():
+            assert store.claim_batch("feed", 0) == is_new
