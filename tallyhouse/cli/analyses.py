@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli.arguments import (
     FORMAT,
+    NAMES,
     NUMBER_LINES,
     RESULT,
     Commands,
@@ -22,17 +23,14 @@ from tallyhouse.plans.markets import spending
 from tallyhouse.plans.messages.word_counts import top_message_words
 from tallyhouse.plans.named import named_queries
 from tallyhouse.plans.soccer import standings, trends
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import schemas
 
 commands = Commands()
 
 _VISITS = (argument("visits", "the visit log"), FORMAT, NUMBER_LINES)
 _SEED = argument("--seed", "of the random draws", type=int, default=resampling.DEFAULT_SEED)
-_MATCHES = (
-    argument("matches", "the match table"),
-    argument("names", "the countries, leagues and teams, stacked"),
-    FORMAT,
-)
+_MATCHES = (argument("matches", "the match table"), NAMES, FORMAT)
 
 
 @commands.job(
@@ -96,14 +94,14 @@ def ab_bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def best_markets(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank candidate markets by monthly spend and choose two."""
-    answers = read(spark, args, args.answers, schemas.CODER_SURVEY)
+    answers = read(spark, args, args.answers, schemas.CODER_SURVEY, required=spending.RANKED_BY)
     return spending.market_report(answers, args.markets, args.price)
 
 
 @commands.job(argument("export", "the appointment export"), FORMAT, *RESULT)
 def no_shows(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report no-show rates by gender, age group, reminder, and health and welfare flags."""
-    return no_show_report(read(spark, args, args.export, schemas.APPOINTMENTS))
+    return no_show_report(read(spark, args, args.export, schemas.APPOINTMENTS, by_position=True))
 
 
 @commands.job(*_MATCHES, flag("--include-away-only", "also list teams that never hosted"), *RESULT)
@@ -116,9 +114,15 @@ def league_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 @commands.job(*_MATCHES, argument("--teams", "names, in place of the leaders", nargs="+"), *RESULT)
 def team_trends(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow each league's six leading teams from season to season."""
-    totals = standings.team_totals(read(spark, args, args.matches, schemas.SOCCER_MATCHES))
-    seasons = standings.standings(totals, read_names(spark, args))
-    return trends.leader_trends(seasons, teams=args.teams)
+    return trends.leader_trends(_standings(spark, args), teams=args.teams)
+
+
+@commands.job(*_MATCHES, *RESULT)
+def points_regression(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Regress season points on goals for and against, with each league's full summary."""
+    seasons = materialize(_standings(spark, args))
+    lines, summary = trends.points_regression(seasons), trends.regression_summary(seasons)
+    return lines.join(summary, ["league_id", "predictor", "n"])
 
 
 @commands.job(
@@ -133,3 +137,8 @@ def top_words(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the most common words of conversations."""
     messages = read(spark, args, args.messages, schemas.TEXT_MESSAGES)
     return top_message_words(messages, args.conversation, args.top, args.stop_words)
+
+
+def _standings(spark: SparkSession, args: Namespace) -> DataFrame:
+    totals = standings.team_totals(read(spark, args, args.matches, schemas.SOCCER_MATCHES))
+    return standings.standings(totals, read_names(spark, args))

@@ -1,7 +1,7 @@
 """Declaring subcommands, and the arguments that many of them share."""
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ FORMAT = argument(
     "--format", "of the input", choices=["parquet", "csv", "json", "orc"], default="parquet"
 )
 NUMBER_LINES = flag("--number-lines", "the input lacks line_no: take it from the files' order")
+NAMES = argument("names", "the countries, leagues and teams: stacked, or three paths", nargs="+")
 RESULT = (
     argument("--output", "write the whole result to this new folder, as Parquet"),
     argument("--show", "without --output, print this many rows", type=int, default=40),
@@ -59,12 +60,23 @@ class Commands:
                 parser.add_argument(option, **settings)
 
 
-def read(spark: SparkSession, args: Namespace, path: str, schema: str) -> DataFrame:
+def read(spark: SparkSession, args: Namespace, path: str, schema: str, **csv_rules) -> DataFrame:
     """Read an input as ``FORMAT`` and, if the subcommand has it, ``NUMBER_LINES`` say."""
     reader = read_numbered if getattr(args, "number_lines", False) else read_input
-    return reader(spark, path, schema, args.format)
+    return reader(spark, path, schema, args.format, **csv_rules)
+
+
+def separate_paths(paths: Sequence[str], inputs: Collection[str]) -> dict[str, str]:
+    """The path of each of several inputs, which were given in their order."""
+    if len(paths) != len(inputs):
+        raise SystemExit(f"give one stacked table, or a path for each of: {', '.join(inputs)}")
+    return dict(zip(inputs, paths))
 
 
 def read_names(spark: SparkSession, args: Namespace) -> Names:
-    """Read the countries, leagues and teams from the path in ``names``."""
-    return Names.from_stacked(read(spark, args, args.names, schemas.SOCCER_NAMES))
+    """Read the countries, leagues and teams from the paths of ``NAMES``."""
+    if len(args.names) == 1:
+        return Names.from_stacked(read(spark, args, args.names[0], schemas.SOCCER_NAMES))
+    files = schemas.SOCCER_NAME_FILES
+    paths = separate_paths(args.names, files)
+    return Names.from_tables(*(read(spark, args, paths[name], files[name]) for name in files))

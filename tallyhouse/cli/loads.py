@@ -5,12 +5,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cli.arguments import FORMAT, NUMBER_LINES, RESULT, Commands, argument, flag, read
-from tallyhouse.plans.baseball.database import build_database, row_counts
+from tallyhouse.cli.arguments import (
+    FORMAT,
+    NUMBER_LINES,
+    RESULT,
+    Commands,
+    argument,
+    flag,
+    read,
+    separate_paths,
+)
+from tallyhouse.plans.baseball import sheets
+from tallyhouse.plans.baseball.database import build_database, build_from_files, row_counts
 from tallyhouse.plans.baseball.importing import import_game_log
+from tallyhouse.plans.markets import importing
 from tallyhouse.plans.messages.export import export_text
 from tallyhouse.plans.playlists import building
-from tallyhouse.plans.warehouse import load, raw
+from tallyhouse.plans.warehouse import ingest, load, raw, reports
 from tallyhouse.plans.warehouse.extract import extract_and_land, request_landing
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import TableStore
@@ -19,6 +30,11 @@ commands = Commands()
 
 _LANDING = argument("landing", "the folder of the landing zone")
 _STORE = argument("store", "the folder of the stored tables")
+_STAR_REPORTS = {
+    "backlog": reports.backlog,
+    "resolution-times": reports.resolution_times,
+    "top-locations": reports.top_locations,
+}
 
 
 @commands.job(
@@ -58,6 +74,37 @@ def daily_load(spark: SparkSession, args: Namespace) -> None:
     load.daily_load(TableStore(spark, args.store), landing, args.run_date)
 
 
+@commands.job(
+    argument("files", "JSON arrays of requests, with a time like 20240305T021500 in their paths"),
+    _LANDING,
+    _STORE,
+    flag("--merge", "merge them into the stored star instead of building it anew"),
+)
+def load_extracts(spark: SparkSession, args: Namespace) -> None:
+    """Take extract files through landing, raw and staging to the published star schema."""
+    landing = request_landing(spark, args.landing)
+    ingest.load_extracts(TableStore(spark, args.store), landing, args.files, args.merge)
+
+
+@commands.job(argument("report", "which one", choices=_STAR_REPORTS), _STORE, *RESULT)
+def star_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on the production tables of a stored star schema."""
+    store = TableStore(spark, args.store)
+    return _STAR_REPORTS[args.report](load.read_requests(store), load.read_locations(store))
+
+
+@commands.job(
+    argument("files", "the answers to the questionnaire, as CSV in any mix of layouts"),
+    _STORE,
+    argument("--schema", "the columns to import, such as 'respondent_id bigint, age int'"),
+    argument("--required", "columns that each file needs", nargs="*", default=["respondent_id"]),
+)
+def import_answers(spark: SparkSession, args: Namespace) -> None:
+    """Import the questionnaire as one typed table, matching columns by name."""
+    schema = args.schema or schemas.CODER_SURVEY
+    importing.import_answers(TableStore(spark, args.store), args.files, schema, args.required)
+
+
 @commands.job(
     argument("log", "the game log, as CSV"),
     argument("root", "the folder for the table's files"),
@@ -71,7 +118,7 @@ def import_games(spark: SparkSession, args: Namespace) -> None:
 
 @commands.job(
     argument("log", "the game log"),
-    argument("codes", "the person, park, team and appearance type codes, stacked"),
+    argument("codes", "persons, parks, teams, appearance types: stacked, or four paths", nargs="+"),
     _STORE,
     FORMAT,
     NUMBER_LINES,
@@ -81,12 +128,22 @@ def import_games(spark: SparkSession, args: Namespace) -> None:
 def build_baseball(spark: SparkSession, args: Namespace) -> DataFrame:
     """Normalize the game log into a database of eight tables, and count their rows."""
     store = TableStore(spark, args.store)
-    log = read(spark, args, args.log, schemas.GAME_LOG)
-    codes = read(spark, args, args.codes, schemas.BASEBALL_CODES)
-    build_database(store, log, codes, args.strict)
+    if len(args.codes) == 1:
+        log = read(spark, args, args.log, schemas.GAME_LOG)
+        codes = read(spark, args, args.codes[0], schemas.BASEBALL_CODES)
+        build_database(store, log, codes, args.strict)
+    else:
+        paths = separate_paths(args.codes, schemas.BASEBALL_CODE_FILES)
+        build_from_files(store, args.log, paths, args.format, args.number_lines, args.strict)
     return row_counts(store)
 
 
+@commands.job(_STORE, *RESULT)
+def game_sheets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List each team's games in the baseball database, with park, manager and lineup by name."""
+    return sheets.game_sheets(TableStore(spark, args.store))
+
+
 @commands.job(
     argument("messages", "the message table"),
     argument("folder", "where to write the text files"),

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cli.arguments import FORMAT, Commands, argument, read_names
+from tallyhouse.cli.arguments import FORMAT, NAMES, Commands, argument, flag, read_names
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import experiment, games, requests, standings, word_counts
 from tallyhouse.streaming.feed import Feed
@@ -19,10 +19,11 @@ _FEED = (
 )
 
 
-@commands.job(*_FEED)
+@commands.job(*_FEED, flag("--landing-zone", "the folder is a landing zone, even if still empty"))
 def stream_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Merge arriving files of JSON lines into the star schema."""
-    requests.keep_warehouse_current(TableStore(spark, args.store), _feed(args, "json"))
+    store = TableStore(spark, args.store)
+    requests.keep_warehouse_current(store, _feed(args, "json"), args.landing_zone)
 
 
 @commands.job(*_FEED, FORMAT)
@@ -43,7 +44,7 @@ def stream_games(spark: SparkSession, args: Namespace) -> None:
     games.append_new_games(TableStore(spark, args.store), _feed(args, args.format))
 
 
-@commands.job(*_FEED, argument("names", "the countries, leagues and teams, stacked"), FORMAT)
+@commands.job(*_FEED, NAMES, FORMAT)
 def stream_standings(spark: SparkSession, args: Namespace) -> None:
     """Keep all league tables current."""
     store, names = TableStore(spark, args.store), read_names(spark, args)

@@ -1,23 +1,48 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing.
+
+``from_json`` alone salvages the start of a cut-off text and ignores what follows the first value.
+So a text is parsed as the first item of a list whose second item is a seal. Either fault moves the
+seal, and no text can bring its own, because the seal is drawn anew in every process.
+"""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
-def parse_whole_json(text: Column, data_type: str) -> Column:
-    """Parse text that is, as a whole, one JSON value of the given type; anything else is null.
+def parse_json_object(text: Column, fields: str) -> Column:
+    """Parse text that is, as a whole, one JSON object whose ``fields`` have their declared types.
 
-    ``from_json`` alone salvages the start of a cut-off text and ignores what follows the first
-    value. Inside an envelope, either fault breaks the envelope and is noticed.
+    Anything else is null.
     """
-    envelope = F.concat(F.lit('{"content": ['), text, F.lit('], "closed": true}'))
-    schema = f"content array<{data_type}>, closed boolean, damage string"
+    sealed_type = f"struct<{fields}, {_SEAL} string>"
+    parsed = _parse_sealed(text, sealed_type, f'{{"{_SEAL}": "{_SEAL}"}}', lambda item: item[_SEAL])
+    return F.transform(parsed, lambda item: item.dropFields(_SEAL))[0]
+
+
+def split_json_array(text: Column) -> Column:
+    """The text of each item, if the text is as a whole one JSON array. Anything else is null."""
+    return _parse_sealed(text, "array<string>", f'["{_SEAL}"]', lambda item: F.get(item, 0))[0]
+
+
+def _parse_sealed(
+    text: Column, data_type: str, seal: str, read_seal: Callable[[Column], Column]
+) -> Column:
+    """An array of one value. Passing values through arrays makes Spark parse the text only once."""
+    envelope = F.concat(F.lit(f'{{"{_SEAL}": ['), text, F.lit(f", {seal}]}}"))
+    schema = f"{_SEAL} array<{data_type}>, damage string"
 
     def content(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["content"]) == 1)
-        return F.when(intact, parsed["content"][0])
+        intact = parsed["damage"].isNull() & (read_seal(F.get(parsed[_SEAL], 1)) == _SEAL)
+        return F.when(intact, parsed[_SEAL][0])
 
-    # Passing the result through a one-element array makes Spark parse the text only once.
-    return F.transform(F.array(F.from_json(envelope, schema, _OPTIONS)), content)[0]
+    return F.transform(F.array(F.from_json(envelope, schema, _OPTIONS)), content)

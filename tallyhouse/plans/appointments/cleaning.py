@@ -1,6 +1,6 @@
 """Typing the appointment export and deriving the columns that the analyses need."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_between, parse_zulu_time
@@ -26,29 +26,37 @@ def with_derived_columns(export: DataFrame) -> DataFrame:
 
 
 def clean_appointments(export: DataFrame) -> DataFrame:
-    """One typed row for each appointment, with ``no_show`` as 1, 0 or null.
+    """One typed row for each appointment, with ``no_show`` as 1, 0 or null."""
+    return audited_appointments(export).drop("copies", "unmapped")
+
+
+def audited_appointments(export: DataFrame) -> DataFrame:
+    """The clean appointments, each with its ``copies`` and whether its outcome was ``unmapped``.
 
     Exports overlap, so rows repeat; rows with the same id are exact copies. They are typed before
     the copies are dropped, because numbers are cheaper to shuffle than text.
     """
-    ordered = export.select("appointment_id", *export.drop("appointment_id").columns)
-    typed = _with_times(ordered).withColumn("no_show", recode(F.col("no_show"), NO_SHOW_CODES))
-    return _with_groups(typed.dropDuplicates(["appointment_id"]))
+    outcome = F.col("no_show")
+    mapped = {"no_show": recode(outcome, NO_SHOW_CODES), "unmapped": ~outcome.isin(*NO_SHOW_CODES)}
+    typed = _with_times(export).withColumns(mapped)
+    values = (F.first(name).alias(name) for name in typed.drop("appointment_id").columns)
+    return _with_groups(typed.groupBy("appointment_id").agg(*values, F.count("*").alias("copies")))
+
+
+def quality_totals() -> list[Column]:
+    """Aggregate audited appointments to their repeated ids and the outcomes that cannot be read."""
+    return [
+        F.expr("coalesce(sum(copies), 0) AS rows_read"),
+        F.expr("count(*) AS appointments"),
+        F.expr("count_if(copies > 1) AS repeated_ids"),
+        F.expr("count_if(unmapped) AS unmapped_no_show"),
+        F.expr("count_if(unmapped IS NULL) AS missing_no_show"),
+    ]
 
 
 def export_quality(export: DataFrame) -> DataFrame:
-    """One row on what cleaning has to cope with: repeated ids and outcomes that it cannot read."""
-    unmapped = ~F.col("no_show").isin(*NO_SHOW_CODES)
-    per_appointment = export.groupBy("appointment_id").agg(
-        F.count("*").alias("copies"), F.max(unmapped).alias("unmapped")
-    )
-    return per_appointment.selectExpr(
-        "coalesce(sum(copies), 0) AS rows_read",
-        "count(*) AS appointments",
-        "count_if(copies > 1) AS repeated_ids",
-        "count_if(unmapped) AS unmapped_no_show",
-        "count_if(unmapped IS NULL) AS missing_no_show",
-    )
+    """One row on what cleaning has to cope with."""
+    return audited_appointments(export).agg(*quality_totals())
 
 
 def _with_times(export: DataFrame) -> DataFrame:

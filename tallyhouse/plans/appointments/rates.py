@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frequency import rates_by_factor
-from tallyhouse.plans.appointments.cleaning import clean_appointments, export_quality
-from tallyhouse.reporting import report
+from tallyhouse.plans.appointments.cleaning import audited_appointments, quality_totals
+from tallyhouse.reporting import reported
+from tallyhouse.scratch import materialize
 
 FACTORS = (
     "gender",
@@ -22,8 +23,8 @@ FACTORS = (
 
 def no_show_report(export: DataFrame) -> DataFrame:
     """Take the raw export to the rates by all factors, and log what cleaning had to cope with."""
-    report("export", export_quality(export))
-    return by_factor(clean_appointments(export))
+    with reported("export", audited_appointments(export), *quality_totals()) as clean:
+        return materialize(by_factor(clean))
 
 
 def by_factor(clean: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:

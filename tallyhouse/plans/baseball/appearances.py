@@ -1,13 +1,13 @@
 """Who took part in each game: the log's repeated column groups turned into rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import hot_keys
 from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.baseball.games import sides
+from tallyhouse.sizing import is_small, shuffle_tasks
 from tallyhouse.sources.schemas import LINEUP_SLOTS, TEAM_STATISTICS
 
 TEAM_APPEARANCE_SCHEMA = f"""
@@ -59,17 +59,17 @@ def team_appearances(reports: DataFrame) -> DataFrame:
 
 def role_appearances(reports: DataFrame) -> DataFrame:
     """The distinct appearances of umpires, managers, starting pitchers and award winners."""
-    return _role_block(reports).drop("block")
+    return _named_people(reports, _role_layouts()).distinct().drop("block")
 
 
 def player_appearances(reports: DataFrame) -> DataFrame:
     """A batting and a fielding row for each lineup slot. A player in two slots has both."""
-    return _player_blocks(reports).drop("block")
+    return _once_per_game(reports, _player_layouts()).drop("block")
 
 
 def person_appearances(reports: DataFrame) -> DataFrame:
     """Role and player appearances together, with the ``block`` that each is loaded in."""
-    return _role_block(reports).union(_player_blocks(reports))
+    return _once_per_game(reports, _role_layouts() + _player_layouts())
 
 
 def numbered_appearances(reports: DataFrame) -> DataFrame:
@@ -79,27 +79,33 @@ def numbered_appearances(reports: DataFrame) -> DataFrame:
     return rows.select("appearance_id", *columns)
 
 
-def _role_block(reports: DataFrame) -> DataFrame:
-    layouts = [_layout(0, team, who, f"'{role}'") for who, (role, team) in ROLE_COLUMNS.items()]
-    return _named_people(reports, layouts).distinct()
+def _role_layouts() -> list[dict[str, str]]:
+    return [_layout(0, team, who, f"'{role}'") for who, (role, team) in ROLE_COLUMNS.items()]
 
 
-def _player_blocks(reports: DataFrame) -> DataFrame:
-    """The distinct rows of each slot.
-
-    One report never repeats a row within a slot. So only the few games with several reports are
-    shuffled after they have grown to 36 rows each.
-    """
-    layouts = [
+def _player_layouts() -> list[dict[str, str]]:
+    return [
         _layout(block, f"{side}_name", f"{side}_player_{slot}_id", appearance_type)
         for block, (side, slot) in enumerate(_LINEUPS, start=1)
         for appearance_type in (f"'O{slot}'", f"'D' || {side}_player_{slot}_def_pos")
     ]
-    repeated = reports.groupBy("game_id").agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
-    marked = lookup(reports, repeated, ["game_id"])
-    of_single_reports = _named_people(marked.where("repeated IS NOT TRUE"), layouts)
-    of_repeated_reports = _named_people(marked.where("repeated IS TRUE"), layouts)
-    return of_single_reports.union(of_repeated_reports.distinct())
+
+
+def _once_per_game(reports: DataFrame, layouts: list[dict[str, str]]) -> DataFrame:
+    """The distinct rows of each block.
+
+    Reports are brought together by game before they grow to dozens of rows each, and need no
+    shuffle afterwards. Only a game with very many reports is spread by its rows instead.
+    """
+    if is_small(reports):
+        cores = reports.sparkSession.sparkContext.defaultParallelism
+        return _named_people(reports.repartition(cores, "game_id"), layouts).distinct()
+    is_hot = hot_keys(reports, ["game_id"])
+    usual = reports if is_hot is None else reports.where(~is_hot)
+    rows = _named_people(usual.repartition(shuffle_tasks(reports), "game_id"), layouts).distinct()
+    if is_hot is None:
+        return rows
+    return rows.union(_named_people(reports.where(is_hot), layouts).distinct())
 
 
 def _named_people(reports: DataFrame, layouts: list[dict[str, str]]) -> DataFrame:

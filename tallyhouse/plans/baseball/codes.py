@@ -1,5 +1,6 @@
 """The code tables that the log refers to: persons, parks, teams, appearance types and leagues."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ CODE_TABLES = {
 _NAME_IN_FILE = {("park", "nickname"): "aka", ("team", "league_id"): "league"}
 
 
+def stack_code_files(files: Mapping[str, DataFrame]) -> DataFrame:
+    """The separate code files as one table, in which ``code_file`` tells them apart."""
+    labelled = (rows.selectExpr("*", f"'{name}' AS code_file") for name, rows in files.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def code_table(codes: DataFrame, table: str) -> DataFrame:
     """One of ``CODE_TABLES`` from the stacked code files. The first row of each code wins."""
     if table == "league":

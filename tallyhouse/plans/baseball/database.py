@@ -12,10 +12,11 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.constraints import ConstraintError, Reference, with_broken_references
 from tallyhouse.plans.baseball import appearances, games
-from tallyhouse.plans.baseball.codes import code_schema, code_table
+from tallyhouse.plans.baseball.codes import code_schema, code_table, stack_code_files
 from tallyhouse.reporting import report
 from tallyhouse.sizing import spread
 from tallyhouse.sources import schemas
+from tallyhouse.sources.files import read_input, read_numbered
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -81,12 +82,12 @@ def build_database(
     A row with a broken reference goes to ``quarantine.<table>`` with the reason, and so do its
     children. With ``strict`` it raises ``ConstraintError`` instead, and the store stays as it was.
     """
-    reports = games.keyed_reports(spread(game_log))
-    imports = [
-        partial(store.save, _RAW_LOG, f"{schemas.GAME_LOG}, game_id string", reports),
-        partial(store.save, _RAW_CODES, schemas.BASEBALL_CODES, codes),
-        partial(report, "game keys", games.key_coverage(game_log)),
-    ]
+
+    def import_log() -> None:
+        with games.counted_reports(spread(game_log)) as reports:
+            store.save(_RAW_LOG, f"{schemas.GAME_LOG}, game_id string", reports)
+
+    imports = [import_log, partial(store.save, _RAW_CODES, schemas.BASEBALL_CODES, codes)]
     with store.transaction():
         run_together(store.spark, imports)
         for level in _LEVELS:
@@ -97,6 +98,27 @@ def build_database(
     log.info("stored tables: %s", ", ".join(store.names()))
 
 
+def build_from_files(
+    store: TableStore,
+    log_path: str,
+    code_paths: Mapping[str, str],
+    file_format: str = "csv",
+    number_lines: bool = False,
+    strict: bool = False,
+) -> None:
+    """``build_database`` from the log and a path for each of ``schemas.BASEBALL_CODE_FILES``.
+
+    CSV columns are matched by name. With ``number_lines`` the files need no ``line_no``.
+    """
+    reader = read_numbered if number_lines else read_input
+    files = {
+        name: reader(store.spark, code_paths[name], schema, file_format)
+        for name, schema in schemas.BASEBALL_CODE_FILES.items()
+    }
+    game_log = reader(store.spark, log_path, schemas.GAME_LOG, file_format)
+    build_database(store, game_log, stack_code_files(files), strict)
+
+
 def games_with_people(store: TableStore) -> DataFrame:
     """One row that compares the games in the game table with those that have person appearances."""
     with_people = store.read("person_appearance").agg(F.count_distinct("game_id")).scalar()

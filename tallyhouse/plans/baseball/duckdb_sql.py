@@ -300,3 +300,22 @@ ALL_TIME_RECORDS = f"""{_WITH},
         team_id, season, game_id, total
     FROM candidates QUALIFY record_rank <= 10
 """
+
+GAME_SHEETS = f"""{_WITH_CANDIDATES},
+    named AS (
+        SELECT DISTINCT game_id, team_id, appearance_type_id AS kind, person_id,
+            coalesce(first_name || ' ' || last_name, first_name, last_name, person_id) AS shown
+        FROM people JOIN codes ON code_file = 'person' AND code = person_id
+        WHERE appearance_type_id IN ({_listed("appearance_type")})),
+    lists AS (
+        SELECT game_id, team_id, list(shown ORDER BY person_id) FILTER (kind = 'MM') AS managers,
+            list(shown ORDER BY kind, person_id) FILTER (kind LIKE 'O_') AS lineup
+        FROM named GROUP BY ALL)
+    SELECT game_id, team_id, played_on, park.name AS park, team.nickname, home, score,
+        coalesce(managers, []) AS managers, coalesce(lineup, []) AS lineup
+    FROM team_games JOIN ({GAME_TABLE}) game USING (game_id)
+    LEFT JOIN lists USING (game_id, team_id)
+    JOIN codes team ON team.code_file = 'team' AND team.code = team_id
+    LEFT JOIN codes park ON park.code_file = 'park' AND park.code = game.park_id
+    WHERE ({_KNOWN_TEAM}) IS NULL AND ({_KNOWN_GAME}) IS NULL
+"""

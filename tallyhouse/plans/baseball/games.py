@@ -1,6 +1,7 @@
 """From the rows of the log, each one report of a game, to games and their innings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.functions.times import date_from_digits
 from tallyhouse.functions.values import recode
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.operators.reshape import stack
+from tallyhouse.reporting import reported
 
 SEASON = "int(game_date DIV 10000) AS season"
 
@@ -41,13 +43,16 @@ def keyed_reports(log: DataFrame) -> DataFrame:
     return with_game_id(log).where("game_id IS NOT NULL")
 
 
-def key_coverage(log: DataFrame) -> DataFrame:
-    """One row on how many rows of the log have no key, and where the first of them is."""
-    return with_game_id(log).selectExpr(
+@contextmanager
+def counted_reports(log: DataFrame) -> Iterator[DataFrame]:
+    """``keyed_reports`` for a block that reads them. How many rows had no key is then logged."""
+    totals = (
         "count(*) AS rows_read",
         "count_if(game_id IS NULL) AS rows_without_key",
-        "min(line_no) FILTER (WHERE game_id IS NULL) AS first_line_no",
+        "min(if(game_id IS NULL, line_no, NULL)) AS first_line_no",
     )
+    with reported("game keys", with_game_id(log), *map(F.expr, totals)) as rows:
+        yield rows.where("game_id IS NOT NULL")
 
 
 def first_reports(reports: DataFrame) -> DataFrame:
@@ -84,19 +89,24 @@ def sides(reports: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -
     return stack(reports, ["game_id", *keep], layouts)
 
 
-def innings(games: DataFrame) -> DataFrame:
-    """One row for each side and inning of the valid line scores, checked against the score."""
+@contextmanager
+def innings(games: DataFrame) -> Iterator[DataFrame]:
+    """One row for each side and inning of the valid line scores, checked against the score.
+
+    They are for a block that reads them. How many line scores were invalid is then logged.
+    """
     entries = F.regexp_extract_all("line_score", F.lit(_INNING), 0)
     runs = F.transform(entries, lambda entry: F.btrim(entry, F.lit("()")).try_cast("int"))
     total = F.expr("aggregate(array_compact(line), 0L, (so_far, runs) -> so_far + runs)")
-    return (
-        sides(games, ["score", "line_score"])
-        .where(_is_valid_line_score())
-        .withColumn("line", runs)
-        .withColumn("adds_up", total == F.col("score"))
-        .select("*", F.posexplode_outer("line").alias("place", "runs"))
-        .selectExpr("game_id", "home", "place + 1 AS inning", "team_id", "runs", "adds_up")
-    )
+    invalid = F.count_if(~_is_valid_line_score()).alias("invalid")
+    with reported("line scores", sides(games, ["score", "line_score"]), invalid) as lines:
+        yield (
+            lines.where(_is_valid_line_score())
+            .withColumn("line", runs)
+            .withColumn("adds_up", total == F.col("score"))
+            .select("*", F.posexplode_outer("line").alias("place", "runs"))
+            .selectExpr("game_id", "home", "place + 1 AS inning", "team_id", "runs", "adds_up")
+        )
 
 
 def invalid_line_scores(games: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.plans.baseball.games import with_game_id
 from tallyhouse.sources import catalog, schemas
-from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.csv_files import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +21,11 @@ def import_game_log(
 ) -> DataFrame:
     """Save all columns of the log and its ``game_id`` as a catalog table below ``root``.
 
-    The table is replaced unless ``append`` is set. Returns the table.
+    A file may bring that key, which is then filled in only where it is empty. The table is replaced
+    unless ``append`` is set. Returns the table.
     """
-    rows = with_game_id(read_csv(spark, csv_path, schemas.GAME_LOG))
+    required = StructType.fromDDL(schemas.GAME_LOG).names
+    rows = with_game_id(read_csv(spark, csv_path, f"{schemas.GAME_LOG}, game_id string", required))
     saved = catalog.save_table(rows, table, root, append)
     log.info("stored tables: %s", ", ".join(catalog.list_tables(spark)))
     return saved

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profile
 from tallyhouse.plans.baseball import appearances, codes, database, games, history, integrity
-from tallyhouse.reporting import report
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sizing import spread
 from tallyhouse.sources.files import read_table
@@ -44,8 +43,8 @@ def baseball_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseball_game_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the game table: one keyed row for each game."""
-    report("game keys", games.key_coverage(_log(spark, data_dir)))
-    return _stored("game", games.GAME_SCHEMA, games.game_table(_reports(spark, data_dir)))
+    with games.counted_reports(_log(spark, data_dir)) as reports:
+        return _stored("game", games.GAME_SCHEMA, games.game_table(reports))
 
 
 def baseball_team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +65,14 @@ def baseball_player_appearances(spark: SparkSession, data_dir: str) -> DataFrame
 
 def baseball_appearance_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table of all person appearances, with consecutive ids."""
-    rows = appearances.numbered_appearances(spread(_reports(spark, data_dir)))
+    rows = appearances.numbered_appearances(_reports(spark, data_dir))
     return _stored("person_appearance", appearances.PERSON_APPEARANCE_SCHEMA, rows)
 
 
 def baseball_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table of runs by game, side and inning."""
-    report("invalid line scores", baseball_invalid_line_scores(spark, data_dir).groupBy().count())
-    return _stored("inning", games.INNING_SCHEMA, games.innings(_games(spark, data_dir)))
+    with games.innings(_games(spark, data_dir)) as innings:
+        return _stored("inning", games.INNING_SCHEMA, innings)
 
 
 def baseball_invalid_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ from tallyhouse.functions.values import is_finite
 from tallyhouse.operators import quantiles
 from tallyhouse.operators.profile import numeric_columns
 from tallyhouse.operators.reshape import stack
-from tallyhouse.reporting import report
+from tallyhouse.reporting import reported
 
 # The four countries with the most respondents, and the course's monthly price in dollars.
 MARKETS = ("United States of America", "India", "United Kingdom", "Canada")
 PRICE = 59.0
 
+# The answers that the ranking of markets reads.
+RANKED_BY = ("country_live", "job_role_interest", "money_for_learning", "months_programming")
+
 
 def has_spend() -> Column:
     """Whether an answer says both how much was spent and over how many months."""
@@ -39,13 +42,12 @@ def spenders(answers: DataFrame) -> DataFrame:
 
 def filter_funnel(answers: DataFrame, markets: Sequence[str] = MARKETS) -> DataFrame:
     """How many answers each filter removes, in turn, on the way to the ranking of markets."""
-    filters = {**_filters(), "in_market": F.col("country_live").isin(*markets)}
-    passed_so_far = accumulate(filters.values(), and_, initial=F.lit(True))
-    stages = ["all_answers", *filters]
-    counts = answers.agg(*map(F.count_if, passed_so_far)).toDF(*stages)
+    removed = _removed_by_filter(markets)
+    counts = answers.agg(F.count("*").alias("answers"), *removed.values())
+    left = accumulate(removed, lambda before, name: f"{before} - {name}", initial="answers")
     steps = (
-        {"step": str(step), "kept_if": f"'{kept}'", "removed": f"{before} - {kept}", "kept": kept}
-        for step, (before, kept) in enumerate(pairwise(stages), start=1)
+        {"step": str(step), "kept_if": f"'{name}'", "removed": name, "kept": f"{before} - {name}"}
+        for step, (name, before) in enumerate(zip(removed, left), start=1)
     )
     return stack(counts, [], steps)
 
@@ -61,8 +63,8 @@ def market_report(
     answers: DataFrame, markets: Sequence[str] = MARKETS, price: float = PRICE
 ) -> DataFrame:
     """Take the raw answers to the ranking of markets, and log what each filter removed."""
-    report("filters", filter_funnel(answers, markets))
-    return best_markets(answers, markets, price)
+    with reported("removed by filters", answers, *_removed_by_filter(markets).values()) as counted:
+        return best_markets(counted, markets, price)
 
 
 def best_markets(
@@ -93,6 +95,13 @@ def best_markets(
     ).withColumn("chosen", F.col("market_rank") <= choose)
 
 
+def _removed_by_filter(markets: Sequence[str]) -> dict[str, Column]:
+    """Aggregates that count the answers which each filter is the first to remove."""
+    filters = {**_filters(), "in_market": F.col("country_live").isin(*markets)}
+    passed = pairwise(map(F.count_if, accumulate(filters.values(), and_, initial=F.lit(True))))
+    return {name: (before - after).alias(name) for name, (before, after) in zip(filters, passed)}
+
+
 def _filters() -> dict[str, Column]:
     return {
         "has_interest": F.isnotnull("job_role_interest"),

@@ -1,4 +1,4 @@
-"""The text jobs, run on the ``text_messages`` and ``documents`` tables of a data folder."""
+"""The text jobs, run on the message tables and the ``documents`` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,11 @@ def message_word_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return clouds.phrase_cloud(conversations(_messages(spark, data_dir)))
 
 
+def chat_word_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same clouds for the conversations of the chat app."""
+    return clouds.phrase_cloud(conversations(spread(read_table(spark, data_dir, "chat_messages"))))
+
+
 def message_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all conversations as text to the cluster's shared folder, and read them back."""
     path = scratch_path(spark, "conversations")

@@ -41,9 +41,10 @@ def top_words(
     Ties go to the word seen first, by the integer column ``order`` and then within the text.
     """
     # One number instead of a struct, because only fixed-width values can be aggregated by hash.
-    seen_at = F.col(order).cast("decimal(19, 0)") * 2**31 + F.col("place")
+    texts = df.withColumn(order, F.col(order).cast("decimal(19, 0)") * 2**31)
+    seen_at = F.col(order) + F.col("place")
     counts = reusable(
-        occurrences(df, text, [by, order], extra_stop_words)
+        occurrences(texts, text, [by, order], extra_stop_words)
         .groupBy(by, "word")
         .agg(F.count("*").alias("n"), F.min(seen_at).alias("first_seen"))
     )
@@ -90,7 +91,7 @@ def vocabulary(messages: DataFrame) -> DataFrame:
 
 
 def monthly_counts(messages: DataFrame) -> DataFrame:
-    """How often each word was used in each month. Also works on a stream."""
+    """How often each word was used in each month."""
     dated = messages.where("date_ns IS NOT NULL").withColumn("sent_month", month_start(sent_on()))
     by_month = occurrences(dated, "body", ["sent_month"]).groupBy("sent_month", "word")
     return by_month.agg(F.count("*").alias("n"))

@@ -3,20 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import parse_whole_json
+from tallyhouse.functions.json_text import parse_json_object
 from tallyhouse.sources.files import EXACT_TIMES
 
 WATCH_URL = "https://video.example/watch?v="
 
-RESPONSE_TYPE = """
-    struct<
-        items: array<struct<
-            id: string,
-            snippet: struct<title: string>,
-            video: struct<track: string, artist: string>
-        >>,
-        error: string
-    >
+RESPONSE_FIELDS = """
+    items array<struct<
+        id string,
+        snippet struct<title string>,
+        video struct<track string, artist string>
+    >>,
+    error string
 """
 
 
@@ -56,4 +54,4 @@ def set_aside(pages: DataFrame, path: str) -> None:
 
 
 def _parsed() -> Column:
-    return parse_whole_json(F.col("response"), RESPONSE_TYPE)
+    return parse_json_object(F.col("response"), RESPONSE_FIELDS)

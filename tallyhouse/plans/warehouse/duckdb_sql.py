@@ -179,3 +179,21 @@ EXACT_DISTINCT_COUNTS = f"""{_WITH}
         FROM records)
     GROUP BY ROLLUP (agency, landed_month)
 """
+
+BACKLOG = f"""{_WITH},
+    spans AS (
+        SELECT coalesce(r.agency, 'Unknown') AS agency, lots.borough,
+            r.created_date::DATE AS created, r.closed_date::DATE AS ended
+        FROM requests r LEFT JOIN lots USING (bbl_id)
+        WHERE r.created_date IS NOT NULL AND (r.created_date > r.closed_date) IS NOT TRUE),
+    days AS (SELECT DISTINCT agency, borough, unnest([created, ended]) AS day FROM spans),
+    seen AS (
+        SELECT d.*, created, ended,
+            CASE WHEN ended IS NULL OR ended > day THEN day - created END AS age
+        FROM days d JOIN spans s
+            ON s.agency = d.agency AND s.borough IS NOT DISTINCT FROM d.borough AND created <= day)
+    SELECT agency, borough, day, count(*) FILTER (created = day) AS opened,
+        count(*) FILTER (ended = day) AS closed, count(age) AS backlog,
+        avg(age) AS mean_age_days, max(age)::INT AS max_age_days
+    FROM seen GROUP BY ALL
+"""

@@ -28,13 +28,15 @@ def extract_and_land(
     """Run the extract for the run dates from ``first`` to ``last``, all in one pass.
 
     Give the same date twice for a single run, or leave an end open. Each run date gets the
-    latest record of every request that it takes. Returns whether there was anything to land.
+    latest record of every request that it takes, in place of whatever an earlier run left there.
+    Returns whether there was anything to land.
     """
-    taken = extract_window(source, first, last)
+    taken, covered = extract_window(source, first, last), (first or date.min, last or date.max)
     if taken.isEmpty():
         log.info("nothing to land from %s to %s", first, last)
+        landing.clear(*covered)
         return False
-    landing.write(keep_last(taken, ["run_date", "unique_id"], VERSION))
+    landing.write(keep_last(taken, ["run_date", "unique_id"], VERSION), covered)
     return True
 
 

@@ -52,8 +52,7 @@ def dim_members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the location dimension: every lot with its latest address."""
-    store = _new_store(load.merge_locations, _records(spark, data_dir))
-    return store.read(f"prod.{LOCATION}").drop(*VERSION)
+    return load.read_locations(_new_store(load.merge_locations, _records(spark, data_dir)))
 
 
 def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +100,18 @@ def warehouse_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_resolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and time to close by agency, borough and month."""
-    records = _records(spark, data_dir)
-    return reports.resolution_times(typed(latest_requests(records)), dimensions.locations(records))
+    return reports.resolution_times(*_requests_and_locations(spark, data_dir))
 
 
 def requests_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lots with the most requests of each complaint type."""
-    records = _records(spark, data_dir)
-    return reports.top_locations(latest_requests(records), dimensions.locations(records))
+    return reports.top_locations(*_requests_and_locations(spark, data_dir))
+
+
+def warehouse_backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, and follow its open requests day by day for each agency and borough."""
+    store = _new_store(load.merge_star, typed(_records(spark, data_dir)))
+    return reports.backlog(load.read_requests(store), load.read_locations(store))
 
 
 def requests_resolution_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +128,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_requests")
 
 
+def _requests_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What a report needs of the star, without storing all of it for a single use."""
+    records = _records(spark, data_dir)
+    requests = latest_requests(records).withColumn("bbl_id", lot_id())
+    return typed(requests), dimensions.locations(records)
+
+
 def _split_off_last_day(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     (last_day,) = records.selectExpr("string(date(max(landed_at)))").first()
     on_last_day = F.col("landed_at") >= F.lit(last_day).cast("timestamp_ntz")

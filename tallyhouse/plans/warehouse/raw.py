@@ -19,15 +19,12 @@ _TYPED_RECORD = schemas.SERVICE_REQUESTS.replace("_date string", "_date timestam
 def load_raw(store: TableStore, landed: DataFrame) -> DataFrame:
     """Replace the raw table with landed records, inside a transaction, and return the table.
 
-    Text that did not parse and objects without an id go to the table of rejects instead. Records
+    What could not be read and objects without an id go to the table of rejects instead. Records
     with bad dates are loaded, with nulls in place of those dates.
     """
     store.create(RAW, f"{_TYPED_RECORD}, bad_dates int")
     store.create(REJECTED, "source_file string, record_no bigint, reason string")
-    reason = F.expr(
-        "CASE WHEN NOT readable THEN 'does not parse'"
-        " WHEN unique_id IS NULL THEN 'no unique_id' END"
-    )
+    reason = F.coalesce("problem", F.when(F.isnull("unique_id"), "no unique_id"))
     target = F.when(F.isnull("reason"), RAW).otherwise(REJECTED)
     store.replace_split([RAW, REJECTED], typed(landed).withColumn("reason", reason), target)
     if store.has_files(REJECTED):
@@ -38,8 +35,9 @@ def load_raw(store: TableStore, landed: DataFrame) -> DataFrame:
 def load_json_arrays(store: TableStore, path: str, newest_only: bool = False) -> DataFrame:
     """Load the raw table from files of JSON arrays. A record that a retry repeated counts once."""
     landed = read_json_arrays(store.spark, path, schemas.SERVICE_REQUESTS, newest_only)
-    # A rejected row has no identity of its own, so it is told apart by its file.
-    identified = landed.withColumn("_identity", F.coalesce("unique_id", "source_file"))
-    once = keep_first(identified, ["_identity", "record_no"], ["source_file"]).drop("_identity")
+    # Without a number, or with a problem, an object is known only by where it stands.
+    unnumbered = F.isnull("record_no") | F.isnotnull("problem")
+    identified = landed.withColumn("_at", F.when(unnumbered, F.struct("source_file", "place")))
+    once = keep_first(identified, ["record_no", "unique_id", "_at"], ["source_file"]).drop("_at")
     with store.transaction():
         return load_raw(store, once)

@@ -1,4 +1,8 @@
-"""Reports on the requests, and on the loads that bring them."""
+"""Reports on the requests, and on the loads that bring them.
+
+Those that take ``requests`` and ``locations`` run on a stored star, as ``load.read_requests`` and
+``load.read_locations`` give it, and just as well on the same rows made from raw records.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +12,12 @@ from tallyhouse.operators import quantiles
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.profile import SKETCH_PRECISION
 from tallyhouse.operators.ranking import top_k
-from tallyhouse.plans.warehouse.records import hours_to_close, lot_id, or_unknown
-from tallyhouse.scratch import reusable
+from tallyhouse.operators.reshape import stack
+from tallyhouse.plans.warehouse.records import UNKNOWN_ID, hours_to_close, lot_id, or_unknown
+from tallyhouse.scratch import materialize, reusable
+
+# The day number at which a request that is still open ends.
+_NEVER = 2**31 - 1
 
 
 def resolution_times(requests: DataFrame, locations: DataFrame) -> DataFrame:
@@ -19,7 +27,7 @@ def resolution_times(requests: DataFrame, locations: DataFrame) -> DataFrame:
     """
     measured = requests.select(
         or_unknown("agency"),
-        lot_id().alias("bbl_id"),
+        "bbl_id",
         month_start(F.col("created_date")).alias("created_month"),
         hours_to_close().alias("hours"),
     )
@@ -37,6 +45,55 @@ def resolution_times(requests: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def backlog(requests: DataFrame, locations: DataFrame) -> DataFrame:
+    """Opened, closed and open requests and their age, on each day that changes them.
+
+    They are grouped by agency and the lot's current borough. Requests are counted by their two
+    dates first, so the windows see one row for each calendar day, however many requests there are.
+    """
+    dated = requests.where("created_date <= coalesce(closed_date, created_date)").select(
+        or_unknown("agency"),
+        "bbl_id",
+        F.expr("unix_date(date(created_date)) AS created"),
+        F.expr(f"coalesce(unix_date(date(closed_date)), {_NEVER}) AS ended"),
+    )
+    group = ["agency", "borough"]
+    located = lookup(dated, locations.select("bbl_id", "borough"), ["bbl_id"])
+    spans = materialize(located.groupBy(*group, "created", "ended").agg(F.count("*").alias("n")))
+
+    # A day's requests are the oldest in the backlog from when all earlier ones have been closed.
+    by_creation = Window.partitionBy(*group).orderBy("created")
+    earlier = by_creation.rowsBetween(Window.unboundedPreceding, -1)
+    turn = F.greatest("created", F.max(F.max("ended")).over(earlier)).alias("day")
+    turns = spans.groupBy(*group, "created").agg(turn).withColumnRenamed("created", "oldest")
+    opening = {"day": "created", "opened": "n", "closed": "0L"}
+    closing = {"day": "ended", "opened": "0L", "closed": "n"}
+    days = (
+        stack(spans, [*group, "created"], [opening, closing])
+        .unionByName(turns, allowMissingColumns=True)
+        .where(F.col("day") != _NEVER)
+        .groupBy(*group, "day")
+        .agg(
+            F.expr("sum(opened) AS opened"),
+            F.expr("sum(closed) AS closed"),
+            F.expr("sum((opened - closed) * created) AS creation_days"),
+            F.expr("max(oldest) AS oldest"),
+        )
+    )
+    so_far = Window.partitionBy(*group).orderBy("day")
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(so_far)
+    ages = still_open * F.col("day") - F.sum("creation_days").over(so_far)
+    return days.select(
+        *group,
+        F.date_from_unix_date("day").alias("day"),
+        "opened",
+        "closed",
+        still_open.alias("backlog"),
+        F.try_divide(ages, still_open).alias("mean_age_days"),
+        F.when(still_open > 0, F.col("day") - F.max("oldest").over(so_far)).alias("max_age_days"),
+    )
+
+
 def resolution_quantiles(requests: DataFrame, rank_error: float = 1e-4) -> DataFrame:
     """Estimated median and tail hours to close for each complaint type, from mergeable sketches."""
     estimates = F.percentile_approx(hours_to_close(), [0.5, 0.9, 0.99], round(1 / rank_error))
@@ -57,9 +114,9 @@ def resolution_quantiles(requests: DataFrame, rank_error: float = 1e-4) -> DataF
 def top_locations(requests: DataFrame, locations: DataFrame, lots: int = 10) -> DataFrame:
     """The lots with the most requests of each complaint type, and their share of that type."""
     counts = reusable(
-        requests.groupBy(or_unknown("complaint_type"), lot_id().alias("bbl_id"))
+        requests.groupBy(or_unknown("complaint_type"), "bbl_id")
         .agg(F.count("*").alias("requests"))
-        .where("bbl_id IS NOT NULL")
+        .where(F.col("bbl_id") != UNKNOWN_ID)
     )
     totals = counts.groupBy("complaint_type").agg(F.sum("requests").alias("total"))
     return (

@@ -1,13 +1,29 @@
-"""The side reports of a job, such as counts of rejected rows, as lines in its log."""
+"""The side reports of a job, such as counts of rejected rows, as lines in its log at level INFO."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 log = logging.getLogger(__name__)
 
 
 def report(title: str, summary: DataFrame) -> None:
-    """Log a summary, which must have a small, fixed number of rows, at level INFO."""
-    for row in summary.collect():
-        log.info("%s: %s", title, row.asDict())
+    """Log a summary that has a small, fixed number of rows. If nobody listens, nothing is run."""
+    if log.isEnabledFor(logging.INFO):
+        for row in summary.collect():
+            log.info("%s: %s", title, row.asDict())
+
+
+@contextmanager
+def reported(title: str, rows: DataFrame, *totals: Column) -> Iterator[DataFrame]:
+    """Log named aggregates of some rows, at no extra pass, from the first job that reads them.
+
+    The block gets the rows, and must run that job.
+    """
+    observation = Observation()
+    yield rows.observe(observation, *totals)
+    # Spark drops the totals along with a branch of the plan that has turned out to be empty.
+    dropped = observation._jo.getRow().size() == 0
+    log.info("%s: %s", title, "no rows left" if dropped else observation.get)

@@ -1,72 +1,63 @@
-"""Readers for Parquet, CSV and JSON files, each with a declared schema."""
+"""Readers for Parquet, CSV and JSON files, each with a declared schema.
+
+None of them turns a broken record into nulls: it fails the read, or comes with its ``problem``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.json_text import parse_whole_json
+from tallyhouse.functions.json_text import split_json_array
 from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.sources import schemas
-
-Schema = str | StructType
-
-# RFC 4180: a quote inside a quoted value is doubled, and outer spaces belong to the value.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from tallyhouse.sources.csv_files import FILE_ORDER, read_csv
 
 # Spark's text formats cut times to milliseconds unless told otherwise.
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# What the readers of JSON records add to each. The problem of a sound record is null.
+ORIGIN_SCHEMA = "source_file string, problem string"
+
+_UNPARSED = "does not parse"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the input table ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
-    """Read CSV files with a header. Columns are named by position, and empty text is null.
-
-    Quoted values may hold line breaks, so a file is read by one task. Where they never do, pass
-    ``multiLine="false"`` to have large files split. A line that does not fit the schema fails
-    the read, unless another ``mode`` is given. In a file whose lines end in CRLF, Spark also reads
-    a quoted CRLF as a line feed.
-    """
-    settings = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", **options}
-    return spark.read.schema(schema).options(**settings).csv(path)
-
-
-def read_input(spark: SparkSession, path: str, schema: Schema, file_format: str) -> DataFrame:
-    """Read a job's input as ``csv`` or in a format that has its own types, such as ``parquet``."""
+def read_input(
+    spark: SparkSession, path: str, schema: str, file_format: str, **csv_rules
+) -> DataFrame:
+    """Read a job's input in any file format. ``csv_rules`` are arguments of ``read_csv``."""
     if file_format == "csv":
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).format(file_format).load(path)
+        return read_csv(spark, path, schema, **csv_rules)
+    return spark.read.load(path, file_format, schema, mode="FAILFAST")
 
 
-def read_numbered(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
+def read_numbered(
+    spark: SparkSession, path: str, schema: str, file_format: str, **csv_rules
+) -> DataFrame:
     """``read_input`` for files that lack the schema's ``line_no``.
 
     Rows are numbered from 1 in the order of the files' names and then within each file.
     """
     declared = StructType.fromDDL(schema)
     in_files = StructType([field for field in declared if field.name != "line_no"])
-    placed = read_input(spark, path, in_files, file_format).selectExpr(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS place_in_block",
-    )
-    order = ["file_path", "file_block_start", "place_in_block"]
-    return with_row_number(placed, [], order, "line_no").select("line_no", *in_files.names)
+    if file_format == "csv":
+        placed = read_csv(spark, path, in_files.toDDL(), extra=list(FILE_ORDER), **csv_rules)
+    else:
+        origin = {name: F.expr(value) for name, value in FILE_ORDER.items()}
+        placed = read_input(spark, path, in_files.toDDL(), file_format).withColumns(origin)
+    numbered = with_row_number(placed, [], list(FILE_ORDER), "line_no")
+    return numbered.select("line_no", *in_files.names)
 
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Read one JSON object per line, with its ``source_file`` and whether it was ``readable``."""
+    """Read one JSON object per line, with its ``source_file`` and any ``problem``."""
     return _with_origin(spark.read.schema(_with_corrupt_column(schema)).json(list(paths)))
 
 
@@ -75,7 +66,13 @@ def stream_json_lines(
 ) -> DataFrame:
     """``read_json_lines`` for the files that keep arriving in a folder."""
     declared = _with_corrupt_column(schema)
-    return _with_origin(stream_files(spark, folder, declared, "json", files_per_batch))
+    lines = stream_files(spark, folder, declared, "json", files_per_batch, "PERMISSIVE")
+    return _with_origin(lines)
+
+
+def stream_paths(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ``path`` of every file that arrives in a folder and is not empty."""
+    return stream_files(spark, folder, _FILE_LISTING, "binaryFile", files_per_batch).select("path")
 
 
 def stream_files(
@@ -84,13 +81,12 @@ def stream_files(
     schema: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    mode: str = "FAILFAST",
 ) -> DataFrame:
     """Stream every file that arrives in or below a folder, once and however old it is."""
     reader = spark.readStream.schema(schema).format(file_format)
     # By default Spark skips a file that is a week older than the newest it has seen.
-    reader.options(recursiveFileLookup="true", maxFileAge="36500d")
-    if file_format == "csv":
-        reader.options(**CSV_DIALECT, multiLine="true")
+    reader.options(recursiveFileLookup="true", maxFileAge="36500d", mode=mode)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)
@@ -99,24 +95,49 @@ def stream_files(
 def read_json_arrays(
     spark: SparkSession, path: str, schema: str, newest_only: bool = False
 ) -> DataFrame:
-    """Read files that each hold one JSON array of objects, shaped like ``read_json_lines``.
+    """Read the files in or below ``path`` that each hold one JSON array of objects.
 
-    A file is taken whole or not at all: one that does not parse, or has a value of another type
-    than declared, gives a single unreadable row. An array cannot be split, so each file must fit
-    in the memory of a task. With ``newest_only``, just the most recently modified files are read.
+    Rows are shaped like those of ``read_json_lines``, and have their ``place`` in the file from 1.
+    A file that does not parse gives a single row. Values may come as text, and one that cannot be
+    read as its declared type is a problem of its own object alone. An array cannot be split, so
+    each file must fit in a task. With ``newest_only``, just the last modified files are read.
     """
-    texts = spark.read.text(path, wholetext=True)
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     if newest_only:
-        listing = spark.read.format("binaryFile").load(path)
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         (newest,) = listing.selectExpr("unix_micros(max(modificationTime))").first()
-        modified = F.col("_metadata.file_modification_time")
-        texts = texts.where(F.unix_micros(modified) == newest)
-    files = texts.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        parse_whole_json(F.col("value"), f"array<struct<{schema}>>").alias("objects"),
+        texts = texts.where(F.unix_micros("_metadata.file_modification_time") == newest)
+
+    declared = StructType.fromDDL(schema)
+    as_text = _with_corrupt_column(", ".join(f"{name} string" for name in declared.names))
+    files = texts.select("_metadata.file_path", split_json_array(F.col("value")).alias("items"))
+    objects = (
+        files.withColumn("unparsed", F.isnull("items"))
+        .select("file_path", "unparsed", F.posexplode_outer("items").alias("index", "item"))
+        .where("unparsed OR index IS NOT NULL")
+        .withColumn("given", F.from_json("item", as_text))
+    )
+    values = {
+        field.name: f"try_cast(given.{field.name} AS {field.dataType.simpleString()})"
+        for field in declared
+    }
+    return objects.withColumn("problem", _problem_of_object(values)).selectExpr(
+        *(f"{value} AS {name}" for name, value in values.items()),
+        "file_path AS source_file",
+        "problem",
+        "index + 1L AS place",
+    )
+
+
+def _problem_of_object(values: dict[str, str]) -> Column:
+    bad_values = " ".join(
+        f"WHEN given.{name} != '' AND {value} IS NULL THEN 'bad {name}'"
+        for name, value in values.items()
     )
-    return files.withColumn("readable", F.isnotnull("objects")).selectExpr(
-        "inline(coalesce(objects, array(NULL)))", "source_file", "readable"
+    return F.expr(
+        f"CASE WHEN unparsed THEN '{_UNPARSED}'"
+        " WHEN given IS NULL OR given._corrupt_record IS NOT NULL THEN 'not an object'"
+        f" {bad_values} END"
     )
 
 
@@ -125,5 +146,6 @@ def _with_corrupt_column(schema: str) -> str:
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:
-    origin = {"source_file": F.col("_metadata.file_path"), "readable": F.isnull("_corrupt_record")}
+    problem = F.when(F.isnotnull("_corrupt_record"), _UNPARSED)
+    origin = {"source_file": F.col("_metadata.file_path"), "problem": problem}
     return scan.withColumns(origin).drop("_corrupt_record")

@@ -1,9 +1,59 @@
-"""The few file operations that the stores need, on any file system that Spark can reach."""
+"""The few file operations that the sources need, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_HEAD_BYTES = (1 << 13, 1 << 22)
+
+
+class FileHead(NamedTuple):
+    """A file and its first bytes, which are given as they read after any decompression."""
+
+    path: str
+    size: int
+    compressed: bool
+    head: bytes
+
+
+def file_heads(spark: SparkSession, paths: str | Sequence[str], head: re.Pattern) -> list[FileHead]:
+    """The files that Spark would read from ``paths``, each up to the end of the pattern ``head``.
+
+    Where that does not match within four megabytes, all that was read is given.
+    """
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+
+    def read(uri: str) -> FileHead:
+        path = path_class(unquote(uri))
+        files, codec = path.getFileSystem(settings), codecs.getCodec(path)
+        stream = codec.createInputStream(files.open(path)) if codec else files.open(path)
+        try:
+            start = b""
+            for size in _HEAD_BYTES:
+                start += bytes(stream.readNBytes(size))
+                if found := head.match(start):
+                    break
+        finally:
+            stream.close()
+        size = files.getFileStatus(path).getLen()
+        return FileHead(path.toString(), size, codec is not None, found[0] if found else start)
+
+    listed = spark.read.format("binaryFile").load(paths).inputFiles()
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(read, sorted(listed)))
+
+
+def literal_path(path: str) -> str:
+    """The path of a file, escaped so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Paths are relative to it."""
@@ -22,6 +72,10 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._files.exists(self._hadoop_path(relative))
 
+    def create_folder(self, relative: str) -> None:
+        """Create a folder and its parents unless they exist."""
+        self._files.mkdirs(self._hadoop_path(relative))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in order."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]

@@ -1,26 +1,31 @@
 """A landing zone: JSON records in ``year=/month=/day=`` folders, one set for each run date.
 
-Each write is an attempt with its own subfolder under the dates it covers, and counts only once
-its marker file exists. A date's content is its latest complete attempt. So a rerun replaces its
-own dates and no others, a reader never sees half a date, and nothing has to be deleted.
+Each write is an attempt with its own subfolder under the dates for which it has records. It counts
+only once its marker file exists, whose name tells which range of dates it stands for. A date's
+content is the latest complete attempt that covers it, even if that had nothing for it. So a rerun
+replaces its own dates and no others, a reader never sees half a date, and nothing is deleted.
 
 A zone has one writer at a time. To fill many dates, write them together.
 """
 
 import re
 import time
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
-from tallyhouse.sources.files import EXACT_TIMES, read_json_lines
+from tallyhouse.sources.files import EXACT_TIMES, ORIGIN_SCHEMA, read_json_lines
 from tallyhouse.sources.filesystem import Folder
 
+_MARKERS = "_complete"
 _ATTEMPTS = "year=*/month=*/day=*/attempt=*"
 _LAYOUT = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/attempt=(\d+)")
 
+_Day = tuple[int, ...]
+
 
 class LandingZone:
     """The landed records of one feed, which have the given schema."""
@@ -30,49 +35,92 @@ class LandingZone:
         self._folder = Folder(spark, root)
         self._schema = f"run_date date, {schema}"
 
-    def write(self, records: DataFrame) -> None:
-        """Land records under the dates in their ``run_date`` column."""
+    def write(self, records: DataFrame, covering: tuple[date, date] | None = None) -> None:
+        """Land records under the dates in their ``run_date`` column.
+
+        The other dates from the first to the last of ``covering`` are left empty.
+        """
         attempt = time.time_ns()
         day = {"year": F.year("run_date"), "month": F.month("run_date"), "day": F.day("run_date")}
         # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
         by_day = records.withColumns(day).hint("rebalance", *day)
         writer = by_day.withColumn("attempt", F.lit(attempt)).write.options(**EXACT_TIMES)
         writer.partitionBy(*day, "attempt").json(self._folder.path(), mode="append")
-        self._folder.create_text(f"_complete/{attempt}", "")
+        self._complete(attempt, covering or ())
+
+    def clear(self, first: date, last: date) -> None:
+        """Make a range of dates read as empty. If they already do, nothing is written."""
+        if self._folders_between(first, last):
+            self._complete(time.time_ns(), (first, last))
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The records of the run dates from ``first`` to ``last``, as ``read_json_lines`` has them.
 
         Either end may be left open. Only the folders of these dates are read.
         """
-        folders = [
-            self._folder.path(folder)
-            for day, folder in self._current_folders().items()
-            if (first is None or day >= _parts(first)) and (last is None or day <= _parts(last))
-        ]
-        if not folders:
-            schema = f"{self._schema}, source_file string, readable boolean"
-            return literal_rows(self._spark, [], schema)
-        return read_json_lines(self._spark, folders, self._schema)
+        return self._scan(self._folders_between(first, last))
+
+    def is_in_use(self) -> bool:
+        """Whether any attempt has been begun in this folder."""
+        return self._folder.exists(_MARKERS) or bool(self._folder.last_match(_ATTEMPTS))
+
+    def marker_folder(self) -> str:
+        """The folder in which a file appears for each complete attempt, for a stream to watch."""
+        self._folder.create_folder(_MARKERS)
+        return self._folder.path(_MARKERS)
+
+    def read_marked(self, markers: Iterable[str]) -> DataFrame:
+        """What is still current of the attempts that these marker files have completed."""
+        attempts = {_parse_marker(marker)[0] for marker in markers}
+        current = self._current().values()
+        return self._scan([folder for attempt, folder in current if attempt in attempts])
 
     def obsolete_paths(self) -> list[str]:
         """The folders of replaced and unfinished attempts, which include a running job's."""
-        current = set(self._current_folders().values())
+        current = set(self._folders_between(None, None))
         attempts = self._folder.glob(_ATTEMPTS)
         return [self._folder.path(folder) for folder in attempts if folder not in current]
 
-    def _current_folders(self) -> dict[tuple[int, ...], str]:
-        complete = set(self._folder.glob("_complete/*"))
+    def _complete(self, attempt: int, covering: Collection[date]) -> None:
+        name = "_".join(map(str, (attempt, *covering)))
+        self._folder.create_text(f"{_MARKERS}/{name}", name)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self._spark, [], f"{self._schema}, {ORIGIN_SCHEMA}")
+        return read_json_lines(self._spark, list(map(self._folder.path, folders)), self._schema)
+
+    def _folders_between(self, first: date | None, last: date | None) -> list[str]:
+        return [folder for day, (_, folder) in self._current().items() if _within(day, first, last)]
+
+    def _current(self) -> dict[_Day, tuple[int, str]]:
+        """The attempt and folder of each date that has records."""
+        complete = dict(map(_parse_marker, self._folder.glob(f"{_MARKERS}/[0-9]*")))
         attempts = sorted(
             (*map(int, _LAYOUT.fullmatch(folder).groups()), folder)
             for folder in self._folder.glob(_ATTEMPTS)
         )
-        return {
-            tuple(day): folder
+        latest = {
+            tuple(day): (attempt, folder)
             for *day, attempt, folder in attempts
-            if f"_complete/{attempt}" in complete
+            if attempt in complete
+        }
+        ranges = [(attempt, covered) for attempt, covered in complete.items() if covered]
+        return {
+            day: (attempt, folder)
+            for day, (attempt, folder) in latest.items()
+            if not any(later > attempt and _within(day, *covered) for later, covered in ranges)
         }
 
 
-def _parts(day: date) -> tuple[int, ...]:
+def _parse_marker(path: str) -> tuple[int, list[date]]:
+    attempt, *covered = path.rpartition("/")[2].split("_")
+    return int(attempt), list(map(date.fromisoformat, covered))
+
+
+def _within(day: _Day, first: date | None, last: date | None) -> bool:
+    return (first is None or day >= _parts(first)) and (last is None or day <= _parts(last))
+
+
+def _parts(day: date) -> _Day:
     return day.year, day.month, day.day

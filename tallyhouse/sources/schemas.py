@@ -1,7 +1,7 @@
 """The declared schemas of the input tables. No reader infers a schema from the data."""
 
-SERVICE_REQUESTS = """
-    record_no bigint, landed_at timestamp_ntz, unique_id string,
+REQUEST_FIELDS = """
+    unique_id string,
     created_date string, closed_date string, resolution_action_updated_date string,
     resolution_description string, complaint_type string, descriptor string, status string,
     open_data_channel_type string, agency string, agency_name string,
@@ -9,6 +9,8 @@ SERVICE_REQUESTS = """
     incident_zip string, latitude double, longitude double
 """
 
+SERVICE_REQUESTS = f"record_no bigint, landed_at timestamp_ntz, {REQUEST_FIELDS}"
+
 AB_VISITS = """
     line_no bigint, user_id bigint, visited_at timestamp_ntz,
     test_group string, landing_page string, converted int
@@ -66,6 +68,17 @@ BASEBALL_CODES = """
     league string, nickname string, franch_id string, category string
 """
 
+# The same codes as four files of their own.
+BASEBALL_CODE_FILES = {
+    code_file: ", ".join(["line_no bigint", *(f"{name} string" for name in ("code", *columns))])
+    for code_file, columns in {
+        "person": ("first_name", "last_name"),
+        "park": ("name", "aka", "city", "state", "notes"),
+        "team": ("league", "city", "nickname", "franch_id"),
+        "appearance_type": ("name", "category"),
+    }.items()
+}
+
 SOCCER_MATCHES = """
     match_id bigint, country_id bigint, league_id bigint, season string, stage int,
     match_date timestamp_ntz, home_team_api_id bigint, away_team_api_id bigint,
@@ -74,6 +87,13 @@ SOCCER_MATCHES = """
 
 SOCCER_NAMES = "entity_id bigint, kind string, name string, country_id bigint, short_name string"
 
+# The same names as three tables of their own.
+SOCCER_NAME_FILES = {
+    "countries": "country_id bigint, name string",
+    "leagues": "league_id bigint, country_id bigint, name string",
+    "teams": "team_id bigint, name string",
+}
+
 TEXT_MESSAGES = "message_id bigint, handle_id bigint, is_from_me int, date_ns bigint, body string"
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -93,6 +113,7 @@ BY_TABLE = {
     "soccer_matches": SOCCER_MATCHES,
     "soccer_names": SOCCER_NAMES,
     "text_messages": TEXT_MESSAGES,
+    "chat_messages": TEXT_MESSAGES,
     "documents": DOCUMENTS,
     "liked_video_pages": LIKED_VIDEO_PAGES,
     "track_catalog": TRACK_CATALOG,

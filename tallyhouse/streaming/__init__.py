@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as files arrive.
 
 They share their logic with the batch jobs and give the same results. None has a watermark,
-because no row is ever too late. Each creates its tables first, so that they can be read before
-any file has arrived.
+because no row is ever too late, and none keeps state in Spark: all that it must remember is in its
+tables. Each creates those first, so that they can be read before any file has arrived.
 """

@@ -28,14 +28,15 @@ def keep_test_current(store: TableStore, feed: Feed) -> None:
         counts = store.read(_OUTCOMES.name).agg(*arm_counts(weight=_OUTCOMES.count))
         store.save(CURRENT_TEST, _TEST_SCHEMA, with_test(counts))
 
+    def prepare(visits: DataFrame) -> DataFrame:
+        return _OUTCOMES.needed_columns(usable_visits(visits))
+
     def merge(batch: DataFrame) -> None:
-        with store.transaction():
-            _OUTCOMES.merge(store, batch, ["line_no"])
-            save_test()
+        _OUTCOMES.merge(store, batch, ["line_no"])
+        save_test()
 
     with store.transaction():
         if CURRENT_TEST not in store.names():
             _OUTCOMES.create(store)
             save_test()
-    visits = usable_visits(feed.read(store.spark, schemas.AB_VISITS))
-    feed.run(_OUTCOMES.needed_columns(visits), store, CURRENT_TEST, merge)
+    feed.follow(store, CURRENT_TEST, schemas.AB_VISITS, prepare, merge)

@@ -3,11 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tallyhouse.sources.files import stream_files
+from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.files import stream_files, stream_paths
+from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.store import TableStore
 
+Merge = Callable[[DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -22,33 +26,61 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows of the arriving files."""
-        return stream_files(spark, self.folder, schema, self.file_format, self.files_per_batch)
-
-    def run(
+    def follow(
         self,
-        rows: DataFrame,
         store: TableStore,
         name: str,
-        merge: Callable[[DataFrame], object],
-        output_mode: str = "append",
+        schema: str,
+        prepare: Callable[[DataFrame], DataFrame],
+        merge: Merge,
     ) -> None:
-        """Call ``merge`` on each batch of ``rows``, going on from where the last run stopped.
+        """``run`` on the rows of the arriving files, after ``prepare`` has narrowed them.
 
-        Spark offers a batch again if a run stops between the merge and saving its progress, so
-        merging a batch twice must leave the same tables. Progress is kept inside the store, so
-        that the two cannot be lost or restored apart.
+        Spark cannot see what ``merge`` reads, so only ``prepare`` prunes the scan.
+        """
+        spark, limit = store.spark, self.files_per_batch
+
+        def merge_csv(paths: list[str]) -> None:
+            merge(prepare(read_csv(spark, list(map(literal_path, paths)), schema)))
+
+        # Spark's own CSV stream would match the columns by position.
+        if self.file_format == "csv":
+            self.follow_paths(self.folder, store, name, merge_csv)
+        else:
+            rows = stream_files(spark, self.folder, schema, self.file_format, limit)
+            self.run(prepare(rows), store, name, merge)
+
+    def follow_paths(
+        self, folder: str, store: TableStore, name: str, merge: Callable[[list[str]], object]
+    ) -> None:
+        """``run`` on the paths of the files that arrive in a folder."""
+        files = stream_paths(store.spark, folder, self.files_per_batch)
+        self.run(files, store, name, lambda batch: merge([file.path for file in batch.collect()]))
+
+    def run(self, rows: DataFrame, store: TableStore, name: str, merge: Merge) -> None:
+        """Merge each batch of ``rows`` exactly once, going on from where the last run stopped.
+
+        Progress is kept inside the store, so that the two cannot be lost or restored apart.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
+            rows.writeStream.option("checkpointLocation", store.folder.path(f"_streams/{name}"))
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: merge(batch))
+            .foreachBatch(lambda batch, number: self.publish(store, name, number, merge, batch))
             .start()
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def publish(
+        self, store: TableStore, name: str, number: int, merge: Merge, batch: DataFrame
+    ) -> None:
+        """Merge a batch and record its number, in one transaction.
+
+        Spark offers a batch again if a run stops before it has saved its progress.
+        """
+        with store.transaction():
+            if store.claim_batch(name, number):
+                merge(batch)

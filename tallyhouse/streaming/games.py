@@ -14,11 +14,12 @@ GAMES = "game"
 def append_new_games(store: TableStore, feed: Feed) -> None:
     """Insert each game from its first report. A stored game never changes."""
     with store.transaction():
-        store.create(GAMES, f"{GAME_SCHEMA}, line_no bigint")
+        store.create(GAMES, f"{GAME_SCHEMA}, line_no bigint", ["game_id"], insert_only=True)
+
+    def prepare(log: DataFrame) -> DataFrame:
+        return game_rows(keyed_reports(log), "line_no")
 
     def merge(batch: DataFrame) -> None:
-        with store.transaction():
-            store.add(GAMES, absent_rows(store.read(GAMES), batch, ["game_id"], ["line_no"]))
+        store.add(GAMES, absent_rows(store.read(GAMES), batch, ["game_id"], ["line_no"]))
 
-    reports = keyed_reports(feed.read(store.spark, schemas.GAME_LOG))
-    feed.run(game_rows(reports, "line_no"), store, GAMES, merge)
+    feed.follow(store, GAMES, schemas.GAME_LOG, prepare, merge)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.warehouse.extract import request_landing
 from tallyhouse.plans.warehouse.load import create_zones, load_batch
 from tallyhouse.plans.warehouse.records import VERSION_SCHEMA, newest_first, or_unknown, typed
 from tallyhouse.sources import schemas
@@ -22,13 +23,25 @@ STATUS_COUNTS = Tally(
 )
 
 
-def keep_warehouse_current(store: TableStore, feed: Feed) -> None:
-    """Load every new file of JSON lines into the star. Files may arrive in any order."""
+def keep_warehouse_current(store: TableStore, feed: Feed, is_landing_zone: bool = False) -> None:
+    """Load every new file of JSON lines into the star. Files may arrive in any order.
+
+    A landing zone is followed by its markers, so that unfinished attempts are never loaded. Set
+    ``is_landing_zone`` for one that may still be empty; any other is recognized.
+    """
     with store.transaction():
         create_zones(store)
-    schema = schemas.SERVICE_REQUESTS
-    landed = stream_json_lines(store.spark, feed.folder, schema, feed.files_per_batch)
-    feed.run(landed, store, "warehouse", partial(load_batch, store))
+    landing = request_landing(store.spark, feed.folder)
+
+    def load_attempts(markers: list[str]) -> None:
+        load_batch(store, landing.read_marked(markers))
+
+    if is_landing_zone or landing.is_in_use():
+        feed.follow_paths(landing.marker_folder(), store, "landing_zone", load_attempts)
+    else:
+        schema = schemas.SERVICE_REQUESTS
+        landed = stream_json_lines(store.spark, feed.folder, schema, feed.files_per_batch)
+        feed.run(landed, store, "warehouse", partial(load_batch, store))
 
 
 def keep_status_counts_current(store: TableStore, feed: Feed) -> None:
@@ -36,15 +49,14 @@ def keep_status_counts_current(store: TableStore, feed: Feed) -> None:
     with store.transaction():
         STATUS_COUNTS.create(store)
 
-    def merge(batch: DataFrame) -> None:
-        with store.transaction():
-            STATUS_COUNTS.merge(store, batch, newest_first())
-
-    records = typed(feed.read(store.spark, schemas.SERVICE_REQUESTS))
-    groups = {
-        "created_day": F.to_date("created_date"),
-        "agency": or_unknown("agency"),
-        "status": or_unknown("status"),
-    }
-    rows = records.where("unique_id IS NOT NULL").withColumns(groups)
-    feed.run(STATUS_COUNTS.needed_columns(rows), store, STATUS_COUNTS.name, merge)
+    def prepare(records: DataFrame) -> DataFrame:
+        groups = {
+            "created_day": F.to_date("created_date"),
+            "agency": or_unknown("agency"),
+            "status": or_unknown("status"),
+        }
+        rows = typed(records).where("unique_id IS NOT NULL").withColumns(groups)
+        return STATUS_COUNTS.needed_columns(rows)
+
+    merge = partial(STATUS_COUNTS.merge, store, order=newest_first())
+    feed.follow(store, STATUS_COUNTS.name, schemas.SERVICE_REQUESTS, prepare, merge)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import added_totals
 from tallyhouse.plans.soccer.names import LEAGUE_KEY, Names
 from tallyhouse.plans.soccer.standings import (
+    RESULT,
     SHORT_TOTALS,
     TABLE,
     TOTALS,
@@ -12,6 +14,7 @@ from tallyhouse.plans.soccer.standings import (
     team_totals,
     with_position,
 )
+from tallyhouse.scratch import reusable
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.feed import Feed
@@ -19,31 +22,30 @@ from tallyhouse.streaming.feed import Feed
 STANDINGS = "standings"
 
 _ALL_TOTALS = "team_totals"
-_NEW_TOTALS = "team_totals.touched"
+_TOTALS_KEY = (*LEAGUE_KEY, "season", "team_id")
 
 
 def keep_standings_current(store: TableStore, feed: Feed, names: Names) -> None:
-    """Sum results in a streaming aggregate, and rank anew the tables that a batch has touched.
+    """Add each batch's results to the stored totals, and rank anew the tables that it touches.
 
     Totals are kept for all teams, so away matches count once a team has hosted its first.
     """
     totals_schema = _schema("country_id", *TOTALS)
     with store.transaction():
-        store.create(_ALL_TOTALS, totals_schema, [*LEAGUE_KEY, "season", "team_id"])
+        store.create(_ALL_TOTALS, totals_schema, _TOTALS_KEY)
         store.create(STANDINGS, f"{_schema(*SHORT_TOTALS)}, position int", [*TABLE, "team_id"])
 
-    def merge(changed_totals: DataFrame) -> None:
-        with store.transaction():
-            store.save(_NEW_TOTALS, totals_schema, changed_totals)
-            store.promote(_NEW_TOTALS, _ALL_TOTALS)
+    def prepare(matches: DataFrame) -> DataFrame:
+        return matches.select(*LEAGUE_KEY, "season", *RESULT)
 
-            tables = store.read(_NEW_TOTALS).select(*TABLE).distinct()
-            totals = lookup(store.read(_ALL_TOTALS), tables, TABLE, "left_semi")
-            store.add(STANDINGS, with_position(standings(totals, names)))
-            store.drop(_NEW_TOTALS)
+    def merge(matches: DataFrame) -> None:
+        batch = reusable(team_totals(matches))
+        store.add(_ALL_TOTALS, added_totals(store.read(_ALL_TOTALS), batch, _TOTALS_KEY))
+        tables = batch.select(*TABLE).distinct()
+        totals = lookup(store.read(_ALL_TOTALS), tables, TABLE, "left_semi")
+        store.add(STANDINGS, with_position(standings(totals, names)))
 
-    matches = feed.read(store.spark, schemas.SOCCER_MATCHES)
-    feed.run(team_totals(matches), store, STANDINGS, merge, output_mode="update")
+    feed.follow(store, STANDINGS, schemas.SOCCER_MATCHES, prepare, merge)
 
 
 def _schema(*numbers: str) -> str:

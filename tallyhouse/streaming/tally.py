@@ -36,7 +36,7 @@ class Tally:
         return f"{self.identity}, {self.groups}"
 
     def needed_columns(self, stream: DataFrame) -> DataFrame:
-        """Narrow a stream. Spark cannot see what a batch function reads, so it prunes nothing."""
+        """Narrow a stream to what ``merge`` takes."""
         return stream.select(*StructType.fromDDL(self.row_schema).names)
 
     def create(self, store: TableStore) -> None:
@@ -48,7 +48,7 @@ class Tally:
         """Take in a batch, inside a transaction. A key's first row under ``order`` is current."""
         current, touched = f"{self.name}.current", f"{self.name}.touched"
         before = reusable(touched_rows(store.read(current), batch, self.key))
-        store.save(touched, self.row_schema, keep_first(before.unionByName(batch), self.key, order))
+        store.stage(touched, current, keep_first(before.unionByName(batch), self.key, order))
         store.promote(touched, current)
 
         by = StructType.fromDDL(self.groups).names

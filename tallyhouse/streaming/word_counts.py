@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.merge import added_totals
 from tallyhouse.plans.messages.word_counts import monthly_counts
+from tallyhouse.scratch import materialize
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.feed import Feed
@@ -10,16 +12,19 @@ from tallyhouse.streaming.feed import Feed
 WORD_COUNTS = "monthly_word_counts"
 
 _SCHEMA = "sent_month date, word string, n bigint"
+_KEY = ("sent_month", "word")
 
 
 def keep_word_counts_current(store: TableStore, feed: Feed) -> None:
-    """Count words in a streaming aggregate, and upsert the counts that each batch has changed."""
+    """Count the words of each batch, and add them to the stored counts."""
     with store.transaction():
-        store.create(WORD_COUNTS, _SCHEMA, key=["sent_month", "word"])
+        store.create(WORD_COUNTS, _SCHEMA, _KEY)
 
-    def merge(changed_counts: DataFrame) -> None:
-        with store.transaction():
-            store.add(WORD_COUNTS, changed_counts)
+    def prepare(messages: DataFrame) -> DataFrame:
+        return messages.select("date_ns", "body")
 
-    messages = feed.read(store.spark, schemas.TEXT_MESSAGES)
-    feed.run(monthly_counts(messages), store, WORD_COUNTS, merge, output_mode="update")
+    def merge(messages: DataFrame) -> None:
+        batch = materialize(monthly_counts(messages))
+        store.add(WORD_COUNTS, added_totals(store.read(WORD_COUNTS), batch, _KEY))
+
+    feed.follow(store, WORD_COUNTS, schemas.TEXT_MESSAGES, prepare, merge)

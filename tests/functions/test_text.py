@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import text
-from tallyhouse.functions.json_text import parse_whole_json
+from tallyhouse.functions.json_text import parse_json_object, split_json_array
 from tallyhouse.functions.sql_text import is_one_of, quoted
 from tests.helpers import assert_maps, frame, rows_of
 
@@ -51,7 +51,15 @@ def test_json_is_parsed_whole_or_not_at_all(spark):
         "": None,
         None: None,
     }
-    assert_maps(spark, lambda json: parse_whole_json(json, "struct<a: int>"), "string", expected)
+    escapes = ['{"a": 1, "x": NaN}', '{"a": 1}], "x": [1', '{"a": 1}, {}]}', '{"a": 1}, {"a": 2}']
+    expected |= dict.fromkeys(escapes)
+    assert_maps(spark, lambda json: parse_json_object(json, "a int"), "string", expected)
+
+
+def test_only_a_whole_json_array_is_split(spark):
+    expected = {' [{"a":1}, 2, null]\n': ['{"a":1}', "2", None], "[]": []}
+    expected |= dict.fromkeys(["", "{}", "[1", "[1] x", "[1], [2]", "[NaN]", '[1]], "x": [[2]'])
+    assert_maps(spark, split_json_array, "string", expected)
 
 
 def test_sql_text_survives_quotes_and_backslashes(spark):

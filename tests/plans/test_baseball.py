@@ -4,7 +4,7 @@ from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.plans.baseball import appearances, codes, database, duckdb_sql, games, queries
 from tallyhouse.plans.baseball.importing import import_game_log
 from tallyhouse.sources import schemas
-from tallyhouse.sources.files import CSV_DIALECT
+from tallyhouse.sources.csv_files import CSV_DIALECT
 from tests.helpers import assert_matches_sql, assert_rows, frame, name_of, rows_of, run_sql
 
 EXPECTED = {
@@ -66,9 +66,11 @@ def test_repeated_reports_count_once_in_each_slot(spark, either_size):
     assert_rows(types, zip(["O1", "D3", "O2", None, "D3"]))
 
 
-def test_a_stored_game_id_is_filled_in_only_where_null(spark):
-    log = log_of(spark, {}, {}).selectExpr("*", "if(line_no = 0, 'kept', NULL) AS game_id")
-    assert_rows(games.with_game_id(log).select("game_id"), [("kept",), ("20010405AAA0",)])
+def test_an_imported_game_id_is_filled_in_only_where_null(spark, tmp_path):
+    log = log_of(spark, {}, {}).selectExpr("if(line_no = 0, 'kept', NULL) AS game_id", "*")
+    log.write.options(**CSV_DIALECT).csv(str(tmp_path / "log"))
+    table = import_game_log(spark, str(tmp_path / "log"), str(tmp_path / "tables"), "keyed_log")
+    assert_rows(table.select("game_id"), [("kept",), ("20010405AAA0",)])
 
 
 def test_importing_replaces_unless_asked_to_append(spark, tmp_path):

@@ -20,6 +20,10 @@ EXPECTED = {
     queries.message_word_cloud_weights: duckdb_sql.WORD_CLOUDS,
     queries.message_text_export: duckdb_sql.EXPORTED_LINES,
 }
+PHRASE_CLOUDS = {
+    "text_messages": queries.message_word_cloud_phrases,
+    "chat_messages": queries.chat_word_cloud_phrases,
+}
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
@@ -70,15 +74,17 @@ def test_a_phrase_takes_its_words_and_plurals_join_their_singular(spark):
     )
 
 
-def test_phrase_clouds_match_counting_in_python(spark, data_dir):
-    sql = "SELECT handle_id, body FROM text_messages WHERE handle_id NOT NULL AND body NOT NULL"
+@pytest.mark.parametrize("table", PHRASE_CLOUDS)
+def test_phrase_clouds_match_counting_in_python(spark, data_dir, table):
+    sql = f"SELECT handle_id, body FROM {table} WHERE handle_id NOT NULL AND body NOT NULL"
     expected = []
     for handle_id, rows in by_group(run_sql(data_dir, sql)[1]).items():
         terms = counted_terms([body for _, body in rows])
         top = sorted(terms.items(), key=lambda item: (-item[1], item[0]))[: clouds.CLOUD_SIZE]
         expected += [(handle_id, term, " " in term, n, n / top[0][1]) for term, n in top]
-    assert "well known" in {term for _, term, *_ in expected}
-    assert_rows(queries.message_word_cloud_phrases(spark, data_dir), expected)
+    phrases = {term for _, term, is_phrase, *_ in expected if is_phrase}
+    assert "well known" in phrases if table == "text_messages" else phrases
+    assert_rows(PHRASE_CLOUDS[table](spark, data_dir), expected)
 
 
 def counted_terms(bodies):

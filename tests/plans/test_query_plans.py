@@ -1,5 +1,6 @@
 """What the physical plans must look like for the jobs to hold up on large inputs."""
 
+import logging
 import re
 from datetime import date
 
@@ -9,17 +10,11 @@ from tallyhouse.plans.messages.backup import conversations
 from tallyhouse.plans.named import named_queries
 from tallyhouse.plans.warehouse.extract import extract_window
 from tallyhouse.sources.files import read_table
-from tests.helpers import plan_of, session_settings
+from tests.helpers import fail, plan_of, written_plans
 
 BY_SLICE = re.compile(r"windowspecdefinition\(_slice#\d+,")
 
 
-@pytest.fixture(autouse=True)
-def whole_plans(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        yield
-
-
 @pytest.fixture
 def plan(spark, sample_dir):
     return lambda name: plan_of(named_queries()[name](spark, sample_dir))
@@ -31,6 +26,7 @@ def plan(spark, sample_dir):
         "appointments_clean",
         "ab_clean_visits",
         "baseball_role_appearances",
+        "baseball_player_appearances",
         "baseball_league_spans",
         "message_conversation_overview",
         "survey_country_means",
@@ -41,6 +37,23 @@ def test_one_scan_and_one_shuffle(plan, name):
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("name", "logged"),
+    [
+        ("noshow_report", "'repeated_ids'"),
+        ("survey_best_markets", "'has_interest'"),
+        ("baseball_game_table", "'rows_without_key'"),
+        ("baseball_innings", "'invalid'"),
+        ("baseball_appearance_ids", ""),
+    ],
+)
+def test_a_job_and_its_report_share_one_scan(plan, sample_dir, caplog, monkeypatch, name, logged):
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.collect", fail)
+    with caplog.at_level(logging.INFO), written_plans() as plans:
+        plans.append(plan(name))
+    assert "".join(plans).count(sample_dir) == 1 and logged in caplog.text
+
+
 def test_only_the_needed_columns_of_the_wide_log_are_read(plan):
     assert "ReadSchema: struct<game_date:int,h_league:string>" in plan("baseball_league_spans")
 

@@ -17,6 +17,7 @@ EXPECTED = {
     queries.warehouse_load_audit: duckdb_sql.LOAD_AUDIT,
     queries.requests_resolution_report: duckdb_sql.RESOLUTION_TIMES,
     queries.requests_top_locations: duckdb_sql.TOP_LOCATIONS,
+    queries.warehouse_backlog_report: duckdb_sql.BACKLOG,
 }
 
 

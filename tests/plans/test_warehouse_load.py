@@ -5,11 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.plans.warehouse import load, raw
+from tallyhouse.plans.warehouse import ingest, load, raw
 from tallyhouse.plans.warehouse.dimensions import member_list
 from tallyhouse.plans.warehouse.extract import extract_and_land, request_landing
 from tallyhouse.sources import schemas
-from tests.helpers import assert_rows, fail, frame, rows_of
+from tests.helpers import assert_rows, fail, frame, plan_of, rows_of, shuffled_scans, written_plans
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
 LOT = "3000010007"
@@ -108,6 +108,17 @@ def test_a_day_without_a_landing_is_skipped(store, landing):
     assert store.names() == []
 
 
+def test_stored_rows_are_not_shuffled_by_a_daily_load_or_a_read(store, landing, as_if_large):
+    load.full_load(store, landing, until=MONDAY)
+    for run_date in (TUESDAY, MONDAY):
+        stored = store.folder.glob("*/*-buckets-*")
+        with written_plans() as plans:
+            load.daily_load(store, landing, run_date)
+        plans += map(plan_of, [store.read("prod.fact_service_request"), load.read_locations(store)])
+        scans = shuffled_scans(plans, stored)
+        assert len(scans) >= 2 * len(stored) and not any(scans)
+
+
 def test_a_request_closed_at_midnight_is_extracted_twice(spark, tmp_path):
     closed = {
         "before": "2024-03-03T23:59:59.999",
@@ -141,3 +152,42 @@ def test_the_raw_load_rejects_what_has_no_id_and_empties_the_table_first(store,
     assert_rows(table.select("unique_id", "created_date", "bad_dates"), [("a", None, 1)])
     rejects = store.read(raw.REJECTED).select("record_no", "reason")
     assert_rows(rejects, [(2, "no unique_id"), (None, "does not parse")])
+
+
+def test_versions_without_a_number_all_stay(store, tmp_path):
+    objects = [{"unique_id": "a", "latitude": "40.7"}, {"unique_id": "a", "latitude": 41}, {}, {}]
+    (tmp_path / "one.json").write_text(json.dumps(objects))
+    table = raw.load_json_arrays(store, str(tmp_path / "one.json"))
+    assert_rows(table.select("latitude"), [(40.7,), (41.0,)])
+    assert store.read(raw.REJECTED).count() == 2
+
+
+def test_extracts_are_loaded_and_later_ones_merged(spark, store, tmp_path):
+    def extracts(folder, files):
+        for name, content in files.items():
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / folder / name).write_text(content.replace("'", '"'))
+        return str(tmp_path / folder)
+
+    def requests():
+        star = load.read_requests(store, "hour(landed_at) AS hour", "record_no")
+        return rows_of(star, "service_request_id", "status", "hour", "record_no")
+
+    zone = request_landing(spark, str(tmp_path / "landing"))
+    night = {
+        "20240304T020000/1.json": "[{'unique_id': 'a', 'status': 'Open'}, {}, {'unique_id': 'b'}]",
+        "20240304T020000/2.json": "[{'unique_id': 'x'}, {'uniq",
+        "20240304T020000/3.json": "[{'unique_id': 'c', 'latitude': 'north'}, {'unique_id': 'a'}]",
+        "undated.json": "[{'unique_id': 'd'}]",
+    }
+    assert ingest.load_extracts(store, zone, extracts("night", night))
+    assert requests() == [("a", "Unknown", 2, 5), ("b", "Unknown", 2, 3)]
+    reasons = ["bad latitude", "does not parse", "no landing time in the path", "no unique_id"]
+    assert_rows(store.read(raw.REJECTED).select("reason"), zip(reasons))
+
+    assert not ingest.load_extracts(store, zone, extracts("quiet", {"0.json": "[]"}), merge=True)
+    morning = extracts("later", {"20240304T060000.json": "[{'unique_id': 'b', 'status': 'Done'}]"})
+    for merge in (True, False):
+        assert ingest.load_extracts(store, zone, morning, merge)
+        assert requests() == [("a", "Unknown", 2, 5), ("b", "Done", 6, 1)]
+    assert zone.read().count() == 4

@@ -18,20 +18,10 @@ def test_declared_schemas_match_the_tables(spark, sample_dir, table):
     assert declared.dtypes == spark.read.parquet(f"{sample_dir}/{table}.parquet").dtypes
 
 
-@pytest.mark.parametrize(("line_end", "quoted_break"), [("\n", "\r\n"), ("\r\n", "\n")])
-def test_csv_is_named_by_position_and_keeps_awkward_text(spark, tmp_path, line_end, quoted_break):
-    lines = ["Number,Text", '1,"a, ""b""\r\nc"', "2, 007 ", "3,", '4,""', "5,back\\"]
-    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
-    assert_rows(
-        files.read_csv(spark, str(tmp_path), SCHEMA),
-        [(1, f'a, "b"{quoted_break}c'), (2, " 007 "), (3, None), (4, None), (5, "back\\")],
-    )
-
-
-def test_a_malformed_csv_line_fails_the_read(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,note\none,x\n")
+def test_a_broken_json_line_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"id": 1}\n{"id": ')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        files.read_csv(spark, str(tmp_path), SCHEMA).collect()
+        files.read_input(spark, str(tmp_path), SCHEMA, "json").collect()
 
 
 def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
@@ -42,19 +32,22 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
     assert_rows(numbered, [(n, n) for n in range(1, 400)])
 
 
-def test_json_array_files_are_taken_whole_or_not_at_all(spark, tmp_path):
+def test_a_bad_value_costs_its_object_and_broken_text_its_file(spark, tmp_path):
     (tmp_path / "good.json").write_text('[\n {"id": 1, "extra": 0},\n {"note": "x"}\n]')
     (tmp_path / "empty.json").write_text("[]")
     (tmp_path / "cut.json").write_text('[{"id": 2}, {"id": ')
-    (tmp_path / "mistyped.json").write_text('[{"id": 3}, {"id": "four"}]')
+    (tmp_path / "mixed.json").write_text('[{"id": "3"}, {"id": "four"}, 5, {"id": 6, "note": 7}]')
     landed = files.read_json_arrays(spark, str(tmp_path), SCHEMA)
     assert_rows(
         landed.withColumn("source_file", F.substring_index("source_file", "/", -1)),
         [
-            (1, None, "good.json", True),
-            (None, "x", "good.json", True),
-            (None, None, "cut.json", False),
-            (None, None, "mistyped.json", False),
+            (1, None, "good.json", None, 1),
+            (None, "x", "good.json", None, 2),
+            (None, None, "cut.json", "does not parse", None),
+            (3, None, "mixed.json", None, 1),
+            (None, None, "mixed.json", "bad id", 2),
+            (None, None, "mixed.json", "not an object", 3),
+            (6, "7", "mixed.json", None, 4),
         ],
     )
 

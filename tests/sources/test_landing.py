@@ -36,6 +36,15 @@ def test_a_rerun_replaces_its_own_dates_only(spark, landing):
     assert_rows(replaced.select("note"), [("old",), ("older",)])
 
 
+def test_a_date_that_is_empty_in_a_rerun_reads_as_empty(spark, landing):
+    landing.write(records(spark, (SEPTEMBER, "moves"), (date(2024, 10, 2), "outside")))
+    landing.write(records(spark, (OCTOBER, "moved")), covering=(SEPTEMBER, OCTOBER))
+    assert_rows(landing.read().select("note"), [("moved",), ("outside",)])
+    landing.clear(date.min, OCTOBER)
+    assert_rows(landing.read().select("note"), [("outside",)])
+    assert len(landing.obsolete_paths()) == 2
+
+
 def test_an_unfinished_attempt_is_invisible(spark, landing, monkeypatch):
     landing.write(records(spark, (OCTOBER, "complete")))
     monkeypatch.setattr(Folder, "create_text", fail)
@@ -45,4 +54,4 @@ def test_an_unfinished_attempt_is_invisible(spark, landing, monkeypatch):
 
 
 def test_an_empty_zone_reads_as_no_rows(landing):
-    assert_rows(landing.read().select("note", "readable"), [])
+    assert_rows(landing.read().select("note", "problem"), [])

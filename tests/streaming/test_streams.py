@@ -12,24 +12,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.soccer.names import Names
+from tallyhouse.plans.warehouse.extract import request_landing
 from tallyhouse.plans.warehouse.load import read_requests
 from tallyhouse.sources import schemas
-from tallyhouse.sources.files import CSV_DIALECT
+from tallyhouse.sources.csv_files import CSV_DIALECT
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import experiment, games, requests, standings, word_counts
 from tallyhouse.streaming.feed import Feed
-from tests.helpers import assert_rows, fail, frame, rows_of
+from tests.helpers import assert_rows, fail, frame, rows_of, shuffled_scans, written_plans
 
 
 class StoppingFeed(Feed):
     """Stops after a batch is merged but before Spark has saved that it was."""
 
-    def run(self, rows, store, name, merge, output_mode="append"):
-        super().run(rows, store, name, lambda batch: fail(merge(batch)), output_mode)
+    def publish(self, *batch):
+        fail(super().publish(*batch))
 
 
 @pytest.fixture
-def deliver(spark, store, tmp_path):
+def deliver(spark, store, tmp_path, as_if_large):
     folder = tmp_path / "incoming"
     folder.mkdir()
 
@@ -43,11 +45,16 @@ def deliver(spark, store, tmp_path):
 
         land(first)
         start(Feed)
+        stored = store.folder.glob("*/*-buckets-*")
         land(second)
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        with pytest.raises(StreamingQueryException, match="stopped for"), written_plans() as plans:
             start(StoppingFeed)
         start(Feed)
 
+        stored_scans = shuffled_scans(plans, stored)
+        assert stored_scans and not any(stored_scans), "a batch leaves the stored rows in place"
+        assert not store.folder.glob("_streams/*/state"), "Spark keeps no state"
+
         published = store.folder.glob("_manifests/*.json")
         start(Feed)
         assert store.folder.glob("_manifests/*.json") == published, "no file was new"
@@ -81,6 +88,29 @@ def test_the_star_ignores_older_versions_that_arrive_later(deliver, store):
     )
 
 
+def test_unfinished_attempts_in_a_landing_zone_are_ignored(spark, store, tmp_path, monkeypatch):
+    feed = Feed(str(tmp_path / "landing"), "json")
+
+    def land(record):
+        rows = [{"run_date": date(2024, 3, 1), **record}]
+        dated = frame(spark, f"run_date date, {schemas.SERVICE_REQUESTS}", rows)
+        request_landing(spark, feed.folder).write(dated)
+
+    land(request(1, "complete", "Open"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Folder, "create_text", fail)
+        land(request(2, "cut off", "Open"))
+    requests.keep_warehouse_current(store, feed)
+    assert_rows(read_requests(store).select("service_request_id"), [("complete",)])
+
+
+def test_a_broken_line_stops_a_stream_instead_of_becoming_nulls(store, tmp_path):
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "a.json").write_text('{"date_ns": 0, "body": "cut')
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE|MALFORMED"):
+        word_counts.keep_word_counts_current(store, Feed(str(tmp_path / "incoming"), "json"))
+
+
 def test_a_correction_moves_a_request_out_of_its_old_group(deliver, store):
     deliver(requests.keep_status_counts_current, schemas.SERVICE_REQUESTS, *REQUEST_DELIVERIES)
     day = date(2024, 2, 29)

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.plans.named import named_queries
 from tallyhouse.plans.warehouse.duckdb_sql import LANDED_EXTRACTS
-from tests.helpers import assert_rows, run_sql
+from tallyhouse.sources import schemas
+from tests.helpers import assert_rows, frame, rows_of, run_sql
 
 SOCCER = ["soccer_matches", "soccer_names"]
 
@@ -61,7 +63,7 @@ def test_an_unknown_query_is_refused(capsys):
 
 def test_the_experiment_takes_a_csv_log_in_file_order(result_of, csv):
     log = csv(
-        "user,time,group,page,converted",
+        "user_id,visited_at,test_group,landing_page,converted",
         "1,2024-05-02 10:00:00.123456,treatment,new_page,1",
         "2,2024-05-01 10:00:00,control,old_page,0",
         "1,2024-05-01 09:00:00,control,old_page,0",
@@ -74,7 +76,7 @@ def test_the_experiment_takes_a_csv_log_in_file_order(result_of, csv):
 
 def test_markets_and_price_are_parameters(result_of, csv, caplog):
     answers = csv(
-        "id,age,country,roles,money,months,hours,income",
+        "id,age,country_live,job_role_interest,money_for_learning,months_programming,hours,income",
         '1,30,Peru,"Web Developer, Other",40,0,5,',
         "2,30,Chad,Other,40,4,5,",
         "3,30,Chad,,40,4,5,",
@@ -83,7 +85,7 @@ def test_markets_and_price_are_parameters(result_of, csv, caplog):
         ranking = result_of("best-markets", *answers, "--markets", "Chad", "Peru", "--price", 20)
     shown = ranking.select("market_rank", "country", "covers_price")
     assert_rows(shown, [(1, "Peru", True), (2, "Chad", False)])
-    assert "'kept_if': 'has_interest', 'removed': 1" in caplog.text
+    assert "'has_interest': 1" in caplog.text
 
 
 def test_the_appointment_export_is_named_by_position(result_of, csv, caplog):
@@ -130,8 +132,56 @@ def test_json_arrays_reach_the_raw_table(result_of, tmp_path):
     assert_rows(loaded, [("a", "00501")])
 
 
+def test_from_json_arrays_to_a_report_on_the_star(result_of, tmp_path):
+    extract, store = tmp_path / "20240305T020000.json", tmp_path / "store"
+    extract.write_text('[{"unique_id": "a", "bbl": "1000010001", "incident_address": "1 Main"}]')
+    run("load-extracts", extract, tmp_path / "landing", store)
+    top = result_of("star-report", "top-locations", store)
+    assert_rows(top, [("Unknown", 1000010001, "1 Main", 1, 1.0, 1)])
+
+
+def test_answers_are_imported_and_unreadable_ones_kept_apart(result_of, csv, tmp_path):
+    path, *_ = csv("age,respondent_id", "30,1", "old,2")
+    for _ in range(2):
+        run("import-answers", path, tmp_path / "store")
+    stored = partial(result_of, "sql", tmp_path / "store")
+    assert_rows(stored("SELECT respondent_id, age, income FROM answers"), [(1, 30, None)])
+    assert_rows(stored("SELECT unreadable FROM answers_unreadable"), [("old,2",)])
+
+
+def test_soccer_names_may_come_as_three_tables(spark, result_of, table, tmp_path):
+    names = spark.read.parquet(str(table("soccer_names")))
+    paths = [tmp_path / kind for kind in ("country", "league", "team")]
+    for path in paths:
+        own = names.where(names.kind == path.name).withColumn(f"{path.name}_id", names.entity_id)
+        own.write.parquet(str(path))
+    separate = result_of("points-regression", table("soccer_matches"), *paths)
+    stacked = named_queries()["soccer_regression_summary"](spark, str(table("any").parent))
+    assert_rows(separate.select(*stacked.columns), rows_of(stacked))
+
+
+def test_from_separate_code_files_to_game_sheets(spark, result_of, tmp_path):
+    game = {"game_date": 20010405, "number_of_game": 0, "h_name": "AAA", "park_id": "P"}
+    people = {"h_manager_id": "m", "h_player_1_id": "z", "h_player_2_id": "a", "h_player_3_id": "?"}
+    log = frame(spark, schemas.GAME_LOG, [game | people]).drop("line_no")
+    log.write.csv(str(tmp_path / "log"), header=True)
+    files = {
+        "persons": "last_name,first_name,code\nMoss,,m\nZane,Zoe,z\n,,a",
+        "parks": "code,name,aka,city,state,notes\nP,Green Field,,,,",
+        "teams": "code,league,city,nickname,franch_id\nAAA,NL,,Ants,",
+        "types": "code,name,category\nMM,,\nO1,,\nO2,,\nO3,,",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    paths = (tmp_path / name for name in ("log", *files, "store"))
+    run("build-baseball", *paths, "--format", "csv", "--number-lines")
+    sheets = result_of("game-sheets", tmp_path / "store")
+    shown = sheets.select("park", "nickname", "managers", "lineup")
+    assert_rows(shown, [("Green Field", "Ants", ["Moss"], ["Zoe Zane", "a"])])
+
+
 def test_a_stream_job_stops_when_it_is_up_to_date(result_of, csv, tmp_path_factory):
-    path, *file_format = csv("id,handle,mine,time,body", "1,1,1,0,tea or Tea")
+    path, *file_format = csv("body,message_id,handle_id,is_from_me,date_ns", "tea or Tea,1,1,1,0")
     store = tmp_path_factory.mktemp("store")
     run("stream-word-counts", path.parent, store, *file_format)
     assert_rows(result_of("sql", store, "SELECT word, n FROM monthly_word_counts"), [("tea", 2)])
