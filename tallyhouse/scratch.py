@@ -1,18 +1,25 @@
 """Intermediate results in the cluster's shared folder.
 
 A written table outlives the executors that computed it, cuts the lineage behind it, and tells
-Spark its true size. Nothing here deletes files: give the shared folder a retention policy.
+Spark its true size. A result that is handed to the caller may still read such tables, so they are
+deleted only inside ``passing_scratch``. Give the shared folder a retention policy.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sizing import is_small
+from tallyhouse.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property of Spark, so that it reaches the threads that a block starts and no others.
+_PASSING_FOLDER = "tallyhouse.scratch.folder"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
@@ -31,12 +38,29 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a block in a folder of its own, which ends with it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_PASSING_FOLDER)
+    with Folder(spark, _shared_folder(spark)).passing_subfolder() as path:
+        context.setLocalProperty(_PASSING_FOLDER, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_PASSING_FOLDER, outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = (
+        context.getLocalProperty(_PASSING_FOLDER)
+        or spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or context.getCheckpointDir()
+    )
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

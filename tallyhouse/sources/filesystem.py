@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -76,6 +77,16 @@ class Folder:
         """Create a folder and its parents unless they exist."""
         self._files.mkdirs(self._hadoop_path(relative))
 
+    @contextmanager
+    def passing_subfolder(self) -> Iterator[str]:
+        """The path of a new subfolder, which is deleted again when the block ends."""
+        name = f"passing-{uuid.uuid4().hex}"
+        self.create_folder(name)
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._hadoop_path(name), True)
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in order."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]

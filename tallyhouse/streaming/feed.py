@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.scratch import passing_scratch
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.files import stream_files, stream_paths
 from tallyhouse.sources.filesystem import literal_path
@@ -81,6 +82,6 @@ class Feed:
 
         Spark offers a batch again if a run stops before it has saved its progress.
         """
-        with store.transaction():
+        with passing_scratch(store.spark), store.transaction():
             if store.claim_batch(name, number):
                 merge(batch)

@@ -3,14 +3,15 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.scratch import materialize, reusable, scratch_path
+from tallyhouse.scratch import materialize, passing_scratch, reusable, scratch_path
 from tallyhouse.sizing import is_small, spread
+from tallyhouse.sources.filesystem import Folder
 from tests.helpers import assert_rows, fail, plan_of
 
 
 def cluster_session(settings):
     """What the scratch folder needs to know of a session. The addresses are made up."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -31,6 +32,16 @@ def test_a_written_result_has_no_lineage(spark):
     assert_rows(written, [(0,), (1,), (2,)])
 
 
+def test_only_the_scratch_of_a_block_and_its_threads_ends_with_it(spark):
+    results = [materialize(spark.range(1))]
+    with passing_scratch(spark):
+        results.append(materialize(spark.range(1)))
+        run_together(spark, [lambda: results.append(materialize(spark.range(1)))])
+    results.append(materialize(spark.range(1)))
+    remain = [Folder(spark, result.inputFiles()[0]).exists("") for result in results]
+    assert remain == [True, False, False, True]
+
+
 def test_size_is_judged_by_the_input_and_not_by_an_estimate(spark):
     few, many = spark.range(10), spark.range(10**12)
     assert is_small(few) and reusable(few) is few
