@@ -5,15 +5,21 @@ import logging
 from collections.abc import Sequence
 
 from tallyhouse.cli import analyses, loads, streams
+from tallyhouse.cli.arguments import Commands
 from tallyhouse.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. Its side reports go to the log."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
+    """Run the job that the arguments name."""
+    run_command("tallyhouse", [analyses.commands, loads.commands, streams.commands], argv)
+
+
+def run_command(program: str, groups: Sequence[Commands], argv: Sequence[str] | None) -> None:
+    """Run one of some groups of subcommands. Its side reports go to the log."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     subparsers = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for module in (analyses, loads, streams):
-        module.commands.add_to(subparsers)
+    for commands in groups:
+        commands.add_to(subparsers)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
