@@ -119,11 +119,12 @@ def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class _Block:
-    """The documents of a block in a fixed order, so that every step sees the same runs."""
+    """The distinct rows of a block in a fixed order, so that every step sees the same runs."""
 
     def __init__(self, rows: pa.Table, layout: _Layout) -> None:
         self._number, self._layout = rows["block"][0].as_py(), layout
-        self._rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        merged = rows.group_by(["doc_id", "text"], use_threads=False).aggregate([("copies", "sum")])
+        self._rows = merged.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         decompress = zstandard.ZstdDecompressor().decompress
         texts = [decompress(text) for text in self._rows["text"].to_pylist()]
         self._data, self._borders = b"".join(texts), offsets(list(map(len, texts)))
@@ -169,7 +170,7 @@ class _Block:
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             results.append((len(text), spans, kept))
         table = pa.table([self._rows["doc_id"], *zip(*results)], _RESULT)
-        return table.take(np.repeat(np.arange(len(table)), self._rows["copies"].to_numpy()))
+        return table.take(np.repeat(np.arange(len(table)), self._rows["copies_sum"].to_numpy()))
 
     def _candidates(self, counts: pa.Table) -> tuple[Runs, Fragments]:
         asked = np.unique(self._runs.signature, return_inverse=True)[1]
