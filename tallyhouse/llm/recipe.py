@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences, and the choices that are made in them.
 
 Each step takes a session, the documents that the step before it kept, and the corpus folder. All
-but the last return the columns that they were given, and an empty table stays empty.
+but the last return the columns that they were given, also extra ones of any name. Texts of any
+length are taken whole, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,28 +37,45 @@ def fit_grades(docs: DataFrame, labels: DataFrame) -> DomainModel:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are in no learned language, and set ``lang`` for the others."""
+    """Drop the documents that are in no learned language, and set ``lang`` for the others.
+
+    Null and empty texts go, and a tie goes to the first language. Repeated rows and rows with other
+    nulls are judged like any.
+    """
     return language_id.keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked."""
+    """Keep one document of each group whose SimHash fingerprints are linked.
+
+    It has the smallest id, with null ids last, and stays once even if its row is repeated. Null and
+    empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by labels, and bring ``n_chars`` up to date."""
+    """Replace personal data by labels, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one, and a null text stays null.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out the grades that exceed their weight, and repeat no document."""
+    """Thin out the grades that exceed their weight, and repeat no document.
+
+    A null or empty text is graded like one with no telling word. Repeated rows stay or go together.
+    """
     model = fit_grades(docs, read_corpus_table(spark, data_dir, "labels"))
     return mixing.resample(docs, model, mixing.Mix(DOMAIN_WEIGHTS, size=None, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of ``packing.pack_documents``, each with a checksum of its ids."""
+    """The pieces of ``packing.pack_documents``, each with a checksum of its ids.
+
+    Every row is packed, also a repeated one. A null or empty text is just the closing id.
+    """
     pieces = packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
     described = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
     return pieces.select(*described, "sequence_id", "offset", "ids")

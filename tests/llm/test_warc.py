@@ -4,14 +4,15 @@ import gzip
 import hashlib
 import random
 
+import duckdb
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries, warc
+from tallyhouse.llm import duckdb_sql, queries, warc
 from tallyhouse.llm.warc_format import gzip_member, record_bytes, salvage
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -125,3 +126,10 @@ def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, either_size):
         (page_id, len(html.encode()), hashlib.sha1(html.encode()).hexdigest(), *rest)
         for page_id, html, *rest in expected
     ]
+
+
+def test_query_matches_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW pages AS FROM '{sample_dir}/pages.parquet'")
+        expected = connection.sql(duckdb_sql.ARCHIVED_PAGES).fetchall()
+    assert_rows(queries.warc_round_trip(spark, sample_dir), expected)
