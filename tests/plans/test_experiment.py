@@ -120,10 +120,22 @@ def test_fits_match_the_likelihood_of_each_cells_own_rate(spark):
         "country": likelihood(20, 7, 5) + 20 * math.log(0.5),
         "page_by_country": likelihood(10, 1, 3, 2, 6, 2, 4),
     }
+    # Having no intercept, the country model contains only even odds as a special case.
+    nested = {"page": null, "country": 60 * math.log(0.5), "page_by_country": null}
     fits = models.compare_fits(pairs)
     assert_rows(
         fits.select("model", "log_likelihood", "pseudo_r_squared"),
-        [(model, value, 1 - value / null) for model, value in expected.items()],
+        [(model, value, 1 - value / nested[model]) for model, value in expected.items()],
     )
     one_degree = math.erfc(math.sqrt(expected["page"] - null))
     assert_rows(fits.where("model = 'page'").select("p_value"), [(one_degree,)])
+
+
+def test_an_interval_is_as_wide_as_its_standard_error_says(spark, sample_dir):
+    table = rows_of(queries.ab_logit_interaction(spark, sample_dir), "term", "coef", "std_error")
+    intervals = queries.ab_logit_intervals(spark, sample_dir).where("model = 'page_by_country'")
+    z = 1.959963985
+    assert_rows(
+        intervals.select("term", "coef_low", "coef_high"),
+        [(term, coef - z * error, coef + z * error) for term, coef, error in table],
+    )
