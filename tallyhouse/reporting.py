@@ -22,6 +22,9 @@ def reported(title: str, rows: DataFrame, *totals: Column) -> Iterator[DataFrame
 
     The block gets the rows, and must run that job.
     """
+    if not log.isEnabledFor(logging.INFO):
+        yield rows
+        return
     observation = Observation()
     yield rows.observe(observation, *totals)
     # Spark drops the totals along with a branch of the plan that has turned out to be empty.
