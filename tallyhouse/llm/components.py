@@ -1,9 +1,9 @@
 """Connected components of a link table of any size.
 
-A round first lets every task replace its share of the links by stars, which leaves it fewer links
+A pass first lets every task replace its share of the links by stars, which leaves it fewer links
 than nodes. It then takes the large-star and small-star steps of Kiveris et al. (2014), whose
 number grows with the logarithm of the nodes. Those are aggregates and salted joins, so a node with
-a third of all links is never gathered in one task. Every round is written to the shared folder.
+a third of all links is never gathered in one task. Every pass is written to the shared folder.
 """
 
 import math

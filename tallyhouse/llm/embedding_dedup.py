@@ -3,7 +3,7 @@
 1. Equal vectors are merged into one point, and the points are dealt into overlapping shards.
 2. Each shard gets a robust-pruned graph, and a point's lists from all its shards are united.
 3. Every point searches its shards from their medoids. Where it finds a link that leads into
-   another shard, it travels there in the next round, until no search has anywhere left to go.
+   another shard, it travels there in the next hop, until no search has anywhere left to go.
 4. Candidates are verified in double precision. A link is counted in one place, the home of its
    larger node, and only counts and a spanning forest leave the task.
 5. A sample is compared with brute force. If recall falls short, all is redone more thoroughly.
@@ -151,15 +151,15 @@ def _search(
 
     schema = "node bigint, links bigint, root bigint, onward array<bigint>"
     visitors = graph.select(*points.columns)
-    visited, rounds = visitors.select("node", "shard"), []
+    visited, hops = visitors.select("node", "shard"), []
     while True:
         found = visit(visitors, graph, ["shard"], settings.shard_size, meet, schema)
-        rounds.append(materialize(found))
-        wanted = rounds[-1].select("node", F.explode("onward").alias("shard")).distinct()
+        hops.append(materialize(found))
+        wanted = hops[-1].select("node", F.explode("onward").alias("shard")).distinct()
         new = wanted.join(visited, ["node", "shard"], "left_anti")
         visitors = materialize(new.join(points.drop("shard"), "node"))
         if visitors.isEmpty():
-            return reduce(DataFrame.union, rounds).where("links > 0").drop("onward")
+            return reduce(DataFrame.union, hops).where("links > 0").drop("onward")
         visited = visited.union(visitors.select("node", "shard"))
 
 

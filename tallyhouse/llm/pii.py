@@ -39,9 +39,9 @@ _BACKGROUND_PRIOR = 100
 
 
 class Bootstrap(NamedTuple):
-    """How far trust spreads: for so many rounds, and through patterns of this confidence."""
+    """How far trust spreads: for so many iterations, and through patterns of this confidence."""
 
-    rounds: int = 4
+    iterations: int = 4
     min_confidence: float = 0.6
 
 
@@ -130,7 +130,7 @@ def _discover(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap)
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     known = instances.where("kind IS NOT NULL").selectExpr("value", "kind", "1d AS confidence")
     inferred, found, total = known.limit(0), 0, instances.count()
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         patterns = _score_patterns(edges, known.unionByName(inferred), total)
         trusted = materialize(patterns.where(F.col("confidence") >= settings.min_confidence))
         if trusted.isEmpty():

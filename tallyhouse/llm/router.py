@@ -15,7 +15,7 @@ from tallyhouse.llm.vectors import NUMBERS_PER_STEP, spherical_kmeans
 
 _NEIGHBOURS = 10
 _IMBALANCE = 1.05
-_PARTITION_ROUNDS = 20
+_PARTITION_PASSES = 20
 _HIDDEN_UNITS = 256
 _TRAINING_STEPS = 600
 _EXAMPLES_PER_STEP = 256
@@ -65,13 +65,13 @@ def balanced_partition(
 ) -> np.ndarray:
     """The part of each point, by label propagation under a limit on the size of parts.
 
-    It starts from balanced clusters. In each round a random half of the points ask for the part
+    It starts from balanced clusters. In each pass a random half of the points ask for the part
     that most of their edges lead to, and the partition with the fewest cut edges is kept.
     """
     capacity = math.ceil(_IMBALANCE * len(points) / partitions)
     closeness = points @ spherical_kmeans(points, partitions, rng).T
     best = parts = _admit(closeness, np.full(len(points), -1), capacity)
-    for _ in range(_PARTITION_ROUNDS):
+    for _ in range(_PARTITION_PASSES):
         edges = _votes(parts[graph], partitions)
         np.add.at(edges, (graph, parts[:, None]), 1)
         edges[np.arange(len(points)), parts] -= 2

@@ -16,7 +16,7 @@ from tallyhouse.scratch import materialize
 # No matrix of similarities, and no batch of gathered vectors, holds more numbers than this.
 NUMBERS_PER_STEP = 1 << 21
 
-_KMEANS_ROUNDS = 6
+_KMEANS_PASSES = 6
 _TIE_BREAK = 1e-9
 
 
@@ -37,7 +37,7 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def spherical_kmeans(points: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
     """Unit centroids of unit points, of which there must be ``clusters`` at least."""
     centroids = points[rng.choice(len(points), clusters, replace=False)]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         nearest = nearest_centroids(points, centroids, 1, rng)
         sums = (nearest == np.arange(clusters)).T.astype(points.dtype) @ points
         norms = np.linalg.norm(sums, axis=1, keepdims=True)

@@ -49,7 +49,7 @@ def test_rules_equal_the_plain_patterns_on_random_texts(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.2.3.4", " x ".join(texts)]
-    found = spans_by_id(documents(spark, enumerate(texts)), settings=pii.Bootstrap(rounds=0))
+    found = spans_by_id(documents(spark, enumerate(texts)), settings=pii.Bootstrap(iterations=0))
     assert found == dict(enumerate(map(plain_spans, texts)))
 
 
