@@ -119,5 +119,6 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
             for rows in chunks(len(batch), _DOCS_PER_BATCH):
                 pieces = [piece for row in batch[rows].to_pylist() for piece in pieces_of(**row)]
                 yield pa.record_batch(list(zip(*pieces)), schema=_CUT)
+        encoder.close()
 
     return texts.mapInArrow(cut, from_arrow_schema(_CUT))

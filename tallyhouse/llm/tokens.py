@@ -1,8 +1,11 @@
 """Tokenizing inside tasks, with a vocabulary file that only the submitting machine needs."""
 
+import codecs
 import os
 import re
 import struct
+from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 from pyspark import Broadcast
@@ -13,6 +16,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 BYTES_PER_ID = 4
 
 _WORD_START = re.compile(r" (?=\S)")
+_LETTERS_AND_REST = re.compile(r"([^\W\d_]++)([\x00-\x7f].*|)", re.DOTALL)
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_LENGTH = 40
 
@@ -36,42 +40,72 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Encoder(dict):
+class Encoder:
     """Gives exactly a tokenizer's ids, without added special tokens, but several times faster.
 
-    A byte-level tokenizer starts afresh at every space that precedes a visible character. Its
-    words can therefore be encoded one by one, and the frequent ones remembered. Any other kind of
-    tokenizer is given whole texts.
+    A byte-level tokenizer starts afresh at every space that precedes a visible character, and again
+    where a run of letters ends. Its words can therefore be encoded one by one and remembered, and
+    their letters go straight to its model. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self._tokenizer = load_tokenizer(vocabulary)
         self._by_word = _restarts_at_words(self._tokenizer)
+        self._model, self._alphabet = self._tokenizer.model, _byte_alphabet()
+        self._words, self._endings = _Memo(self._encode_word), _Memo(self._encode_whole)
 
     def encode(self, text: str) -> bytes:
         """The ``id_bytes`` of a text."""
         if not self._by_word:
             return self._encode_whole(text)
         first, *words = _WORD_START.split(text)
-        return self._encode_whole(first) + b"".join(map(self.__getitem__, words))
+        return self._encode_whole(first) + b"".join(map(self._words.__getitem__, words))
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_whole(" " + word)
-        if len(self) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+    def close(self) -> None:
+        """Free the remembered words now, since the process goes on to other tasks."""
+        del self._words, self._endings
+
+    def _encode_word(self, word: str) -> bytes:
+        parts = _LETTERS_AND_REST.fullmatch(word)
+        if not parts or not parts[1].isalpha():
+            return self._encode_whole(f" {word}")
+        if parts[2]:
+            return self._words[parts[1]] + self._endings[parts[2]]
+        spelled, _ = codecs.charmap_decode(f" {word}".encode(), "strict", self._alphabet)
+        return id_bytes([token.id for token in self._model.tokenize(spelled)])
 
     def _encode_whole(self, text: str) -> bytes:
         return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+class _Memo(dict):
+    """Keeps the results for the first short texts, among which are the frequent ones."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._encode(text)
+        if len(self) < _MAX_REMEMBERED_WORDS and len(text) <= _MAX_REMEMBERED_LENGTH:
+            self[text] = ids
+        return ids
+
+
+def _byte_alphabet() -> str:
+    """How byte-level models spell each byte: visible ones as they are, the others from U+0100."""
+    spare = map(chr, count(256))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
+
+
 def _restarts_at_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(
+            token.lstrip or token.rstrip or token.single_word or re.match(r"\w|.* ", token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
