@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import Order, keep_first, keep_last
+from tallyhouse.sizing import is_small
 
 
 def touched_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""
-    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+    keys = batch.select(*key)
+    # Repeats change nothing, but in a shuffle those of a hot key would crowd one task.
+    return stored.join(keys if is_small(keys) else keys.distinct(), list(key), "left_semi")
 
 
 def newer_rows(

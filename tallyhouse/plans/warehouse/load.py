@@ -9,6 +9,7 @@ nothing but keys and versions, and shuffles nothing.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -89,7 +90,8 @@ def merge_star(store: TableStore, records: DataFrame) -> None:
 def merge_members(store: TableStore, records: DataFrame) -> None:
     """Merge records into the four small dimensions alone, inside a transaction."""
     create_zones(store)
-    _stage_members(store, records)
+    members = dimensions.members(records, read_members(store))
+    run_together(store.spark, _member_writes(store, members))
     _publish(store, *(dimension.table for dimension in DIMENSIONS))
 
 
@@ -122,10 +124,8 @@ def read_locations(store: TableStore) -> DataFrame:
     return store.read(f"prod.{LOCATION}").drop(*VERSION)
 
 
-def _stage_members(store: TableStore, records: DataFrame) -> None:
-    merged = dimensions.members(records, read_members(store)).items()
-    writes = [partial(store.replace, f"staging.{kind.table}", table) for kind, table in merged]
-    run_together(store.spark, writes)
+def _member_writes(store: TableStore, members: Members) -> list[Callable[[], None]]:
+    return [partial(store.replace, f"staging.{kind.table}", rows) for kind, rows in members.items()]
 
 
 def _stage_locations(store: TableStore, records: DataFrame) -> None:
@@ -134,10 +134,14 @@ def _stage_locations(store: TableStore, records: DataFrame) -> None:
 
 
 def _stage_members_and_fact(store: TableStore, records: DataFrame) -> None:
-    _stage_members(store, records)
-    batch = fact_rows(records, read_members(store, "staging"))
-    stored = store.read_with_replaced(f"prod.{FACT}")
-    store.stage(f"staging.{FACT}", f"prod.{FACT}", newer_rows(stored, batch, [FACT_KEY], VERSION))
+    members = dimensions.members(records, read_members(store))
+
+    def stage_fact() -> None:
+        stored = store.read_with_replaced(f"prod.{FACT}")
+        newer = newer_rows(stored, fact_rows(records, members), [FACT_KEY], VERSION)
+        store.stage(f"staging.{FACT}", f"prod.{FACT}", newer)
+
+    run_together(store.spark, [stage_fact, *_member_writes(store, members)])
 
 
 def _publish(store: TableStore, *tables: str) -> None:

@@ -17,7 +17,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import lru_cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,6 +49,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        # Folders never change, so their scans can be kept.
+        self._read_buckets = lru_cache(partial(read_buckets, spark))
         self._version = 0
         self._tables: dict[str, _Table] = {}
         self._batches: dict[str, int] = {}
@@ -228,7 +230,7 @@ class TableStore:
     def _scan_layer(self, table: _Table, folder: str) -> DataFrame:
         path = self.folder.path(folder)
         if buckets := _buckets_of(folder):
-            return read_buckets(self.spark, path, table.schema, table.key, buckets)
+            return self._read_buckets(path, table.schema, tuple(table.key), buckets)
         return self.spark.read.schema(table.schema).parquet(path)
 
 
