@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 
+_COPIES_PER_ARRAY = 100_000
+
 
 def document_key() -> Column:
     """The column ``key``: a struct of ``doc_id`` and ``text_hash`` that is never null.
@@ -20,3 +22,11 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "left") ->
     The documents' columns come back inside the struct ``doc``, where no name can clash.
     """
     return lookup(docs.select(F.struct("*").alias("doc"), document_key()), decisions, ["key"], how)
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, in two stages so that no array grows with a hot row."""
+    firsts = F.explode(F.when(times > 0, F.sequence(F.lit(1), times, F.lit(_COPIES_PER_ARRAY))))
+    last = F.least(F.col("first_copy") + _COPIES_PER_ARRAY - 1, times)
+    staged = rows.withColumn("first_copy", firsts)
+    return staged.select("*", F.explode(F.sequence("first_copy", last))).select(*rows.columns)

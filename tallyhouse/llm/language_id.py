@@ -55,7 +55,7 @@ def fit_prototypes(examples: DataFrame, dimensions: int = 2048) -> Prototypes:
         if sums:
             yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
 
-    labelled = examples.select("lang", "text").dropna()
+    labelled = examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
     profiles = (
         spread(labelled)
         .mapInArrow(_count_trigrams, "lang string, trigram bigint, n bigint")
@@ -104,7 +104,7 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
             yield pa.array([nearest(text.as_py()) for text in texts], guess)
 
     # Otherwise a filter on the result would have Spark compute it a second time.
-    found = identify.asNondeterministic()("text").alias("found")
+    found = identify.asNondeterministic()(F.make_valid_utf8("text")).alias("found")
     rows = spread(docs).select(F.struct("*").alias("doc"), found)
     doc = F.col("doc").withField("lang_pred", F.col("found.lang"))
     return rows.select(doc.withField("score", F.col("found.score")).alias("doc")).select("doc.*")

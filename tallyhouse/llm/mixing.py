@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import with_decisions
+from tallyhouse.llm.documents import repeat_rows, with_decisions
 from tallyhouse.llm.domains import DomainModel, domain_posteriors
 from tallyhouse.scratch import materialize
 
@@ -51,7 +51,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """
     names = F.lit(model.domains)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    return _repeated(_fit(docs, model, mix), F.col("n_rows")).select(
+    return repeat_rows(_fit(docs, model, mix), F.col("n_rows")).select(
         "key.doc_id",
         "n_tokens",
         F.map_from_arrays(names, "posterior").alias("posterior"),
@@ -64,7 +64,8 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
 def resample(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """The mix itself: every row, with all its columns, as often as ``mixing_rates`` says."""
     changed = _fit(docs, model, mix).where("copies != 1").select("key", "copies")
-    return _repeated(with_decisions(docs, changed), F.coalesce("copies", F.lit(1))).select("doc.*")
+    copies = F.coalesce("copies", F.lit(1))
+    return repeat_rows(with_decisions(docs, changed), copies).select("doc.*")
 
 
 def fit_rates(profiles: DataFrame, weights: Sequence[float], mix: Mix) -> DataFrame:
@@ -115,11 +116,3 @@ def _expected_tokens(profiles: DataFrame, rate: Column, domains: int) -> list[fl
     tokens = rate * F.col("n_rows") * F.col("n_tokens")
     totals = profiles.agg(*(F.sum(tokens * F.col("posterior")[place]) for place in range(domains)))
     return [total or 0.0 for total in totals.first()]
-
-
-def _repeated(rows: DataFrame, times: Column, step: int = 100_000) -> DataFrame:
-    """Each row so many times, in two stages so that no array grows with a hot row."""
-    firsts = F.explode(F.sequence(F.lit(1), times, F.lit(step))).alias("first_copy")
-    last = F.least(F.col("first_copy") + step - 1, times)
-    staged = rows.where(times > 0).select("*", firsts)
-    return staged.select("*", F.explode(F.sequence("first_copy", last))).select(*rows.columns)

@@ -6,6 +6,7 @@ source or group of copies can crowd a task, and sequences mix the corpus as a si
 """
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -46,7 +47,8 @@ def pack_documents(
     or repeated ids are each packed, and pieces of equal length go in a seeded random order. Columns
     besides ``doc_id`` and ``text`` are ignored, and no document gives no piece.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text)
     # A token has a byte at least, so this bounds the pieces without tokenizing twice.
     (most_pieces,) = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()
     groups = math.ceil((most_pieces or 1) / pieces_per_group)
@@ -57,9 +59,11 @@ def pack_documents(
         sequences = bins * groups + pieces["group"][0].as_py()
         return pa.table([*pieces.select(_PIECE.names).columns, sequences, offsets], _PLACED)
 
+    task_of_a_repeat = F.when(F.col("repeat") > 1, F.spark_partition_id())
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "repeat", task_of_a_repeat)
     return (
         _cut(spread(texts), tokenizer_path, capacity, end_id)
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "repeat", "ids"))
+        .withColumn("draw", draw)
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .groupBy("group")
         .applyInArrow(place, from_arrow_schema(_PLACED))
@@ -101,7 +105,7 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: int) -> DataFrame:
-    """Tokenize and cut. ``repeat`` numbers a task's rows of one id, to deal even those apart."""
+    """Tokenize and cut. ``repeat`` numbers a task's equal rows, to deal even those apart."""
     vocabulary = share_vocabulary(texts.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +114,11 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
         def pieces_of(doc_id: int | None, text: str) -> Iterator[tuple]:
             ids = encoder.encode(text) + id_bytes([end_id])
             total = len(ids) // BYTES_PER_ID
-            seen[doc_id] += 1
+            row = doc_id, zlib.crc32(ids)
+            seen[row] += 1
             for part in chunks(total, capacity):
                 own = ids[part.start * BYTES_PER_ID : part.stop * BYTES_PER_ID]
-                yield doc_id, part.start, part.stop - part.start, total, own, seen[doc_id]
+                yield doc_id, part.start, part.stop - part.start, total, own, seen[row]
 
         for batch in batches:
             for rows in chunks(len(batch), _DOCS_PER_BATCH):

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import changes, offsets, ranges
+from tallyhouse.llm.documents import repeat_rows
 from tallyhouse.llm.suffix_sort import GRAM_BYTES, least_among_equal
 from tallyhouse.llm.windows import Fragments, Runs, distinct_fragments, find_runs, least_by
 from tallyhouse.sizing import shuffle_tasks
@@ -47,6 +48,7 @@ _RESULT = pa.schema(
         ("n_bytes", pa.int64()),
         ("removed", pa.list_(_SPAN)),
         ("kept", pa.binary()),
+        ("copies", pa.int64()),
     ]
 )
 
@@ -105,7 +107,7 @@ def remove_repeats(
     counts = in_shards(signatures, _count_signatures)
     owners = in_shards(with_blocks(counts, _Block.ask_for_owners, _PARCEL), _find_owners)
     answers = counts.selectExpr("*", "false AS final").union(owners.selectExpr("*", "true"))
-    return with_blocks(answers, _Block.cut, _RESULT)
+    return repeat_rows(with_blocks(answers, _Block.cut, _RESULT), F.col("copies")).drop("copies")
 
 
 def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +171,7 @@ class _Block:
             edges = [0, *(edge for span in spans for edge in span), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             results.append((len(text), spans, kept))
-        table = pa.table([self._rows["doc_id"], *zip(*results)], _RESULT)
-        return table.take(np.repeat(np.arange(len(table)), self._rows["copies_sum"].to_numpy()))
+        return pa.table([self._rows["doc_id"], *zip(*results), self._rows["copies_sum"]], _RESULT)
 
     def _candidates(self, counts: pa.Table) -> tuple[Runs, Fragments]:
         asked = np.unique(self._runs.signature, return_inverse=True)[1]
