@@ -1,9 +1,10 @@
 """Preference pairs for DPO-style training: one prompt, two completions, and their loss masks."""
 
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import chunks
-from tallyhouse.llm.tokens import load_tokenizer, share_vocabulary
+from tallyhouse.llm.tokens import BYTES_PER_ID, Encoder, share_vocabulary
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -68,32 +70,42 @@ def format_preferences(
         F.greatest(F.expr(f"turn div {turns_per_part}"), F.lit(0)).alias("part"),
         F.struct(role, F.coalesce("text", F.lit("")).alias("text")).alias("message"),
     )
+    stretches = _split_at_fork(messages, len(SIDES) * turns_per_part)
     segments = {name: _segments(F.col(name), template) for name in _STRETCHES}
-    return _tokenize(_split_at_fork(messages).withColumns(segments), tokenizer_path)
+    return _tokenize(stretches.withColumns(segments), tokenizer_path)
 
 
-def _side_by_side(messages: DataFrame) -> DataFrame:
-    """A row for each turn of a pair. ``fork`` repeats its number if the sides differ there."""
+def _parts(messages: DataFrame) -> DataFrame:
+    """The ``turns`` of each part with both sides, and the first that differs as its ``fork``."""
     sides = [F.min(F.when(F.col("side") == side, F.col("message"))).alias(side) for side in SIDES]
-    aligned = messages.groupBy("pair_id", "part", "turn").agg(*sides)
-    return aligned.withColumn("fork", F.expr("if(chosen <=> rejected, NULL, turn)"))
-
+    return (
+        messages.groupBy("pair_id", "part", "turn")
+        .agg(*sides)
+        .groupBy("pair_id", "part")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns"),
+            F.expr("min(if(chosen <=> rejected, NULL, turn)) AS fork"),
+        )
+    )
 
-def _split_at_fork(messages: DataFrame) -> DataFrame:
-    """The messages of each part as the arrays ``prompt``, ``chosen`` and ``rejected``."""
-    in_order = F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns")
-    parts = _side_by_side(messages).groupBy("pair_id", "part")
-    parts = parts.agg(in_order, F.min("fork").alias("own_fork"))
 
-    # Only a pair of several parts has to be told where it forks.
-    long_pairs = messages.where("part > 0").select("pair_id").distinct()
-    long_turns = _side_by_side(lookup(messages, long_pairs, ["pair_id"], "left_semi"))
-    forks = long_turns.groupBy("pair_id").agg(F.min("fork").alias("pair_fork"))
+def _split_at_fork(messages: DataFrame, rows_per_part: int) -> DataFrame:
+    """The messages of each part as the arrays ``prompt``, ``chosen`` and ``rejected``.
 
-    fork = F.least("own_fork", "pair_fork")
+    A pair that is known to fit one part is gathered by a single shuffle. Any other is reduced turn
+    by turn first, and its parts are told where the whole of it forks.
+    """
+    is_large = ((F.max("part") > 0) | (F.count("*") > rows_per_part)).alias("is_large")
+    large = materialize(messages.groupBy("pair_id").agg(is_large).where("is_large"))
+    usual = _parts(lookup(messages, large, ["pair_id"], "left_anti").repartition("pair_id"))
+    others = materialize(_parts(lookup(messages, large, ["pair_id"], "left_semi")))
+    forks = others.groupBy("pair_id").agg(F.min("fork").alias("fork"))
+    parts = usual.unionByName(lookup(others.drop("fork"), forks, ["pair_id"]))
+
+    fork = F.col("fork")
     before = F.filter("turns", lambda turn: fork.isNull() | (turn["turn"] < fork))
     after = F.filter("turns", lambda turn: turn["turn"] >= fork)
-    return lookup(parts, forks, ["pair_id"]).select(
+    return parts.select(
         "pair_id",
         "part",
         F.size(before).alias("prompt_turns"),
@@ -125,18 +137,18 @@ def _tokenize(parts: DataFrame, tokenizer_path: str | None) -> DataFrame:
     vocabulary = share_vocabulary(parts.sparkSession, tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary.value)
+        words = Encoder(vocabulary.value, trusted=False)
+        markup = lru_cache(Encoder(vocabulary.value).encode)
 
         def encoded(part: dict) -> dict:
-            row = defaultdict(list)
+            row = {}
             for name, segments in part.items():
+                ids = [(markup if s["markup"] else words.encode)(s["text"]) for s in segments]
+                trained = np.array([segment["trained"] for segment in segments], dtype=bool)
                 row[name] = "".join(segment["text"] for segment in segments)
-                for segment in segments:
-                    tokenizer.encode_special_tokens = not segment["markup"]
-                    ids = tokenizer.encode(segment["text"], add_special_tokens=False).ids
-                    row[f"{name}_ids"] += ids
-                    row[f"{name}_mask"] += [segment["trained"]] * len(ids)
-            return {name: row[name] for name in _ENCODED.names}
+                row[f"{name}_ids"] = np.frombuffer(b"".join(ids), dtype="<i4")
+                row[f"{name}_mask"] = trained.repeat([len(own) // BYTES_PER_ID for own in ids])
+            return row
 
         for batch in batches:
             for rows in chunks(len(batch), _PARTS_PER_BATCH):
@@ -144,6 +156,7 @@ def _tokenize(parts: DataFrame, tokenizer_path: str | None) -> DataFrame:
                 added = pa.RecordBatch.from_pylist(list(map(encoded, stretches)), _ENCODED)
                 kept = batch[rows].drop_columns(_STRETCHES)
                 yield pa.record_batch([*kept.columns, *added.columns], schema.names)
+        words.close()
 
     schema = StructType([*parts.drop(*_STRETCHES).schema, *from_arrow_schema(_ENCODED)])
     return parts.mapInArrow(tokenize, schema)

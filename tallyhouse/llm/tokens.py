@@ -27,14 +27,6 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-def load_tokenizer(vocabulary: str) -> Tokenizer:
-    """The tokenizer of a JSON file's content, set to neither cut nor pad a text."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -46,10 +38,15 @@ class Encoder:
     A byte-level tokenizer starts afresh at every space that precedes a visible character, and again
     where a run of letters ends. Its words can therefore be encoded one by one and remembered, and
     their letters go straight to its model. Any other kind of tokenizer is given whole texts.
+
+    Unless the text is ``trusted``, the spelling of a special token is ordinary text.
     """
 
-    def __init__(self, vocabulary: str) -> None:
-        self._tokenizer = load_tokenizer(vocabulary)
+    def __init__(self, vocabulary: str, trusted: bool = True) -> None:
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = not trusted
         self._by_word = _restarts_at_words(self._tokenizer)
         self._model, self._alphabet = self._tokenizer.model, _byte_alphabet()
         self._words, self._endings = _Memo(self._encode_word), _Memo(self._encode_whole)
