@@ -67,7 +67,9 @@ def _shrunk_spans(ranked: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
         for rank in (span.lowest + q * (span.highest - span.lowest) for q in (0.25, 0.75))
     )
     remaining = _with_span(ranked, spans).where(_IN_SPAN)
-    renumbered = remaining.where(at_quartiles).selectExpr(
+    # Two ranks lie around each quartile. Knowing that, Spark gathers them without a further job.
+    around = remaining.where(at_quartiles).orderBy("first_rank").limit(4 * len(spans))
+    renumbered = around.selectExpr(
         "name",
         "value",
         "first_rank - span.lowest AS first_rank",
