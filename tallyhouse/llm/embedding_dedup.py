@@ -67,8 +67,9 @@ def near_duplicate_vectors(
     columns are ignored, and no vector gives no row.
     """
     rows = vectors.select("vec_id", *_VALUE)
+    is_usable = F.isnotnull("label") & has_direction(F.col("embedding"))
     points = materialize(
-        rows.where(F.isnotnull("label") & has_direction(F.col("embedding")))
+        rows.where(is_usable)
         .groupBy(*_VALUE)
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -77,8 +78,13 @@ def near_duplicate_vectors(
     found, degrees, recall = _audited_links(points, threshold, settings)
     groups = duplicate_groups(points, found.selectExpr("node AS a", "root AS b"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = points.join(groups, "node").join(degrees, "node", "left")
-    return lookup(rows, linked.select(*_VALUE, n_links, "component_id"), _VALUE).select(
+    # Rows find their point by 128 bits of hash, so that no vector is shuffled for that.
+    digest = F.struct(F.xxhash64(*_VALUE), F.xxhash64(F.lit(1), *_VALUE)).alias("digest")
+    digested = materialize(points.select("node", "copies", digest))
+    linked = digested.join(groups, "node").join(degrees, "node", "left")
+    results = linked.select("digest", n_links, "component_id")
+    asked = rows.select("vec_id", F.when(is_usable, digest).alias("digest"))
+    return lookup(asked, results, ["digest"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
@@ -150,17 +156,17 @@ def _search(
         return _search_shard(visitors, members.sort_by("node"), threshold, settings.beam)
 
     schema = "node bigint, links bigint, root bigint, onward array<bigint>"
-    visitors = graph.select(*points.columns)
-    visited, hops = visitors.select("node", "shard"), []
+    found = graph.groupBy("shard").applyInArrow(lambda members: meet(members, members), schema)
+    visited, hops = graph.select("node", "shard"), []
     while True:
-        found = visit(visitors, graph, ["shard"], settings.shard_size, meet, schema)
         hops.append(materialize(found))
         wanted = hops[-1].select("node", F.explode("onward").alias("shard")).distinct()
-        new = wanted.join(visited, ["node", "shard"], "left_anti")
-        visitors = materialize(new.join(points.drop("shard"), "node"))
-        if visitors.isEmpty():
+        new = materialize(wanted.join(visited, ["node", "shard"], "left_anti"))
+        if new.isEmpty():
             return reduce(DataFrame.union, hops).where("links > 0").drop("onward")
-        visited = visited.union(visitors.select("node", "shard"))
+        visitors = materialize(lookup(points.drop("shard"), new, ["node"], "inner"))
+        found = visit(visitors, graph, ["shard"], settings.shard_size, meet, schema)
+        visited = visited.union(new)
 
 
 def _search_shard(visitors: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:
