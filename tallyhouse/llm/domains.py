@@ -59,12 +59,14 @@ def fit_domains(
     in_the_race = F.transform("scores", lambda score: score > F.array_max("scores") - _CLOSE_RACE)
     races = _scores(examples, weights, len(domains)).withColumn("racing", in_the_race)
     close = races.where(F.size(F.array_remove("racing", False)) > 1)
-    priors = (
-        (F.count_if(racing & (F.col("key.domain") == domain)) + 0.5) / (F.count_if(racing) + 1)
-        for place, domain in enumerate(domains)
-        for racing in [F.col("racing")[place]]
-    )
-    return DomainModel(list(domains), list(map(math.log, close.agg(*priors).first())), weights)
+
+    def log_prior(place: int, domain: str) -> Column:
+        racing = F.col("racing")[place]
+        wins = F.count_if(racing & (F.col("key.domain") == domain))
+        return F.log((wins + _SMOOTHING) / (F.count_if(racing) + 2 * _SMOOTHING))
+
+    log_priors = close.agg(*starmap(log_prior, enumerate(domains))).first()
+    return DomainModel(list(domains), list(log_priors), weights)
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:

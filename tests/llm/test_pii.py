@@ -102,7 +102,7 @@ def test_redaction_of_odd_rows(spark):
     cases = [
         (1, None, None),
         (2, "", ""),
-        (None, "🙂﻿ a@b.example﻿ 10.0.0.1", "🙂﻿ [EMAIL]﻿ [IP]"),
+        (None, "🙂\ufeff a@b.example\ufeff 10.0.0.1", "🙂\ufeff [EMAIL]\ufeff [IP]"),
         *[(3, "pay 4111-1111-1111-1111 now", "pay [CARD] now")] * 2,
         (3, "root@10.0.0.1.example and +44 20 7946 0000", "[EMAIL] and [PHONE]"),
         (4, "é 1.2.3.4, " * 20_000, "é [IP], " * 20_000),
