@@ -47,8 +47,7 @@ def pack_documents(
     or repeated ids are each packed, and pieces of equal length go in a seeded random order. Columns
     besides ``doc_id`` and ``text`` are ignored, and no document gives no piece.
     """
-    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     # A token has a byte at least, so this bounds the pieces without tokenizing twice.
     (most_pieces,) = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()
     groups = math.ceil((most_pieces or 1) / pieces_per_group)
@@ -126,4 +125,5 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
                 yield pa.record_batch(list(zip(*pieces)), schema=_CUT)
         encoder.close()
 
-    return texts.mapInArrow(cut, from_arrow_schema(_CUT))
+    valid = texts.withColumn("text", F.make_valid_utf8("text"))
+    return valid.mapInArrow(cut, from_arrow_schema(_CUT))

@@ -55,16 +55,23 @@ class Encoder:
         """The ``id_bytes`` of a text."""
         if not self._by_word:
             return self._encode_whole(text)
-        first, *words = _WORD_START.split(text)
-        return self._encode_whole(first) + b"".join(map(self._words.__getitem__, words))
+        try:
+            return self._encode_split(text.split(" "))
+        except _LooseSpace:
+            return self._encode_split(_WORD_START.split(text))
 
     def close(self) -> None:
         """Free the remembered words now, since the process goes on to other tasks."""
         del self._words, self._endings
 
+    def _encode_split(self, parts: list[str]) -> bytes:
+        return self._encode_whole(parts.pop(0)) + b"".join(map(self._words.__getitem__, parts))
+
     def _encode_word(self, word: str) -> bytes:
         parts = _LETTERS_AND_REST.fullmatch(word)
         if not parts or not parts[1].isalpha():
+            if not word[:1].strip():
+                raise _LooseSpace
             return self._encode_whole(f" {word}")
         if parts[2]:
             return self._words[parts[1]] + self._endings[parts[2]]
@@ -75,6 +82,10 @@ class Encoder:
         return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+class _LooseSpace(Exception):
+    """A space precedes no visible character, so the text must not be cut at every space."""
+
+
 class _Memo(dict):
     """Keeps the results for the first short texts, among which are the frequent ones."""
 
