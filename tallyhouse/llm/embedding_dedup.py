@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, by range searches on a graph that is stitched from shards.
 
 1. Equal vectors are merged into one point, and the points are dealt into overlapping shards.
-2. Each shard gets a robust-pruned graph, and a point's lists from all its shards are united.
+2. Each shard gets a robust-pruned graph, and a point's lists from all its shards are united. Only
+   the lists travel for that: the vectors stay in their shards.
 3. Every point searches its shards from their medoids. Where it finds a link that leads into
    another shard, it travels there in the next hop, until no search has anywhere left to go.
 4. Candidates are verified in double precision. A link is counted in one place, the home of its
@@ -10,7 +11,7 @@
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -34,6 +35,12 @@ _VALUE = ["label", "embedding"]
 # Searches run in single precision, so they also propose what falls short by this much.
 _SLACK = 1e-4
 
+_EDGE_COLUMNS = ["shard", "node", "is_medoid", "neighbours", "exits"]
+_EDGES = (
+    "shard bigint, node bigint, is_medoid boolean, neighbours array<bigint>, exits array<bigint>"
+)
+_FINDINGS = "links bigint, root bigint, onward array<bigint>"
+
 
 class GraphSettings(NamedTuple):
     """The size and overlap of shards, the graph's parameters, and the audit.
@@ -99,7 +106,7 @@ def _audited_links(
     points = points.select("shard", "node", "embedding", "copies")
     expected = _true_links(points, threshold, settings.audit_size)
     for _ in range(settings.retries + 1):
-        found = _search(points, _stitched_graph(points, threshold, settings), threshold, settings)
+        found = _search(points, threshold, settings)
         degrees = materialize(found.groupBy("node").agg(F.sum("links").alias("links")))
         counted = dict(degrees.where(F.col("node").isin(*expected)).collect())
         recall = _recall(counted, expected)
@@ -110,63 +117,88 @@ def _audited_links(
     raise RuntimeError(f"recall is only {recall:.3f}: allow larger shards or more retries")
 
 
-def _stitched_graph(points: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Each membership with the node's united ``neighbours``, and the shards that it ``exits`` to.
+def _search(points: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Rows of ``node``, some of its ``links``, and a ``root`` that it is connected to."""
+    members = overlapping_shards(points, settings.shard_size, settings.overlap)
+    member_columns = members.columns
+
+    def meet(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        is_member = pc.field("embedding").is_valid()
+        edges = hosts.filter(~is_member).select(_EDGE_COLUMNS)
+        shard = _side_by_side(hosts.filter(is_member).select(member_columns), edges)
+        return _search_shard(visitors, shard, threshold, settings.beam)
+
+    hops = [materialize(_stitch_and_search(members, threshold, settings))]
+    # A union, which the tasks match up, because a join would shuffle the vectors once more.
+    graph = members.unionByName(hops[0].select(*_EDGE_COLUMNS), allowMissingColumns=True)
+    visited, schema = members.select("node", "shard"), f"node bigint, {_FINDINGS}"
+    while True:
+        wanted = hops[-1].select("node", F.explode("onward").alias("shard")).distinct()
+        new = materialize(wanted.join(visited, ["node", "shard"], "left_anti"))
+        if new.isEmpty():
+            findings = (hop.select("node", "links", "root") for hop in hops)
+            return reduce(DataFrame.union, findings).where("links > 0")
+        visitors = materialize(lookup(points.drop("shard"), new, ["node"], "inner"))
+        found = visit(visitors, graph, ["shard"], settings.shard_size, meet, schema)
+        hops.append(materialize(found))
+        visited = visited.union(new)
+
+
+def _stitch_and_search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Each membership with its node's united edges, and what the node finds in that shard.
 
-    Those are its own home and the homes of the neighbours that it is linked with.
+    It is a single plan, so that building and searching read the same shuffle of the vectors.
     """
+    by_shard = members.withColumn("lot", F.xxhash64("embedding")).repartition("shard")
 
-    def build(members: pa.Table) -> pa.Table:
-        members = members.sort_by("lot")
-        vectors = unit_vectors(members["embedding"]).astype(np.float32)
-        rng = np.random.default_rng(len(members))
-        entries = medoids(vectors, rng)
-        graph = build_graph(vectors, entries, settings.degree, settings.beam, settings.alpha, rng)
-        close = np.einsum("id,ijd->ij", vectors, vectors[graph]) >= threshold - _SLACK
-        homes = members["home"].to_numpy()
-        added = {
-            "is_medoid": np.isin(np.arange(len(members)), entries),
-            "neighbours": list(members["node"].to_numpy()[graph]),
-            "exits": list(np.where(close, homes[graph], homes[:, None])),
-        }
-        return pa.table({**dict(zip(members.column_names, members.columns)), **added})
+    def in_shards(notes: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        both = by_shard.toDF(*by_shard.columns).groupBy("shard").cogroup(notes.groupBy("shard"))
+        return both.applyInArrow(lambda rows, added: step(_side_by_side(rows, added)), schema)
+
+    def search(shard: pa.Table) -> pa.Table:
+        found = _search_shard(shard, shard, threshold, settings.beam)
+        return _side_by_side(shard.select(_EDGE_COLUMNS), found)
 
     of_node = Window.partitionBy("node")
-    members = overlapping_shards(points, settings.shard_size, settings.overlap).withColumns(
-        {
-            "home": F.max(F.when(F.col("at_home"), F.col("shard"))).over(of_node),
-            "lot": F.xxhash64("embedding"),
-        }
-    )
-    added = "is_medoid boolean, neighbours array<bigint>, exits array<bigint>"
-    graphs = members.groupBy("shard").applyInArrow(build, f"{members.schema.toDDL()}, {added}")
+    home = F.max(F.when(F.col("at_home"), F.col("shard"))).over(of_node).alias("home")
+    homes = members.select("shard", "node", home)
+    edges = in_shards(homes, lambda shard: _build_shard(shard, threshold, settings), _EDGES)
     united = {
-        name: F.array_distinct(F.flatten(F.collect_list(lists).over(of_node)))
-        for name, lists in (("neighbours", "neighbours"), ("exits", F.expr("exits || array(home)")))
+        name: F.array_distinct(F.flatten(F.collect_list(name).over(of_node)))
+        for name in ("neighbours", "exits")
     }
-    return materialize(graphs.withColumns(united).drop("home", "lot"))
+    return in_shards(edges.withColumns(united), search, f"{_EDGES}, {_FINDINGS}")
 
 
-def _search(
-    points: DataFrame, graph: DataFrame, threshold: float, settings: GraphSettings
-) -> DataFrame:
-    """Rows of ``node``, some of its ``links``, and a ``root`` that it is connected to."""
+def _side_by_side(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The columns of two tables that hold the same nodes, in the order of the nodes."""
+    left, right = left.sort_by("node"), right.sort_by("node")
+    columns = dict(zip(left.column_names + right.column_names, left.columns + right.columns))
+    return pa.table(columns)
 
-    def meet(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return _search_shard(visitors, members.sort_by("node"), threshold, settings.beam)
 
-    schema = "node bigint, links bigint, root bigint, onward array<bigint>"
-    found = graph.groupBy("shard").applyInArrow(lambda members: meet(members, members), schema)
-    visited, hops = graph.select("node", "shard"), []
-    while True:
-        hops.append(materialize(found))
-        wanted = hops[-1].select("node", F.explode("onward").alias("shard")).distinct()
-        new = materialize(wanted.join(visited, ["node", "shard"], "left_anti"))
-        if new.isEmpty():
-            return reduce(DataFrame.union, hops).where("links > 0").drop("onward")
-        visitors = materialize(lookup(points.drop("shard"), new, ["node"], "inner"))
-        found = visit(visitors, graph, ["shard"], settings.shard_size, meet, schema)
-        visited = visited.union(new)
+def _build_shard(members: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
+    """Each member's ``neighbours``, and the shards that it ``exits`` to.
+
+    Those are its own home and the homes of the neighbours that it is linked with.
+    """
+    members = members.sort_by("lot")
+    vectors = unit_vectors(members["embedding"]).astype(np.float32)
+    rng = np.random.default_rng(len(members))
+    entries = medoids(vectors, rng)
+    graph = build_graph(vectors, entries, settings.degree, settings.beam, settings.alpha, rng)
+    close = np.einsum("id,ijd->ij", vectors, vectors[graph]) >= threshold - _SLACK
+    homes = members["home"].to_numpy()
+    exits = np.column_stack([homes, np.where(close, homes[graph], homes[:, None])])
+    return pa.table(
+        {
+            "shard": members["shard"],
+            "node": members["node"],
+            "is_medoid": np.isin(np.arange(len(members)), entries),
+            "neighbours": list(members["node"].to_numpy()[graph]),
+            "exits": [list(set(shards)) for shards in exits.tolist()],
+        }
+    )
 
 
 def _search_shard(visitors: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -9,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import changes, scramble
 from tallyhouse.llm.vectors import nearest_centroids, spherical_kmeans, unit_vectors, visit
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.scratch import materialize
+from tallyhouse.sizing import is_small
 
-# A cluster's centroids are fitted on so many of its points. All of its points are then assigned.
+# A cluster's centroids are fitted on so many of its points at most. All are then assigned.
 CENTROID_SAMPLE = 1000
 
 _MAX_CHILDREN = 32
@@ -25,10 +28,11 @@ _POINTS_PER_TASK = 4096
 def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> DataFrame:
     """Split each ``shard`` of a stored table until none has more than ``shard_size`` rows.
 
-    ``points`` has ``shard``, a unique ``node`` and its ``embedding``. A row of the result is a
-    membership: a point with a new ``shard``, and whether it is ``at_home`` there. At each split a
-    point's home moves to the nearest centroid, and it becomes a guest of the next ``overlap - 1``.
-    A guest only follows its nearest centroid, so copies add up over the levels and do not multiply.
+    ``points`` has ``shard``, a unique ``node`` and its ``embedding``, which is unique in its shard.
+    A row of the result is a membership: a point with a new ``shard``, and whether it is ``at_home``
+    there. At each split a point's home moves to the nearest centroid, and it becomes a guest of the
+    next ``overlap - 1``. A guest only follows its nearest centroid, so copies add up over the
+    levels and do not multiply.
     """
     members, settled = points.withColumn("at_home", F.lit(True)), []
     for level in itertools.count():
@@ -37,7 +41,7 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int) -> Data
             return reduce(DataFrame.unionByName, settled, members)
         settled.append(lookup(members, crowded, ["shard"], "left_anti"))
         inside = lookup(members, crowded, ["shard"], "inner")
-        centroids = _fit_centroids(inside, shard_size, overlap, level)
+        centroids = materialize(_fit_centroids(inside, shard_size, overlap, level))
         members = materialize(_assign(inside.drop("count"), centroids, overlap))
 
 
@@ -49,23 +53,40 @@ def _fit_centroids(members: DataFrame, shard_size: int, overlap: int, level: int
         centroids = spherical_kmeans(points, clusters, np.random.default_rng(level))
         return pa.table({"shard": sample["shard"][:1], "centroids": [centroids.ravel()]})
 
-    by_lot = [F.xxhash64(F.lit(level), "embedding")]
-    sample = top_k(members, ["shard"], by_lot, CENTROID_SAMPLE, "place")
+    # Drawn before the shuffle, or every task would send a whole sample of each cluster.
+    lot = F.xxhash64(F.lit(level), "embedding")
+    drawn = members.where(F.pmod(lot, F.col("count")) < CENTROID_SAMPLE)
+    sample = top_k(drawn, ["shard"], [lot], CENTROID_SAMPLE, "place")
     return sample.groupBy("shard").applyInArrow(fit, "shard bigint, centroids array<double>")
 
 
 def _assign(members: DataFrame, centroids: DataFrame, overlap: int) -> DataFrame:
+    """The stored centroids go to the points if they prove small, and otherwise the reverse."""
     columns = members.columns
 
     def assign(rows: pa.Table, model: pa.Table) -> pa.Table:
-        rows = rows.select(columns).sort_by("node")
         points = unit_vectors(rows["embedding"])
         centres = model["centroids"][0].values.to_numpy().reshape(-1, points.shape[1])
-        children = nearest_centroids(points, centres, overlap, np.random.default_rng(len(rows)))
-        return rows.append_column("children", pa.array(list(children)))
+        seeds = (rows["seed"].to_numpy()[:, None] + np.arange(len(centres))).view(np.uint64)
+        children = nearest_centroids(points, centres, overlap, scramble(seeds) / 2.0**64)
+        return rows.select(columns).append_column("children", pa.array(list(children)))
 
+    def assign_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = models.value["shard"].to_numpy()
+        for batch in batches:
+            rows = pa.table(batch).sort_by("shard")
+            shards = rows["shard"].to_numpy()
+            for start, stop in itertools.pairwise([*np.flatnonzero(changes(shards)), len(rows)]):
+                model = models.value.slice(np.searchsorted(known, shards[start]), 1)
+                yield from assign(rows[start:stop], model).to_batches()
+
+    seeded = members.withColumn("seed", F.xxhash64("shard", "embedding"))
     schema = f"{members.schema.toDDL()}, children array<bigint>"
-    assigned = visit(members, centroids, ["shard"], _POINTS_PER_TASK, assign, schema)
+    if is_small(centroids):
+        models = members.sparkSession.sparkContext.broadcast(centroids.toArrow().sort_by("shard"))
+        assigned = seeded.mapInArrow(assign_in_place, schema)
+    else:
+        assigned = visit(seeded, centroids, ["shard"], _POINTS_PER_TASK, assign, schema)
     moved = {"shard": F.xxhash64("shard", "child"), "at_home": F.expr("at_home AND choice = 0")}
     return (
         assigned.select("*", F.posexplode("children").alias("choice", "child"))

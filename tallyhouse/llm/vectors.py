@@ -38,7 +38,7 @@ def spherical_kmeans(points: np.ndarray, clusters: int, rng: np.random.Generator
     """Unit centroids of unit points, of which there must be ``clusters`` at least."""
     centroids = points[rng.choice(len(points), clusters, replace=False)]
     for _ in range(_KMEANS_PASSES):
-        nearest = nearest_centroids(points, centroids, 1, rng)
+        nearest = nearest_centroids(points, centroids, 1, rng.random((len(points), clusters)))
         sums = (nearest == np.arange(clusters)).T.astype(points.dtype) @ points
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, norms, out=centroids, where=norms > 0)
@@ -46,11 +46,13 @@ def spherical_kmeans(points: np.ndarray, clusters: int, rng: np.random.Generator
 
 
 def nearest_centroids(
-    points: np.ndarray, centroids: np.ndarray, count: int, rng: np.random.Generator
+    points: np.ndarray, centroids: np.ndarray, count: int, lots: np.ndarray
 ) -> np.ndarray:
-    """The nearest first. Ties go by lot, so that even points of one direction can be parted."""
-    similarity = points @ centroids.T + _TIE_BREAK * rng.random((len(points), len(centroids)))
-    return np.argsort(-similarity, axis=1)[:, :count]
+    """The nearest first. Ties go by ``lots``, a number from 0 to 1 for each point and centroid.
+
+    So even points of one direction can be parted.
+    """
+    return np.argsort(-(points @ centroids.T + _TIE_BREAK * lots), axis=1)[:, :count]
 
 
 def visit(

@@ -4,7 +4,8 @@ import pytest
 from tallyhouse.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from tallyhouse.llm.flat_graph import build_graph, greedy_search, medoids, robust_prune
 from tallyhouse.llm.shards import overlapping_shards
-from tests.helpers import frame, rows_of
+from tests.conftest import LARGE_DATA_SETTINGS
+from tests.helpers import frame, rows_of, session_settings
 from tests.llm.corpus import UNUSABLE_VECTORS, VECTORS, components, cosines, with_clashing_columns
 
 
@@ -49,6 +50,20 @@ def test_even_one_direction_is_split_into_bounded_shards(spark):
     assert rows_of(members.where("at_home"), "node") == [(n,) for n in range(1, 301)]
 
 
+def test_shards_are_the_same_whether_or_not_the_centroids_are_broadcast(spark):
+    spread = np.random.default_rng(0).standard_normal((100, 2)).tolist()
+    vectors = [*spread, *([float(n), 0.0] for n in range(1, 51))]
+    rows = [(node % 2, node, vector) for node, vector in enumerate(vectors)]
+    points = frame(spark, "shard bigint, node bigint, embedding array<float>", rows)
+
+    def memberships():
+        return rows_of(overlapping_shards(points, 64, 2), "node", "shard", "at_home")
+
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        shuffled = memberships()
+    assert memberships() == shuffled and len(shuffled) >= 2 * len(rows)
+
+
 def test_links_are_true_and_nearly_all_found_across_shards(spark):
     vectors, linked = planted(spark)
     result = near_duplicate_vectors(vectors, settings=GraphSettings(shard_size=200))
