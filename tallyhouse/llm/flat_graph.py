@@ -7,13 +7,15 @@ filled up with the point itself. Many searches advance in step, so that NumPy do
 import numpy as np
 
 from tallyhouse.llm.arrays import chunks
-from tallyhouse.llm.vectors import NUMBERS_PER_STEP, spherical_kmeans
+from tallyhouse.llm.vectors import spherical_kmeans
 
 UNSEEN = np.float32(-np.inf)
 
 _MEDOIDS = 8
 _INSERTS_PER_STEP = 384
 _QUERIES_PER_STEP = 128
+# Gathered vectors are worked on in portions that stay in the processor's cache.
+_CACHED_NUMBERS = 1 << 18
 
 
 def medoids(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -47,8 +49,8 @@ def build_graph(
         offered = np.zeros((len(targets), size), dtype=bool)
         offered[row, nodes[:, None]] = True
         offered[np.arange(len(targets))[:, None], graph[targets]] = True
-        offers = np.full(offered.shape, UNSEEN)
-        offers[offered] = _similarities(points[targets], points, offered)
+        offers, cells = np.full(offered.shape, UNSEEN), np.flatnonzero(offered)
+        offers.put(cells, _similarities(points[targets], points, cells))
         graph[targets] = robust_prune(points, targets, offers, graph.shape[1], alpha)
     return graph
 
@@ -67,18 +69,23 @@ def greedy_search(
     until they bring nothing better. The beam widens by one for each point that has a cosine of
     ``radius`` or more, so a range is explored to its end however many points it holds.
     """
-    result = np.full((len(queries), len(points)), UNSEEN)
+    size = len(points)
+    result = np.full((len(queries), size), UNSEEN)
     for step in chunks(len(queries), _QUERIES_PER_STEP):
         seen, rows = result[step], np.arange(step.stop - step.start)
-        met, expanded = np.zeros((2, *seen.shape), dtype=bool)
-        met[rows[:, None], starts[step]] = True
-        while (fresh := met & (seen == UNSEEN)).any():
-            seen[fresh] = _similarities(queries[step], points, fresh)
-            width = np.minimum(beam + (seen >= radius).sum(axis=1), len(points))
-            worst = np.sort(seen, axis=1)[rows, -width]
-            query, node = np.nonzero((seen >= worst[:, None]) & met & ~expanded)
-            expanded[query, node] = True
-            met[query[:, None], graph[node]] = True
+        width = np.full(len(rows), beam)
+        reached, met, expanded = np.zeros((3, seen.size), dtype=bool)
+        reached[size * rows[:, None] + starts[step]] = True
+        while len(fresh := np.flatnonzero(reached != met)):
+            cosines = _similarities(queries[step], points, fresh)
+            seen.put(fresh, cosines)
+            met[fresh] = True
+            width += np.bincount(fresh[cosines >= radius] // size, minlength=len(rows))
+            worst = np.sort(seen, axis=1)[rows, -np.minimum(width, size)]
+            best = np.flatnonzero((seen >= worst[:, None]).ravel() & (met != expanded))
+            expanded[best] = True
+            node = best % size
+            reached[(best - node)[:, None] + graph.take(node, axis=0)] = True
     return result
 
 
@@ -92,25 +99,28 @@ def robust_prune(
     """
     chosen = np.empty((len(nodes), degree), dtype=np.int64)
     pool = 3 * degree
-    for step in chunks(len(nodes), NUMBERS_PER_STEP // (pool * max(pool, points.shape[1]))):
+    for step in chunks(len(nodes), _CACHED_NUMBERS // (pool * max(pool, points.shape[1]))):
         own, rows = nodes[step], np.arange(step.stop - step.start)
         candidates = np.argsort(-offers[step], axis=1)[:, :pool]
         # One minus the cosine is half the squared distance.
         distance = 1 - np.take_along_axis(offers[step], candidates, axis=1)
-        vectors = points[candidates]
-        apart = alpha**2 * (1 - vectors @ vectors.transpose(0, 2, 1))
+        covering = 1 - (distance - 1e-6) / alpha**2
+        vectors = points.take(candidates, axis=0)
         left = np.isfinite(distance) & (candidates != own[:, None])
         for place in range(degree):
             nearest = left.argmax(axis=1)
             chosen[step, place] = np.where(left[rows, nearest], candidates[rows, nearest], own)
-            left &= apart[rows, nearest] >= distance - 1e-6
+            left &= (vectors @ vectors[rows, nearest, :, None])[:, :, 0] <= covering
             left[rows, nearest] = False
     return chosen
 
 
-def _similarities(queries: np.ndarray, points: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    query, point = np.nonzero(wanted)
-    steps = chunks(len(query), NUMBERS_PER_STEP // 32 // points.shape[1])
-    return np.concatenate(
-        [np.einsum("ij,ij->i", queries[query[step]], points[point[step]]) for step in steps]
+def _similarities(queries: np.ndarray, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The cosines in some cells of the matrix of queries by points, numbered row after row."""
+    query = cells // len(points)
+    point = cells - query * len(points)
+    pairs = (
+        (queries.take(query[step], axis=0), points.take(point[step], axis=0))
+        for step in chunks(len(cells), _CACHED_NUMBERS // 8 // points.shape[1])
     )
+    return np.concatenate([np.einsum("ij,ij->i", *pair) for pair in pairs])
