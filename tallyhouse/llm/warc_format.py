@@ -65,7 +65,8 @@ def gzip_member(content: bytes) -> bytes:
 def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Entry]:
     """Every valid record of a file and every maximal gap, in order, holding one record at a time.
 
-    A record or member of more than ``max_record_bytes`` is not loaded, and counts as a gap.
+    A record of more than ``max_record_bytes`` is not loaded, and counts as a gap. A gzip member may
+    be of any size, as when a whole archive was compressed at once.
     """
     return _Scanner(file, max_record_bytes, inflate=True).entries()
 
@@ -74,8 +75,32 @@ class _Damage(Exception):
     """A failed check, described for the log of gaps."""
 
 
+class _SlidingFile:
+    """Content that comes in pieces, of which the ``reach`` bytes before a read are kept."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int, reach: int) -> None:
+        self._pieces, self._size, self._reach = pieces, size, reach
+        self._kept, self._kept_from = bytearray(), 0
+
+    def size(self) -> int:
+        """The length of all pieces together."""
+        return self._size
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        """So many bytes, which must begin at most ``reach`` before those of any earlier read."""
+        while self._kept_from + len(self._kept) < offset + length:
+            self._kept += next(self._pieces)
+        outdated = max(offset - self._reach - self._kept_from, 0)
+        del self._kept[:outdated]
+        self._kept_from += outdated
+        start = offset - self._kept_from
+        return bytes(self._kept[start : start + length])
+
+
 class _Scanner:
-    def __init__(self, file: pa.NativeFile, max_record_bytes: int, inflate: bool) -> None:
+    def __init__(
+        self, file: pa.NativeFile | _SlidingFile, max_record_bytes: int, inflate: bool
+    ) -> None:
         self._file, self._size = file, file.size()
         self._limit, self._inflate = max_record_bytes, inflate
         self._buffer, self._buffer_start = b"", 0
@@ -98,21 +123,35 @@ class _Scanner:
         if damage:
             yield Entry(trusted_to, self._size - trusted_to, damage)
 
-    def _member(self, offset: int) -> tuple[list[Entry], int]:
-        inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), bytearray(), offset
+    def _member(self, offset: int) -> tuple[Iterator[Entry], int]:
+        """A member that is too large to keep is inflated twice: to check it, and to read it."""
+        content, size = bytearray(), 0
+        for piece, end in self._inflated(offset):
+            size += len(piece)
+            if size <= self._limit:
+                content += piece
+        if size <= self._limit:
+            file = pa.BufferReader(content)
+        else:
+            # After a failed check the search goes back to the start of the record.
+            reach = _MAX_HEADER_BYTES + self._limit + _BUFFER_BYTES
+            file = _SlidingFile((piece for piece, _ in self._inflated(offset)), size, reach)
+        inside = _Scanner(file, self._limit, inflate=False).entries()
+        return (entry._replace(offset=offset, length=end - offset) for entry in inside), end
+
+    def _inflated(self, offset: int) -> Iterator[tuple[bytes, int]]:
+        """The content of a member piece by piece, each with the offset that reading has reached."""
+        inflater = zlib.decompressobj(_GZIP_WINDOW)
         while not inflater.eof:
-            step = self._read(end, _STEP_BYTES)
+            step = self._read(offset, _STEP_BYTES)
             if not step:
                 raise _Damage("truncated gzip member")
             try:
-                content += inflater.decompress(step)
+                piece = inflater.decompress(step)
             except zlib.error as error:
                 raise _Damage("corrupt gzip member") from error
-            if len(content) > self._limit:
-                raise _Damage("oversized gzip member")
-            end += len(step) - len(inflater.unused_data)
-        inside = _Scanner(pa.BufferReader(content), self._limit, inflate=False).entries()
-        return [entry._replace(offset=offset, length=end - offset) for entry in inside], end
+            offset += len(step) - len(inflater.unused_data)
+            yield piece, offset
 
     def _record(self, offset: int) -> tuple[list[Entry], int]:
         if self._read(offset, _LONGEST_MARKER) not in _VERSION_LINES:

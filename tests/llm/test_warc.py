@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import duckdb
 import pyarrow as pa
@@ -53,7 +54,7 @@ def test_damage_costs_only_its_own_record(compress, victim, start, lost, junk):
         (record(b"abc").replace(b"WARC-Date", b"WARC-Day"), "mandatory field missing"),
         (record(b"abc")[:25], "malformed header"),
         (record(bytes(2000)), "oversized record"),
-        (gzip_member(record(bytes(2000))), "oversized gzip member"),
+        (gzip_member(record(bytes(2000))), "oversized record"),
         (gzip_member(record(b"abc"))[:-8] + bytes(8), "corrupt gzip member"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -75,6 +76,20 @@ def test_one_member_may_hold_many_records():
     assert [entry.block for entry in entries_of(whole)] == BLOCKS
 
 
+def test_a_member_far_above_the_record_limit_is_read_in_bounded_memory():
+    block = b"filler " * 9000
+    half = record(block) * 300
+    member = gzip_member(half + record(block).replace(b"filler", b"broken", 1) + half)
+    file = pa.BufferReader(member + record(block))
+
+    tracemalloc.start()
+    found = [entry.damage or entry.block == block for entry in salvage(file, 1 << 16)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [*[True] * 300, "wrong block digest", *[True] * 301]
+    assert peak < 1.5 * len(half)
+
+
 @pytest.mark.parametrize("stream_from_bytes", [0, 1 << 30])
 def test_spark_recovers_records_and_lists_gaps(spark, tmp_path, stream_from_bytes):
     members = [gzip_member(record(block)) for block in BLOCKS]
