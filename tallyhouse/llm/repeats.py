@@ -15,12 +15,13 @@ It is a single Spark plan, in which the texts are shuffled once and lost tasks a
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,17 @@ _UNIQUE, _REPEATED, _CROWDED = range(3)
 _MIN_BLOCK_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
 _BYTES_PER_SORT = 1 << 17
+_MIN_COMPRESSED_BYTES = 256
 
-# A parcel goes from a block to a shard or back. Each of its parts is a compressed array.
+# A parcel goes from a block to a shard or back, and each of its parts is an array. The larger the
+# corpus, the more and the smaller its parcels, so small ones are never handled one by one.
 _PARCEL = pa.schema(
-    [("block", pa.int64()), ("shard", pa.int64()), ("parts", pa.list_(pa.binary()))]
+    [
+        ("block", pa.int64()),
+        ("shard", pa.int64()),
+        ("compressed", pa.bool_()),
+        ("parts", pa.list_(pa.binary())),
+    ]
 )
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.schema(
@@ -59,6 +67,13 @@ class _Layout(NamedTuple):
     crowd: int
 
 
+class _Part(NamedTuple):
+    """One part of many parcels: all their ``values`` in a row, and how many each parcel has."""
+
+    values: np.ndarray
+    sizes: np.ndarray
+
+
 def remove_repeats(
     docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20, crowd: int = 4096
 ) -> DataFrame:
@@ -137,23 +152,19 @@ class _Block:
     def ask_for_counts(self) -> pa.Table:
         """The low bits of each distinct signature, whose high bits choose the shard."""
         signatures, runs = np.unique(self._runs.signature, return_counts=True)
-        low_bits, runs = signatures.astype(np.uint32), runs.astype(np.uint32)
-        return _parcels(
-            (self._number, shard, [low_bits[own], runs[own]])
-            for shard, own in self._by_shard(signatures)
-        )
+        shards, sizes = self._by_shard(signatures)
+        parts = [_Part(column.astype(np.uint32), sizes) for column in (signatures, runs)]
+        return _parcels(np.full(len(shards), self._number), shards, parts)
 
     def ask_for_owners(self, counts: pa.Table) -> pa.Table:
         """Each distinct fragment that may repeat."""
         _, (content, windows, signatures, owners, _) = self._candidates(counts)
-        data, borders = b"".join(content.to_pylist()), offsets(windows + self._layout.length - 1)
+        shards, sizes = self._by_shard(signatures)
+        data = np.frombuffer(b"".join(content.to_pylist()), dtype=np.uint8)
+        text = _Part(data, _totals(windows + self._layout.length - 1, sizes))
         columns = windows.astype(np.uint8), signatures.astype(np.uint8), owners
-
-        def parts(own: slice) -> list:
-            return [data[borders[own.start] : borders[own.stop]], *(c[own] for c in columns)]
-
-        shares = self._by_shard(signatures)
-        return _parcels((self._number, shard, parts(own)) for shard, own in shares)
+        parts = [text, *(_Part(column, sizes) for column in columns)]
+        return _parcels(np.full(len(shards), self._number), shards, parts)
 
     def cut(self, answers: pa.Table) -> pa.Table:
         """The result, from the answers to both questions."""
@@ -180,30 +191,27 @@ class _Block:
         owners = self._ids[runs.doc]
         return runs, distinct_fragments(self._data, runs, owners, crowded, self._layout.length)
 
-    def _by_shard(self, signatures: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Each shard has a range of signatures, so sorted ones are cut into slices."""
+    def _by_shard(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards of sorted signatures, and how many in a row belong to each."""
         shards = ((signatures >> 32) * np.uint64(self._layout.shards)) >> 32
-        for start, stop in pairwise([*np.flatnonzero(changes(shards)), len(shards)]):
-            yield int(shards[start]), slice(start, stop)
+        return np.unique(shards.astype(np.int64), return_counts=True)
 
 
 def _count_signatures(layout: _Layout, asked: pa.Table) -> pa.Table:
     signatures, runs = _open(asked, np.uint32, np.uint32)
-    which = np.unique(np.concatenate(signatures), return_inverse=True)[1]
-    total = np.bincount(which, weights=np.concatenate(runs))
+    which = np.unique(signatures.values, return_inverse=True)[1]
+    total = np.bincount(which, weights=runs.values)
     status = np.select([total > layout.crowd, total > 1], [_CROWDED, _REPEATED], _UNIQUE)
-    return _reply(asked, status.astype(np.uint8)[which], list(map(len, signatures)))
+    return _reply(asked, _Part(status.astype(np.uint8)[which], signatures.sizes))
 
 
 def _find_owners(layout: _Layout, asked: pa.Table) -> pa.Table:
     """For each window of each fragment, the least id of a document that has its bytes."""
     parts = _open(asked, np.uint8, np.uint8, np.uint8, np.int64)
-    data, windows, signatures, owners = map(np.concatenate, parts)
+    data, windows, signatures, owners = (part.values for part in parts)
     sizes = windows.astype(np.int64) + layout.length - 1
-    buffers = [None, pa.py_buffer(offsets(sizes)), pa.py_buffer(data)]
     order = np.argsort(signatures, kind="stable")
-    fragments = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
-    distinct = fragments.take(order).dictionary_encode()
+    distinct = _binaries(data, sizes).take(order).dictionary_encode()
     which = np.empty_like(order)
     which[order] = distinct.indices.to_numpy()
     example = np.unique(which, return_index=True)[1]
@@ -219,7 +227,7 @@ def _find_owners(layout: _Layout, asked: pa.Table) -> pa.Table:
         values = np.repeat(owners[start:stop], windows[own])
         least.append(least_among_equal(text, starts, values, layout.length))
     answers = np.concatenate(least)[ranges(offsets(windows[example])[which], windows)]
-    return _reply(asked, answers, [int(part.sum()) for part in parts[1]])
+    return _reply(asked, _Part(answers, _totals(windows, parts[1].sizes)))
 
 
 def _merge_windows(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -231,30 +239,48 @@ def _merge_windows(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(firsts.tolist(), (lasts + length).tolist()))
 
 
-def _parcels(contents: Iterable[tuple[int, int, Sequence]]) -> pa.Table:
+def _totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each of the adjoining stretches with these sizes."""
+    return np.diff(offsets(values)[offsets(sizes)])
+
+
+def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of each of the adjoining stretches with these sizes, without a copy."""
+    buffers = [None, pa.py_buffer(offsets(sizes) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
+def _recode(shares: pa.Array, chosen: np.ndarray, code: Callable[[bytes], bytes]) -> pa.Array:
+    coded = pa.array(map(code, shares.filter(chosen).to_pylist()), shares.type)
+    return pc.replace_with_mask(shares, chosen, coded)
+
+
+def _parcels(blocks: np.ndarray, shards: np.ndarray, parts: Sequence[_Part]) -> pa.Table:
     compress = zstandard.ZstdCompressor(level=1).compress
-    rows = [
-        {"block": block, "shard": shard, "parts": [compress(part) for part in parts]}
-        for block, shard, parts in contents
-    ]
-    return pa.Table.from_pylist(rows, _PARCEL)
+    large = sum(sizes * values.itemsize for values, sizes in parts) >= _MIN_COMPRESSED_BYTES
+    shares = pa.concat_arrays([_recode(_binaries(*part), large, compress) for part in parts])
+    by_parcel = shares.take(np.arange(len(shares)).reshape(len(parts), len(shards)).T.ravel())
+    lists = pa.ListArray.from_arrays(len(parts) * np.arange(len(shards) + 1), by_parcel)
+    return pa.table([blocks, shards, large, lists], schema=_PARCEL)
 
 
-def _open(parcels: pa.Table, *types: type) -> list[list[np.ndarray]]:
-    """For each part, its array from every parcel."""
-    decompress, contents = zstandard.ZstdDecompressor().decompress, parcels["parts"].to_pylist()
-    return [
-        [np.frombuffer(decompress(parts[place]), dtype=kind) for parts in contents]
-        for place, kind in enumerate(types)
-    ]
+def _open(parcels: pa.Table, *types: type) -> list[_Part]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    lists, compressed = parcels["parts"].combine_chunks(), parcels["compressed"].to_numpy()
+
+    def part(place: int, kind: type) -> _Part:
+        shares = _recode(pc.list_element(lists, place), compressed, decompress)
+        sizes = pc.binary_length(shares).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
+        return _Part(np.frombuffer(shares.buffers()[-1] or b"", kind, sizes.sum()), sizes)
+
+    return [part(place, kind) for place, kind in enumerate(types)]
 
 
-def _reply(asked: pa.Table, answers: np.ndarray, sizes: Sequence[int]) -> pa.Table:
-    shares = ([answers[start:stop]] for start, stop in pairwise(offsets(sizes)))
-    return _parcels(zip(asked["block"].to_pylist(), asked["shard"].to_pylist(), shares))
+def _reply(asked: pa.Table, answers: _Part) -> pa.Table:
+    return _parcels(asked["block"].to_numpy(), asked["shard"].to_numpy(), [answers])
 
 
 def _answers(replies: pa.Table, kind: type) -> np.ndarray:
     """What the shards replied, in the order in which the block asked."""
-    (shares,) = _open(replies.sort_by("shard"), kind)
-    return np.concatenate([np.empty(0, dtype=kind), *shares])
+    (answers,) = _open(replies.sort_by("shard"), kind)
+    return answers.values

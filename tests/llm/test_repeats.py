@@ -54,7 +54,12 @@ def test_sorting_holds_when_a_pass_reuses_its_own_updates():
 
 @pytest.mark.parametrize(
     "length, plan",
-    [(50, {}), (50, {"block_bytes": 9000, "crowd": 1}), (17, {"block_bytes": 9000, "crowd": 1})],
+    [
+        (50, {}),
+        (50, {"block_bytes": 600}),
+        (50, {"block_bytes": 9000, "crowd": 1}),
+        (17, {"block_bytes": 9000, "crowd": 1}),
+    ],
 )
 def test_removal_equals_brute_force_under_any_plan(spark, length, plan):
     rng = random.Random(length)
