@@ -3,10 +3,12 @@
 Exact keys propose the pairs and a distance decides. A name may have one slip, and one more for
 every twelve characters. A wrong, missing or extra character is a slip, and so are two swapped
 ones. A slip in the first character counts twice, because that is what turns Light into Night.
+
+A key holds nearly all of a name, or ten of its characters at least. Shorter keys would be shared
+by a fixed share of all records, and the proposals would grow with the square of the input.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
+from tallyhouse.sizing import spread
 
 CHARACTERS_PER_SLIP = 12
 
 _END = CHARACTERS_PER_SLIP // 2
 _TIP = 3
+# So many records are compared with another one faster than they are keyed.
+_FEW_RECORDS = 64
 
 
 def similar_records(
@@ -26,41 +31,147 @@ def similar_records(
 ) -> DataFrame:
     """Join distinct rows that agree in ``on`` and nearly in ``names``, and count their ``slips``.
 
-    ``names`` maps columns of ``left`` to those of ``right``. If just one name differs, by up to
-    three slips, the pair is always found: one of its ends has one slip at most, and is keyed by
-    every way to drop a character. If several differ, each must begin or end alike.
+    ``names`` maps columns of ``left`` to those of ``right``; put the one with the fewest distinct
+    values last. If just one name differs, one of its ends must have one slip at most, as it has
+    with up to three wrong, missing or extra characters. If several differ, each must begin or end
+    alike. Every such pair is found.
     """
+    pairs = [(quoted(a), quoted(b)) for a, b in names.items()]
+    close = " AND ".join([*(_is_close(a, b) for a, b in pairs), _ends_agree(pairs)])
+    slips = F.expr(" + ".join(_slips(a, b) for a, b in pairs))
+    return proposed_pairs(left, right, names, on).where(close).distinct().withColumn("slips", slips)
 
-    def keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return materialize(rows.distinct()).withColumn("_key", F.explode_outer(_keys(columns, on)))
 
-    sides = keyed(left, list(names)), keyed(right, list(names.values()))
-    proposed = lookup(*sides, ["_key", *on], "inner")
-    pairs = [(quoted(a), quoted(b)) for a, b in names.items()]
-    close = " AND ".join(
-        f"{_slips(a, b)} <= 1 + length({b}) DIV {CHARACTERS_PER_SLIP}" for a, b in pairs
+def proposed_pairs(
+    left: DataFrame, right: DataFrame, names: Mapping[str, str], on: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs that ``similar_records`` has to compare, some of them more than once.
+
+    The distinct spellings of the last name are matched first. A row of ``left`` then meets the
+    rows under each spelling close to its own: all of them if they are few, and else those whose
+    first name shares a key with its own.
+    """
+    (first, listed_first), (last, listed_last) = (list(names.items())[at] for at in (0, -1))
+    left = materialize(left.dropna(subset=[*map(quoted, [*names, *on])]).distinct())
+    right = materialize(right.dropna(subset=[*map(quoted, [*names.values(), *on])]).distinct())
+
+    is_crowded = (F.count("*") > _FEW_RECORDS).alias("_crowded")
+    listed = materialize(right.groupBy(quoted(listed_last)).agg(is_crowded))
+    spellings = _join_on_keys(
+        _keyed(left.select(quoted(last)).distinct(), _sought_keys(last)),
+        _keyed(listed, _listed_keys(listed_last)),
     )
-    slips = F.expr(" + ".join(_slips(a, b) for a, b in pairs))
-    return proposed.where(close).drop("_key").distinct().withColumn("slips", slips)
+    close = materialize(spellings.where(_is_close(quoted(last), quoted(listed_last))).distinct())
+
+    def keyed_if_crowded(rows: DataFrame, keys: Column) -> DataFrame:
+        own = F.when(F.col("_crowded"), keys).otherwise(F.expr("array(0L)"))
+        return rows.withColumn("_key", F.explode(own)).drop("_crowded")
+
+    sought = lookup(spread(left), close, [last], "inner")
+    offered = lookup(spread(right), listed.where("_crowded"), [listed_last])
+    proposed = _join_on_keys(
+        keyed_if_crowded(sought, _sought_keys(first)),
+        keyed_if_crowded(offered, _listed_keys(listed_first)),
+        [listed_last, *on],
+    )
+    return proposed.select(*map(quoted, dict.fromkeys([*on, *left.columns, *right.columns])))
+
+
+def _keyed(rows: DataFrame, keys: Column) -> DataFrame:
+    return spread(rows).withColumn("_key", F.explode_outer(keys))
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Never by broadcast, since Spark's estimates do not allow for the many keys of a row."""
+    return left.join(right.hint("merge"), ["_key", *on]).drop("_key")
 
 
 def _slips(a: str, b: str) -> str:
     distance = f"levenshtein({a}, {b})"
-    swapped = f"{distance} = 2 AND sort_array(split({a}, '')) = sort_array(split({b}, ''))"
+    swapped = f"{distance} = 2 AND length({a}) = length({b}) AND {_sorted(a)} = {_sorted(b)}"
     return f"if({a} = {b}, 0, {distance} - int({swapped}) + int(left({a}, 1) != left({b}, 1)))"
 
 
-def _keys(columns: Sequence[str], on: Sequence[str]) -> Column:
-    names, shared = list(map(quoted, columns)), list(map(quoted, on))
+def _is_close(a: str, b: str) -> str:
+    """The lengths and the first characters rule out many pairs before a distance is computed."""
+    allowed = f"1 + length({b}) DIV {CHARACTERS_PER_SLIP}"
+    at_least = f"greatest(abs(length({a}) - length({b})), 2 * int(left({a}, 1) != left({b}, 1)))"
+    return f"{at_least} <= {allowed} AND {_slips(a, b)} <= {allowed}"
 
-    def shortened(end: str) -> list[str]:
-        return [end, *(f"overlay({end}, '', {place + 1}, 1)" for place in range(_END))]
 
-    one_differs = (
-        [f"'{side} {names.index(name)}'", variant, *(other for other in names if other != name)]
-        for name, side in product(names, ("left", "right"))
-        for variant in shortened(f"{side}({name}, {_END})")
+def _ends_agree(pairs: Sequence[tuple[str, str]]) -> str:
+    tips_agree = " AND ".join(
+        f"(left({a}, {_TIP}) = left({b}, {_TIP}) OR right({a}, {_TIP}) = right({b}, {_TIP}))"
+        for a, b in pairs
     )
-    all_differ = product(*([f"left({name}, {_TIP})", f"right({name}, {_TIP})"] for name in names))
-    keys = (f"xxhash64({', '.join([*parts, *shared])})" for parts in (*one_differs, *all_differ))
-    return F.expr(f"array_distinct(array({', '.join(keys)}))")
+    differing = " + ".join(f"int({a} != {b})" for a, b in pairs)
+    one_slip_at_an_end = " OR ".join(
+        f"{a} != {b} AND arrays_overlap("
+        f"{_shortened(f'{side}({a}, {_END})', _END)}, {_shortened(f'{side}({b}, {_END})', _END)})"
+        for a, b in pairs
+        for side in ("left", "right")
+    )
+    return f"({tips_agree} OR {differing} = 1 AND ({one_slip_at_an_end}))"
+
+
+def _listed_keys(column: str) -> Column:
+    """The keys of a name whose own length decides how many slips are allowed."""
+    name, step = quoted(column), CHARACTERS_PER_SLIP
+    return F.expr(f"""array_distinct(CASE
+        WHEN length({name}) < {step} THEN {_keys_for_one_slip(name)}
+        WHEN length({name}) < {2 * step} THEN {_keys_for_two_slips(name)}
+        ELSE {_keys_for_more_slips(name, step)}
+    END)""")
+
+
+def _sought_keys(column: str) -> Column:
+    """Keys among which is one of the ``_listed_keys`` of every name that this one is close to."""
+    name, step = quoted(column), CHARACTERS_PER_SLIP
+    by_length = {
+        f"<= {step}": _keys_for_one_slip(name),
+        f"BETWEEN {step - 2} AND {2 * step + 1}": _keys_for_two_slips(name),
+        f">= {2 * step - 3}": _keys_for_more_slips(name, 1),
+    }
+    keys = (f"if(length({name}) {fits}, {own}, array())" for fits, own in by_length.items())
+    return F.expr(f"array_distinct(concat({', '.join(keys)}))")
+
+
+def _keys_for_one_slip(name: str) -> str:
+    """The name, every way to drop a character, and its sorted characters, which a swap keeps."""
+    dropped = f"xxhash64({_without(name, '_i')})"
+    return (
+        f"array_append(transform(sequence(1, length({name}) + 1), _i -> {dropped}),"
+        f" xxhash64(left({name}, 1), {_sorted(name)}))"
+    )
+
+
+def _keys_for_two_slips(name: str) -> str:
+    """Every way to drop two of the first twelve places, which a shorter name does not all fill."""
+    step = CHARACTERS_PER_SLIP
+    dropped = f"xxhash64({_without(_without(f'left({name}, {step})', '_i'), '_j')})"
+    before = f"transform(sequence(1, _i - 1), _j -> {dropped})"
+    return f"flatten(transform(sequence(2, {step}), _i -> {before}))"
+
+
+def _keys_for_more_slips(name: str, stride: int) -> str:
+    """Every way to drop one of twelve characters in a row, for a row every ``stride`` places.
+
+    A name that is allowed three slips or more has a whole twelve with one slip at most.
+    """
+    step = CHARACTERS_PER_SLIP
+    dropped = f"xxhash64({_without(f'substr({name}, _i, {step})', '_j')})"
+    within = f"transform(sequence(1, {step}), _j -> {dropped})"
+    starts = f"sequence(1, greatest(length({name}) - {step - 2}, 1), {stride})"
+    return f"flatten(transform({starts}, _i -> {within}))"
+
+
+def _shortened(text: str, places: int) -> str:
+    return f"array({text}, {', '.join(_without(text, place + 1) for place in range(places))})"
+
+
+def _without(text: str, place: int | str) -> str:
+    return f"overlay({text}, '', {place}, 1)"
+
+
+def _sorted(text: str) -> str:
+    return f"sort_array(split({text}, ''))"

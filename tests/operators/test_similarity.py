@@ -1,6 +1,9 @@
 import random
+from string import ascii_lowercase
 
-from tallyhouse.operators.similarity import CHARACTERS_PER_SLIP, similar_records
+import pytest
+
+from tallyhouse.operators.similarity import CHARACTERS_PER_SLIP, proposed_pairs, similar_records
 from tests.helpers import assert_rows, frame, rows_of
 
 
@@ -44,3 +47,60 @@ def test_the_keys_lose_no_pair_in_which_one_name_slips(spark):
     planted = {(slipped(name), name) for name in names}
     pairs = pairs_of(spark, [(a, "x") for a, _ in planted], [(b, "x") for b in names])
     assert planted <= set(rows_of(pairs, "a", "b"))
+
+
+@pytest.mark.parametrize("shared", [None, "a", "x"])
+def test_names_that_only_begin_and_end_alike_are_not_compared(spark, shared):
+    rng = random.Random(1)
+
+    def name(column):
+        return "intro" if column == shared else f"the{''.join(rng.sample(ascii_lowercase, 8))}band"
+
+    rows = [(name("a"), name("x")) for _ in range(300)]
+    sides = frame(spark, "a string, x string", rows), frame(spark, "b string, y string", rows)
+    proposed = proposed_pairs(*sides, {"a": "b", "x": "y"}).distinct()
+    assert_rows(proposed, [row + row for row in rows])
+
+
+def test_the_keys_find_what_comparing_all_with_all_finds(spark, either_size):
+    rng = random.Random(2)
+
+    def slipped(name):
+        letters = list(name)
+        for _ in range(rng.randint(0, 1 + len(name) // CHARACTERS_PER_SLIP)):
+            here, there = rng.randrange(len(letters)), rng.randrange(len(letters))
+            if rng.random() < 0.2:
+                letters[here], letters[there] = letters[there], letters[here]
+            else:
+                letters[here : here + rng.randint(0, 1)] = rng.choice(["z", ""])
+        return "".join(letters)
+
+    lengths = [1, 2, 5, 7, 10, 11, 12, 13, 22, 23, 24, 25, 35, 36, 50]
+    names = ["".join(rng.choices("abcdé字", k=length)) for length in lengths]
+    meant = [(a, x) for a in names for x in rng.sample(names, 3) * 6]
+    left = [(slipped(a), slipped(x)) for a, x in [*meant, *((a, "crowd") for a in names * 10)]]
+    right = [*((slipped(a), slipped(x)) for a, x in meant), *meant]
+    right += [(slipped(a), "crowd") for a in names * 15]
+
+    def ends(name):
+        cuts = enumerate([name[:6], name[-6:]])
+        return {(side, end[:at] + end[at + 1 :]) for side, end in cuts for at in range(7)}
+
+    sides = frame(spark, "a string, x string", left), frame(spark, "b string, y string", right)
+    every_pair = sides[0].distinct().crossJoin(sides[1].distinct())
+    measured = every_pair.selectExpr("*", "levenshtein(a, b) AS ab", "levenshtein(x, y) AS xy")
+    expected = []
+    for a, x, b, y, ab, xy in rows_of(measured.where("greatest(ab, xy) < 7")):
+        differing = [(u, v, distance) for u, v, distance in ((a, b, ab), (x, y, xy)) if distance]
+        slips = [
+            distance - (distance == 2 and sorted(u) == sorted(v)) + (u[:1] != v[:1])
+            for u, v, distance in differing
+        ]
+        allowed = [1 + len(v) // CHARACTERS_PER_SLIP for _, v, _ in differing]
+        if all(map(int.__le__, slips, allowed)) and all(
+            u[:3] == v[:3] or u[-3:] == v[-3:] or (len(differing) == 1 and ends(u) & ends(v))
+            for u, v, _ in differing
+        ):
+            expected.append((a, x, b, y, sum(slips)))
+    assert len(expected) > 1000
+    assert_rows(pairs_of(spark, left, right), expected)
