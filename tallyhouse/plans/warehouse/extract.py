@@ -18,8 +18,8 @@ _MIDNIGHT = "T00:00:00.000"
 
 
 def request_landing(spark: SparkSession, root: str) -> LandingZone:
-    """The landing zone of service requests under ``root``."""
-    return LandingZone(spark, root, schemas.SERVICE_REQUESTS)
+    """The landing zone of service requests under ``root``, as gzipped JSON lines."""
+    return LandingZone(spark, root, schemas.SERVICE_REQUESTS, compression="gzip")
 
 
 def extract_and_land(

@@ -69,5 +69,5 @@ def _land(landing: LandingZone, records: DataFrame) -> DataFrame:
     days = times.selectExpr("date(landed_at) AS run_date")
     same_days = lookup(landing.read(first, last), days, ["run_date"], "left_semi")
     others = lookup(same_days, times, ["landed_at"], "left_anti")
-    landing.write(dated.union(others.select(*dated.columns)))
+    landing.write(dated.union(others.select(*dated.columns)), gather=False)
     return lookup(landing.read(first, last), times, ["landed_at"], "left_semi")

@@ -20,6 +20,9 @@ from tallyhouse.functions.literals import literal_rows
 from tallyhouse.sources.files import EXACT_TIMES, ORIGIN_SCHEMA, read_json_lines
 from tallyhouse.sources.filesystem import Folder
 
+# A compressed file is read by a single task, so no file may grow with its day.
+RECORDS_PER_FILE = 50_000
+
 _MARKERS = "_complete"
 _ATTEMPTS = "year=*/month=*/day=*/attempt=*"
 _LAYOUT = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/attempt=(\d+)")
@@ -28,23 +31,35 @@ _Day = tuple[int, ...]
 
 
 class LandingZone:
-    """The landed records of one feed, which have the given schema."""
+    """The landed records of one feed, which have the given schema.
+
+    ``compression`` is a codec of Spark's JSON writer. It applies to new files only; those that are
+    already there are read however they were written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, compression: str = "none"
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, root)
         self._schema = f"run_date date, {schema}"
+        self._compression = compression
 
-    def write(self, records: DataFrame, covering: tuple[date, date] | None = None) -> None:
+    def write(
+        self, records: DataFrame, covering: tuple[date, date] | None = None, gather: bool = True
+    ) -> None:
         """Land records under the dates in their ``run_date`` column.
 
-        The other dates from the first to the last of ``covering`` are left empty.
+        The other dates from the first to the last of ``covering`` are left empty. Records that
+        are read from files of a single date each need no shuffle to ``gather`` them by date.
         """
         attempt = time.time_ns()
         day = {"year": F.year("run_date"), "month": F.month("run_date"), "day": F.day("run_date")}
+        dated = records.withColumns(day)
         # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
-        by_day = records.withColumns(day).hint("rebalance", *day)
+        by_day = dated.hint("rebalance", *day) if gather else dated
         writer = by_day.withColumn("attempt", F.lit(attempt)).write.options(**EXACT_TIMES)
+        writer.options(compression=self._compression, maxRecordsPerFile=RECORDS_PER_FILE)
         writer.partitionBy(*day, "attempt").json(self._folder.path(), mode="append")
         self._complete(attempt, covering or ())
 

@@ -1,5 +1,6 @@
 """The loads, on a few landings of requests that are made up for the tests."""
 
+import gzip
 import json
 from datetime import date, datetime
 
@@ -191,3 +192,14 @@ def test_extracts_are_loaded_and_later_ones_merged(spark, store, tmp_path):
         assert ingest.load_extracts(store, zone, morning, merge)
         assert requests() == [("a", "Unknown", 2, 5), ("b", "Done", 6, 1)]
     assert zone.read().count() == 4
+
+
+def test_extracts_land_compressed_and_without_a_shuffle(spark, store, tmp_path):
+    extract = tmp_path / "20240304T020000.json.gz"
+    extract.write_bytes(gzip.compress(b'[{"unique_id": "a"}, {"unique_id": "b"}]'))
+    with written_plans() as plans:
+        ingest.load_extracts(store, request_landing(spark, f"{tmp_path}/landing"), str(extract))
+    assert not any("REBALANCE" in plan for plan in plans)
+    (landed,) = tmp_path.glob("landing/year=2024/month=3/day=4/*/part-*.json.gz")
+    lines = gzip.decompress(landed.read_bytes()).splitlines()
+    assert sorted(json.loads(line)["unique_id"] for line in lines) == ["a", "b"]
