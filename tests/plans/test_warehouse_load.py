@@ -10,6 +10,7 @@ from tallyhouse.plans.warehouse import ingest, load, raw
 from tallyhouse.plans.warehouse.dimensions import member_list
 from tallyhouse.plans.warehouse.extract import extract_and_land, request_landing
 from tallyhouse.sources import schemas
+from tallyhouse.sources.landing import LandingZone
 from tests.helpers import assert_rows, fail, frame, plan_of, rows_of, shuffled_scans, written_plans
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -203,3 +204,14 @@ def test_extracts_land_compressed_and_without_a_shuffle(spark, store, tmp_path):
     (landed,) = tmp_path.glob("landing/year=2024/month=3/day=4/*/part-*.json.gz")
     lines = gzip.decompress(landed.read_bytes()).splitlines()
     assert sorted(json.loads(line)["unique_id"] for line in lines) == ["a", "b"]
+
+
+def test_compressed_days_are_merged_after_plain_ones(spark, store, tmp_path):
+    root = tmp_path / "landing"
+    LandingZone(spark, str(root), schemas.SERVICE_REQUESTS).write(landed(spark, RECORDS[:3]))
+    zone = request_landing(spark, str(root))
+    zone.write(landed(spark, RECORDS[3:]))
+    assert [path.suffix for path in sorted(root.rglob("part-*"))] == [".json", ".gz"]
+    for run_date in (MONDAY, TUESDAY):
+        assert load.daily_load(store, zone, run_date)
+    assert_fully_loaded(store)
