@@ -215,3 +215,15 @@ def test_compressed_days_are_merged_after_plain_ones(spark, store, tmp_path):
     for run_date in (MONDAY, TUESDAY):
         assert load.daily_load(store, zone, run_date)
     assert_fully_loaded(store)
+
+
+def test_a_full_load_reads_a_busy_day_from_several_compressed_files(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tallyhouse.sources.landing.RECORDS_PER_FILE", 2)
+    zone = request_landing(spark, str(tmp_path / "landing"))
+    zone.write(landed(spark, RECORDS))
+    files = tmp_path.glob("landing/year=2024/month=3/day=5/*/part-*")
+    assert [len(gzip.decompress(path.read_bytes()).splitlines()) for path in files] == [2, 2]
+    load.full_load(store, zone)
+    assert_fully_loaded(store)
