@@ -9,6 +9,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +111,8 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = Encoder(vocabulary.value), Counter()
 
-        def pieces_of(doc_id: int | None, text: str) -> Iterator[tuple]:
-            ids = encoder.encode(text) + id_bytes([end_id])
+        def pieces_of(doc_id: int | None, text_ids: bytes) -> Iterator[tuple]:
+            ids = text_ids + id_bytes([end_id])
             total = len(ids) // BYTES_PER_ID
             row = doc_id, zlib.crc32(ids)
             seen[row] += 1
@@ -120,8 +121,9 @@ def _cut(texts: DataFrame, tokenizer_path: str | None, capacity: int, end_id: in
                 yield doc_id, part.start, part.stop - part.start, total, own, seen[row]
 
         for batch in batches:
-            for rows in chunks(len(batch), _DOCS_PER_BATCH):
-                pieces = [piece for row in batch[rows].to_pylist() for piece in pieces_of(**row)]
+            encoded = zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]))
+            for rows in batched(encoded, _DOCS_PER_BATCH):
+                pieces = [piece for row in rows for piece in pieces_of(*row)]
                 yield pa.record_batch(list(zip(*pieces)), schema=_CUT)
         encoder.close()
 

@@ -4,14 +4,20 @@ import codecs
 import os
 import re
 import struct
-from collections.abc import Callable
-from itertools import count
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import count, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tallyhouse.llm.arrays import changes, chunks, offsets
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 BYTES_PER_ID = 4
 
@@ -19,6 +25,11 @@ _WORD_START = re.compile(r" (?=\S)")
 _LETTERS_AND_REST = re.compile(r"([^\W\d_]++)([\x00-\x7f].*|)", re.DOTALL)
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_LENGTH = 40
+# A byte-level tokenizer hands such a word to its model in one piece.
+_PLAIN_WORD = r"\A ?(?:\pL+|[0-9]+)\z"
+_BYTES_PER_WORD_LIST = 32 << 20
+_BYTES_PER_BLOCK = 1 << 18
+_WORDS_PER_STEP = 10_000
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -60,10 +71,50 @@ class Encoder:
         except _LooseSpace:
             return self._encode_split(_WORD_START.split(text))
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ``id_bytes`` of each of many texts, none of which is null.
+
+        Arrow cuts the texts into words and puts their ids together again. So Python and the
+        tokenizer see a word only once, however often it occurs in some tens of megabytes.
+        """
+        for share in _slices(texts, _BYTES_PER_WORD_LIST):
+            if self._by_word:
+                yield from self._encode_by_distinct_words(share.cast(pa.string()))
+            else:
+                yield from map(self._encode_whole, share.to_pylist())
+
     def close(self) -> None:
         """Free the remembered words now, since the process goes on to other tasks."""
         del self._words, self._endings
 
+    def _encode_by_distinct_words(self, texts: pa.StringArray) -> Iterator[bytes]:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        blocks = [_cut_into_words(block, added) for block in _slices(texts, _BYTES_PER_BLOCK)]
+        coded = pa.chunked_array([block.values for block in blocks]).dictionary_encode()
+        codes = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+        words = coded.chunks[-1].dictionary if len(coded) else pa.array([], pa.string())
+        ids_of_word = self._encode_each(words)
+        for block, first in zip(blocks, offsets([len(block.values) for block in blocks])):
+            ids = ids_of_word.take(codes.slice(first, len(block.values)).to_numpy())
+            data, starts = _bytes_and_starts(ids)
+            for start, stop in pairwise(starts[block.offsets.to_numpy()].tolist()):
+                yield data[start:stop].tobytes()
+
+    def _encode_each(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        ids, ends, tokenize = array("I"), array("q", [0]), self._model.tokenize
+        for step in chunks(len(words), _WORDS_PER_STEP):
+            plain = pc.match_substring_regex(words[step], _PLAIN_WORD).to_numpy(False).tolist()
+            for word, is_plain in zip(words[step].cast(pa.binary()).to_numpy(False), plain):
+                if is_plain:
+                    spelled, _ = codecs.charmap_decode(word, "strict", self._alphabet)
+                    ids.fromlist([token.id for token in tokenize(spelled)])
+                else:
+                    whole = self._tokenizer.encode(word.decode(), add_special_tokens=False)
+                    ids.fromlist(whole.ids)
+                ends.append(len(ids))
+        buffers = map(pa.py_buffer, (np.asarray(ends) * BYTES_PER_ID, np.asarray(ids, "<u4")))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
+
     def _encode_split(self, parts: list[str]) -> bytes:
         return self._encode_whole(parts.pop(0)) + b"".join(map(self._words.__getitem__, parts))
 
@@ -99,6 +150,49 @@ class _Memo(dict):
         return ids
 
 
+def _slices(texts: pa.Array, size: int) -> list[pa.Array]:
+    """Runs of whole texts that start within the same stretch of ``size`` bytes."""
+    starts = offsets(pc.binary_length(texts).to_numpy())[:-1]
+    firsts = np.flatnonzero(changes(starts // size)).tolist()
+    return [texts[first:stop] for first, stop in pairwise([*firsts, len(texts)])]
+
+
+def _bytes_and_starts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, not copied, with where each starts and where the last one ends."""
+    values = values.cast(pa.large_binary())
+    _, starts, data = values.buffers()
+    starts = np.frombuffer(starts, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
+def _cut_into_words(texts: pa.StringArray, added_tokens: list[str]) -> pa.ListArray:
+    """Cut texts wherever two adjoining bytes prove that a byte-level tokenizer starts afresh.
+
+    That is ahead of a space or line feed that precedes a visible character, behind such a line
+    feed, and where ASCII letters end. A text that spells an added token stays whole.
+    """
+    data, starts = _bytes_and_starts(texts)
+    is_letter = ((data | 0x20) - ord("a")) < 26
+    # Every space outside ASCII begins with one of these four bytes.
+    is_visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    line_feeds = (data[:-1] == ord("\n")) & is_visible[1:]
+    gaps = line_feeds | (data[:-1] == ord(" ")) & is_visible[1:]
+
+    is_start = np.zeros(len(data) + 1, dtype=bool)
+    is_start[starts] = True
+    is_cut = is_start.copy()
+    is_cut[:-2] |= gaps & ~is_start[1:-1]
+    is_cut[1:-1] |= line_feeds | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    if added_tokens:
+        spelled = pc.match_substring_regex(texts, "|".join(map(re.escape, added_tokens)))
+        for text in np.flatnonzero(spelled):
+            is_cut[starts[text] + 1 : starts[text + 1]] = False
+
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, starts), words)
+
+
 def _byte_alphabet() -> str:
     """How byte-level models spell each byte: visible ones as they are, the others from U+0100."""
     spare = map(chr, count(256))

@@ -2,13 +2,15 @@ import random
 import struct
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, tokens
 from tallyhouse.llm.packing import first_fit, pack_documents, padded_sequences
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.tokens import Encoder, id_bytes, share_vocabulary
@@ -16,6 +18,8 @@ from tests.helpers import by_group, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "a", "É", "7", "!", "字", "🙂"]
+EDGE_CHARACTERS = "\r\0\x7f\u1680\u2003\u2028\u3000\u0301Z@[`{—"
+BULK_FRAGMENTS = [*FRAGMENTS, *EDGE_CHARACTERS, "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +48,38 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, text):
     assert encoder.encode(text) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(BULK_FRAGMENTS)).map("".join)))
+def test_encoding_many_texts_at_once_changes_no_id(tokenizer, encoder, texts):
+    expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    for text_type in (pa.string(), pa.large_string()):
+        assert list(encoder.encode_all(pa.array(["before", *texts], text_type)[1:])) == expected
+
+
+def test_blocks_and_word_lists_of_any_size_change_no_id(tokenizer, encoder, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(BULK_FRAGMENTS, k=rng.choice([0, 2, 30]))) for _ in range(2000)]
+    monkeypatch.setattr(tokens, "_BYTES_PER_BLOCK", 20)
+    monkeypatch.setattr(tokens, "_BYTES_PER_WORD_LIST", 300)
+    expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert list(encoder.encode_all(pa.array(texts))) == expected
+
+
+def test_a_word_is_encoded_once_even_if_none_can_be_remembered(tokenizer, monkeypatch):
+    encoder, model = Encoder(tokenizer.to_str()), Mock(wraps=tokenizer.model)
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 0)
+    monkeypatch.setattr(encoder, "_model", model)
+    assert len(list(encoder.encode_all(pa.array(["one two, two.\none three!"] * 100)))) == 100
+    assert model.tokenize.call_count == 3
+
+
+def test_other_tokenizers_get_many_texts_whole(tokenizer):
+    other = Tokenizer.from_str(tokenizer.to_str())
+    other.normalizer = normalizers.Strip()
+    (ids,) = Encoder(other.to_str()).encode_all(pa.array(["a b"]))
+    assert ids == id_bytes(other.encode("a b").ids)
+
+
 def test_other_tokenizers_get_whole_texts(tokenizer):
     other = Tokenizer.from_str(tokenizer.to_str())
     other.normalizer = normalizers.Strip()
