@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import keep_first
+from tallyhouse.operators.repeats import drop_repeats
 from tallyhouse.plans.warehouse.records import typed
 from tallyhouse.reporting import report
 from tallyhouse.sources import schemas
@@ -26,7 +26,8 @@ def load_raw(store: TableStore, landed: DataFrame) -> DataFrame:
     store.create(REJECTED, "source_file string, record_no bigint, reason string")
     reason = F.coalesce("problem", F.when(F.isnull("unique_id"), "no unique_id"))
     target = F.when(F.isnull("reason"), RAW).otherwise(REJECTED)
-    store.replace_split([RAW, REJECTED], typed(landed).withColumn("reason", reason), target)
+    judged = typed(landed).withColumn("reason", reason)
+    store.replace_split([RAW, REJECTED], judged, target, lopsided=True)
     if store.has_files(REJECTED):
         report("rejected", store.read(REJECTED).groupBy("reason").count())
     return store.read(RAW)
@@ -38,6 +39,6 @@ def load_json_arrays(store: TableStore, path: str, newest_only: bool = False) ->
     # Without a number, or with a problem, an object is known only by where it stands.
     unnumbered = F.isnull("record_no") | F.isnotnull("problem")
     identified = landed.withColumn("_at", F.when(unnumbered, F.struct("source_file", "place")))
-    once = keep_first(identified, ["record_no", "unique_id", "_at"], ["source_file"]).drop("_at")
+    once = drop_repeats(identified, ["record_no", "unique_id", "_at"], ["source_file"]).drop("_at")
     with store.transaction():
         return load_raw(store, once)

@@ -150,10 +150,19 @@ class TableStore:
         table = self._draft[name]
         table.folders = [self._write(name, rows)]
 
-    def replace_split(self, names: Sequence[str], rows: DataFrame, target: Column) -> None:
-        """Replace several tables in one pass: each row goes to the table that ``target`` names."""
+    def replace_split(
+        self, names: Sequence[str], rows: DataFrame, target: Column, lopsided: bool = False
+    ) -> None:
+        """Replace several tables in one pass: each row goes to the table that ``target`` names.
+
+        Spark sorts each task's rows by table, which spills wide rows to disk. ``lopsided`` avoids
+        that for rows that usually all go to one table; if they do not, they are written twice.
+        """
         folder = _new_folder(names[0])
         routed = rows.withColumn("target", target)
+        if lopsided:
+            self._write_then_split(names, routed, folder)
+            return
         routed.write.partitionBy("target").parquet(self.folder.path(folder))
         for name in names:
             self._draft[name].folders = self.folder.glob(f"{folder}/target={name}")
@@ -217,6 +226,19 @@ class TableStore:
         write_buckets(rows, self.folder.path(folder), table.key, buckets)
         return folder
 
+    def _write_then_split(self, names: Sequence[str], routed: DataFrame, folder: str) -> None:
+        path = self.folder.path(folder)
+        routed.write.parquet(path)
+        written = self.spark.read.schema(routed.schema).parquet(path)
+        targets = {row.target for row in written.select("target").distinct().collect()}
+        for name in names:
+            if name not in targets:
+                self._draft[name].folders = []
+            elif len(targets) == 1:
+                self._draft[name].folders = [folder]
+            else:
+                self.replace(name, written.where(written["target"] == name))
+
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], table.schema)

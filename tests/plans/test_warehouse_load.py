@@ -227,3 +227,26 @@ def test_a_full_load_reads_a_busy_day_from_several_compressed_files(
     assert [len(gzip.decompress(path.read_bytes()).splitlines()) for path in files] == [2, 2]
     load.full_load(store, zone)
     assert_fully_loaded(store)
+
+
+def test_a_retried_record_comes_from_its_first_file_and_others_stay_in_place(store, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, numbers in {"first": [9, 4, 7, 1], "retry": [1]}.items():
+        objects = [{"record_no": number, "unique_id": "a", "status": name} for number in numbers]
+        (folder / f"{name}.json").write_text(json.dumps(objects))
+    table = raw.load_json_arrays(store, str(folder))
+    assert_rows(table.select("record_no", "status"), [(n, "first") for n in (1, 4, 7, 9)])
+    assert [row.record_no for row in table.where("record_no > 1").collect()] == [9, 4, 7]
+
+
+def test_the_raw_load_parts_records_from_rejects_without_a_sort(spark, store):
+    schema = f"{schemas.SERVICE_REQUESTS}, source_file string, problem string"
+    for ids, writes in ((["a", None], 3), (["a", "b"], 1), ([None], 1)):
+        records = [{"record_no": number, "unique_id": name} for number, name in enumerate(ids)]
+        with written_plans() as plans, store.transaction():
+            table = raw.load_raw(store, frame(spark, schema, records))
+        assert_rows(table.select("unique_id"), zip(filter(None, ids)))
+        rejects = [(number, "no unique_id") for number, name in enumerate(ids) if not name]
+        assert_rows(store.read(raw.REJECTED).select("record_no", "reason"), rejects)
+        assert len(plans) == writes and not store.folder.glob("*/*/target=*")
