@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal_rows
+from tallyhouse.sizing import is_plain_scan
 from tallyhouse.sources.files import EXACT_TIMES, ORIGIN_SCHEMA, read_json_lines
 from tallyhouse.sources.filesystem import Folder
 
 # A compressed file is read by a single task, so no file may grow with its day.
 RECORDS_PER_FILE = 50_000
+# Tasks that hold fewer records of a date than this, on average, would write too many small files.
+MIN_RECORDS_IN_PLACE = 2_000
 
 _MARKERS = "_complete"
 _ATTEMPTS = "year=*/month=*/day=*/attempt=*"
@@ -50,14 +53,15 @@ class LandingZone:
     ) -> None:
         """Land records under the dates in their ``run_date`` column.
 
-        The other dates from the first to the last of ``covering`` are left empty. Records that
-        are read from files of a single date each need no shuffle to ``gather`` them by date.
+        The other dates from the first to the last of ``covering`` are left empty. Records are
+        shuffled to ``gather`` them by date only if they may be scattered thinly over the tasks.
+        Turn that off for records that are read from files of a single date each.
         """
         attempt = time.time_ns()
         day = {"year": F.year("run_date"), "month": F.month("run_date"), "day": F.day("run_date")}
         dated = records.withColumns(day)
         # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
-        by_day = dated.hint("rebalance", *day) if gather else dated
+        by_day = dated.hint("rebalance", *day) if gather and _may_be_scattered(records) else dated
         writer = by_day.withColumn("attempt", F.lit(attempt)).write.options(**EXACT_TIMES)
         writer.options(compression=self._compression, maxRecordsPerFile=RECORDS_PER_FILE)
         writer.partitionBy(*day, "attempt").json(self._folder.path(), mode="append")
@@ -128,6 +132,15 @@ class LandingZone:
         }
 
 
+def _may_be_scattered(records: DataFrame) -> bool:
+    """Count each task's records by date, unless they are costly to compute a second time."""
+    if not is_plain_scan(records):
+        return True
+    dates = records.select(F.spark_partition_id().alias("task"), "run_date")
+    (per_file,) = dates.groupBy("task", "run_date").count().agg(F.avg("count")).first()
+    return (per_file or 0) < MIN_RECORDS_IN_PLACE
+
+
 def _parse_marker(path: str) -> tuple[int, list[date]]:
     attempt, *covered = path.rpartition("/")[2].split("_")
     return int(attempt), list(map(date.fromisoformat, covered))

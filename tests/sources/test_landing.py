@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.landing import LandingZone
-from tests.helpers import assert_rows, fail, frame
+from tests.helpers import assert_rows, fail, frame, written_plans
 
 SCHEMA = "note string, seen timestamp_ntz"
 SEPTEMBER, OCTOBER = date(2024, 9, 30), date(2024, 10, 1)
@@ -55,3 +55,28 @@ def test_an_unfinished_attempt_is_invisible(spark, landing, monkeypatch):
 
 def test_an_empty_zone_reads_as_no_rows(landing):
     assert_rows(landing.read().select("note", "problem"), [])
+
+
+def alternating_days(spark, size):
+    """Four tasks that each hold records of both dates, in no order of date."""
+    return spark.range(size, numPartitions=4).selectExpr(
+        f"date_add(DATE'{SEPTEMBER}', int(id % 2)) AS run_date", "string(id) AS note"
+    )
+
+
+@pytest.mark.parametrize(("size", "shuffles", "files"), [(16_000, 0, 8), (400, 1, 2)])
+def test_records_are_shuffled_only_to_avoid_small_files(
+    spark, landing, tmp_path, size, shuffles, files
+):
+    with written_plans() as plans:
+        landing.write(alternating_days(spark, size))
+    assert [plan.count("Exchange") for plan in plans] == [shuffles]
+    assert len(list(tmp_path.rglob("part-*"))) == files
+    for first, day in enumerate((SEPTEMBER, OCTOBER)):
+        assert_rows(landing.read(day, day).select("note"), zip(map(str, range(first, size, 2))))
+
+
+def test_costly_records_are_not_computed_just_to_count_them(spark, landing, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.collect", fail)
+    landing.write(alternating_days(spark, 10).distinct())
+    assert landing.read().count() == 10
