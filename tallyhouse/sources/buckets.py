@@ -22,10 +22,13 @@ def bucket_count(rows: DataFrame) -> int:
 
 
 def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write a new folder with at most one sorted file for each bucket."""
+    """Write a new folder with at most one sorted file for each bucket.
+
+    These are the large tables that are kept, so they get a denser codec than Spark's default.
+    """
     writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
     with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=path)
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
 
 
 def read_buckets(

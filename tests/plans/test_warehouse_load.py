@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.warehouse import ingest, load, raw
@@ -250,3 +251,12 @@ def test_the_raw_load_parts_records_from_rejects_without_a_sort(spark, store):
         rejects = [(number, "no unique_id") for number, name in enumerate(ids) if not name]
         assert_rows(store.read(raw.REJECTED).select("record_no", "reason"), rejects)
         assert len(plans) == writes and not store.folder.glob("*/*/target=*")
+
+
+def test_a_full_load_stores_its_large_tables_densely(store, landing, tmp_path):
+    load.full_load(store, landing)
+    assert_fully_loaded(store)
+    for table in (load.FACT, load.LOCATION):
+        files = map(pq.read_metadata, tmp_path.glob(f"store/staging.{table}/*/part-*"))
+        groups = [file.row_group(0) for file in files if file.num_rows]
+        assert {group.column(0).compression for group in groups} == {"ZSTD"}
